@@ -1 +1,61 @@
-def statements(): return {}
+"""The result of each plan, stated plainly in DuckDB SQL over the same tables.
+
+These statements say what a plan returns without regard to scale, and the tests hold the plans to
+them. ``<plan>.sql`` may use the relations that the files ``_<relation>.sql`` define. Times come
+out as UTC timestamps without a zone.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+# The columns that a plan's statement leaves out, because their values are a plan's own choice.
+OPEN_COLUMNS = {
+    "live_clicks_per_user": ("processing_time",),
+    "click_count_history": ("processed_at",),
+    "click_stream_dedup": ("partition_id", "msg_offset"),
+    "api_responses_to_topic": ("partition_id", "msg_offset"),
+    "events_to_topic": ("payload",),
+    "topic_rekey_by_user": ("new_partition", "new_offset"),
+}
+
+# The columns that a plan estimates, and for which its statement gives the true value.
+ESTIMATED_COLUMNS = {
+    "approx_live_document_count": "approx_documents",
+    "approx_visitors_rollup": "approx_visitors",
+}
+
+
+def _texts() -> dict[str, str]:
+    scripts = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in scripts}
+
+
+def with_relations(query: str) -> str:
+    """``query`` as one statement, preceded by the shared relations that it depends on."""
+    shared = {name[1:]: text for name, text in _texts().items() if name.startswith("_")}
+    needed: dict[str, str] = {}
+
+    def resolve(text: str) -> None:
+        for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+            if name in shared and name not in needed:
+                resolve(shared[name])
+                needed[name] = f"{name} AS (\n{shared[name]})"
+
+    resolve(query)
+    if not needed:
+        return query
+    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{query})"
+
+
+def statements() -> dict[str, str]:
+    """The statement of each plan that has one, by the plan's name."""
+    plans = {name: text for name, text in _texts().items() if not name.startswith("_")}
+    return {name: with_relations(plans[name]) for name in sorted(plans)}
+
+
+def exact_statements() -> dict[str, str]:
+    """The statements that give every column of their plan exactly."""
+    inexact = OPEN_COLUMNS.keys() | ESTIMATED_COLUMNS.keys()
+    return {name: text for name, text in statements().items() if name not in inexact}
