@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.analytics.navigation import VISIT_GAP, steps
-from streamlens.functions.clock import HOUR, floor_time, utc_date
+from streamlens.functions.clock import utc_date
 from streamlens.functions.urls import (
     ADD_TO_BASKET,
     CHECKOUT_PAGE,
@@ -16,6 +16,7 @@ from streamlens.functions.urls import (
     page_path,
 )
 from streamlens.operators.graph import propagate
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import look_back
 from streamlens.storage import materialize
 
@@ -38,25 +39,23 @@ def funnel(events: DataFrame) -> DataFrame:
         .when(is_basket_add(), "add")
         .when(is_view & (page_path() == CHECKOUT_PAGE), "checkout")
     )
+    user_day = ["user_id", "event_date"]
     staged = events.select(
-        "user_id", "event_ts", floor_time("event_ts", HOUR).alias("hour"), stage.alias("stage")
+        "user_id", utc_date("event_ts").alias("event_date"), "event_ts", stage.alias("stage")
     ).dropna()
 
     def time_of(name: str, condition: Column | bool = True) -> Column:
         return F.when((F.col("stage") == name) & condition, F.col("event_ts"))
 
-    # The day's bounds are repeated for each hour, which spreads a busy user over the join.
-    whole_day = Window.partitionBy("user_id", utc_date("hour"))
     bounds = (
-        staged.groupBy("user_id", "hour")
+        staged.where(F.col("stage").isin("start", "checkout"))
+        .groupBy(*user_day)
         .agg(F.min(time_of("start")).alias("start"), F.max(time_of("checkout")).alias("checkout"))
-        .withColumn("start", F.min("start").over(whole_day))
-        .withColumn("checkout", F.max("checkout").over(whole_day))
         .where(F.isnotnull("start"))
     )
     user_days = (
-        staged.join(bounds, ["user_id", "hour"])
-        .groupBy("user_id", utc_date("hour").alias("event_date"))
+        lookup_join(staged, bounds, user_day)
+        .groupBy(*user_day)
         .agg(
             F.min(time_of("item", F.col("event_ts") >= F.col("start"))).alias("item"),
             F.max(time_of("add")).alias("add"),
@@ -77,11 +76,14 @@ def attribution(events: DataFrame, pages: DataFrame) -> DataFrame:
     Adds that cannot be credited are counted in a row without an item.
     """
     viewed = F.when(_is_item_view(), page_path())
-    relevant = events.where(_is_item_view() | is_basket_add()).select(
-        "user_id", "event_ts", viewed.isNull().alias("is_add"), "event_id", viewed.alias("item_path")
+    # A view in the same instant as an add comes before it, whatever their ids.
+    order = ["event_ts", "is_add", "event_id"]
+    relevant = (
+        events.where(_is_item_view() | is_basket_add())
+        .withColumns({"is_add": viewed.isNull(), "item_path": viewed})
+        .select("user_id", *order, "item_path")
     )
     placed = F.isnotnull("user_id") & F.isnotnull("event_ts")
-    order = ["event_ts", "is_add", "event_id"]
     credited = look_back(relevant.where(placed), "user_id", order, F.col("item_path"), VISIT_GAP)
     adds = credited.where("is_add").withColumn("item_path", F.get("recent", 0)).drop("recent")
     unplaced = relevant.where(~placed & F.col("is_add")).distinct()
@@ -104,19 +106,18 @@ def reach_probability(events: DataFrame, tolerance: float = 0.001) -> DataFrame:
     routes = materialize(steps(events, kept).groupBy("from_path", "to_path").count())
     is_reload = F.col("from_path").eqNullSafe(F.col("to_path"))
     pages = routes.groupBy(F.col("to_path").alias("node")).agg(
-        F.sum("count").alias("event_count"), F.sum(F.when(~is_reload, F.col("count"))).alias("exits")
+        F.sum("count").alias("event_count"),
+        F.sum(F.when(~is_reload, F.col("count"))).alias("exits"),
     )
     # Probability flows backwards, from a page to those that lead to it.
+    moves = routes.where(~is_reload & (F.col("from_path") != ADD_TO_BASKET))
     edges = (
-        routes.where(~is_reload & (F.col("from_path") != ADD_TO_BASKET))
-        .join(pages.withColumnRenamed("node", "from_path"), "from_path")
+        lookup_join(moves, pages.withColumnRenamed("node", "from_path"), ["from_path"])
         .select("to_path", "from_path", F.col("count") / F.col("exits"))
         .toDF("src", "dst", "weight")
     )
-    goal = events.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(ADD_TO_BASKET).alias("node"), F.lit(1.0).alias("seed")
-    )
-    chances = propagate(materialize(edges), goal, 0.9 * tolerance)
+    goal = pages.where(F.col("node") == ADD_TO_BASKET).select("node", F.lit(1.0).alias("seed"))
+    chances = propagate(edges, goal, 0.9 * tolerance)
     return pages.join(chances, "node", "left").select(
         F.col("node").alias("page_path"),
         "event_count",

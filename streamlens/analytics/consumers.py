@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.analytics.topics import PARTITION
 from streamlens.operators.ordered import (
     Running,
     counter_slices,
@@ -19,6 +18,7 @@ from streamlens.operators.ordered import (
     running_sum,
     scan,
 )
+from streamlens.schemas import PARTITION
 from streamlens.storage import materialize
 
 CURSOR = ("consumer", *PARTITION)
@@ -30,19 +30,21 @@ def consumer_positions(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Where each consumer stands in each partition of the topics that it follows.
 
     ``committed_offset`` is that of its last batch there, even if an earlier one went further, and
-    null without a commit. The partition runs from ``first_offset`` to just before ``latest_offset``.
+    null without a commit. The partition runs from ``first_offset`` up to ``latest_offset``.
     """
     partitions = messages.groupBy(*PARTITION).agg(
         F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("latest_offset")
     )
-    last = commits.groupBy(*CURSOR).agg(F.max_by("end_offset", "batch_id").alias("committed_offset"))
+    committed = F.max_by("end_offset", "batch_id").alias("committed_offset")
+    last = commits.groupBy(*CURSOR).agg(committed)
     followed = last.select("consumer", "topic").distinct()
     return followed.join(partitions, "topic").join(last, [*CURSOR], "left")
 
 
 def _probe_offsets(probes: DataFrame, at: str, ledger: DataFrame, **totals: Running) -> DataFrame:
     """Add to each probe the running ``totals`` of its partition, just before the offset ``at``."""
-    slotted = probes.select(*PARTITION, F.col(at).alias("msg_offset"), F.struct("*").alias("_probe"))
+    place = F.col(at).alias("msg_offset")
+    slotted = probes.select(*PARTITION, place, F.struct("*").alias("_probe"))
     sequence = ledger.withColumn("is_message", F.lit(1)).unionByName(slotted, True)
     order = ["msg_offset", "is_message"]
     scanned = scan(counter_slices(sequence, "msg_offset"), PARTITION, order, **totals)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import MINUTE, SECOND, floor_time, micros, micros_between
 from streamlens.functions.urls import ITEM_PREFIX, START_PAGE, page_path
 from streamlens.operators.graph import propagate, shortest_paths
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import look_back, number_runs
 from streamlens.operators.ranking import top_per_group
 from streamlens.storage import materialize
@@ -43,21 +44,19 @@ def _is_move() -> Column:
 
 
 def _with_share(routes: DataFrame) -> DataFrame:
-    """Add each route's ``move_share`` of all moves out of its page."""
-    routes = materialize(routes)
+    """Add to each of the stored ``routes`` its ``move_share`` of all moves out of its page."""
     leaving = routes.groupBy("from_path").agg(F.sum("moves").alias("leaving"))
     share = (F.col("moves") / F.col("leaving")).alias("move_share")
-    return routes.join(leaving, "from_path").select(*routes.columns, share)
+    return lookup_join(routes, leaving, ["from_path"]).select(*routes.columns, share)
 
 
 def transitions(events: DataFrame) -> DataFrame:
     """The navigation graph: moves and distinct users from each page to each other page."""
     moves = steps(events, _is_view()).where(_is_move())
-    return _with_share(
-        moves.groupBy("from_path", "to_path").agg(
-            F.count("*").alias("moves"), F.count_distinct("user_id").alias("user_count")
-        )
+    routes = moves.groupBy("from_path", "to_path").agg(
+        F.count("*").alias("moves"), F.count_distinct("user_id").alias("user_count")
     )
+    return _with_share(materialize(routes))
 
 
 def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -67,19 +66,18 @@ def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 0.001
     solution, so it is enough to seed every page alike and to normalise once at the end.
     """
     moves = steps(events, _is_view()).where(_is_move())
-    routes = _with_share(moves.groupBy("from_path", "to_path").agg(F.count("*").alias("moves")))
-    edges = materialize(
-        routes.select("from_path", "to_path", F.col("move_share") * damping).toDF("src", "dst", "weight")
-    )
-    pages = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    routes = materialize(moves.groupBy("from_path", "to_path").agg(F.count("*").alias("moves")))
+    edges = _with_share(routes).select("from_path", "to_path", F.col("move_share") * damping)
+    pages = routes.select(F.explode(F.array("from_path", "to_path")).alias("node")).distinct()
+    seeds = pages.withColumn("seed", F.lit(1.0))
     # The errors of a value and of the total can add up, so each gets less than half the tolerance.
-    visits = propagate(edges, materialize(pages.withColumn("seed", F.lit(1.0))), 0.45 * tolerance)
+    visits = propagate(edges.toDF("src", "dst", "weight"), seeds, 0.49 * tolerance)
     total = visits.agg(F.sum("value")).scalar()
     return visits.select(F.col("node").alias("page_path"), (F.col("value") / total).alias("score"))
 
 
 def page_depths(events: DataFrame, origin: str = START_PAGE) -> DataFrame:
-    """The least number of observed moves from ``origin`` to each viewed page, and the page before.
+    """The fewest observed moves from ``origin`` to each viewed page, and the page before it.
 
     Both are null for a page that cannot be reached.
     """
@@ -127,23 +125,24 @@ def landing_pages(events: DataFrame) -> DataFrame:
 
 def items_viewed_together(events: DataFrame) -> DataFrame:
     """For each item page, the five that most users viewed shortly before or after it."""
-    return nearest_items(trail(events, _is_view() & F.col("page_url").startswith(ITEM_PREFIX)))
+    views = trail(events, _is_view() & F.col("page_url").startswith(ITEM_PREFIX))
+    nearest = nearest_items(views.withColumnRenamed("page_path", "item"))
+    return nearest.withColumnsRenamed({"item": "item_path", "other": "other_path"})
 
 
 def nearest_items(item_views: DataFrame, places: int = 3, count: int = 5) -> DataFrame:
-    """For each item of a trail, the ``count`` items that most users link to it.
+    """For each ``item`` of a trail, the ``count`` ``other`` items that most users link to it.
 
     A user links two items by viewing them in one visit, at most ``places`` item views apart.
     """
-    near = look_back(item_views, "user_id", EVENT_ORDER, F.col("page_path"), VISIT_GAP, places)
+    near = look_back(item_views, "user_id", EVENT_ORDER, F.col("item"), VISIT_GAP, places)
     pairs = (
-        near.select("user_id", "page_path", F.explode("recent").alias("earlier"))
-        .where(F.col("page_path") != F.col("earlier"))
-        .groupBy(F.least("page_path", "earlier").alias("a"), F.greatest("page_path", "earlier").alias("b"))
+        near.select("user_id", "item", F.explode("recent").alias("earlier"))
+        .where(F.col("item") != F.col("earlier"))
+        .groupBy(F.least("item", "earlier").alias("a"), F.greatest("item", "earlier").alias("b"))
         .agg(F.count_distinct("user_id").alias("user_count"))
     )
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "a", "b", "b", "a").alias("item_path", "other_path"), "user_count"
-    )
-    best = top_per_group(both_ways, ["item_path"], [F.desc("user_count"), "other_path"], count)
-    return best.select("item_path", "place", "other_path", "user_count")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "other")
+    links = pairs.select(both_ways, "user_count")
+    best = top_per_group(links, ["item"], [F.desc("user_count"), "other"], count)
+    return best.select("item", "place", "other", "user_count")

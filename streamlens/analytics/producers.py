@@ -69,5 +69,5 @@ def service_health(responses: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum(F.array_size("payload.results"))).alias("records"),
         )
     )
-    slow = exact_percentile(calls, group, "elapsed_ms", 95).withColumnRenamed("elapsed_ms", "p95_ms")
-    return counts.join(slow, group, "left")
+    slow = exact_percentile(calls, group, "elapsed_ms", 95)
+    return counts.join(slow.withColumnRenamed("elapsed_ms", "p95_ms"), group, "left")

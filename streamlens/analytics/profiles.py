@@ -5,7 +5,7 @@ Addresses are document ids and are compared exactly, except where accounts are m
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import HOUR, floor_time
 from streamlens.functions.json_text import parse_object, prune
 from streamlens.operators.graph import connected_components
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import (
     as_of,
     balanced_slices,
@@ -22,7 +23,7 @@ from streamlens.operators.ordered import (
     scan,
 )
 from streamlens.operators.payloads import click_events, has_email, payload_text, profile_records
-from streamlens.operators.ranking import latest_per_key
+from streamlens.operators.ranking import latest_per_key, newest
 from streamlens.schemas import DOCUMENT_FIELDS, MESSAGE_ID, PROFILE_PAYLOAD, RECORD_ORDER
 from streamlens.storage import materialize
 
@@ -41,7 +42,7 @@ def _document_fields(*names: str) -> dict[str, str]:
 
 
 def map_entries(messages: DataFrame) -> DataFrame:
-    """The entries of each message's ``info`` map, as record -1, and of its records' public maps."""
+    """The entries of each message's ``info``, as record -1, and of its records' public maps."""
 
     def labelled(record_no: Column, name: str, entries: Column) -> Column:
         return F.struct(
@@ -90,8 +91,8 @@ def change_history(messages: DataFrame) -> DataFrame:
 
 def growth(messages: DataFrame) -> DataFrame:
     """Per hour: records that created a document, records that overwrote one, and the total."""
-    records = _records(messages, {}).distinct()
-    seen = materialize(records.groupBy("email", floor_time("broker_ts", HOUR).alias("hour_start")).count())
+    hour = floor_time("broker_ts", HOUR).alias("hour_start")
+    seen = materialize(_records(messages, {}).distinct().groupBy("email", hour).count())
     written = seen.groupBy("hour_start").agg(F.sum("count").alias("records"))
     first_hours = seen.groupBy("email").agg(F.min("hour_start").alias("hour_start"))
     created = first_hours.groupBy("hour_start").agg(F.count("*").alias("new_documents"))
@@ -119,6 +120,14 @@ def breakdown(messages: DataFrame) -> DataFrame:
     )
 
 
+def dashboard(
+    documents: DataFrame, order: Sequence[str] = RECORD_ORDER, count: int = 20
+) -> DataFrame:
+    """The ``count`` newest documents by ``recency``, each with the ``doc_count`` of them all."""
+    doc_count = documents.agg(F.count("*")).scalar().alias("doc_count")
+    return newest(documents, order, count).select("recency", *DOCUMENT_FIELDS, doc_count)
+
+
 def document_counts(documents: DataFrame) -> DataFrame:
     """Documents and distinct addresses per keyed index, and over all in a row without a name."""
     last_indexed = F.max("indexed_at").alias("last_indexed_at")
@@ -144,17 +153,17 @@ def identity_clusters(messages: DataFrame) -> DataFrame:
         .agg(F.min("email").alias("dst"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = shared.join(anchors, ["kind", "value"]).select(F.col("email").alias("src"), "dst")
+    links = lookup_join(shared, anchors, ["kind", "value"]).withColumnRenamed("email", "src")
     members = connected_components(links).toDF("email", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    leaders = sizes.withColumn("email", F.col("cluster_id"))
+    linked = lookup_join(members, sizes, ["cluster_id"]).unionByName(leaders)
     return (
         holdings.select("email")
         .distinct()
-        .join(members, "email", "left")
-        .withColumn("cluster_id", F.coalesce("cluster_id", "email"))
-        .join(sizes, "cluster_id", "left")
+        .join(linked, "email", "left")
+        .select("email", F.coalesce("cluster_id", "email").alias("cluster_id"), "cluster_size")
         .fillna(1, "cluster_size")
-        .select("email", "cluster_id", "cluster_size")
     )
 
 
@@ -188,12 +197,10 @@ def clicks_with_place(
     """Each click message once, with the place that its user's profile showed when it arrived."""
     records = _by_address(_records(profile_messages, _document_fields("city", "country")))
     places = latest_per_key(records, ["address", "broker_ts"], RECORD_ORDER)
-    clicks = (
-        click_events(click_messages, ["user_id"], action="click")
-        .select(*MESSAGE_ID, "user_id", "broker_ts")
-        .distinct()
-        .join(_by_address(accounts.select("user_id", "email")), "user_id", "left")
-    )
+    delivered = click_events(click_messages, ["user_id"], action="click")
+    once = materialize(delivered.select(*MESSAGE_ID, "user_id", "broker_ts").distinct())
+    addresses = _by_address(accounts.select("user_id", "email"))
+    clicks = lookup_join(once, addresses, ["user_id"], "left")
     versions = places.select("address", "broker_ts", "city", "country")
     return as_of(clicks, versions, "address", "broker_ts", "profile").select(
         *MESSAGE_ID,

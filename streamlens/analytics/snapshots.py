@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.lookups import lookup_join, with_real_size
 from streamlens.operators.ordered import counter_slices, running_min, running_sum, scan
 from streamlens.storage import materialize
 
@@ -17,7 +18,7 @@ _SNAPSHOT_BITS = 38
 
 
 def current_totals(documents: DataFrame) -> DataFrame:
-    """Each user's total in their last snapshot, and whether that is the newest snapshot of all."""
+    """Each user's total in their last snapshot, and whether that is the newest one of all."""
     newest = documents.agg(F.max("processed_at")).scalar()
     return (
         documents.groupBy("user_id")
@@ -32,40 +33,40 @@ def click_deltas(documents: DataFrame) -> DataFrame:
 
     A snapshot in which any user's total fell is a reset, and all of its totals are new.
     """
-    totals = documents.groupBy("processed_at", "user_id").agg(F.max("total_clicks").alias("total"))
-    successors = scan(
-        _by_time(documents.select("processed_at").distinct()),
-        [],
-        ["processed_at"],
-        next_at=running_min("processed_at", "after"),
-    )
-    own = F.struct("processed_at", "total", F.lit(0).cast("long").alias("before"))
-    handed_on = F.struct(
-        F.col("next_at").alias("processed_at"),
-        F.lit(0).cast("long").alias("total"),
-        F.col("total").alias("before"),
-    )
-    compared = materialize(
-        totals.join(successors, "processed_at")
-        .select("user_id", F.inline(F.array(own, handed_on)))
-        .where(F.isnotnull("processed_at"))
-        .groupBy("processed_at", "user_id")
-        .agg(F.sum("total").alias("total"), F.sum("before").alias("before"))
-    )
+    times = _by_time(documents.select("processed_at").distinct())
+    next_at = running_min("processed_at", "after")
+    snapshots = materialize(scan(times, [], ["processed_at"], next_at=next_at))
+    compared = materialize(_with_total_before(documents, snapshots))
 
-    first = documents.agg(F.min("processed_at")).scalar()
-    fallen = compared.where((F.col("total") < F.col("before")) & (F.col("processed_at") > first))
+    total, before = F.col("total"), F.col("before")
+    first = snapshots.agg(F.min("processed_at")).scalar()
+    fallen = compared.where((total < before) & (F.col("processed_at") > first))
     resets = fallen.select("processed_at", F.lit(True).alias("is_reset")).distinct()
     gains = (
-        compared.join(resets, "processed_at", "left")
+        lookup_join(compared, with_real_size(resets), ["processed_at"], "left")
         .fillna(False, "is_reset")
-        .withColumn("new_clicks", F.col("total") - F.when(F.col("is_reset"), 0).otherwise(F.col("before")))
+        .withColumn("new_clicks", F.when(F.col("is_reset"), total).otherwise(total - before))
         .where(F.col("new_clicks") > 0)
         .withColumn("user", F.struct("user_id"))
     )
-    summed = scan(_by_time(gains), ["user"], ["processed_at"], lifetime_clicks=running_sum("new_clicks"))
+    lifetime = running_sum("new_clicks")
+    summed = scan(_by_time(gains), ["user"], ["processed_at"], lifetime_clicks=lifetime)
     return summed.select("processed_at", "user_id", "new_clicks", "lifetime_clicks", "is_reset")
 
 
+def _with_total_before(documents: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each user's ``total`` in a snapshot and in the one ``before``, if they are in either."""
+    totals = documents.groupBy("processed_at", "user_id").agg(F.max("total_clicks").alias("total"))
+    none = F.lit(0).cast("long")
+    own_and_handed_on = F.stack(F.lit(2), "processed_at", "total", none, "next_at", none, "total")
+    return (
+        lookup_join(totals, snapshots, ["processed_at"])
+        .select("user_id", own_and_handed_on.alias("processed_at", "total", "before"))
+        .where(F.isnotnull("processed_at"))
+        .groupBy("processed_at", "user_id")
+        .agg(F.sum("total").alias("total"), F.sum("before").alias("before"))
+    )
+
+
 def _by_time(rows: DataFrame) -> DataFrame:
     return counter_slices(rows, F.unix_micros("processed_at"), _SNAPSHOT_BITS)

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import MINUTE, SECOND, floor_time, micros, micros_between
 from streamlens.operators.ordered import counter_slices, running_max, scan
 from streamlens.operators.payloads import click_events, value_bytes
-from streamlens.schemas import MESSAGE_ID
-
-PARTITION = ("topic", "partition_id")
+from streamlens.schemas import MESSAGE_ID, PARTITION
 
 
 def message_ledger(messages: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def partition_summary(ledger: DataFrame) -> DataFrame:
 
 
 def arrival_timeline(ledger: DataFrame, trigger: timedelta = 5 * SECOND) -> DataFrame:
-    """The offset range and volume that each trigger interval brings to each partition of a topic."""
+    """The offsets and volume that each trigger interval brings to each partition of a topic."""
     interval_start = floor_time("broker_ts", trigger).alias("interval_start")
     return ledger.groupBy(interval_start, "partition_id").agg(
         F.min("msg_offset").alias("start_offset"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import HOUR, micros, utc_date, utc_week
 from streamlens.functions.urls import SEARCH_PAGE, page_path, search_term
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.summaries import distinct_sketch
 from streamlens.storage import materialize
 
@@ -59,17 +60,23 @@ def searches(events: DataFrame) -> DataFrame:
     )
 
 
-def dwell_quantiles(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The median, 90th and 99th percentile of the time spent on each page, from a sketch."""
-    estimates = F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], round(1 / rank_error))
-    names = ("p50_ms", "p90_ms", "p99_ms")
+def dwell_quantiles(events: DataFrame, sketch_size: int = 1024) -> DataFrame:
+    """The median, 90th and 99th percentile of the time spent on each page, from KLL sketches.
+
+    Every estimate is a duration that occurs. At the default size its rank is off by under 0.3%.
+    """
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}_ms")
+        for percent in (50, 90, 99)
+    )
     return (
         events.where(_is_timed_view() & F.isnotnull("page_url"))
         .groupBy(page_path().alias("page_path"))
         .agg(
             F.count("*").alias("view_count"),
-            *(estimates[place].alias(name) for place, name in enumerate(names)),
+            F.kll_sketch_agg_bigint("duration_ms", sketch_size).alias("sketch"),
         )
+        .select("page_path", "view_count", *quantiles)
     )
 
 
@@ -79,7 +86,8 @@ def active_users(events: DataFrame) -> DataFrame:
     Each active day stands for its user until their next one, so that a user is counted once on any
     later day without a distinct count. Days are tallied by that length before they are spread.
     """
-    days = events.where(F.isnotnull("user_id")).select("user_id", utc_date("received_at").alias("day"))
+    known = events.where(F.isnotnull("user_id"))
+    days = known.select("user_id", utc_date("received_at").alias("day"))
     by_day = Window.partitionBy("user_id").orderBy("day")
     stands_for = F.least(F.datediff(F.lead("day").over(by_day), "day"), F.lit(28))
     tallies = (
@@ -156,10 +164,9 @@ def volume_anomalies(events: DataFrame, factor: int = 3, slack: int = 20) -> Dat
 
 def daily_visitor_sketches(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Per day and kind of page: the number of known users' events and a sketch of those users."""
+    known = events.where(F.isnotnull("user_id")).withColumn("page_path", page_path())
     return (
-        events.where(F.isnotnull("user_id"))
-        .withColumn("page_path", page_path())
-        .join(pages.select("page_path", "page_kind"), "page_path", "left")
+        lookup_join(known, pages.select("page_path", "page_kind"), ["page_path"], "left")
         .groupBy(utc_date("received_at").alias("day"), "page_kind")
         .agg(F.count("*").alias("event_count"), distinct_sketch("user_id").alias("visitors"))
     )

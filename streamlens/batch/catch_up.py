@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens.analytics.consumers import CURSOR, consumer_positions
-from streamlens.analytics.topics import PARTITION
+from streamlens.operators.lookups import lookup_join, with_real_size
 from streamlens.operators.payloads import EVENT_FIELDS, click_events
 from streamlens.operators.ranges import BLOCK, block_of, in_range, ranges_by_block
-from streamlens.schemas import MESSAGE_ID
+from streamlens.schemas import MESSAGE_ID, PARTITION
 from streamlens.sinks.base import Batch, Layout, Store, write_batch
 from streamlens.sinks.folders import FolderTable
 from streamlens.storage import materialize
@@ -28,11 +28,11 @@ def backfill(requests: DataFrame, messages: DataFrame) -> DataFrame:
     bounds = ("msg_offset", "start_offset", "end_offset")
     block = ["partition_id", BLOCK]
     wanted = materialize(ranges_by_block(requests, messages, ["partition_id"], *bounds))
-    nearby = messages.withColumn(BLOCK, block_of("msg_offset")).join(
-        wanted.select(*block).distinct(), block, "left_semi"
-    )
+    blocks = with_real_size(wanted.select(*block).distinct())
+    located = messages.withColumn(BLOCK, block_of("msg_offset"))
+    nearby = lookup_join(located, blocks, block, "left_semi")
     events = click_events(nearby).select(*MESSAGE_ID, BLOCK, *EVENT_FIELDS).distinct()
-    selected = events.join(wanted, block).where(in_range(*bounds))
+    selected = lookup_join(wanted, events, block).where(in_range(*bounds))
     return selected.select("replay_id", *MESSAGE_ID, *EVENT_FIELDS)
 
 
@@ -43,12 +43,11 @@ def pending_clicks(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     start = F.coalesce("committed_offset", "first_offset")
     slowest = ranges.groupBy(*PARTITION).agg(F.min(start).alias("slowest"))
-    unread = messages.join(slowest, [*PARTITION]).where(F.col("msg_offset") >= F.col("slowest"))
+    unread = lookup_join(messages, slowest, PARTITION).where("msg_offset >= slowest")
+    clicks = click_events(unread, ["user_id"], action="click")
+    once = clicks.select(*PARTITION, "msg_offset", "user_id").distinct()
     return (
-        click_events(unread, ["user_id"], action="click")
-        .select(*PARTITION, "msg_offset", "user_id")
-        .distinct()
-        .join(ranges, [*PARTITION])
+        lookup_join(once, ranges, PARTITION)
         .where(in_range("msg_offset", "committed_offset", "latest_offset"))
         .groupBy("consumer", "user_id")
         .agg(F.count("*").alias("new_clicks"))

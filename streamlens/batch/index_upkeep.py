@@ -73,7 +73,8 @@ def merge_profiles(
     with cached(profile_records(messages).select(*DOCUMENT_FIELDS, *RECORD_ORDER)) as records:
         write_batch(quarantine, records.where(~has_email()), batch)
         winners = latest_per_key(records.where(has_email()), ["email"], RECORD_ORDER)
-        compared = winners.join(index.read().select("email", document.alias("old")), "email", "left")
+        stored = index.read().select("email", document.alias("old"))
+        compared = winners.join(stored, "email", "left")
         write_batch(journal, compared.select(*DOCUMENT_FIELDS, outcome.alias("outcome")), batch)
 
     changes = journal.read_batch(batch)

@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from streamlens.functions.clock import WEEK, utc_date, utc_week
 from streamlens.functions.urls import page_path
+from streamlens.operators.lookups import lookup_join, with_real_size
 from streamlens.sinks.base import Batch, Layout
 from streamlens.sinks.folders import FolderTable
+from streamlens.storage import cached
 
 _TOTALS_KEY = ["event_date", "page_path"]
 _TOTALS_SCHEMA = (
@@ -32,8 +34,8 @@ def received_weeks(events: DataFrame) -> list[date]:
 def merge_weekly_load(events: DataFrame, week: date, totals: FolderTable) -> None:
     """Add the views and clicks received in one week to the totals per event date and page.
 
-    Late events correct the dates they belong to. Only keys that the load touches are written,
-    and a week that the table already holds is not added again.
+    Late events correct the dates they belong to. Only the dates that the load touches are read
+    and only its keys are written. A week that the table already holds is not added again.
     """
     upsert = totals.open(daily_totals_layout())
     batch = Batch(f"week-{week.isoformat()}")
@@ -50,18 +52,21 @@ def merge_weekly_load(events: DataFrame, week: date, totals: FolderTable) -> Non
             F.count_if(F.col("action") == "click").alias("new_clicks"),
         )
     )
-    merged = load.join(totals.read(), _TOTALS_KEY, "left").select(
-        *_TOTALS_KEY,
-        (F.zeroifnull("view_count") + F.col("new_views")).alias("view_count"),
-        (F.zeroifnull("click_count") + F.col("new_clicks")).alias("click_count"),
-        (F.zeroifnull("loads") + 1).alias("loads"),
-        F.greatest("last_load", F.lit(week)).alias("last_load"),
-    )
-    upsert(merged, batch)
+    with cached(load):
+        dates = [day for (day,) in load.select("event_date").distinct().collect()]
+        stored = totals.read().where(F.col("event_date").isin(dates))
+        merged = load.join(stored, _TOTALS_KEY, "left").select(
+            *_TOTALS_KEY,
+            (F.zeroifnull("view_count") + F.col("new_views")).alias("view_count"),
+            (F.zeroifnull("click_count") + F.col("new_clicks")).alias("click_count"),
+            (F.zeroifnull("loads") + 1).alias("loads"),
+            F.greatest("last_load", F.lit(week)).alias("last_load"),
+        )
+        upsert(merged, batch)
 
 
 def file_census(table: DataFrame, partition: str) -> DataFrame:
-    """The ``rows``, ``files`` and ``bytes`` in each partition of a table read straight from files."""
+    """The ``rows``, ``files`` and ``bytes`` per partition of a table read straight from files."""
     per_file = table.groupBy(partition, "_metadata.file_path", "_metadata.file_size").count()
     return per_file.groupBy(partition).agg(
         F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
@@ -74,11 +79,12 @@ def compact(table: DataFrame, partition: str, target: str, file_bytes: int = 256
     Each partition gets fewer files than it had, of about ``file_bytes`` each, so a large one is
     still written by many tasks. The old table is left as it is.
     """
-    needed = F.least(F.ceil(F.col("bytes") / file_bytes), F.col("files") - 1)
-    plan = file_census(table, partition).select(partition, F.greatest(needed, F.lit(1)).alias("_files"))
+    needed = F.greatest(F.least(F.ceil(F.col("bytes") / file_bytes), F.col("files") - 1), F.lit(1))
+    # As a struct, the key also matches the partition of null values.
+    key = F.struct(partition).alias("_partition")
+    plan = with_real_size(file_census(table, partition).select(key, needed.alias("_files")))
     (
-        table.distinct()
-        .join(plan.withColumnRenamed(partition, "_of"), F.col(partition).eqNullSafe(F.col("_of")))
+        lookup_join(table.distinct().select("*", key), plan, ["_partition"])
         .repartition(partition, F.pmod(F.xxhash64(*table.columns), "_files"))
         .select(*table.columns)
         .write.partitionBy(partition)
@@ -87,7 +93,7 @@ def compact(table: DataFrame, partition: str, target: str, file_bytes: int = 256
 
 
 def compact_event_lake(lake: DataFrame, partition: str, target: str) -> DataFrame:
-    """Compact a lake of click events, and compare each partition's rows and files before and after."""
+    """Compact a lake of click events, and compare each partition before and after."""
     compact(lake, partition, target)
     compacted = lake.sparkSession.read.schema(lake.schema).parquet(target)
     before = file_census(lake, partition).toDF(partition, "rows_before", "files_before", "bytes")

@@ -11,8 +11,6 @@ from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch
 from streamlens.sources.topics import Topics
 
-LINE_ID = ("file_id", "line_no")
-
 
 class DeliveryError(RuntimeError):
     """A topic does not hold what was published to it."""
@@ -45,21 +43,21 @@ def publish_lines(
 ) -> None:
     """Publish each ``line_text`` as it stands, dealt out in turn over the partitions.
 
-    With ``keep_order`` the lines are dealt by file and line number, which costs a range sort.
+    The other columns say where a line stands, such as by file and line number, and travel as
+    headers. With ``keep_order`` the lines are dealt in their order, which costs a range sort.
     """
-    messages = lines.select(*LINE_ID, F.col("line_text").alias("msg_value"), origin_headers(*LINE_ID))
-    target.publish(topic, messages, batch, InTurn(partitions, LINE_ID if keep_order else ()))
+    place = [name for name in lines.columns if name != "line_text"]
+    messages = lines.select(*place, F.col("line_text").alias("msg_value"), origin_headers(*place))
+    target.publish(topic, messages, batch, InTurn(partitions, place if keep_order else ()))
 
 
 def publish_events(
     events: DataFrame, target: Topics, topic: str, batch: Batch, partitions: int = 3
 ) -> None:
     """Publish each archived event once, as a click payload keyed by its ``event_id``."""
-    messages = (
-        events.select("event_id", *EVENT_FIELDS)
-        .distinct()
-        .select(F.col("event_id").cast("string").alias("msg_key"), click_payload().alias("msg_value"))
-    )
+    once = events.select("event_id", *EVENT_FIELDS).distinct()
+    key = F.col("event_id").cast("string")
+    messages = once.select(key.alias("msg_key"), click_payload().alias("msg_value"))
     target.publish(topic, messages, batch, ByKey(partitions))
 
 
@@ -70,8 +68,8 @@ def rekey_by_user(
 
     Values and broker times are kept, and the old partition and offset travel as headers.
     """
-    once = messages.select(*MESSAGE_ID, "broker_ts", "msg_value").distinct()
-    keyed = click_events(once, ["user_id"]).select(
-        *once.columns, F.col("user_id").cast("string").alias("msg_key"), origin_headers(*MESSAGE_ID)
-    )
-    target.publish(topic, keyed, batch, ByKey(partitions, order=("broker_ts", *MESSAGE_ID)))
+    order = ("broker_ts", *MESSAGE_ID)
+    key = F.col("user_id").cast("string").alias("msg_key")
+    once = click_events(messages, ["user_id"]).select(*order, key, "msg_value").distinct()
+    keyed = once.select("*", origin_headers(*MESSAGE_ID))
+    target.publish(topic, keyed, batch, ByKey(partitions, order))

@@ -28,12 +28,13 @@ def behaviour(events: DataFrame) -> DataFrame:
         )
     )
     kinds = ("clicks", "scrolls", "items", "timed_views")
+    mean_log_dwell = F.try_divide(F.sum("log_dwell"), F.sum("timed_views"))
     return minutes.groupBy("user_id").agg(
         F.log(F.sum("events")).alias("volume"),
         F.log(F.avg("events")).alias("mean_pace"),
         F.log(F.max("events")).alias("peak_pace"),
         *((F.sum(kind) / F.sum("events")).alias(f"share_of_{kind}") for kind in kinds),
-        F.zeroifnull(F.try_divide(F.sum("log_dwell"), F.sum("timed_views"))).alias("mean_log_dwell"),
+        F.zeroifnull(mean_log_dwell).alias("mean_log_dwell"),
         (F.sum("timed_views") == 0).cast("double").alias("dwell_unknown"),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.analytics.navigation import EVENT_ORDER, nearest_items
 from streamlens.functions.urls import page_path
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import number_rows
 from streamlens.operators.ranking import top_per_group
 from streamlens.storage import materialize
@@ -15,7 +16,9 @@ from streamlens.storage import materialize
 _SHRINKAGE = 10
 
 
-def recommend(events: DataFrame, pages: DataFrame, count: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend(
+    events: DataFrame, pages: DataFrame, count: int = 5, neighbours: int = 20
+) -> DataFrame:
     """For each user, the ``count`` best items that they have not viewed, ranked by ``place``.
 
     This is an item-based nearest-neighbour model: each viewed item votes for the ``neighbours``
@@ -23,20 +26,21 @@ def recommend(events: DataFrame, pages: DataFrame, count: int = 5, neighbours: i
     their number of viewers, so a user's list is full as long as unviewed items exist.
     """
     items = pages.where(F.col("page_kind") == "item").select("page_path")
-    views = materialize(
-        events.where((F.col("action") == "view") & F.isnotnull("user_id"))
-        .select("user_id", *EVENT_ORDER, page_path().alias("page_path"))
-        .join(items, "page_path", "left_semi")
+    all_views = events.where((F.col("action") == "view") & F.isnotnull("user_id")).select(
+        "user_id", *EVENT_ORDER, page_path().alias("page_path")
     )
+    views = materialize(lookup_join(all_views, items, ["page_path"], "left_semi"))
     viewers = views.groupBy("page_path").agg(F.count_distinct("user_id").alias("viewers"))
     # From here on an item is known by its rank in popularity.
     ranks = materialize(
         number_rows(viewers, "item", order=[F.desc("viewers"), "page_path"]).drop("viewers")
     )
-    viewed = materialize(views.join(ranks, "page_path").select("user_id", "item").distinct())
+    ranked_views = lookup_join(views, ranks, ["page_path"])
+    viewed = materialize(ranked_views.select("user_id", "item").distinct())
 
-    links = nearest_items(views.where(F.isnotnull("event_ts")), count=neighbours)
-    votes = viewed.join(_vote_weights(links, ranks), "item").select("user_id", "other", "weight")
+    timed = ranked_views.where(F.isnotnull("event_ts"))
+    weights = _vote_weights(timed.select("user_id", *EVENT_ORDER, "item"), neighbours)
+    votes = lookup_join(viewed, materialize(weights), ["item"]).select("user_id", "other", "weight")
     candidates = (
         viewed.withColumn("weight", F.lit(float("-inf")))
         .union(votes)
@@ -46,17 +50,15 @@ def recommend(events: DataFrame, pages: DataFrame, count: int = 5, neighbours: i
         .where(F.col("votes") >= 0)
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("votes"), "item"], count)
-    return best.join(ranks, "item").select("user_id", "place", F.col("page_path").alias("item_path"))
+    named = lookup_join(materialize(best), ranks, ["item"])
+    return named.select("user_id", "place", F.col("page_path").alias("item_path"))
 
 
-def _vote_weights(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    total = F.sum("user_count").over(Window.partitionBy("item_path"))
-    return (
-        links.withColumn("weight", F.col("user_count") / (total + _SHRINKAGE))
-        .join(ranks.toDF("item_path", "item"), "item_path")
-        .join(ranks.toDF("other_path", "other"), "other_path")
-        .select("item", "other", "weight")
-    )
+def _vote_weights(item_views: DataFrame, neighbours: int) -> DataFrame:
+    """The ``weight`` of each ``item``'s vote for each ``other`` among its nearest neighbours."""
+    total = F.sum("user_count").over(Window.partitionBy("item"))
+    weight = (F.col("user_count") / (total + _SHRINKAGE)).alias("weight")
+    return nearest_items(item_views, count=neighbours).select("item", "other", weight)
 
 
 def _popular_candidates(viewed: DataFrame, count: int) -> DataFrame:
@@ -66,7 +68,7 @@ def _popular_candidates(viewed: DataFrame, count: int) -> DataFrame:
     one, and lies within as many ranks of the top as the user has items plus ``count``.
     """
     sizes = viewed.groupBy("user_id").agg(F.count("*").alias("size"))
-    near_top = viewed.join(sizes, "user_id").where(F.col("item") < F.col("size") + count)
+    near_top = lookup_join(viewed, sizes, ["user_id"]).where(F.col("item") < F.col("size") + count)
     anchors = near_top.select("user_id", "item").union(sizes.select("user_id", F.lit(-1)))
     following = F.explode(F.sequence(F.col("item") + 1, F.col("item") + count))
     return anchors.select("user_id", following, F.lit(0.0))

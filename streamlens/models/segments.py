@@ -33,5 +33,5 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     if not scaled:
         return users.withColumn("segment", F.lit(0))
     points = with_vector(users, scaled)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -1,22 +1,52 @@
 """Iterative graph algorithms over an edge table with the columns ``src`` and ``dst``.
 
 Each step is a join followed by an aggregation. A hub's incoming values are combined on the map
-side and its outgoing edges are split by adaptive execution, so no task gathers a neighbourhood.
-Between steps the state lies in shared storage, and only a few numbers come back to decide
-whether to go on. No loop has a step limit that could cut a result short.
+side and its outgoing edges are split over tasks, so no task gathers a neighbourhood. Every few
+steps the state is written to shared storage, and only a few numbers come back to decide whether
+to go on. No loop has a step limit that could cut a result short.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.lookups import (
+    estimated_bytes,
+    fits_broadcast,
+    hot_keys,
+    lookup_join,
+    salted_join,
+)
+from streamlens.session import partitions_for, session_settings
 from streamlens.storage import materialize, materialize_measured
 
-_STEPS_PER_WRITE = 6
+_STEPS_PER_WRITE = 8
+
+
+def _planned_once_if_small(edges: DataFrame) -> AbstractContextManager:
+    """On a small graph a step takes less time than planning and compiling it anew would."""
+    if not fits_broadcast(edges):
+        return nullcontext()
+    spark = edges.sparkSession
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+    return session_settings(spark, fixed | partitions_for(spark, estimated_bytes(edges)))
+
+
+@contextmanager
+def _traversal(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function that joins one row per ``src`` to the stored ``edges`` that leave it."""
+    if fits_broadcast(edges):
+        with _planned_once_if_small(edges):
+            yield lambda nodes: nodes.join(F.broadcast(edges), "src")
+    else:
+        hubs = materialize(hot_keys(edges, ["src"]))
+        yield lambda nodes: salted_join(edges, nodes, ["src"], hubs)
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
@@ -30,35 +60,35 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
     The extreme ratios of these bound all flow still to come, see :func:`_remaining_flow`.
     """
 
-    def seeded(step: int) -> DataFrame:
-        return seeds.select(
-            "node",
-            F.col("seed").alias("total"),
-            (F.col("seed") * float(step in (0, 1))).alias("recent"),
-            (F.col("seed") * float(step in (2, 3))).alias("earlier"),
-        )
-
-    amounts = ("total", "recent", "earlier")
-    ratio = F.when(F.col("earlier") > 0, F.col("recent") / F.col("earlier")).when(
-        F.col("recent") > 0, math.inf
-    )
-    state = seeded(0)
-    for step in itertools.count(1):
-        flows = edges.join(state.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), *((F.col(a) * F.col("weight")).alias(a) for a in amounts)
-        )
-        state = flows.union(seeded(step)).groupBy("node").agg(*(F.sum(a).alias(a) for a in amounts))
-        if step % _STEPS_PER_WRITE:
-            continue
-        state, seen = materialize_measured(
-            state,
-            share=F.max(F.try_divide("recent", "total")),
-            least_ratio=F.min(ratio),
-            greatest_ratio=F.max(ratio),
-        )
-        factor, error = _remaining_flow(step, **seen)
-        if error <= tolerance:
-            return state.select("node", (F.col("total") + factor * F.col("recent")).alias("value"))
+    def amounts(step: int, inflow: Callable[[str], Column]) -> list[Column]:
+        seeded = {"total": True, "recent": step in (0, 1), "earlier": step in (2, 3)}
+        return [
+            F.sum(inflow(name) + F.col("seed") if adds_seed else inflow(name)).alias(name)
+            for name, adds_seed in seeded.items()
+        ]
+
+    # A seed rides on a weightless loop at its node, so that a step needs nothing but the edges.
+    loops = seeds.select("node", "node", F.lit(0.0), "seed")
+    edges = materialize(edges.select("src", "dst", "weight", F.lit(0.0).alias("seed")).union(loops))
+    state = edges.where(F.col("seed") > 0).groupBy("src").agg(*amounts(0, lambda _: F.lit(0.0)))
+
+    recent, earlier = F.col("recent"), F.col("earlier")
+    ratio = F.when(earlier > 0, recent / earlier).when(recent > 0, math.inf)
+    with _traversal(edges) as follow:
+        for step in itertools.count(1):
+            arrivals = follow(state).groupBy(F.col("dst").alias("src"))
+            state = arrivals.agg(*amounts(step, lambda name: F.col(name) * F.col("weight")))
+            if step % _STEPS_PER_WRITE:
+                continue
+            state, seen = materialize_measured(
+                state,
+                share=F.max(F.try_divide(recent, "total")),
+                least_ratio=F.min(ratio),
+                greatest_ratio=F.max(ratio),
+            )
+            factor, error = _remaining_flow(step, **seen)
+            if error <= tolerance:
+                return state.select("src", F.col("total") + factor * recent).toDF("node", "value")
 
 
 def _remaining_flow(
@@ -81,20 +111,32 @@ def _remaining_flow(
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Breadth-first search from the ``node`` values of ``origins``.
+    """Breadth-first search from the distinct ``node`` values of ``origins``.
 
     Returns ``node``, ``depth`` and ``via`` for every node reached, where ``via`` is its least
     predecessor on a shortest path.
     """
+    # A loop at each node carries its finding on to the next step.
+    loops = edges.select("dst").union(origins.select("node")).distinct().select("dst", "dst")
+    is_loop = F.col("src") == F.col("dst")
+    edges = materialize(edges.where(~is_loop).select("src", "dst").union(loops))
+
     no_node = F.lit(None).cast(origins.schema["node"].dataType)
-    reached = origins.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
-    for depth in itertools.count(1):
-        frontier = reached.where(F.col("depth") == depth - 1).withColumnRenamed("node", "src")
-        found = edges.join(frontier, "src").select("dst", F.col("depth") + 1, "src")
-        best = reached.union(found).groupBy("node").agg(F.min(F.struct("depth", "via")).alias("b"))
-        reached, seen = materialize_measured(best.select("node", "b.*"), deepest=F.max("depth"))
-        if seen["deepest"] != depth:
-            return reached
+    reached = origins.select("node", F.lit(0), no_node).toDF("src", "depth", "via")
+    onward = F.struct((F.col("depth") + 1).alias("depth"), F.col("src").alias("via"))
+    best = F.min(F.when(is_loop, F.struct("depth", "via")).otherwise(onward))
+    with _traversal(edges) as follow:
+        for settled in itertools.count(0, _STEPS_PER_WRITE):
+            for _ in range(_STEPS_PER_WRITE):
+                reached = (
+                    follow(reached)
+                    .where(is_loop | (F.col("depth") >= settled))
+                    .groupBy(F.col("dst").alias("src"))
+                    .agg(best["depth"].alias("depth"), best["via"].alias("via"))
+                )
+            reached, seen = materialize_measured(reached, deepest=F.max("depth"))
+            if seen["deepest"] != settled + _STEPS_PER_WRITE:
+                return reached.withColumnRenamed("src", "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -105,20 +147,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps that is logarithmic in its length.
     """
     links = materialize(_downward(edges))
-    while True:
-        arcs = links.union(links.select("dst", "src"))
-        nodes, seen = materialize_measured(
-            arcs.groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("degree")),
-            unsettled=F.count_if((F.col("least") < F.col("src")) & (F.col("degree") > 1)),
-        )
-        if not seen["unsettled"]:
-            return links.toDF("node", "component")
-
-        anchors = nodes.select(F.col("src").alias("dst"), F.least("src", "least").alias("anchor"))
-        raised = links.join(anchors, "dst").select("src", F.col("anchor").alias("dst")).distinct()
-        lowest = raised.groupBy("src").agg(F.min("dst").alias("anchor"))
-        siblings = raised.join(lowest, "src").select("dst", "anchor")
-        links = materialize(_downward(siblings.union(lowest).toDF("src", "dst")))
+    with _planned_once_if_small(links):
+        while True:
+            arcs = links.union(links.select("dst", "src"))
+            nodes, seen = materialize_measured(
+                arcs.groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("degree")),
+                unsettled=F.count_if((F.col("least") < F.col("src")) & (F.col("degree") > 1)),
+            )
+            if not seen["unsettled"]:
+                return links.toDF("node", "component")
+
+            anchors = nodes.select("src", F.least("src", "least")).toDF("dst", "anchor")
+            anchored = lookup_join(links, anchors, ["dst"]).select("src", "anchor")
+            raised = materialize(anchored.distinct().toDF("src", "dst"))
+            lowest = raised.groupBy("src").agg(F.min("dst").alias("anchor"))
+            siblings = lookup_join(raised, lowest, ["src"]).select("dst", "anchor")
+            links = materialize(_downward(siblings.union(lowest).toDF("src", "dst")))
 
 
 def _downward(edges: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import floor_time, micros, micros_between, shift
+from streamlens.operators.lookups import lookup_join, with_real_size
 from streamlens.storage import materialize
 
 Frame = Literal["before", "through", "after"]
 
 SLICE = "_slice"
-MAX_SLICE_ROWS = 2_000_000
+MAX_SLICE_ROWS = 1_000_000
 _SAMPLED_ROWS_PER_FULL_SLICE = 200
 
 
@@ -60,7 +61,9 @@ def counter_slices(rows: DataFrame, counter: Column | str, bits: int = 14) -> Da
 
     This costs nothing and puts at most ``2 ** bits`` values of the counter into a slice.
     """
-    return rows.withColumn(SLICE, F.shiftright(counter, bits))
+    # A slice that could be null would make the optimizer filter one of the two uses that a scan
+    # makes of its input, which then could not share their work.
+    return rows.withColumn(SLICE, F.coalesce(F.shiftright(counter, bits), F.lit(0)))
 
 
 def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -128,58 +131,70 @@ def look_back(
     value: Column,
     within: timedelta,
     places: int = 1,
-    max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Add ``recent``: the last ``places`` values of the key's earlier events, nearest first.
 
     ``order`` starts with the event time and tells different events apart; equal rows are one
-    event. Events whose ``value`` is null or that lie more than ``within`` back are passed over.
+    event. Events whose ``value`` is null or that lie more than ``within`` back are passed over,
+    and places that remain empty are null.
 
     As nothing older matters, slices are normally plain periods of time, each with a copy of the
     end of the period before. That takes one shuffle and no summaries. If a sample shows a period
-    to be overfull, as under a stuck clock, balanced slices are used instead.
+    to be overfull, as under a stuck clock or a flood of copies, balanced slices are used instead.
     """
-    period = 4 * within
-    rate = min(1.0, _SAMPLED_ROWS_PER_FULL_SLICE / max_slice_rows)
-    sizes = events.sample(rate, seed=0).groupBy(key, floor_time(order[0], period)).count()
-    periods_fit = sizes.where(F.col("count") > max_slice_rows * rate).isEmpty()
+    period = 8 * within
+    rate = min(1.0, _SAMPLED_ROWS_PER_FULL_SLICE / MAX_SLICE_ROWS)
+    sampled = events.select(key, order[0]).sample(rate, seed=0)
+    sizes = sampled.groupBy(key, floor_time(order[0], period)).count()
+    periods_fit = sizes.where(F.col("count") > MAX_SLICE_ROWS * rate).isEmpty()
 
     mark = F.when(value.isNotNull(), F.struct(F.col(order[0]).alias("time"), value.alias("value")))
-    marked = events.distinct().withColumn("_back_0", mark)
     if periods_fit:
-        found = _marks_by_period(marked, key, order, within, period, places)
+        found = _marks_by_period(events, key, order, mark, places, within, period)
     else:
-        found = _marks_by_range(marked, key, order, places)
+        found = _marks_by_range(events, key, order, mark, places)
 
     marks = (F.col(f"_back_{place + 1}") for place in range(places))
     values = (
         F.when(micros_between(mark["time"], order[0]) <= micros(within), mark["value"])
         for mark in marks
     )
-    return found.select(*events.columns, F.array_compact(F.array(*values)).alias("recent"))
+    return found.select(*events.columns, F.array(*values).alias("recent"))
 
 
 def _marks_by_period(
-    marked: DataFrame,
+    events: DataFrame,
     key: str,
     order: Sequence[str],
+    mark: Column,
+    places: int,
     within: timedelta,
     period: timedelta,
-    places: int,
 ) -> DataFrame:
     own, reached = floor_time(order[0], period), floor_time(shift(order[0], within), period)
     periods = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
+    position = F.struct(*order)
+    in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
     # Only the SQL form of lag can pass over nulls.
     over = f"OVER (PARTITION BY {key}, {SLICE} ORDER BY {', '.join(order)})"
     marks = {
         f"_back_{place}": F.expr(f"lag(_back_0, {place}) IGNORE NULLS {over}")
         for place in range(1, places + 1)
     }
-    return marked.withColumn(SLICE, F.explode(periods)).withColumns(marks).where(own == F.col(SLICE))
+    return (
+        events.withColumn(SLICE, F.explode(periods))
+        .withColumn("_is_copy", position.eqNullSafe(F.lag(position).over(in_slice)))
+        .where(~F.col("_is_copy"))
+        .withColumn("_back_0", mark)
+        .withColumns(marks)
+        .where(own == F.col(SLICE))
+    )
 
 
-def _marks_by_range(marked: DataFrame, key: str, order: Sequence[str], places: int) -> DataFrame:
-    sliced = balanced_slices(marked, [key], order)
+def _marks_by_range(
+    events: DataFrame, key: str, order: Sequence[str], mark: Column, places: int
+) -> DataFrame:
+    sliced = balanced_slices(events.distinct(), [key], order).withColumn("_back_0", mark)
     for place in range(places):
         handed_on = F.struct(*order, F.col(f"_back_{place}").alias("mark"))
         previous = running_max(F.when(F.isnotnull("_back_0"), handed_on), "before")
@@ -210,7 +225,8 @@ def number_rows(
     rows_before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_task")) - F.col("_size")
     shifts = runs.select(*keys, "_task", (rows_before - F.col("_first")).alias("_shift"))
     number = (F.col("_serial") + F.col("_shift")).alias(name)
-    return pinned.join(shifts, [*keys, "_task"]).select(*rows.columns, number)
+    shifted = lookup_join(pinned, with_real_size(shifts), [*keys, "_task"])
+    return shifted.select(*rows.columns, number)
 
 
 def number_runs(spans: DataFrame, key: str, start: str, end: str, max_gap: timedelta) -> DataFrame:

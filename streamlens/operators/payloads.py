@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamlens.functions.json_text import may_hold_word, parse_object, prune
 from streamlens.schemas import CLICK_PAYLOAD, DOCUMENT_FIELDS, PROFILE_PAYLOAD
@@ -73,14 +74,18 @@ def click_payload() -> Column:
     return F.to_json(event, iso_utc)
 
 
-def profile_records(messages: DataFrame, fields: Mapping[str, str] = DOCUMENT_FIELDS) -> DataFrame:
+def profile_records(
+    messages: DataFrame,
+    fields: Mapping[str, str] = DOCUMENT_FIELDS,
+    payload_schema: StructType = PROFILE_PAYLOAD,
+) -> DataFrame:
     """One row per element of each profile message's ``results``.
 
     A row has the message's columns except its value, the element's position as ``record_no``,
     and one column per entry of ``fields``, which maps names to dotted paths in the record.
-    Only those paths are parsed.
+    Only those paths of ``payload_schema`` are parsed.
     """
-    schema = prune(PROFILE_PAYLOAD, (f"results.{path}" for path in fields.values()))
+    schema = prune(payload_schema, (f"results.{path}" for path in fields.values()))
     envelope = [name for name in messages.columns if name != "msg_value"]
     return (
         messages.select(*envelope, parse_object(payload_text(), schema).alias("_payload"))

@@ -32,3 +32,16 @@ def newest(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     descending = [F.desc(name) for name in order]
     kept = rows.orderBy(*descending).limit(count)
     return kept.withColumn("recency", F.row_number().over(Window.orderBy(*descending)))
+
+
+def newest_distinct(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """Like :func:`newest`, but equal rows count once.
+
+    Only rows that can make the list are shuffled. Rows in different hash buckets differ, so the
+    ``count``-th greatest of the buckets' leaders is a bar that the whole list clears.
+    """
+    bucket = F.pmod(F.xxhash64(*order), F.lit(16 * count))
+    leaders = rows.groupBy(bucket).agg(F.max(order[0]).alias("leader")).select("leader")
+    bar = leaders.orderBy(F.desc("leader")).offset(count - 1).limit(1).scalar()
+    contenders = rows.where(F.coalesce(F.col(order[0]) >= bar, F.lit(True)))
+    return newest(contenders.distinct(), order, count)

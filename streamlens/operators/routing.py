@@ -1,4 +1,8 @@
-"""Choosing the partition of outgoing messages, and their place in it."""
+"""Choosing the partition of outgoing messages, and their place in it.
+
+A routing can ``assign`` partitions, which is enough for a broker that numbers messages as they
+come, or ``place`` messages exactly. ``sent`` is the number of messages that went before.
+"""
 
 from __future__ import annotations
 
@@ -13,16 +17,21 @@ from streamlens.operators.ordered import number_rows
 
 @dataclass(frozen=True)
 class InTurn:
-    """Deal messages out one by one, so that partition sizes differ by at most one.
+    """Deal messages out one by one, taking them in the ``order`` of the given columns.
 
-    Messages are taken in the ``order`` of the given columns. Without any, nothing is shuffled.
+    Without an order nothing is shuffled.
     """
 
     partitions: int = 3
     order: Sequence[str] = ()
 
-    def route(self, messages: DataFrame, sent: int = 0) -> DataFrame:
-        """Add ``to_partition`` and ``to_position``, going on after ``sent`` earlier messages."""
+    def assign(self, messages: DataFrame, sent: int = 0) -> DataFrame:
+        """Add ``to_partition``, with each task dealing out its own messages."""
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id()) + sent
+        return messages.withColumn("to_partition", F.pmod(turn, F.lit(self.partitions)))
+
+    def place(self, messages: DataFrame, sent: int = 0) -> DataFrame:
+        """Add ``to_partition`` and ``to_position``; partition sizes differ by at most one."""
         destination = {
             "to_partition": (F.col("_turn") + sent) % self.partitions,
             "to_position": F.expr(f"_turn DIV {self.partitions}"),
@@ -41,12 +50,15 @@ class ByKey:
     partitions: int = 3
     order: Sequence[str] = ()
 
-    def route(self, messages: DataFrame, sent: int = 0) -> DataFrame:
-        """Add ``to_partition`` and ``to_position``, the place among these messages there."""
+    def assign(self, messages: DataFrame, sent: int = 0) -> DataFrame:
+        """Add ``to_partition``."""
         scattered = F.xxhash64("msg_value", F.lit(sent), *self.order)
         digest = F.when(F.isnull("msg_key"), scattered).otherwise(F.xxhash64("msg_key"))
-        assigned = messages.withColumn("to_partition", F.pmod(digest, F.lit(self.partitions)))
-        return number_rows(assigned, "to_position", ["to_partition"], self.order)
+        return messages.withColumn("to_partition", F.pmod(digest, F.lit(self.partitions)))
+
+    def place(self, messages: DataFrame, sent: int = 0) -> DataFrame:
+        """Add ``to_partition`` and ``to_position``, the place among these messages there."""
+        return number_rows(self.assign(messages, sent), "to_position", ["to_partition"], self.order)
 
 
 Routing = InTurn | ByKey

@@ -17,9 +17,11 @@ from streamlens.plans import (
     site,
 )
 
+_MODULES = (click_totals, click_landing, click_windows, profiles, publishing, monitoring, site)
+
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (click_totals, click_landing, click_windows, profiles, publishing, monitoring, site)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.batch import publishing
-from streamlens.batch.publishing import LINE_ID, origin
+from streamlens.batch.publishing import origin
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, payload_text
 from streamlens.plans.workspace import new_table, new_topics
 from streamlens.schemas import ENVELOPE, MESSAGE_ID
@@ -17,7 +19,7 @@ from streamlens.sources.tables import TABLE_SCHEMAS, load_table, stream_parquet,
 from streamlens.storage import scratch
 from streamlens.streaming import flows, ingestion, landing
 from streamlens.streaming.job import Job
-from streamlens.streaming.replay import Replay, on_topic, sized_for
+from streamlens.streaming.replay import Replay, daily_arrivals, on_topic, sized_for
 
 
 def round_robin_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def round_robin_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, topics = load_table(spark, data_dir, "producer_lines"), new_topics(spark)
     publishing.publish_lines(lines, topics, "lines", Batch("lines"))
     payload = payload_text().alias("payload")
-    return topics.read("lines").select(*map(origin, LINE_ID), *MESSAGE_ID, payload)
+    return topics.read("lines").select(origin("file_id"), origin("line_no"), *MESSAGE_ID, payload)
 
 
 def events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,8 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile service's successful responses as topic messages, published across a restart."""
-    schema, topics, unpublished = TABLE_SCHEMAS["api_responses"], new_topics(spark), new_table(spark)
+    schema = TABLE_SCHEMAS["api_responses"]
+    topics, unpublished = new_topics(spark), new_table(spark)
 
     def starter(path: str, checkpoint: str, trigger: str) -> Job:
         responses = stream_parquet(spark, path, schema)
@@ -82,9 +85,9 @@ def api_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's newest documents and their count, at the end of the flow from the service."""
-    return flows.run_api_to_dashboard(
-        table_path(data_dir, "api_responses"),
+    """The dashboard at the end of the flow from the profile service, run in two sittings."""
+    run_flow = partial(
+        flows.run_api_to_dashboard,
         topics=new_topics(spark),
         topic="profiles",
         indexes=FolderIndexes(spark, scratch(spark).path),
@@ -93,6 +96,11 @@ def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine=new_table(spark),
         checkpoint=scratch(spark).path,
     )
+    with daily_arrivals(load_table(spark, data_dir, "api_responses"), "finished_at") as responses:
+        for days in responses.halves():
+            responses.admit(days)
+            dashboard = run_flow(responses.live.path)
+    return dashboard
 
 
 def click_lines_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:

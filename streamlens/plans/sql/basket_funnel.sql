@@ -5,13 +5,16 @@ WITH dated AS (
   SELECT user_id, event_date, min(event_ts) AS t1 FROM dated
   WHERE action = 'view' AND page_path = '/start' GROUP BY 1, 2
 ), viewed AS (
-  SELECT user_id, event_date, min(event_ts) AS t2 FROM dated JOIN started USING (user_id, event_date)
+  SELECT user_id, event_date, min(event_ts) AS t2
+  FROM dated JOIN started USING (user_id, event_date)
   WHERE action = 'view' AND starts_with(page_path, '/item/') AND event_ts >= t1 GROUP BY 1, 2
 ), added AS (
-  SELECT user_id, event_date, min(event_ts) AS t3 FROM dated JOIN viewed USING (user_id, event_date)
+  SELECT user_id, event_date, min(event_ts) AS t3
+  FROM dated JOIN viewed USING (user_id, event_date)
   WHERE action = 'click' AND page_path = '/basket/add' AND event_ts >= t2 GROUP BY 1, 2
 ), paid AS (
-  SELECT user_id, event_date, min(event_ts) AS t4 FROM dated JOIN added USING (user_id, event_date)
+  SELECT user_id, event_date, min(event_ts) AS t4
+  FROM dated JOIN added USING (user_id, event_date)
   WHERE action = 'view' AND page_path = '/checkout' AND event_ts >= t3 GROUP BY 1, 2
 )
 SELECT event_date, count(t1) AS started, count(t2) AS viewed_item, count(t3) AS added,

@@ -9,7 +9,8 @@ WITH item_views AS (
   GROUP BY 1, 2
 )
 SELECT item_path,
-       (row_number() OVER (PARTITION BY item_path ORDER BY user_count DESC, other_path))::INT AS place,
+       (row_number() OVER (PARTITION BY item_path ORDER BY user_count DESC, other_path))::INT
+         AS place,
        other_path, user_count
 FROM linked
 QUALIFY place <= 5

@@ -7,6 +7,7 @@ WITH visits AS (
   GROUP BY user_id, visit_no
 )
 SELECT landing_path, count(*) AS visits, count(*) FILTER (view_count = 1) AS bounces,
-       bounces / count(*) AS bounce_rate, avg(view_count) AS mean_views, avg(length_s) AS mean_seconds
+       bounces / count(*) AS bounce_rate, avg(view_count) AS mean_views,
+       avg(length_s) AS mean_seconds
 FROM visits
 GROUP BY 1

@@ -5,7 +5,8 @@ WITH inspected AS (
   SELECT DISTINCT 'profile', partition_id, msg_offset, record_no, broker_ts, record
   FROM topic_records
 ), fields AS (
-  SELECT feed, broker_ts, unnest(json_keys(doc)) AS field_name, unnest(json_type(doc, '$.*')) AS kind
+  SELECT feed, broker_ts, unnest(json_keys(doc)) AS field_name,
+         unnest(json_type(doc, '$.*')) AS kind
   FROM inspected
 )
 SELECT feed, field_name,
@@ -14,7 +15,8 @@ SELECT feed, field_name,
             ELSE lower(kind) END AS json_type,
        count(*) AS objects, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen,
        CASE feed
-         WHEN 'click' THEN field_name IN ('user_id', 'timestamp', 'page_url', 'action', 'duration_ms')
+         WHEN 'click'
+         THEN field_name IN ('user_id', 'timestamp', 'page_url', 'action', 'duration_ms')
          ELSE field_name IN ('gender', 'name', 'location', 'email', 'phone', 'nat',
                              'login', 'dob', 'registered', 'id', 'picture') END AS declared
 FROM fields

@@ -1,5 +1,6 @@
 WITH states AS (
-  SELECT *, [gender, nationality, phone, first_name, last_name, timezone_desc, city, country] AS state
+  SELECT *, [gender, nationality, phone, first_name, last_name, timezone_desc, city, country]
+              AS state
   FROM addressed_records
   QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY email ORDER BY seq)
 )

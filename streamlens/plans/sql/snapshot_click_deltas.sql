@@ -13,7 +13,8 @@ WITH grid AS (
   FROM flagged
 )
 SELECT processed_at, user_id, new_clicks,
-       (sum(new_clicks) OVER (PARTITION BY user_id ORDER BY processed_at))::BIGINT AS lifetime_clicks,
+       (sum(new_clicks) OVER (PARTITION BY user_id ORDER BY processed_at))::BIGINT
+         AS lifetime_clicks,
        is_reset
 FROM gains
 WHERE new_clicks > 0

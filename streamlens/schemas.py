@@ -35,6 +35,8 @@ ENVELOPE = _record(
 
 # Rows of one topic that agree in these columns are deliveries of the same message.
 MESSAGE_ID = ("partition_id", "msg_offset")
+# Offsets count within the rows that agree in these columns.
+PARTITION = ("topic", "partition_id")
 
 # The JSON fields that the site's tracker sends for one event.
 CLICK_PAYLOAD = _record(
@@ -95,3 +97,12 @@ SCALAR_FIELDS = {
 
 # A total order of profile records; of two records for one address, the greater is the newer.
 RECORD_ORDER = ("broker_ts", *MESSAGE_ID, "record_no")
+
+# A document of the profile directory: the record's fields, and its place in that order.
+DIRECTORY_DOCUMENT = _record(
+    **dict.fromkeys(DOCUMENT_FIELDS, _TEXT),
+    broker_ts=TimestampType(),
+    partition_id=LongType(),
+    msg_offset=LongType(),
+    record_no=IntegerType(),
+)

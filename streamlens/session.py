@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,16 +10,24 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that must be in place before the session starts.
+_STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Recording where each expression was written costs several calls into the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+# Settings that apply unless the cluster or the command line gives a value.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one carries statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_MIN_BYTES_PER_PARTITION = 1 << 20
+_MAX_BYTES_PER_PARTITION = 1 << 30
+
 _settings_lock = threading.RLock()
 
 
@@ -29,8 +38,24 @@ def build_session(
 
     The library also runs on any other session; results never depend on its time zone.
     """
-    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    conf = SparkConf().setAll(list({**_STARTUP_DEFAULTS, **(settings or {})}.items()))
+    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    for name, value in unset_in(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unset_in(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def partitions_for(spark: SparkSession, stored_bytes: int) -> dict[str, str]:
+    """The setting that sizes shuffles to an input, where adaptive execution cannot do so."""
+    cores = spark.sparkContext.defaultParallelism
+    useful = min(cores, math.ceil(stored_bytes / _MIN_BYTES_PER_PARTITION))
+    needed = math.ceil(stored_bytes / _MAX_BYTES_PER_PARTITION)
+    return {"spark.sql.shuffle.partitions": str(max(useful, needed, 1))}
 
 
 @contextmanager

@@ -55,11 +55,17 @@ class CommitFolder:
         spark = self.folder.spark
         schema = StructType([*schema.fields, StructField(_COMMIT, StringType())])
         if not commits:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return no_rows(spark, schema)
         paths = (f"{self.folder.path}/{name}" for name in commits)
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def _label(batch: Batch) -> str:
     if not re.fullmatch(r"[\w.-]+", batch.writer, re.ASCII):
         raise ValueError(f"{batch.writer!r} may only have letters, digits, '_', '.' and '-'")
@@ -73,6 +79,8 @@ def _serial(commit: str) -> int:
 class FolderTable:
     """An append-only or keyed table. The current row of a key is picked when the table is read."""
 
+    kind = "cumulative"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Location(spark, path)
         self._commits = CommitFolder(self.folder)
@@ -88,12 +96,15 @@ class FolderTable:
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         saved = json.loads(self._layout_file.read_text())
+        if saved["kind"] != self.kind:
+            raise ValueError(f"{self.folder.path} is a {saved['kind']} table, not {self.kind}")
         return Layout(StructType.fromJson(saved["schema"]), saved["keys"], saved["version"])
 
     def open(self, layout: Layout) -> BatchWriter:
         if not self.exists():
-            saved = {"keys": list(layout.keys), "version": list(layout.version)}
-            self._layout_file.create_text(json.dumps({"schema": layout.schema.jsonValue(), **saved}))
+            schema, keys, version = layout.schema.jsonValue(), [*layout.keys], [*layout.version]
+            saved = {"kind": self.kind, "schema": schema, "keys": keys, "version": version}
+            self._layout_file.create_text(json.dumps(saved))
         elif _outline(self.layout()) != _outline(layout):
             raise ValueError(
                 f"{self.folder.path} holds {_outline(self.layout())}, not {_outline(layout)}"
@@ -139,11 +150,14 @@ class FolderTable:
 
 
 def _outline(layout: Layout) -> str:
-    return f"{layout.schema.simpleString()} keyed by {[*layout.keys]}, newest by {[*layout.version]}"
+    columns = layout.schema.simpleString()
+    return f"{columns} keyed by {[*layout.keys]}, newest by {[*layout.version]}"
 
 
 class SnapshotTable(FolderTable):
     """A table whose content is replaced as a whole by each batch."""
 
+    kind = "snapshot"
+
     def _live(self, commits: list[str]) -> list[str]:
         return commits[-1:]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens.sinks.base import Store
-from streamlens.sinks.folders import FolderTable
+from streamlens.sinks.folders import FolderTable, no_rows
 from streamlens.sinks.search import SearchIndex
 from streamlens.storage import Location
 
@@ -48,7 +48,7 @@ class FolderIndexes:
         return [name for name in names if wildcard.fullmatch(name)]
 
     def scan(self, pattern: str, fields: StructType) -> DataFrame:
-        documents = _conform(self.spark.range(0).select(F.lit("").alias("index_name")), fields)
+        documents = no_rows(self.spark, fields).select(F.lit("").alias("index_name"), "*")
         for name in self.names(pattern):
             stored = self.index(name).read().withColumn("index_name", F.lit(name))
             documents = documents.union(_conform(stored, fields))

@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.routing import InTurn, Routing
-from streamlens.schemas import ENVELOPE
-from streamlens.sinks.base import Batch
-from streamlens.sinks.folders import CommitFolder
+from streamlens.schemas import ENVELOPE, PARTITION
+from streamlens.sinks.base import Batch, write_batch
+from streamlens.sinks.folders import CommitFolder, FolderTable
 from streamlens.sources.tables import stream_parquet
-from streamlens.storage import Location
+from streamlens.storage import Location, short_lived_scratch
 
 Start = Literal["latest", "earliest"]
 # Per partition, the first offset to read and the first offset not to read.
 OffsetRanges = Mapping[int, tuple[int, int]]
 
+_FIRST_START = Batch("first-start")
+
 
 class Topics(Protocol):
     """A set of topics whose messages have the ``ENVELOPE`` schema."""
@@ -28,7 +30,7 @@ class Topics(Protocol):
     spark: SparkSession
 
     def stream(self, topic: str, start: Start, checkpoint: str) -> DataFrame:
-        """Follow a topic, or several separated by commas. ``start`` counts on the first run only."""
+        """Follow a topic, or several separated by commas. Only a first run heeds ``start``."""
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
         """The messages that a topic holds now, or only those within ``ranges``."""
@@ -36,8 +38,7 @@ class Topics(Protocol):
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
     ) -> None:
-        """Send one message per row: its ``msg_value`` and any ``msg_key``, ``headers`` and
-        ``broker_ts``."""
+        """Send each row's ``msg_value``, with any ``msg_key``, ``headers`` and ``broker_ts``."""
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,10 @@ class KafkaTopics:
     """The topics of the Kafka cluster at ``servers``. Needs Spark's Kafka connector.
 
     ``options`` go to the connector. ``minPartitions`` lets more tasks read than the topic has
-    partitions, and ``maxOffsetsPerTrigger`` bounds a batch. Publishing is at least once.
+    partitions, and ``maxOffsetsPerTrigger`` bounds a batch.
+
+    Publishing is at least once, and messages get the time at which they are sent. A broker keeps
+    order only per producer, so a routing with an order takes one task for each topic partition.
     """
 
     spark: SparkSession
@@ -66,13 +70,13 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, topic: str, start: Start, checkpoint: str) -> DataFrame:
-        options = self._options(subscribe=topic, startingOffsets=start)
+        options = self._read_options(subscribe=topic, startingOffsets=start)
         return _from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
-        options = self._options(subscribe=topic)
+        options = self._read_options(subscribe=topic)
         if ranges is not None:
-            options = self._options(
+            options = self._read_options(
                 assign=json.dumps({topic: list(ranges)}),
                 startingOffsets=json.dumps({topic: {p: start for p, (start, _) in ranges.items()}}),
                 endingOffsets=json.dumps({topic: {p: end for p, (_, end) in ranges.items()}}),
@@ -82,20 +86,39 @@ class KafkaTopics:
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
     ) -> None:
-        headers = F.transform_values("headers", lambda _, text: text.cast("binary"))
-        records = routing.route(_completed(messages), sent=batch.number).select(
-            F.col("msg_key").alias("key"),
-            F.col("msg_value").alias("value"),
-            F.map_entries(headers).alias("headers"),
-            F.col("to_partition").cast("int").alias("partition"),
-        )
-        records.write.save(format="kafka", mode="append", **self._options(topic=topic))
-
-    def _options(self, **specific: str) -> dict[str, str]:
-        common = {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true"}
+        options = {"kafka.bootstrap.servers": self.servers, **self.options, "topic": topic}
+        with short_lived_scratch(self.spark):
+            if routing.order:
+                placed = routing.place(_completed(messages), sent=batch.number)
+                lanes = placed.repartitionById(routing.partitions, _kafka_partition())
+                routed = lanes.sortWithinPartitions("to_position")
+            else:
+                routed = routing.assign(_completed(messages), sent=batch.number)
+            _to_kafka(routed).write.save(format="kafka", mode="append", **options)
+
+    def _read_options(self, **specific: str) -> dict[str, str]:
+        common = {
+            "kafka.bootstrap.servers": self.servers,
+            "includeHeaders": "true",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         return {**common, **self.options, **specific}
 
 
+def _kafka_partition() -> Column:
+    return F.col("to_partition").cast("int")
+
+
+def _to_kafka(routed: DataFrame) -> DataFrame:
+    headers = F.transform_values("headers", lambda _, text: text.cast("binary"))
+    return routed.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.map_entries(headers).alias("headers"),
+        _kafka_partition().alias("partition"),
+    )
+
+
 def _from_kafka(records: DataFrame) -> DataFrame:
     def last_value(name: Column) -> Column:
         named = F.filter("headers", lambda header: header["key"] == name)
@@ -131,8 +154,10 @@ class FolderTopics:
         messages = stream_parquet(self.spark, f"{self.root}/{topic}", ENVELOPE, **self.options)
         if start == "earliest":
             return messages
-        first = _lookup(self._start_offsets(topic, checkpoint), _partition_name())
-        return messages.where(first.isNull() | (F.col("msg_offset") >= first))
+        # There is one start offset per topic partition, however many messages there are.
+        starts = F.broadcast(self._start_offsets(topic, checkpoint))
+        is_new = F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
+        return messages.join(starts, [*PARTITION], "left").where(is_new).select(*ENVELOPE.names)
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
         places = (Location(self.spark, f"{self.root}/{name}") for name in topic.split(","))
@@ -146,23 +171,25 @@ class FolderTopics:
         log = CommitFolder(Location(self.spark, f"{self.root}/{topic}"))
         if log.holds(batch):
             return
-        ends = _next_offsets(log, routing.partitions)
-        first = F.zeroifnull(_lookup(ends, F.col("to_partition")))
-        placed = {
+        ends = _end_offsets(log, routing.partitions)
+        first_offset = F.get(F.lit(ends), F.col("to_partition").cast("int"))
+        envelope = {
             "topic": F.lit(topic),
             "partition_id": F.col("to_partition"),
-            "msg_offset": first + F.col("to_position"),
+            "msg_offset": first_offset + F.col("to_position"),
             "timestamp_type": F.lit(0),
         }
-        routed = routing.route(_completed(messages), sent=sum(ends.values()))
-        log.add(routed.withColumns(placed).select(*ENVELOPE.names), batch)
+        with short_lived_scratch(self.spark):
+            placed = routing.place(_completed(messages), sent=sum(ends))
+            log.add(placed.withColumns(envelope).select(*ENVELOPE.names), batch)
 
-    def _start_offsets(self, topic: str, checkpoint: str) -> dict[str, int]:
+    def _start_offsets(self, topic: str, checkpoint: str) -> DataFrame:
         """Where the partitions ended when the job first started, as saved in its checkpoint."""
-        saved = Location(self.spark, checkpoint) / "start_offsets.json"
-        if not saved.exists():
-            saved.create_text(json.dumps(_end_offsets(self.read(topic), _partition_name())))
-        return json.loads(saved.read_text())
+        saved = FolderTable(self.spark, f"{checkpoint}/start_offsets")
+        if not saved.holds(_FIRST_START):
+            end = (F.max("msg_offset") + 1).alias("start_offset")
+            write_batch(saved, self.read(topic).groupBy(*PARTITION).agg(end), _FIRST_START)
+        return saved.read()
 
 
 def _completed(messages: DataFrame) -> DataFrame:
@@ -174,28 +201,14 @@ def _completed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _partition_name() -> Column:
-    return F.concat_ws("/", "topic", "partition_id")
-
-
-def _end_offsets(messages: DataFrame, partition: Column) -> dict:
-    """The offset after the last message of each partition: one number per partition."""
-    return dict(messages.groupBy(partition).agg(F.max("msg_offset") + 1).collect())
-
-
-def _next_offsets(log: CommitFolder, partitions: int) -> dict[int, int]:
-    """The end offsets of a published topic, from no more of its commits than it takes."""
+def _end_offsets(log: CommitFolder, partitions: int) -> list[int]:
+    """The next offset of each partition, from no more of the newest commits than it takes."""
     unread, ends, reach = log.commits(), {}, 1
-    while unread and len(ends) < partitions:
-        ends = _end_offsets(log.read(ENVELOPE, unread[-reach:]), F.col("partition_id")) | ends
+    while unread and not ends.keys() >= set(range(partitions)):
+        newest = log.read(ENVELOPE, unread[-reach:]).groupBy("partition_id")
+        ends = dict(newest.agg(F.max("msg_offset") + 1).collect()) | ends
         unread, reach = unread[:-reach], reach * 4
-    return ends
-
-
-def _lookup(offsets: Mapping, partition: Column) -> Column:
-    if not offsets:
-        return F.lit(None).cast("long")
-    return F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))[partition]
+    return [ends.get(partition, 0) for partition in range(partitions)]
 
 
 def _within(ranges: list[tuple[int, tuple[int, int]]]) -> Column:

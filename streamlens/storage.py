@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._handle = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -27,12 +28,20 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_mounted(self) -> bool:
+        """Whether this is reached through the operating system's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
-        return sorted(name for name in names if name.startswith(prefix))
+        entries = self._files.listStatus(self._handle)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Fetched as one text, since every call into the JVM is a round trip.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.split("\n"))
+        return sorted(name for name in names if name and name.startswith(prefix))
 
     def size(self) -> int:
         """Bytes stored here and below."""
@@ -66,6 +75,13 @@ class Location:
             stream.close()
         draft.rename(self)
 
+    def _java(self, name: str) -> Any:
+        return getattr(self.spark._jvm, name)
+
+
+# The folder of the innermost short_lived_scratch block, if any.
+_enclosing_scratch: ContextVar[Location | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
@@ -79,21 +95,31 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch(spark: SparkSession) -> Location:
-    """A new, empty folder in shared storage that lasts until the application ends."""
+def _new_folder(spark: SparkSession) -> Location:
     folder = Location(spark, f"{shared_root(spark).rstrip('/')}/streamlens-{uuid.uuid4().hex}")
     folder.make_folder()
+    return folder
+
+
+def scratch(spark: SparkSession) -> Location:
+    """A new, empty folder in shared storage that lasts until the application ends."""
+    folder = _new_folder(spark)
     folder._files.deleteOnExit(folder._handle)
     return folder
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[Location]:
-    """A new, empty folder in shared storage that lasts until the block ends."""
-    folder = scratch(spark)
+    """A new, empty folder in shared storage that lasts until the block ends.
+
+    Rows that are materialized within the block go there too, so an endless job leaves none behind.
+    """
+    folder = _new_folder(spark)
+    outer = _enclosing_scratch.set(folder)
     try:
         yield folder
     finally:
+        _enclosing_scratch.reset(outer)
         folder._files.delete(folder._handle, True)
 
 
@@ -103,7 +129,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, pins values that depend on
     task layout, and gives the planner a real size on which to base a broadcast.
     """
-    path = f"{scratch(rows.sparkSession).path}/rows"
+    folder = _enclosing_scratch.get() or scratch(rows.sparkSession)
+    path = f"{folder.path}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -53,7 +53,8 @@ def start_url_summary(
     ``all_clicks / (counters + 1)``, for any order of messages and any cut into batches.
     """
     job = Job(checkpoint, trigger)
-    clicks = click_events(job.follow(feed), ["page_url"], action="click").select("page_url").dropna()
+    events = click_events(job.follow(feed), ["page_url"], action="click")
+    clicks = events.select("page_url").dropna()
     no_clicks = F.lit(0).cast("long")
     shape = clicks.withColumns({"approx_clicks": no_clicks, "all_clicks": no_clicks})
     replace = summary.open(Layout(shape.schema))

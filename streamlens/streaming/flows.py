@@ -7,11 +7,9 @@ picks up where it stopped and does nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from streamlens.analytics.profiles import dashboard
 from streamlens.batch.publishing import check_topic_size, publish_lines
-from streamlens.operators.ranking import newest
-from streamlens.schemas import DOCUMENT_FIELDS
 from streamlens.sinks.base import Batch, Store
 from streamlens.sources.indexes import Indexes
 from streamlens.sources.tables import TABLE_SCHEMAS, stream_parquet
@@ -25,7 +23,7 @@ from streamlens.streaming.profiles import record_order, start_profile_directory
 def run_lines_to_totals(
     lines: DataFrame, topics: Topics, topic: str, totals: Store, checkpoint: str
 ) -> DataFrame:
-    """Publish click log lines, consume the topic from its beginning, and return clicks per user."""
+    """Publish click log lines, consume the topic from its beginning and return clicks per user."""
     publish_lines(lines, topics, topic, Batch("lines"), keep_order=False)
     check_topic_size(topics, topic, lines.count())
     feed = Feed(topics, topic, "earliest")
@@ -44,10 +42,9 @@ def run_api_to_dashboard(
     checkpoint: str,
     count: int = 20,
 ) -> DataFrame:
-    """Carry recorded service responses through a topic into the directory, and read the dashboard.
+    """Carry recorded service responses through a topic to the directory, and read the dashboard.
 
-    The dashboard covers all indexes whose name starts with ``index``. It lists their ``count``
-    newest documents by ``recency``, each with the ``doc_count`` of them all.
+    The dashboard covers all indexes whose name starts with ``index``.
     """
     spark, schema = topics.spark, TABLE_SCHEMAS["api_responses"]
     responses = stream_parquet(spark, responses_path, schema)
@@ -68,6 +65,4 @@ def run_api_to_dashboard(
     ).await_termination()
 
     documents = indexes.scan(f"{index}*", directory.read().schema)
-    doc_count = F.lit(documents.count()).cast("long").alias("doc_count")
-    listed = newest(documents, record_order("response_id"), count)
-    return listed.select("recency", *DOCUMENT_FIELDS, doc_count)
+    return dashboard(documents, record_order("response_id"), count)

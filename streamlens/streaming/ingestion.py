@@ -59,7 +59,9 @@ def start_response_publisher(
     return Job(checkpoint, trigger).for_each_batch("responses", responses, publish)
 
 
-def polling_requests(spark: SparkSession, endpoints: Sequence[str], per_second: int = 1) -> DataFrame:
+def polling_requests(
+    spark: SparkSession, endpoints: Sequence[str], per_second: int = 1
+) -> DataFrame:
     """An endless stream of requests: ``per_second`` to each of the ``endpoints``."""
     ticks = spark.readStream.load(format="rate", rowsPerSecond=per_second)
     calls = ticks.select("value", F.posexplode(F.lit(list(endpoints))).alias("place", "endpoint"))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamlens.session import session_settings
+from streamlens.session import session_settings, unset_in
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.sources.topics import Feed
+from streamlens.storage import Location
 
 # A trigger is an interval in Spark's notation, or UNTIL_DRAINED to process what is there and stop.
 EVERY_5_SECONDS = "5 seconds"
@@ -25,6 +26,13 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted folder, Spark's usual checkpoint writer starts shell commands for every rename.
+_MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class Job:
@@ -81,8 +89,8 @@ class Job:
         file_format: str = "parquet",
     ) -> Job:
         """Append each row once to a lake table that has a folder per value of ``partition_by``."""
-        output = rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", path)
-        return self._start(name, rows.sparkSession, output)
+        output = rows.writeStream.format(file_format).partitionBy(*partition_by)
+        return self._start(name, rows.sparkSession, output.option("path", path))
 
     def process_available(self) -> None:
         """Block until everything that has arrived so far is processed."""
@@ -92,7 +100,7 @@ class Job:
             query.processAllAvailable()
 
     def await_termination(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        """Block until all queries have ended. If one fails, stop the rest and raise its error."""
         with self:
             running = list(self.queries)
             while running:
@@ -107,9 +115,11 @@ class Job:
             output = output.trigger(availableNow=True)
         else:
             output = output.trigger(processingTime=self.trigger)
-        unset = {k: v for k, v in STREAM_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        defaults = dict(STREAM_DEFAULTS)
+        if Location(spark, self.checkpoint).is_mounted():
+            defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
         try:
-            with session_settings(spark, unset):
+            with session_settings(spark, unset_in(spark, defaults)):
                 self.queries.append(output.start(checkpointLocation=f"{self.checkpoint}/{name}"))
         except Exception:
             self.stop()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import HOUR, MINUTE, SECOND, floor_time, interval, micros, shift
 from streamlens.functions.json_text import may_hold_word
 from streamlens.functions.urls import ITEM_PREFIX, page_path
+from streamlens.operators.lookups import fits_broadcast, lookup_join
 from streamlens.operators.payloads import click_events, payload_text
 from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch, Layout, Store, write_batch
-from streamlens.sinks.folders import SnapshotTable
+from streamlens.sinks.folders import SnapshotTable, no_rows
 from streamlens.sources.topics import Feed
 from streamlens.storage import cached
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
@@ -21,28 +23,19 @@ from streamlens.streaming.windows import is_timely
 
 ANSWER_TIME = 10 * MINUTE
 _USER_AND_PAGE = ("user_id", "page_path")
+_JOIN_KEY = (*_USER_AND_PAGE, "period")
 _END_OF_FEED = Batch("end-of-feed")
 
 
-def enrich(messages: DataFrame, accounts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each event that has an action, with the attributes of its account and its page.
-
-    There is no broadcast hint: Spark broadcasts a lookup table whose measured size allows it, and
-    otherwise shuffles, with adaptive execution splitting the partitions of busy users and pages.
-    """
+def enrich(events: DataFrame, accounts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the attributes of each event's ``user_id`` and ``page_path``; null where unknown."""
     account_facts = accounts.select("user_id", "tier", F.lit(True).alias("has_account"))
+    page_facts = pages.select("page_path", "page_kind", "category")
+    with_account = lookup_join(events, account_facts, ["user_id"], "left")
     return (
-        click_events(messages, ["user_id", "event_ts", "action", "page_url"])
-        .where(F.isnotnull("action"))
-        .withColumn("page_path", page_path())
-        .join(account_facts, "user_id", "left")
-        .join(pages.select("page_path", "page_kind", "category"), "page_path", "left")
+        lookup_join(with_account, page_facts, ["page_path"], "left")
         .fillna(False, "has_account")
-        .select(
-            *MESSAGE_ID,
-            *("user_id", "event_ts", "action", "page_path"),
-            *("has_account", "tier", "page_kind", "category"),
-        )
+        .select(*events.columns, "has_account", "tier", "page_kind", "category")
     )
 
 
@@ -54,9 +47,26 @@ def start_enrichment(
     checkpoint: str,
     trigger: str = EVERY_5_SECONDS,
 ) -> Job:
-    """Append every event of the click stream with its account's tier and its page's kind."""
+    """Append every event that has an action, with its account's tier and its page's kind.
+
+    A lookup table is broadcast if its size allows. Otherwise each batch is also searched for busy
+    users and pages, which are split over tasks, and is cached so that it is parsed only once.
+    """
     job = Job(checkpoint, trigger)
-    return job.append("events", enrich(job.follow(feed), accounts, pages), enriched)
+    events = (
+        click_events(job.follow(feed), ["user_id", "event_ts", "action", "page_url"])
+        .where(F.isnotnull("action"))
+        .select(*MESSAGE_ID, "user_id", "event_ts", "action", page_path().alias("page_path"))
+    )
+    shape = enrich(no_rows(accounts.sparkSession, events.schema), accounts, pages)
+    append = enriched.open(Layout(shape.schema))
+    held = nullcontext if fits_broadcast(accounts) and fits_broadcast(pages) else cached
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with held(rows):
+            append(enrich(rows, accounts, pages), batch)
+
+    return job.for_each_batch("events", events, write)
 
 
 def _item_events(messages: DataFrame, tolerance: timedelta, action: str | None = None) -> DataFrame:
@@ -102,7 +112,7 @@ def start_view_click_pairs(
 
     views = side("view", floor_time("event_ts", within))
     clicks = side("click", _answerable_periods("event_ts", within))
-    same_key = [F.col(f"view.{key}") == F.col(f"click.{key}") for key in (*_USER_AND_PAGE, "period")]
+    same_key = [F.col(f"view.{key}") == F.col(f"click.{key}") for key in _JOIN_KEY]
     in_time = F.expr(f"click_ts >= view_ts AND click_ts <= view_ts + INTERVAL {interval(within)}")
     matched = views.join(clicks, [*same_key, in_time])
     columns = ["view.user_id", "view.page_path", "view_ts", "click_ts"]
@@ -117,10 +127,10 @@ def start_unanswered_views(
     within: timedelta = ANSWER_TIME,
     tolerance: timedelta = HOUR,
 ) -> Job:
-    """Append each item view that its user did not follow with a click, once none can still come.
+    """Append each item view that its user did not follow with a click, once none can come.
 
     An outer stream join would form every pair of a view and a click only to discard them, and
-    would hold the last views back for ever. Here each batch anti-joins the waiting views with the
+    would hold the last views back for ever. Here each batch compares the waiting views with the
     first and last click of each period, and leaves what is undecided in a table beside the
     checkpoint. When the feed has ended, :func:`flush_unanswered_views` releases the rest.
     """
@@ -166,19 +176,21 @@ def _as_views(events: DataFrame) -> DataFrame:
 def _undecided(events: DataFrame, within: timedelta) -> DataFrame:
     """``events`` without the views that one of its clicks answers.
 
-    The clicks of a period are less than ``within`` apart, so together they answer one unbroken
-    stretch of view times, and a view has at most two stretches to check.
+    In periods of length ``within``, only two clicks matter to a view: the last one of its own
+    period and the first one of the next.
     """
+    time = F.col("event_ts")
     clicks = events.where(F.col("action") == "click")
-    stretches = (
-        clicks.groupBy(*_USER_AND_PAGE, floor_time("event_ts", within))
-        .agg(shift(F.min("event_ts"), -within).alias("since"), F.max("event_ts").alias("until"))
-        .select(*_USER_AND_PAGE, "since", "until", _answerable_periods("until", within).alias("period"))
+    is_own = floor_time(time, within) == F.col("period")
+    nearest = (
+        clicks.withColumn("period", _answerable_periods("event_ts", within))
+        .groupBy(*_JOIN_KEY)
+        .agg(
+            F.max(F.when(is_own, time)).alias("last_own"),
+            F.min(F.when(~is_own, time)).alias("first_next"),
+        )
     )
-    answered = [
-        *(F.col(f"view.{key}") == F.col(f"stretch.{key}") for key in _USER_AND_PAGE),
-        floor_time("event_ts", within) == F.col("period"),
-        F.col("event_ts").between(F.col("since"), F.col("until")),
-    ]
-    views = events.where(F.col("action") == "view").alias("view")
-    return views.join(stretches.alias("stretch"), answered, "left_anti").union(clicks)
+    views = events.where(F.col("action") == "view").withColumn("period", floor_time(time, within))
+    answered = (F.col("last_own") >= time) | (F.col("first_next") <= shift(time, within))
+    waiting = lookup_join(views, nearest, _JOIN_KEY, "left").where(~answered.eqNullSafe(True))
+    return waiting.select(*events.columns).union(clicks)

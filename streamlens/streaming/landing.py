@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import utc_date
-from streamlens.operators.payloads import EVENT_FIELDS, click_events, has_any_field
+from streamlens.operators.payloads import EVENT_FIELDS, click_events, has_any_field, payload_text
 from streamlens.schemas import ENVELOPE, MESSAGE_ID
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
+from streamlens.sinks.console import print_batch
+from streamlens.sources.logs import stream_lines
 from streamlens.sources.topics import Feed
 from streamlens.storage import cached
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
 LAKE_SCHEMA = (
-    "partition_id BIGINT, msg_offset BIGINT, broker_ts TIMESTAMP, user_id INT, event_ts TIMESTAMP, "
-    "page_url STRING, action STRING, duration_ms BIGINT, event_date DATE"
+    "partition_id BIGINT, msg_offset BIGINT, broker_ts TIMESTAMP, user_id INT, "
+    "event_ts TIMESTAMP, page_url STRING, action STRING, duration_ms BIGINT, event_date DATE"
 )
 LAKE_COLUMNS = ("event_date", *MESSAGE_ID, "broker_ts", *EVENT_FIELDS)
 
@@ -42,6 +45,15 @@ def fan_out(rows: DataFrame, route: Column, stores: Mapping[str, Store]) -> Batc
     return write
 
 
+def start_topic_tail(
+    feed: Feed, checkpoint: str, trigger: str = EVERY_5_SECONDS, max_rows: int | None = None
+) -> Job:
+    """Print the messages of a topic as they arrive, or the first ``max_rows`` of each batch."""
+    job = Job(checkpoint, trigger)
+    shown = job.follow(feed).select(*MESSAGE_ID, "broker_ts", payload_text().alias("payload"))
+    return job.for_each_batch("tail", shown, partial(print_batch, max_rows=max_rows))
+
+
 def start_topic_archive(
     feed: Feed, archive: str, checkpoint: str, trigger: str = EVERY_5_SECONDS
 ) -> Job:
@@ -79,7 +91,7 @@ def start_click_fanout(
     checkpoint: str,
     trigger: str = EVERY_5_SECONDS,
 ) -> Job:
-    """Route each message by its action: to ``clicks``, ``others``, or if it has none ``rejected``."""
+    """Route each message by its action to ``clicks`` or ``others``, or if none to ``rejected``."""
     job = Job(checkpoint, trigger)
     events = click_events(job.follow(feed), ["action"])
     route = (
@@ -135,9 +147,7 @@ def start_log_ingest(
     A line from which any field can be read goes to ``events``, and any other, as it stands, to
     ``quarantine``. Both record the ``file`` that it came from.
     """
-    lines = spark.readStream.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("msg_value")
-    )
+    lines = stream_lines(spark, folder).withColumnRenamed("line_text", "msg_value")
     parsed = click_events(lines).select(
         "file", *EVENT_FIELDS, F.when(~has_any_field(), F.col("msg_value")).alias("line")
     )
@@ -152,8 +162,10 @@ def start_log_ingest(
     return Job(checkpoint, trigger).for_each_batch("lines", parsed, write)
 
 
-def ingest_report(events: DataFrame, quarantine: DataFrame, log: Column | str = "file") -> DataFrame:
-    """Per ``log``: its lines, how many were loaded and rejected, its clicks and its span of time."""
+def ingest_report(
+    events: DataFrame, quarantine: DataFrame, log: Column | str = "file"
+) -> DataFrame:
+    """Per ``log``: its lines, how many were loaded and rejected, its clicks and its time span."""
     lines = events.withColumn("is_loaded", F.lit(True)).unionByName(quarantine, True)
     return lines.groupBy(log).agg(
         F.count("*").alias("line_count"),

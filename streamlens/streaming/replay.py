@@ -1,10 +1,14 @@
-"""Running a streaming job to the end of captured data, for backfills and recovery drills."""
+"""Running a streaming job to the end of captured data, for backfills and recovery drills.
+
+A backfill streams the capture from where it lies. A drill has to control when rows arrive, so it
+works on a copy that is divided by day and lasts as long as the drill.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from streamlens.functions.clock import utc_date
 from streamlens.schemas import ENVELOPE
-from streamlens.session import session_settings
+from streamlens.session import partitions_for, session_settings
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.sources.tables import listed_paths
 from streamlens.sources.topics import Feed, FolderTopics, Start
@@ -22,9 +26,6 @@ from streamlens.streaming.job import AS_SOON_AS_POSSIBLE, UNTIL_DRAINED, Job
 # Starts a job on the Parquet data at a path: (path, checkpoint, trigger) -> the running job.
 Starter = Callable[[str, str, str], Job]
 
-_MIN_BYTES_PER_STATE_PARTITION = 1 << 20
-_MAX_BYTES_PER_STATE_PARTITION = 1 << 30
-
 
 def on_topic(
     spark: SparkSession,
@@ -44,15 +45,8 @@ def on_topic(
 
 
 def sized_for(spark: SparkSession, path: str) -> dict[str, str]:
-    """The setting that gives a new job as many state partitions as the data at ``path`` needs.
-
-    Adaptive execution cannot resize state, so the session's number would be used as it stands.
-    """
-    size = sum(Location(spark, part).size() for part in listed_paths(path))
-    cores = spark.sparkContext.defaultParallelism
-    useful = min(cores, math.ceil(size / _MIN_BYTES_PER_STATE_PARTITION))
-    needed = math.ceil(size / _MAX_BYTES_PER_STATE_PARTITION)
-    return {"spark.sql.shuffle.partitions": str(max(useful, needed, 1))}
+    """The setting that gives a new job as many state partitions as the data at ``path`` needs."""
+    return partitions_for(spark, sum(Location(spark, part).size() for part in listed_paths(path)))
 
 
 class PlannedCrash(RuntimeError):
@@ -89,6 +83,7 @@ class Arrivals:
     def __init__(self, rows: DataFrame, clock: str, folder: Location) -> None:
         self._held, self.live = folder / "held", folder / "live"
         rows.withColumn("day", utc_date(clock)).write.partitionBy("day").parquet(self._held.path)
+        self.live.make_folder()
         self.days = [name.removeprefix("day=") for name in self._held.names("day=")]
 
     def admit(self, count: int) -> None:
@@ -106,6 +101,13 @@ class Arrivals:
         return math.ceil(len(self.days) / 2), len(self.days) // 2
 
 
+@contextmanager
+def daily_arrivals(rows: DataFrame, clock: str) -> Iterator[Arrivals]:
+    """``rows`` as arrivals by the day of their ``clock`` column, for the length of a block."""
+    with short_lived_scratch(rows.sparkSession) as folder:
+        yield Arrivals(rows, clock, folder)
+
+
 class Replay:
     """One job, run with a new checkpoint over the rows captured at ``path``.
 
@@ -146,11 +148,10 @@ class Replay:
         """Start or resume the job, and let it process all that is at ``path``."""
         self._start(path, UNTIL_DRAINED).await_termination()
 
-    @contextmanager
-    def arrivals(self) -> Iterator[Arrivals]:
+    def arrivals(self) -> AbstractContextManager[Arrivals]:
+        """The capture held back by day, for a drill with a schedule of its own."""
         rows = self.spark.read.schema(self.schema).parquet(*listed_paths(self.path))
-        with short_lived_scratch(self.spark) as folder:
-            yield Arrivals(rows, self.clock, folder)
+        return daily_arrivals(rows, self.clock)
 
     def _follow(self, arrivals: Arrivals, days_to_leave: int) -> None:
         try:

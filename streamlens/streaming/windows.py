@@ -131,16 +131,21 @@ def start_hourly_page_views(
 def trending_pages(hourly_views: DataFrame, count: int = 5) -> DataFrame:
     """The most viewed pages of each hour, with their views in the hour before."""
     top = top_per_group(hourly_views, ["hour_start"], [F.desc("view_count"), "page_path"], count)
-    an_hour_on = hourly_views.select(
-        shift("hour_start", HOUR).alias("hour_start"), "page_path", F.col("view_count").alias("then")
-    )
-    return top.join(an_hour_on, ["hour_start", "page_path"], "left").select(
-        "hour_start", "place", "page_path", "view_count", F.zeroifnull("then").alias("previous_views")
+    an_hour_on = hourly_views.withColumn("hour_start", shift("hour_start", HOUR))
+    previous = an_hour_on.withColumnRenamed("view_count", "previous_views")
+    return (
+        top.join(previous, ["hour_start", "page_path"], "left")
+        .fillna(0, "previous_views")
+        .select("hour_start", "place", "page_path", "view_count", "previous_views")
     )
 
 
 def start_busy_minutes(
-    feed: Feed, minutes: Store, checkpoint: str, trigger: str = EVERY_5_SECONDS, min_clicks: int = 10
+    feed: Feed,
+    minutes: Store,
+    checkpoint: str,
+    trigger: str = EVERY_5_SECONDS,
+    min_clicks: int = 10,
 ) -> Job:
     """Keep the minutes in which a user clicked unnaturally often, for :func:`burst_alerts`."""
     job = Job(checkpoint, trigger)

@@ -4,9 +4,25 @@ from pathlib import Path
 
 import pytest
 
-from streamlens.session import build_session
+from streamlens.operators import lookups, ordered
+from streamlens.session import build_session, session_settings
 from streamlens.sinks.folders import FolderTable
-from tests.support import LiveTopic
+from tests.awkward_tables import awkward_tables
+from tests.support import LiveTopic, write_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="sf0.001,awkward",
+        help="what the plans run on: 'awkward', 'empty' or folders under TEST_DATA_DIR",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--tables", "sf0.001,awkward").split(",")
+        metafunc.parametrize("data_dir", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -15,25 +31,63 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
-        "spark.master": "local[*]",
+        # A task may fail once, so that tests can have one retried.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time shows any result that depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("streamlens-tests", settings)
     session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Makes a few rows take the paths meant for large data: no broadcasts, many slices, salting."""
+    monkeypatch.setattr(lookups, "ROWS_PER_PIECE", 5)
+    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 5)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Runs a test on the paths for small data and again on those for large data."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture
+def data_dir(request, spark, tmp_path) -> str:
+    """Each folder of tables that ``--tables`` names. The awkward one is treated as if large."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+        return request.getfixturevalue("awkward_dir")
+    if request.param == "empty":
+        return write_tables(tmp_path, {})
+    return str(request.getfixturevalue("data_root") / request.param)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     """Opens a table of the given name in the test's own folder."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import math
 from datetime import datetime, timedelta
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from streamlens.plans.sql import with_relations
 from streamlens.schemas import ENVELOPE
 from streamlens.session import session_settings
 from streamlens.sources.tables import TABLE_SCHEMAS
@@ -54,10 +57,27 @@ def arrow_table(rows, schema: StructType | str) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Store every table as three files under ``folder``; those not given are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            rows = tables.get(name, [])[part::3]
+            pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet/{part}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def messages(spark: SparkSession, *values) -> DataFrame:
     """The values as consecutive messages of one partition; a tuple is taken as a whole message."""
     rows = [v if isinstance(v, tuple) else message(v, offset) for offset, v in enumerate(values)]
@@ -102,11 +122,17 @@ def run_sql(data_dir: Path | str, statement: str) -> tuple[list[str], list[tuple
     """The column names and rows that DuckDB gives for ``statement`` on a folder of tables."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
 
+def select(data_dir: Path | str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the plans' shared relations."""
+    return run_sql(data_dir, with_relations(query))[1]
+
+
 class LiveTopic:
     """A folder topic that a test fills batch by batch, and on which it runs one job."""
 
