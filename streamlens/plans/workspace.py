@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,15 @@ def new_topics(spark: SparkSession) -> FolderTopics:
     return FolderTopics(spark, scratch(spark).path)
 
 
+def new_database(spark: SparkSession) -> str:
+    """The JDBC address of a new in-memory Derby database, which only this process can see."""
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.java.lang.System.getProperties().putIfAbsent(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def replay_clicks(
     spark: SparkSession, data_dir: str, start_job: Callable[..., Job], *arguments, **options
 ) -> Replay:

@@ -6,12 +6,15 @@ import contextlib
 import io
 import json
 import math
+from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -103,6 +106,13 @@ def ordered(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
+def grouped(pairs) -> dict[object, list]:
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return ordered(result.select(*(columns or result.columns)).collect())
 
@@ -133,6 +143,21 @@ def select(data_dir: Path | str, query: str) -> list[tuple]:
     return run_sql(data_dir, with_relations(query))[1]
 
 
+def crash():
+    """Expects a job to be brought down by a planned crash."""
+    return pytest.raises(StreamingQueryException, match="PlannedCrash")
+
+
+class Recorder:
+    """A store that remembers the rows of each batch that it is given."""
+
+    def __init__(self) -> None:
+        self.batches: list[list[tuple]] = []
+
+    def open(self, layout):
+        return lambda rows, batch: self.batches.append(rows_of(rows))
+
+
 class LiveTopic:
     """A folder topic that a test fills batch by batch, and on which it runs one job."""
 
@@ -143,8 +168,11 @@ class LiveTopic:
         self.checkpoint = str(folder / "checkpoint")
         self.sent = 0
 
-    def send(self, *values, time=None) -> None:
-        """Deliver the values at once. An event arrives at its own time unless ``time`` is given."""
+    def send(self, *values, time=None) -> list[tuple]:
+        """Deliver the values at once, and return their messages.
+
+        An event arrives at its own time unless ``time`` is given.
+        """
 
         def arrival(value) -> datetime:
             stamp = value.get("timestamp") if isinstance(value, dict) else None
@@ -158,6 +186,7 @@ class LiveTopic:
         pq.write_table(arrow_table(rows, ENVELOPE), hidden)
         hidden.rename(self.folder / f"{self.sent}.parquet")
         self.sent += len(rows)
+        return rows
 
     def start(self, start_job, *arguments, start="earliest", **options):
         feed = Feed(self.source, "feed", start)

@@ -3,7 +3,7 @@
 import bisect
 import json
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from urllib.parse import unquote_plus
 
 import numpy as np
@@ -11,7 +11,7 @@ import pytest
 
 from streamlens.plans import sql
 from streamlens.plans.catalog import PLANS
-from tests.support import assert_same_rows, rows_of, run_sql, select
+from tests.support import assert_same_rows, grouped, rows_of, run_sql, select
 
 STATEMENTS = sql.statements()
 
@@ -26,13 +26,6 @@ def stated_result(spark, data_dir, name):
     return rows
 
 
-def grouped(pairs):
-    groups = defaultdict(list)
-    for key, value in pairs:
-        groups[key].append(value)
-    return groups
-
-
 def test_every_statement_belongs_to_a_plan():
     assert STATEMENTS.keys() <= PLANS.keys()
 
