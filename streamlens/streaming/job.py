@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import time
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,8 @@ from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.sources.topics import Feed
 from streamlens.storage import Location
 
+_log = logging.getLogger(__name__)
+
 # A trigger is an interval in Spark's notation, or UNTIL_DRAINED to process what is there and stop.
 EVERY_5_SECONDS = "5 seconds"
 AS_SOON_AS_POSSIBLE = "0 seconds"
@@ -40,11 +44,16 @@ class Job:
 
     A batch counts as done only when its writer has returned. After a crash Spark hands the same
     rows to the writer again under the same ``Batch``, and stores ignore what they already hold.
+
+    ``settings`` are SQL settings that the job's queries need, whatever the session says.
     """
 
-    def __init__(self, checkpoint: str, trigger: str) -> None:
+    def __init__(
+        self, checkpoint: str, trigger: str, settings: Mapping[str, str] | None = None
+    ) -> None:
         self.checkpoint = checkpoint
         self.trigger = trigger
+        self.settings = dict(settings or {})
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Job:
@@ -65,9 +74,12 @@ class Job:
         def write(batch_rows: DataFrame, number: int) -> None:
             context = batch_rows.sparkSession.sparkContext
             batch = Batch(context.getLocalProperty("sql.streaming.queryId"), number)
+            started = time.monotonic()
             if writer(batch_rows, batch) is False:
+                _log.info("%s: batch %d was stored before the restart", name, number)
                 # State only advances when the batch is computed, whether or not it is stored.
                 batch_rows.write.save(format="noop", mode="append")
+            _log.info("%s: batch %d took %.1f s", name, number, time.monotonic() - started)
 
         output = rows.writeStream.outputMode(mode).foreachBatch(write)
         return self._start(name, rows.sparkSession, output)
@@ -119,7 +131,7 @@ class Job:
         if Location(spark, self.checkpoint).is_mounted():
             defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
         try:
-            with session_settings(spark, unset_in(spark, defaults)):
+            with session_settings(spark, unset_in(spark, defaults) | self.settings):
                 self.queries.append(output.start(checkpointLocation=f"{self.checkpoint}/{name}"))
         except Exception:
             self.stop()

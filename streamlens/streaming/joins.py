@@ -99,7 +99,9 @@ def start_view_click_pairs(
     The join key includes the view's period of time, so even one user on one page is spread out
     and an event is compared only with its neighbours. Watermarks clear both sides' state.
     """
-    job = Job(checkpoint, trigger)
+    # Both sides come from one feed, so either may advance the watermark. By default a lull in
+    # clicks would hold it back, and all views would pile up in state.
+    job = Job(checkpoint, trigger, {"spark.sql.streaming.multipleWatermarkPolicy": "max"})
     messages = job.follow(feed)
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = interval(2 * tolerance + SECOND)
