@@ -13,6 +13,7 @@ from streamlens.functions.urls import (
     ITEM_PREFIX,
     START_PAGE,
     is_basket_add,
+    is_page,
     page_path,
 )
 from streamlens.operators.graph import propagate
@@ -34,15 +35,15 @@ def funnel(events: DataFrame) -> DataFrame:
     """
     is_view = F.col("action") == "view"
     stage = (
-        F.when(is_view & (page_path() == START_PAGE), "start")
+        F.when(is_view & is_page(START_PAGE), "start")
         .when(_is_item_view(), "item")
         .when(is_basket_add(), "add")
-        .when(is_view & (page_path() == CHECKOUT_PAGE), "checkout")
+        .when(is_view & is_page(CHECKOUT_PAGE), "checkout")
     )
     user_day = ["user_id", "event_date"]
-    staged = events.select(
-        "user_id", utc_date("event_ts").alias("event_date"), "event_ts", stage.alias("stage")
-    ).dropna()
+    placed = events.where(F.isnotnull("user_id") & F.isnotnull("event_ts"))
+    narrow = placed.select("user_id", "event_ts", stage.alias("stage")).where(F.isnotnull("stage"))
+    staged = materialize(narrow).withColumn("event_date", utc_date("event_ts"))
 
     def time_of(name: str, condition: Column | bool = True) -> Column:
         return F.when((F.col("stage") == name) & condition, F.col("event_ts"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import (
     Running,
     counter_slices,
@@ -18,6 +19,7 @@ from streamlens.operators.ordered import (
     running_sum,
     scan,
 )
+from streamlens.operators.ranges import BLOCK, block_of, count_in_block
 from streamlens.schemas import PARTITION
 from streamlens.storage import materialize
 
@@ -51,17 +53,28 @@ def _probe_offsets(probes: DataFrame, at: str, ledger: DataFrame, **totals: Runn
     return scanned.where(F.isnull("is_message")).select("_probe.*", *totals)
 
 
-def backlog(commits: DataFrame, ledger: DataFrame) -> DataFrame:
+def backlog(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each consumer is behind in each partition, in offsets, messages and time."""
-    positions = consumer_positions(commits, ledger).withColumn(
-        "next_offset", F.coalesce("committed_offset", "first_offset")
+    next_offset = F.coalesce("committed_offset", "first_offset").alias("next_offset")
+    positions = materialize(consumer_positions(commits, messages).select("*", next_offset))
+    # Only a block in which a consumer stands is needed message by message.
+    occupied = positions.groupBy(*PARTITION, block_of("next_offset").alias(BLOCK)).count()
+    located = messages.withColumn(BLOCK, block_of("msg_offset"))
+    runs = (
+        lookup_join(located, occupied, [*PARTITION, BLOCK], "left")
+        .groupBy(*PARTITION, BLOCK, F.when(F.isnotnull("count"), F.col("msg_offset")))
+        .agg(
+            F.min("msg_offset").alias("msg_offset"),
+            count_in_block("msg_offset").alias("messages"),
+            F.min("broker_ts").alias("oldest"),
+        )
     )
     probed = _probe_offsets(
-        materialize(positions),
+        positions,
         "next_offset",
-        ledger,
-        pending=running_sum("is_message", "after"),
-        oldest_pending=running_min("broker_ts", "after"),
+        runs.select(*PARTITION, "msg_offset", "messages", "oldest"),
+        pending=running_sum("messages", "after"),
+        oldest_pending=running_min("oldest", "after"),
     )
     lag = F.greatest(F.col("latest_offset") - F.col("next_offset"), F.lit(0)).alias("offset_lag")
     return probed.select(

@@ -9,8 +9,9 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from streamlens.functions.clock import HOUR, floor_time
 from streamlens.functions.json_text import is_readable, json_type, parse_object, prune
 from streamlens.operators.payloads import payload_text
+from streamlens.operators.ranges import block_of, count_in_block
 from streamlens.operators.summaries import exact_percentile
-from streamlens.schemas import CLICK_PAYLOAD, MESSAGE_ID, PROFILE_PAYLOAD, PROFILE_RECORD
+from streamlens.schemas import CLICK_PAYLOAD, PROFILE_PAYLOAD, PROFILE_RECORD, RECORD_ORDER
 from streamlens.sources.http import is_success
 
 _ANY_OBJECT = MapType(StringType(), VariantType())
@@ -21,31 +22,61 @@ def field_drift(click_messages: DataFrame, profile_messages: DataFrame) -> DataF
 
     ``declared`` tells whether the feed's schema knows the key. A redelivered message counts once.
     """
+    return _field_census("click", _event_objects(click_messages), CLICK_PAYLOAD).union(
+        _field_census("profile", _record_objects(profile_messages), PROFILE_RECORD)
+    )
 
-    def once(messages: DataFrame) -> DataFrame:
-        return messages.select(*MESSAGE_ID, "broker_ts", "msg_value").distinct()
 
-    event = F.when(is_readable(payload_text()), F.from_json(payload_text(), _ANY_OBJECT))
-    any_records = StructType([StructField("results", ArrayType(_ANY_OBJECT))])
-    records = (
-        once(profile_messages)
-        .select("broker_ts", parse_object(payload_text(), any_records).alias("payload"))
-        .select("broker_ts", F.explode("payload.results").alias("record"))
+def _event_objects(messages: DataFrame) -> DataFrame:
+    """Tallies of click payloads. Of all that have one shape, only one is taken apart."""
+    shape = F.schema_of_variant(F.try_parse_json(payload_text()))
+    # A payload that is not strict JSON has no shape, and stands for its own text only.
+    kind = F.coalesce(shape, F.sha2("msg_value", 256)).alias("kind")
+    example = F.any_value("msg_value").alias("msg_value")
+    fields = F.when(is_readable(payload_text()), F.from_json(payload_text(), _ANY_OBJECT))
+    return (
+        messages.groupBy(kind, "partition_id", block_of("msg_offset"))
+        .agg(example, *_block_tally())
+        .groupBy("kind")
+        .agg(example, *_summed_tallies())
+        .select("*", F.explode(fields).alias("field_name", "value"))
+        .withColumn("json_type", json_type(F.col("value")))
     )
-    return _field_census("click", once(click_messages), event, CLICK_PAYLOAD).union(
-        _field_census("profile", records, F.col("record"), PROFILE_RECORD)
+
+
+def _record_objects(messages: DataFrame) -> DataFrame:
+    any_records = StructType([StructField("results", ArrayType(_ANY_OBJECT))])
+    return (
+        messages.withColumn("payload", parse_object(payload_text(), any_records))
+        .select("*", F.posexplode("payload.results").alias("record_no", "fields"))
+        .select(*RECORD_ORDER, F.explode("fields").alias("field_name", "value"))
+        .withColumn("json_type", json_type(F.col("value")))
+        .groupBy("field_name", "json_type", "record_no", "partition_id", block_of("msg_offset"))
+        .agg(*_block_tally())
     )
 
 
-def _field_census(feed: str, rows: DataFrame, fields: Column, declared: StructType) -> DataFrame:
+def _block_tally() -> list[Column]:
+    """The messages of one block of offsets, each counted once, and their span of time."""
+    return [
+        count_in_block("msg_offset").alias("objects"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
+    ]
+
+
+def _summed_tallies() -> list[Column]:
+    return [
+        F.sum("objects").alias("objects"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+
+
+def _field_census(feed: str, tallies: DataFrame, declared: StructType) -> DataFrame:
     return (
-        rows.select("broker_ts", F.explode(fields).alias("field_name", "value"))
-        .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("objects"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
-        )
+        tallies.groupBy("field_name", "json_type")
+        .agg(*_summed_tallies())
         .select(F.lit(feed).alias("feed"), "*")
         .withColumn("declared", F.col("field_name").isin(declared.names))
     )

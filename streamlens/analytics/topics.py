@@ -88,8 +88,9 @@ def lateness_report(
     events = (
         click_events(messages, ["event_ts"])
         .where(micros_between("broker_ts", "event_ts") <= micros(max_lead))
-        .select(*MESSAGE_ID, "event_ts")
-        .distinct()
+        # The optimizer would drop a distinct from one branch of the scan, and so parse twice.
+        .groupBy(*MESSAGE_ID)
+        .agg(F.max("event_ts").alias("event_ts"))
     )
     with_newest = scan(
         counter_slices(events, "msg_offset"),

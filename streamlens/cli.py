@@ -23,7 +23,16 @@ from streamlens.sinks.base import Batch
 from streamlens.sinks.folders import FolderTable, SnapshotTable
 from streamlens.sources.logs import read_lines
 from streamlens.sources.topics import Feed
-from streamlens.streaming import click_totals, estimates, joins, landing, profiles, users, windows
+from streamlens.streaming import (
+    click_totals,
+    estimates,
+    joins,
+    lake,
+    landing,
+    profiles,
+    users,
+    windows,
+)
 from streamlens.streaming.ingestion import polling_requests, start_api_poller
 from streamlens.streaming.job import EVERY_5_SECONDS, UNTIL_DRAINED, Job
 
@@ -40,7 +49,7 @@ JOBS: dict[str, Callable[..., Job]] = {
     "recent-profiles": profiles.start_recent_profiles,
     "tail": landing.start_topic_tail,
     "archive": landing.start_topic_archive,
-    "click-lake": landing.start_click_lake,
+    "click-lake": lake.start_click_lake,
     "click-fanout": landing.start_click_fanout,
     "click-dedup": landing.start_click_dedup,
     "action-windows": windows.start_action_windows,

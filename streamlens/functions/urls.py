@@ -17,9 +17,14 @@ def page_path(url: Column | str = "page_url") -> Column:
     return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
 
 
+def is_page(path: str) -> Column:
+    """Whether an event's page has that path. The prefix test is cheap, and reaches the scan."""
+    return F.col("page_url").startswith(path) & (page_path() == path)
+
+
 def is_basket_add() -> Column:
     """Whether an event adds something to the basket."""
-    return (F.col("action") == "click") & (page_path() == ADD_TO_BASKET)
+    return (F.col("action") == "click") & is_page(ADD_TO_BASKET)
 
 
 def search_term(url: Column | str = "page_url") -> Column:

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.urls import ADD_TO_BASKET, SEARCH_PAGE, page_path
+from streamlens.functions.urls import ADD_TO_BASKET, SEARCH_PAGE, is_page
 from streamlens.models.learning import share, with_vector
 from streamlens.storage import materialize_measured
 
@@ -20,8 +20,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     features = {
         "activity": F.log1p(F.count("*")),
         "click_share": share(F.col("action") == "click"),
-        "search_share": share(page_path() == SEARCH_PAGE),
-        "basket_share": share(page_path() == ADD_TO_BASKET),
+        "search_share": share(is_page(SEARCH_PAGE)),
+        "basket_share": share(is_page(ADD_TO_BASKET)),
     }
     users, deviations = materialize_measured(
         events.where(F.isnotnull("user_id"))

@@ -1,9 +1,10 @@
 """Iterative graph algorithms over an edge table with the columns ``src`` and ``dst``.
 
-Each step is a join followed by an aggregation. A hub's incoming values are combined on the map
-side and its outgoing edges are split over tasks, so no task gathers a neighbourhood. Every few
-steps the state is written to shared storage, and only a few numbers come back to decide whether
-to go on. No loop has a step limit that could cut a result short.
+Each step is a join followed by an aggregation. The edges are shuffled once and then stay where they
+are. A hub's incoming values are combined on the map side and its outgoing edges are split over
+tasks, so no task gathers a neighbourhood. Every few steps the state is written to shared storage,
+and only a few numbers come back to decide whether to go on. No loop has a step limit that could
+cut a result short.
 """
 
 from __future__ import annotations
@@ -11,42 +12,45 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.lookups import (
-    estimated_bytes,
-    fits_broadcast,
-    hot_keys,
-    lookup_join,
-    salted_join,
-)
+from streamlens.operators.lookups import PIECE, HotKeys, estimated_bytes, lookup_join
 from streamlens.session import partitions_for, session_settings
-from streamlens.storage import materialize, materialize_measured
+from streamlens.storage import cached, materialize, materialize_measured
 
 _STEPS_PER_WRITE = 8
+_EDGE_BYTES_PER_PARTITION = 32 << 20
 
 
-def _planned_once_if_small(edges: DataFrame) -> AbstractContextManager:
-    """On a small graph a step takes less time than planning and compiling it anew would."""
-    if not fits_broadcast(edges):
-        return nullcontext()
+def _fixed_partitions(edges: DataFrame) -> AbstractContextManager:
+    """Gives all steps the same partitions, sized to the stored ``edges``, and the same code."""
     spark = edges.sparkSession
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
-    return session_settings(spark, fixed | partitions_for(spark, estimated_bytes(edges)))
+    partitions = partitions_for(spark, estimated_bytes(edges), _EDGE_BYTES_PER_PARTITION)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return session_settings(spark, settings)
 
 
 @contextmanager
 def _traversal(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a function that joins one row per ``src`` to the stored ``edges`` that leave it."""
-    if fits_broadcast(edges):
-        with _planned_once_if_small(edges):
-            yield lambda nodes: nodes.join(F.broadcast(edges), "src")
-    else:
-        hubs = materialize(hot_keys(edges, ["src"]))
-        yield lambda nodes: salted_join(edges, nodes, ["src"], hubs)
+    with _fixed_partitions(edges):
+        hubs = HotKeys.find(edges, ["src"])
+        keys = ["src", PIECE] if hubs else ["src"]
+        spread = hubs.split(edges, F.hash("dst")) if hubs else edges
+        with cached(spread.repartition(*keys)) as resident:
+
+            def follow(nodes: DataFrame) -> DataFrame:
+                senders = hubs.repeat(nodes) if hubs else nodes
+                return resident.join(senders.hint("shuffle_hash"), keys)
+
+            yield follow
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
@@ -122,21 +126,23 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     edges = materialize(edges.where(~is_loop).select("src", "dst").union(loops))
 
     no_node = F.lit(None).cast(origins.schema["node"].dataType)
-    reached = origins.select("node", F.lit(0), no_node).toDF("src", "depth", "via")
-    onward = F.struct((F.col("depth") + 1).alias("depth"), F.col("src").alias("via"))
-    best = F.min(F.when(is_loop, F.struct("depth", "via")).otherwise(onward))
+    start = origins.select("node", F.lit(0), no_node, F.lit(True))
+    reached = start.toDF("src", "depth", "via", "is_new")
+    # Only the nodes found in the last step send, and they all lie at the same depth.
+    is_new = ~F.bool_or(is_loop)
+    findings = (
+        F.min(F.when(is_loop, F.col("depth")).otherwise(F.col("depth") + 1)).alias("depth"),
+        F.when(is_new, F.min("src")).otherwise(F.min(F.when(is_loop, F.col("via")))).alias("via"),
+        is_new.alias("is_new"),
+    )
     with _traversal(edges) as follow:
-        for settled in itertools.count(0, _STEPS_PER_WRITE):
+        while True:
             for _ in range(_STEPS_PER_WRITE):
-                reached = (
-                    follow(reached)
-                    .where(is_loop | (F.col("depth") >= settled))
-                    .groupBy(F.col("dst").alias("src"))
-                    .agg(best["depth"].alias("depth"), best["via"].alias("via"))
-                )
-            reached, seen = materialize_measured(reached, deepest=F.max("depth"))
-            if seen["deepest"] != settled + _STEPS_PER_WRITE:
-                return reached.withColumnRenamed("src", "node")
+                arrivals = follow(reached).where(is_loop | F.col("is_new"))
+                reached = arrivals.groupBy("dst").agg(*findings).withColumnRenamed("dst", "src")
+            reached, seen = materialize_measured(reached, growing=F.bool_or("is_new"))
+            if not seen["growing"]:
+                return reached.select(F.col("src").alias("node"), "depth", "via")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -147,7 +153,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps that is logarithmic in its length.
     """
     links = materialize(_downward(edges))
-    with _planned_once_if_small(links):
+    with _fixed_partitions(links):
         while True:
             arcs = links.union(links.select("dst", "src"))
             nodes, seen = materialize_measured(

@@ -8,6 +8,7 @@ broadcast the table if its size allows, and otherwise spread each hot key over m
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ How = Literal["inner", "left", "left_semi"]
 ROWS_PER_PIECE = 250_000
 # Bounds the list of hot keys, which is broadcast, to about 2 MB. Other keys are joined unsplit.
 _MAX_HOT_KEYS = 100_000
+_SAMPLED_ROWS_PER_PIECE = 100
+
+PIECE = "_piece"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,41 +51,57 @@ def lookup_join(
     """``rows.join(table, keys, how)``, for a ``table`` that has few rows per key."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), [*keys], how)
-    if fits_broadcast(rows):
+    hot = None if fits_broadcast(rows) else HotKeys.find(rows, keys)
+    if hot is None:
         return rows.join(table, [*keys], how)
-    return salted_join(rows, table, keys, hot_keys(rows, keys), how)
-
+    # A row's piece follows from the task that reads it. Unlike a hash this also separates exact
+    # copies, and unlike a random number it is the same when the task is retried.
+    split = hot.split(rows, F.spark_partition_id())
+    return split.join(hot.repeat(table), [*keys, PIECE], how).drop(PIECE)
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too large for one task, each with the number of pieces that it needs."""
-    size = F.col("count")
-    return (
-        rows.groupBy(_digest(keys))
-        .count()
-        .where(size > ROWS_PER_PIECE)
-        .orderBy(size.desc(), "_digest")
-        .limit(_MAX_HOT_KEYS)
-        .select("_digest", F.ceil(size / ROWS_PER_PIECE).cast("int").alias("_pieces"))
-    )
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``keys`` that are too large for one task, and how many ``pieces`` each needs.
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, how: How = "inner"
-) -> DataFrame:
-    """A shuffle join that cuts the rows of ``hot`` keys into pieces, each with its own table rows.
-
-    A row's piece follows from the task that reads it. Unlike a hash this also separates exact
-    copies, and unlike a random number it is the same when the task is retried.
+    Rows that are :meth:`split` join a table that is :meth:`repeat`-ed on ``keys`` and ``PIECE``.
     """
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", _digest(keys)).join(F.broadcast(hot), "_digest", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    split = salted(rows, F.spark_partition_id() % pieces)
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    keys: Sequence[str]
+    pieces: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """The hot keys of ``rows``, if any. They are told from a sample, which affects no result."""
+        rate = min(1.0, _SAMPLED_ROWS_PER_PIECE / ROWS_PER_PIECE)
+        needed = F.ceil(F.count("*") / (rate * ROWS_PER_PIECE)).cast("int")
+        pieces = materialize(
+            rows.select(*keys)
+            .sample(rate, seed=0)
+            .groupBy(_digest(keys))
+            .agg(needed.alias("_pieces"))
+            .where(F.col("_pieces") > 1)
+            .orderBy(F.desc("_pieces"))
+            .limit(_MAX_HOT_KEYS)
+        )
+        return None if pieces.isEmpty() else cls(keys, pieces)
+
+    def split(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """Put each row into the piece of its key that the integer ``spread`` picks."""
+        return self._with_piece(rows, F.pmod(spread, _piece_count()).cast("int"))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Give each row to every piece of its key."""
+        return self._with_piece(table, F.explode(F.sequence(F.lit(0), _piece_count() - 1)))
+
+    def _with_piece(self, rows: DataFrame, piece: Column) -> DataFrame:
+        digested = rows.select("*", _digest(self.keys))
+        marked = digested.join(F.broadcast(self.pieces), "_digest", "left")
+        return marked.select(*rows.columns, piece.alias(PIECE))
+
+
+def _piece_count() -> Column:
+    return F.coalesce("_pieces", F.lit(1))
 
 
 def _digest(keys: Sequence[str]) -> Column:

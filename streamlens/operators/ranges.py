@@ -20,6 +20,16 @@ def block_of(point: Column | str) -> Column:
     return F.shiftright(point, _BLOCK_BITS)
 
 
+def count_in_block(point: str) -> Column:
+    """An aggregate count of the distinct points, for groups that lie within one block.
+
+    Unlike ``count_distinct`` it folds a whole block into one word before the shuffle.
+    """
+    place = F.col(point).bitwiseAND(2**_BLOCK_BITS - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return F.bit_count(F.bit_or(bit)).cast("long")
+
+
 def in_range(point: str, start: str, end: str) -> Column:
     """Whether ``start <= point < end``, where a null bound is open."""
     return (F.isnull(start) | (F.col(point) >= F.col(start))) & (

@@ -11,10 +11,11 @@ from streamlens.batch import lake_upkeep, validation
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, value_bytes
 from streamlens.plans.workspace import new_table, replay_clicks
 from streamlens.schemas import MESSAGE_ID
+from streamlens.session import finer_splits
 from streamlens.sinks.base import Batch
 from streamlens.sources.tables import load_table
 from streamlens.storage import scratch
-from streamlens.streaming import landing
+from streamlens.streaming import lake, landing
 from streamlens.streaming.replay import CrashOnce
 
 
@@ -34,9 +35,9 @@ def click_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_lake_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed click stream as landed in a lake table divided by date, across a restart."""
-    lake, quarantine = scratch(spark).path, new_table(spark)
-    replay_clicks(spark, data_dir, landing.start_click_lake, lake, quarantine).with_restart()
-    return spark.read.schema(landing.LAKE_SCHEMA).parquet(lake).select(*landing.LAKE_COLUMNS)
+    folder = scratch(spark).path
+    replay_clicks(spark, data_dir, lake.start_click_lake, folder).with_restart()
+    return lake.lake_events(spark, folder)
 
 
 def click_fanout_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,7 @@ def daily_totals_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     events, totals = load_table(spark, data_dir, "click_archive"), new_table(spark)
     totals.open(lake_upkeep.daily_totals_layout())
     weeks = lake_upkeep.received_weeks(events)
-    for week in weeks + weeks[-1:]:
-        lake_upkeep.merge_weekly_load(events, week, totals)
+    with finer_splits(spark, per_core=len(weeks)):
+        for week in weeks + weeks[-1:]:
+            lake_upkeep.merge_weekly_load(events, week, totals)
     return totals.read()

@@ -59,7 +59,7 @@ def api_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer is behind the end of each partition."""
     commits = load_table(spark, data_dir, "offset_commits")
-    return consumers.backlog(commits, _ledger(spark, data_dir))
+    return consumers.backlog(commits, _all_messages(spark, data_dir))
 
 
 def committed_batch_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

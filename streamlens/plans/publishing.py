@@ -12,14 +12,14 @@ from streamlens.batch.publishing import origin
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, payload_text
 from streamlens.plans.workspace import new_table, new_topics
 from streamlens.schemas import ENVELOPE, MESSAGE_ID
-from streamlens.session import session_settings
 from streamlens.sinks.base import Batch
 from streamlens.sources.indexes import FolderIndexes
-from streamlens.sources.tables import TABLE_SCHEMAS, load_table, stream_parquet, table_path
+from streamlens.sources.parquet import ParquetSource
+from streamlens.sources.tables import load_table, table_source
 from streamlens.storage import scratch
 from streamlens.streaming import flows, ingestion, landing
 from streamlens.streaming.job import Job
-from streamlens.streaming.replay import Replay, daily_arrivals, on_topic, sized_for
+from streamlens.streaming.replay import Replay, on_topic, sittings, sized_for
 
 
 def round_robin_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +52,10 @@ def topic_rekey_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both topics replayed from their beginning into a raw archive, across a restart."""
+    """Both topics archived from their beginning and then followed, across a restart."""
     archive = scratch(spark).path
-    both_topics = table_path(data_dir, "click_messages", "profile_messages")
-    Replay(spark, both_topics, on_topic(spark, landing.start_topic_archive, archive)).with_restart()
+    both_topics = table_source(spark, data_dir, "click_messages", "profile_messages")
+    Replay(both_topics, on_topic(landing.start_topic_archive, archive)).day_by_day(days_at_once=3)
     messages = spark.read.schema(ENVELOPE).parquet(archive)
     return messages.select(
         "topic",
@@ -69,17 +69,14 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile service's successful responses as topic messages, published across a restart."""
-    schema = TABLE_SCHEMAS["api_responses"]
     topics, unpublished = new_topics(spark), new_table(spark)
 
-    def starter(path: str, checkpoint: str, trigger: str) -> Job:
-        responses = stream_parquet(spark, path, schema)
+    def starter(responses: ParquetSource, checkpoint: str, trigger: str) -> Job:
         return ingestion.start_response_publisher(
-            responses, topics, "profiles", unpublished, checkpoint, trigger
+            responses.stream(), topics, "profiles", unpublished, checkpoint, trigger
         )
 
-    capture = table_path(data_dir, "api_responses")
-    Replay(spark, capture, starter, schema, clock="finished_at").with_restart()
+    Replay(table_source(spark, data_dir, "api_responses"), starter, "finished_at").with_restart()
     payload = payload_text().alias("payload")
     return topics.read("profiles").select(origin("response_id"), *MESSAGE_ID, payload)
 
@@ -96,17 +93,17 @@ def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine=new_table(spark),
         checkpoint=scratch(spark).path,
     )
-    with daily_arrivals(load_table(spark, data_dir, "api_responses"), "finished_at") as responses:
-        for days in responses.halves():
-            responses.admit(days)
-            dashboard = run_flow(responses.live.path)
+    responses = table_source(spark, data_dir, "api_responses")
+    with sized_for(responses):
+        for answered in sittings(responses, "finished_at"):
+            dashboard = run_flow(answered)
     return dashboard
 
 
 def click_lines_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per user, counted from a topic to which the raw log lines were first published."""
     lines = load_table(spark, data_dir, "producer_lines")
-    with session_settings(spark, sized_for(spark, table_path(data_dir, "producer_lines"))):
+    with sized_for(table_source(spark, data_dir, "producer_lines")):
         return flows.run_lines_to_totals(
             lines, new_topics(spark), "lines", new_table(spark), scratch(spark).path
         )

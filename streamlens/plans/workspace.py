@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from streamlens.sinks.folders import FolderTable, SnapshotTable
-from streamlens.sources.tables import table_path
+from streamlens.sources.tables import table_source
 from streamlens.sources.topics import FolderTopics
 from streamlens.storage import scratch
 from streamlens.streaming.job import Job
@@ -40,13 +40,13 @@ def replay_clicks(
     spark: SparkSession, data_dir: str, start_job: Callable[..., Job], *arguments, **options
 ) -> Replay:
     """A replay of the captured click topic through a job."""
-    starter = on_topic(spark, start_job, *arguments, **options)
-    return Replay(spark, table_path(data_dir, "click_messages"), starter)
+    capture = table_source(spark, data_dir, "click_messages")
+    return Replay(capture, on_topic(start_job, *arguments, **options))
 
 
 def replay_profiles(
     spark: SparkSession, data_dir: str, start_job: Callable[..., Job], *arguments, **options
 ) -> Replay:
     """A replay of the captured profile topic through a job."""
-    starter = on_topic(spark, start_job, *arguments, **options)
-    return Replay(spark, table_path(data_dir, "profile_messages"), starter)
+    capture = table_source(spark, data_dir, "profile_messages")
+    return Replay(capture, on_topic(start_job, *arguments, **options))

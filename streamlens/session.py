@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -17,8 +17,11 @@ _STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# Compressed JSON is much work per byte, so even a small input is worth several tasks.
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 # Settings that apply unless the cluster or the command line gives a value.
 _SQL_DEFAULTS = {
+    **_SMALL_SPLITS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one carries statistics, so time filters skip files.
@@ -26,7 +29,6 @@ _SQL_DEFAULTS = {
 }
 
 _MIN_BYTES_PER_PARTITION = 1 << 20
-_MAX_BYTES_PER_PARTITION = 1 << 30
 
 _settings_lock = threading.RLock()
 
@@ -50,12 +52,25 @@ def unset_in(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
-def partitions_for(spark: SparkSession, stored_bytes: int) -> dict[str, str]:
-    """The setting that sizes shuffles to an input, where adaptive execution cannot do so."""
+def partitions_for(spark: SparkSession, stored_bytes: int, max_bytes_each: int) -> int:
+    """How many partitions an input calls for, where adaptive execution cannot decide that."""
     cores = spark.sparkContext.defaultParallelism
     useful = min(cores, math.ceil(stored_bytes / _MIN_BYTES_PER_PARTITION))
-    needed = math.ceil(stored_bytes / _MAX_BYTES_PER_PARTITION)
-    return {"spark.sql.shuffle.partitions": str(max(useful, needed, 1))}
+    return max(useful, math.ceil(stored_bytes / max_bytes_each), 1)
+
+
+def finer_splits(spark: SparkSession, per_core: int) -> AbstractContextManager:
+    """Cut files into more splits for the length of a block, unless the session says otherwise.
+
+    A scan that skips all but one of ``per_core`` periods of a small table still fills every core.
+    """
+    splits = str(max(per_core, 1) * spark.sparkContext.defaultParallelism)
+    defaults = {
+        **_SMALL_SPLITS,
+        "spark.sql.files.minPartitionNum": splits,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": splits,
+    }
+    return session_settings(spark, unset_in(spark, defaults))
 
 
 @contextmanager

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from streamlens.schemas import ENVELOPE
+from streamlens.sources.parquet import ParquetSource
+from streamlens.storage import Location
 
 TABLE_SCHEMAS: dict[str, StructType | str] = {
     "click_messages": ENVELOPE,
@@ -39,29 +41,14 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
 }
 
 
-def table_path(data_dir: str, *names: str) -> str:
-    return f"{data_dir}/" + ",".join(f"{name}.parquet" for name in names)
-
-
-def listed_paths(path: str) -> list[str]:
-    """One path for each of the names, separated by commas, in the last part of ``path``."""
-    parent, slash, names = path.rstrip("/").rpartition("/")
-    return [f"{parent}{slash}{name}" for name in names.split(",")]
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, **options: str
-) -> DataFrame:
-    """Follow a Parquet file, or a folder with all that appears beneath it.
 
-    The last part of ``path`` may list several names, separated by commas.
-    """
-    parent, slash, names = path.rstrip("/").rpartition("/")
-    # Given as a pattern, the path may also be a single file, or not exist yet.
-    pattern = f"{parent}{slash}{{{names}}}"
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(pattern)
+def table_source(spark: SparkSession, data_dir: str, *names: str) -> ParquetSource:
+    """One table, or several of the same schema, as a source that a job can follow."""
+    files = [f"{name}.parquet" for name in names]
+    for file in files:
+        if not Location(spark, f"{data_dir}/{file}").exists():
+            raise FileNotFoundError(f"{data_dir} holds no {file}")
+    return ParquetSource(spark, f"{data_dir}/{','.join(files)}", TABLE_SCHEMAS[names[0]])

@@ -14,7 +14,7 @@ from streamlens.operators.routing import InTurn, Routing
 from streamlens.schemas import ENVELOPE, PARTITION
 from streamlens.sinks.base import Batch, write_batch
 from streamlens.sinks.folders import CommitFolder, FolderTable
-from streamlens.sources.tables import stream_parquet
+from streamlens.sources.parquet import ParquetSource
 from streamlens.storage import Location, short_lived_scratch
 
 Start = Literal["latest", "earliest"]
@@ -24,14 +24,18 @@ OffsetRanges = Mapping[int, tuple[int, int]]
 _FIRST_START = Batch("first-start")
 
 
-class Topics(Protocol):
-    """A set of topics whose messages have the ``ENVELOPE`` schema."""
+class TopicSource(Protocol):
+    """Topics that can be followed. Their messages have the ``ENVELOPE`` schema."""
 
     spark: SparkSession
 
     def stream(self, topic: str, start: Start, checkpoint: str) -> DataFrame:
         """Follow a topic, or several separated by commas. Only a first run heeds ``start``."""
 
+
+class Topics(TopicSource, Protocol):
+    """Topics that can also be read as a table, and published to."""
+
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
         """The messages that a topic holds now, or only those within ``ranges``."""
 
@@ -45,7 +49,7 @@ class Topics(Protocol):
 class Feed:
     """What a streaming job reads: a ``topic`` of a ``source``, from a ``start`` position."""
 
-    source: Topics
+    source: TopicSource
     topic: str
     start: Start = "latest"
 
@@ -151,18 +155,10 @@ class FolderTopics:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, topic: str, start: Start, checkpoint: str) -> DataFrame:
-        messages = stream_parquet(self.spark, f"{self.root}/{topic}", ENVELOPE, **self.options)
-        if start == "earliest":
-            return messages
-        # There is one start offset per topic partition, however many messages there are.
-        starts = F.broadcast(self._start_offsets(topic, checkpoint))
-        is_new = F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
-        return messages.join(starts, [*PARTITION], "left").where(is_new).select(*ENVELOPE.names)
+        return follow_stored(self._messages(topic), start, checkpoint)
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
-        places = (Location(self.spark, f"{self.root}/{name}") for name in topic.split(","))
-        reader = self.spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true")
-        messages = reader.parquet(*(place.path for place in places if place.exists()))
+        messages = self._messages(topic).read()
         return messages if ranges is None else messages.where(_within(list(ranges.items())))
 
     def publish(
@@ -183,13 +179,25 @@ class FolderTopics:
             placed = routing.place(_completed(messages), sent=sum(ends))
             log.add(placed.withColumns(envelope).select(*ENVELOPE.names), batch)
 
-    def _start_offsets(self, topic: str, checkpoint: str) -> DataFrame:
-        """Where the partitions ended when the job first started, as saved in its checkpoint."""
-        saved = FolderTable(self.spark, f"{checkpoint}/start_offsets")
-        if not saved.holds(_FIRST_START):
-            end = (F.max("msg_offset") + 1).alias("start_offset")
-            write_batch(saved, self.read(topic).groupBy(*PARTITION).agg(end), _FIRST_START)
-        return saved.read()
+    def _messages(self, topic: str) -> ParquetSource:
+        return ParquetSource(self.spark, f"{self.root}/{topic}", ENVELOPE, self.options)
+
+
+def follow_stored(messages: ParquetSource, start: Start, checkpoint: str) -> DataFrame:
+    """Stream stored messages from a ``start`` position.
+
+    For ``latest``, the offsets at which the partitions end are saved in the checkpoint at the
+    first start. A restart therefore skips nothing that arrived while the job was down.
+    """
+    if start == "earliest":
+        return messages.stream()
+    saved = FolderTable(messages.spark, f"{checkpoint}/start_offsets")
+    if not saved.holds(_FIRST_START):
+        end = (F.max("msg_offset") + 1).alias("start_offset")
+        write_batch(saved, messages.read().groupBy(*PARTITION).agg(end), _FIRST_START)
+    is_new = F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
+    with_start = messages.stream().join(saved.read(), [*PARTITION], "left")
+    return with_start.where(is_new).select(*ENVELOPE.names)
 
 
 def _completed(messages: DataFrame) -> DataFrame:

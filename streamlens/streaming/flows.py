@@ -12,7 +12,7 @@ from streamlens.analytics.profiles import dashboard
 from streamlens.batch.publishing import check_topic_size, publish_lines
 from streamlens.sinks.base import Batch, Store
 from streamlens.sources.indexes import Indexes
-from streamlens.sources.tables import TABLE_SCHEMAS, stream_parquet
+from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.topics import Feed, Topics
 from streamlens.streaming.click_totals import start_click_totals
 from streamlens.streaming.ingestion import is_publishable, start_response_publisher
@@ -32,7 +32,7 @@ def run_lines_to_totals(
 
 
 def run_api_to_dashboard(
-    responses_path: str,
+    responses: ParquetSource,
     topics: Topics,
     topic: str,
     indexes: Indexes,
@@ -46,13 +46,10 @@ def run_api_to_dashboard(
 
     The dashboard covers all indexes whose name starts with ``index``.
     """
-    spark, schema = topics.spark, TABLE_SCHEMAS["api_responses"]
-    responses = stream_parquet(spark, responses_path, schema)
     start_response_publisher(
-        responses, topics, topic, failed_calls, f"{checkpoint}/publisher", UNTIL_DRAINED
+        responses.stream(), topics, topic, failed_calls, f"{checkpoint}/publisher", UNTIL_DRAINED
     ).await_termination()
-    recorded = spark.read.schema(schema).parquet(responses_path, recursiveFileLookup=True)
-    check_topic_size(topics, topic, recorded.where(is_publishable()).count())
+    check_topic_size(topics, topic, responses.read().where(is_publishable()).count())
 
     directory = indexes.index(index)
     start_profile_directory(

@@ -21,14 +21,19 @@ EVERY_5_SECONDS = "5 seconds"
 AS_SOON_AS_POSSIBLE = "0 seconds"
 UNTIL_DRAINED = "until-drained"
 
-# Used for a job's queries unless the session has its own value. State lives off the heap, only
-# its changes are checkpointed, and a busy user's sessions are merged before they are shuffled.
+# Used for a job's queries unless the session has its own value.
 STREAM_DEFAULTS = {
+    # State lives off the heap, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy user's sessions are merged before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch is cached for a few writes only, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # On a mounted folder, Spark's usual checkpoint writer starts shell commands for every rename.
 _MOUNTED_CHECKPOINT_DEFAULTS = {

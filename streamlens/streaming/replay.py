@@ -1,52 +1,131 @@
 """Running a streaming job to the end of captured data, for backfills and recovery drills.
 
-A backfill streams the capture from where it lies. A drill has to control when rows arrive, so it
-works on a copy that is divided by day and lasts as long as the drill.
+A replay streams the capture from where it lies, also across restarts. Only a replay in which rows
+arrive while the job is running works on a copy, which is divided by day and removed afterwards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlens.functions.clock import utc_date
-from streamlens.schemas import ENVELOPE
-from streamlens.session import partitions_for, session_settings
+from streamlens.session import finer_splits, partitions_for, session_settings
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
-from streamlens.sources.tables import listed_paths
-from streamlens.sources.topics import Feed, FolderTopics, Start
+from streamlens.sources.parquet import ParquetSource
+from streamlens.sources.topics import Feed, Start, follow_stored
 from streamlens.storage import Location, scratch, short_lived_scratch
 from streamlens.streaming.job import AS_SOON_AS_POSSIBLE, UNTIL_DRAINED, Job
 
-# Starts a job on the Parquet data at a path: (path, checkpoint, trigger) -> the running job.
-Starter = Callable[[str, str, str], Job]
+# Starts a job on captured rows: (rows, checkpoint, trigger) -> the running job.
+Starter = Callable[[ParquetSource, str, str], Job]
+
+_INPUT_BYTES_PER_STATE_PARTITION = 1 << 30
+_ROW_GROUP_BYTES = (1 << 20, 1 << 27)
+
+
+@dataclass(frozen=True)
+class _CapturedTopic:
+    spark: SparkSession
+    messages: ParquetSource
+
+    def stream(self, topic: str, start: Start, checkpoint: str) -> DataFrame:
+        return follow_stored(self.messages, start, checkpoint)
 
 
 def on_topic(
-    spark: SparkSession,
-    start_job: Callable[..., Job],
-    *arguments: object,
-    start: Start = "earliest",
-    **options: object,
+    start_job: Callable[..., Job], *arguments: object, start: Start = "earliest", **options: object
 ) -> Starter:
     """A starter for a job whose first parameter is a ``Feed``, with the given other arguments."""
 
-    def starter(path: str, checkpoint: str, trigger: str) -> Job:
-        root, _, topic = path.rpartition("/")
-        feed = Feed(FolderTopics(spark, root), topic, start)
+    def starter(messages: ParquetSource, checkpoint: str, trigger: str) -> Job:
+        feed = Feed(_CapturedTopic(messages.spark, messages), messages.path, start)
         return start_job(feed, *arguments, checkpoint=checkpoint, trigger=trigger, **options)
 
     return starter
 
 
-def sized_for(spark: SparkSession, path: str) -> dict[str, str]:
-    """The setting that gives a new job as many state partitions as the data at ``path`` needs."""
-    return partitions_for(spark, sum(Location(spark, part).size() for part in listed_paths(path)))
+@contextmanager
+def sized_for(capture: ParquetSource) -> Iterator[None]:
+    """Give the jobs that run in a block as many partitions as the ``capture`` needs."""
+    spark = capture.spark
+    partitions = partitions_for(spark, capture.size(), _INPUT_BYTES_PER_STATE_PARTITION)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(spark, settings), finer_splits(spark, per_core=2):
+        yield
+
+
+@dataclass(frozen=True)
+class _PartlyArrived(ParquetSource):
+    """A capture of which only the first ``arrived`` of its ``periods`` can be seen.
+
+    Each period is a file stream of its own over the same files, so a checkpoint tracks the periods
+    separately, and Parquet's statistics let each skip the rest. A period that is still to come
+    lists no files.
+    """
+
+    periods: Sequence[Column] = ()
+    arrived: int = 0
+
+    def stream(self) -> DataFrame:
+        visible = ParquetSource(self.spark, self.path, self.schema, self.options)
+        hidden = replace(visible, options={**self.options, "pathGlobFilter": "_not_arrived"})
+        streams = (
+            (visible if place < self.arrived else hidden).stream().where(period)
+            for place, period in enumerate(self.periods)
+        )
+        return reduce(DataFrame.union, streams)
+
+    def read(self) -> DataFrame:
+        return super().read().where(reduce(Column.__or__, self.periods[: self.arrived]))
+
+
+def sittings(
+    capture: ParquetSource, clock: str, stops: Sequence[datetime] = ()
+) -> Iterator[ParquetSource]:
+    """The capture as it stood at each of the ``stops``, by its ``clock`` column, and at its end.
+
+    By default there is one stop, at the mean time of its rows.
+    """
+    cuts = [F.lit(stop) for stop in sorted(stops)]
+    if not cuts:
+        (mean,) = capture.read().agg(F.avg(F.unix_seconds(clock))).first()
+        cuts = [F.timestamp_seconds(F.lit(math.ceil(mean or 0)))]
+    time = F.col(clock)
+    between = [(time >= start) & (time < end) for start, end in pairwise(cuts)]
+    periods = [time < cuts[0], *between, (time >= cuts[-1]) | time.isNull()]
+    for arrived in range(1, len(periods) + 1):
+        yield _PartlyArrived(**vars(capture), periods=periods, arrived=arrived)
+
+
+class _DailyArrivals:
+    """A copy of a capture, held back by UTC day and let into the source ``live`` in date order."""
+
+    def __init__(self, capture: ParquetSource, clock: str, folder: Location) -> None:
+        self._held, self._live = folder / "held", folder / "live"
+        self.live = replace(capture, path=self._live.path)
+        # A row group is the least that a task can read, and a day should keep all cores busy.
+        least, most = _ROW_GROUP_BYTES
+        share = capture.size() // (8 * capture.spark.sparkContext.defaultParallelism)
+        writer = capture.read().withColumn("day", utc_date(clock)).write.partitionBy("day")
+        writer.option("parquet.block.size", min(max(share, least), most)).parquet(self._held.path)
+        self._live.make_folder()
+        self.days = self._held.names("day=")
+
+    def admit(self, count: int) -> None:
+        """Let the next ``count`` days arrive; all files of a day appear at once."""
+        admitted, self.days = self.days[:count], self.days[count:]
+        for day in admitted:
+            (self._held / day).rename(self._live / day.removeprefix("day="))
 
 
 class PlannedCrash(RuntimeError):
@@ -77,94 +156,47 @@ class CrashOnce:
         return self.store.read()
 
 
-class Arrivals:
-    """Captured rows, held back by UTC day and let into the folder ``live`` in date order."""
-
-    def __init__(self, rows: DataFrame, clock: str, folder: Location) -> None:
-        self._held, self.live = folder / "held", folder / "live"
-        rows.withColumn("day", utc_date(clock)).write.partitionBy("day").parquet(self._held.path)
-        self.live.make_folder()
-        self.days = [name.removeprefix("day=") for name in self._held.names("day=")]
-
-    def admit(self, count: int) -> None:
-        """Let the next ``count`` days arrive; all files of a day appear at once."""
-        admitted, self.days = self.days[:count], self.days[count:]
-        for day in admitted:
-            (self._held / f"day={day}").rename(self.live / day)
-
-    def admit_before(self, day: str) -> None:
-        """Let all days before the ISO date ``day`` arrive."""
-        self.admit(sum(held < day for held in self.days))
-
-    def halves(self) -> tuple[int, int]:
-        """How many of the remaining days lie before their middle, and how many after."""
-        return math.ceil(len(self.days) / 2), len(self.days) // 2
-
-
-@contextmanager
-def daily_arrivals(rows: DataFrame, clock: str) -> Iterator[Arrivals]:
-    """``rows`` as arrivals by the day of their ``clock`` column, for the length of a block."""
-    with short_lived_scratch(rows.sparkSession) as folder:
-        yield Arrivals(rows, clock, folder)
-
-
 class Replay:
-    """One job, run with a new checkpoint over the rows captured at ``path``.
+    """One job, run with a new checkpoint over a capture.
 
     ``clock`` is the column that says when a row arrived.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        starter: Starter,
-        schema: StructType | str = ENVELOPE,
-        clock: str = "broker_ts",
-    ) -> None:
-        self.spark, self.path, self.starter = spark, path, starter
-        self.schema, self.clock = schema, clock
-        self.checkpoint = scratch(spark).path
-        self._sizing = sized_for(spark, path)
+    def __init__(self, capture: ParquetSource, starter: Starter, clock: str = "broker_ts") -> None:
+        self.capture, self.starter, self.clock = capture, starter, clock
+        self.checkpoint = scratch(capture.spark).path
 
     def in_one_run(self) -> None:
-        """Stream the capture from where it lies."""
-        self.drain(self.path)
-
-    def with_restart(self) -> None:
-        """Run the job on the first half of the days, stop it, and resume when the rest is in."""
-        with self.arrivals() as arrivals:
-            for days in arrivals.halves():
-                arrivals.admit(days)
-                self.drain(arrivals.live.path)
-
-    def day_by_day(self) -> None:
-        """Give the job one batch per day, restarting it midway and after any planned crash."""
-        with self.arrivals() as arrivals:
-            for days in arrivals.halves():
-                self._follow(arrivals, days_to_leave=len(arrivals.days) - days)
-
-    def drain(self, path: str) -> None:
-        """Start or resume the job, and let it process all that is at ``path``."""
-        self._start(path, UNTIL_DRAINED).await_termination()
-
-    def arrivals(self) -> AbstractContextManager[Arrivals]:
-        """The capture held back by day, for a drill with a schedule of its own."""
-        rows = self.spark.read.schema(self.schema).parquet(*listed_paths(self.path))
-        return daily_arrivals(rows, self.clock)
-
-    def _follow(self, arrivals: Arrivals, days_to_leave: int) -> None:
+        """Run the job on the whole capture."""
+        self._drain(self.capture)
+
+    def with_restart(self, *stops: datetime) -> None:
+        """Stop the job at each of the given times, or else midway, and resume it."""
+        for arrived in sittings(self.capture, self.clock, stops):
+            self._drain(arrived)
+
+    def day_by_day(self, days_at_once: int = 1) -> None:
+        """Deliver the days to the running job, restarting it midway and after a planned crash.
+
+        Delivered one at a time, each day is exactly one batch.
+        """
+        with sized_for(self.capture), short_lived_scratch(self.capture.spark) as folder:
+            arrivals = _DailyArrivals(self.capture, self.clock, folder)
+            for days_to_leave in (len(arrivals.days) // 2, 0):
+                self._follow(arrivals, days_at_once, days_to_leave)
+
+    def _follow(self, arrivals: _DailyArrivals, days_at_once: int, days_to_leave: int) -> None:
         try:
-            with self._start(arrivals.live.path, AS_SOON_AS_POSSIBLE) as job:
+            with self.starter(arrivals.live, self.checkpoint, AS_SOON_AS_POSSIBLE) as job:
                 job.process_available()
                 while len(arrivals.days) > days_to_leave:
-                    arrivals.admit(1)
+                    arrivals.admit(days_at_once)
                     job.process_available()
         except StreamingQueryException as failure:
             if PlannedCrash.__name__ not in str(failure):
                 raise
-            self._follow(arrivals, days_to_leave)
+            self._follow(arrivals, days_at_once, days_to_leave)
 
-    def _start(self, path: str, trigger: str) -> Job:
-        with session_settings(self.spark, self._sizing):
-            return self.starter(path, self.checkpoint, trigger)
+    def _drain(self, rows: ParquetSource) -> None:
+        with sized_for(self.capture):
+            self.starter(rows, self.checkpoint, UNTIL_DRAINED).await_termination()

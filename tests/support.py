@@ -190,7 +190,12 @@ class LiveTopic:
 
     def start(self, start_job, *arguments, start="earliest", **options):
         feed = Feed(self.source, "feed", start)
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
+        settings = {
+            "spark.sql.shuffle.partitions": "2",
+            # Tests read the size of a job's state from its progress report.
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+        }
+        with session_settings(self.spark, settings):
             return start_job(feed, *arguments, checkpoint=self.checkpoint, **options)
 
     def run(self, start_job, *arguments, **options):

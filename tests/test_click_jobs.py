@@ -12,7 +12,7 @@ from datetime import date
 import pytest
 
 from streamlens.sources.topics import Feed
-from streamlens.streaming import click_totals, landing, profiles
+from streamlens.streaming import click_totals, lake, landing, profiles
 from streamlens.streaming.job import UNTIL_DRAINED
 from streamlens.streaming.replay import CrashOnce
 from tests.support import MONDAY, Recorder, archive, at, crash, event, message, rows_of
@@ -123,15 +123,15 @@ def test_copies_are_recognised_after_a_crash_and_in_another_layout(topic, table)
     assert rows_of(timeless.read(), "msg_offset") == [(2,)]
 
 
-def test_the_lake_has_a_folder_per_date_and_a_quarantine(spark, topic, table, tmp_path):
-    lake, quarantine = tmp_path / "lake", table("quarantine")
+def test_the_lake_has_a_folder_per_date_and_a_quarantine(spark, topic, tmp_path):
+    folder = tmp_path / "lake"
     for batch in [[event(1, at(days=-3)), b"\xff"], [event(2, time=None), {}]]:
         topic.send(*batch, time=MONDAY)
-        topic.run(landing.start_click_lake, str(lake), quarantine)
-    landed = rows_of(spark.read.parquet(str(lake)), "user_id", "event_date")
+        topic.run(lake.start_click_lake, str(folder))
+    landed = rows_of(lake.lake_events(spark, str(folder)), "user_id", "event_date")
     assert landed == [(1, date(2025, 2, 28)), (2, date(2025, 3, 3))]
-    assert len(list(lake.glob("event_date=*"))) == 2
-    assert rows_of(quarantine.read(), "msg_value") == [(b"{}",), (b"\xff",)]
+    assert len(list(folder.glob("table=events/event_date=*"))) == 2
+    assert rows_of(lake.lake_quarantine(spark, str(folder)), "msg_value") == [(b"{}",), (b"\xff",)]
 
 
 def test_each_log_is_loaded_once_however_old_it_is(spark, table, tmp_path):

@@ -11,7 +11,7 @@ import pytest
 from streamlens.batch.publishing import DeliveryError, origin, publish_lines
 from streamlens.sinks.base import Batch
 from streamlens.sources.http import FetchPolicy, fetch, http_get
-from streamlens.sources.tables import stream_parquet
+from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.topics import FolderTopics
 from streamlens.streaming.flows import run_lines_to_totals
 from streamlens.streaming.ingestion import polling_requests, start_api_poller
@@ -66,7 +66,7 @@ def test_a_batch_that_fails_to_publish_does_not_call_again(spark, tmp_path, tabl
 
     def run(target, body):
         start_api_poller(
-            stream_parquet(spark, queue, REQUESTS),
+            ParquetSource(spark, queue, REQUESTS).stream(),
             target,
             "answers",
             table("calls"),
