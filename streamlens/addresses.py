@@ -4,6 +4,7 @@
     es://host:9200                 the indexes of an Elasticsearch cluster
     es://host:9200/name            one of those indexes
     jdbc:...#name                  a database table
+    console: or console:20         the screen, for all rows of each batch or the first 20
     anything else                  a folder on a Hadoop file system
 
 Topics and search indexes take connector options as a query string: ``kafka://host:9092?a=1&b=2``.
@@ -16,13 +17,14 @@ from urllib.parse import parse_qsl
 from pyspark.sql import SparkSession
 
 from streamlens.sinks.base import Store
+from streamlens.sinks.console import Console
 from streamlens.sinks.database import DatabaseTable
 from streamlens.sinks.folders import FolderTable
 from streamlens.sinks.search import SearchIndex
 from streamlens.sources.indexes import FolderIndexes, Indexes, SearchIndexes
 from streamlens.sources.topics import FolderTopics, KafkaTopics, Topics
 
-_KAFKA, _SEARCH, _DATABASE = "kafka://", "es://", "jdbc:"
+_KAFKA, _SEARCH, _DATABASE, _CONSOLE = "kafka://", "es://", "jdbc:", "console:"
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
@@ -39,6 +41,9 @@ def open_indexes(spark: SparkSession, address: str) -> Indexes:
 
 
 def open_store(spark: SparkSession, address: str) -> Store:
+    if address.startswith(_CONSOLE):
+        max_rows = address.removeprefix(_CONSOLE)
+        return Console(int(max_rows) if max_rows else None)
     if address.startswith(_DATABASE):
         url, separator, table = address.rpartition("#")
         if not separator:

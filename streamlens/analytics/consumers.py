@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.clock import HOUR, SECOND, floor_time, micros
 from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import (
     Running,
@@ -82,34 +83,59 @@ def backlog(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def batch_volumes(commits: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The offsets, messages and bytes that each committed batch read, and whether it went back."""
+def _batch_sums(commits: DataFrame, ledger: DataFrame, **values: Column | str) -> DataFrame:
+    """Each commit once, with its ``start_offset`` and the sums of ``values`` over what it read.
+
+    A sum is the difference between the running totals at this commit and at the one before.
+    """
     ends = _probe_offsets(
-        commits.select(*CURSOR, "batch_id", "end_offset").distinct(),
+        commits.select(*CURSOR, "batch_id", "end_offset", "committed_at").distinct(),
         "end_offset",
         ledger,
-        messages_read=running_sum("is_message"),
-        bytes_read=running_sum("value_bytes"),
+        **{f"all_{name}": running_sum(value) for name, value in values.items()},
     )
-    progress = F.struct("batch_id", "end_offset", "messages_read", "bytes_read")
+    progress = F.struct("batch_id", "end_offset", *(f"all_{name}" for name in values))
     batches = scan(
         counter_slices(materialize(ends), "batch_id"),
         CURSOR,
         ["batch_id"],
         last=running_max(progress, "before"),
     )
+    rewound = F.coalesce(F.col("end_offset") < F.col("last.end_offset"), F.lit(False))
+    sums = {
+        name: F.when(rewound, 0).otherwise(F.col(f"all_{name}") - F.zeroifnull(f"last.all_{name}"))
+        for name in values
+    }
+    start = F.col("last.end_offset")
+    return batches.withColumns({"start_offset": start, "rewound": rewound, **sums})
 
-    def gain(total: str) -> Column:
-        return F.greatest(F.col(total) - F.zeroifnull(f"last.{total}"), F.lit(0))
 
+def batch_volumes(commits: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The offsets, messages and bytes that each committed batch read, and whether it went back."""
+    batches = _batch_sums(commits, ledger, messages="is_message", value_bytes="value_bytes")
     return batches.select(
-        *CURSOR,
-        "batch_id",
-        F.col("last.end_offset").alias("start_offset"),
-        "end_offset",
-        gain("messages_read").alias("messages"),
-        gain("bytes_read").alias("value_bytes"),
-        F.coalesce(F.col("end_offset") < F.col("last.end_offset"), F.lit(False)).alias("rewound"),
+        *CURSOR, "batch_id", "start_offset", "end_offset", "messages", "value_bytes", "rewound"
+    )
+
+
+def hourly_latency(commits: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per consumer, topic and hour: the messages it committed, and how long they had waited.
+
+    A message waits from its broker time to the commit of the batch that read it.
+    """
+
+    def exactly(time: str) -> Column:
+        return F.unix_micros(time).cast("decimal(28, 0)")
+
+    batches = _batch_sums(commits, ledger, messages="is_message", arrivals=exactly("broker_ts"))
+    waited = (exactly("committed_at") * F.col("messages") - F.col("arrivals")).cast("double")
+    return (
+        batches.where(F.col("messages") > 0)
+        .groupBy("consumer", "topic", floor_time("committed_at", HOUR).alias("hour_start"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            (F.sum(waited) / F.sum("messages") / micros(SECOND)).alias("mean_latency_s"),
+        )
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from streamlens.functions.clock import HOUR, floor_time
 from streamlens.functions.json_text import is_readable, json_type, parse_object, prune
+from streamlens.operators.ordered import balanced_slices, running_max, running_min, scan
 from streamlens.operators.payloads import payload_text
 from streamlens.operators.ranges import block_of, count_in_block
 from streamlens.operators.summaries import exact_percentile
@@ -102,3 +103,32 @@ def service_health(responses: DataFrame) -> DataFrame:
     )
     slow = exact_percentile(calls, group, "elapsed_ms", 95)
     return counts.join(slow.withColumnRenamed("elapsed_ms", "p95_ms"), group, "left")
+
+
+def outages(responses: DataFrame, min_failures: int = 5) -> DataFrame:
+    """Each stretch between two successes of an endpoint in which enough of its calls failed.
+
+    ``last_success`` is null if there was none before, and ``recovered_at`` if there is none yet.
+    A failure at the very instant of a success belongs to no outage.
+    """
+    instants = responses.groupBy("endpoint", "finished_at").agg(
+        F.count("*").alias("calls"), F.bool_or(is_success()).alias("is_up")
+    )
+    success_time = F.when(F.col("is_up"), F.col("finished_at"))
+    bracketed = scan(
+        balanced_slices(instants, ["endpoint"], ["finished_at"]),
+        ["endpoint"],
+        ["finished_at"],
+        last_success=running_max(success_time, "before"),
+        recovered_at=running_min(success_time, "after"),
+    )
+    return (
+        bracketed.where(~F.col("is_up"))
+        .groupBy("endpoint", "last_success", "recovered_at")
+        .agg(
+            F.min("finished_at").alias("first_failure"),
+            F.max("finished_at").alias("last_failure"),
+            F.sum("calls").alias("failed_calls"),
+        )
+        .where(F.col("failed_calls") >= min_failures)
+    )

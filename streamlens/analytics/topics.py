@@ -1,4 +1,4 @@
-"""Health of topics: sizes, arrival timeline, loss and duplication, and disorder.
+"""Health of topics: sizes, arrivals per trigger, loss and duplication, and disorder.
 
 A topic has few partitions, so nothing here sorts a whole partition in one task, and message
 values are reduced to their length before any shuffle.
@@ -55,6 +55,63 @@ def arrival_timeline(ledger: DataFrame, trigger: timedelta = 5 * SECOND) -> Data
     )
 
 
+def trigger_tradeoffs(
+    ledger: DataFrame, intervals_s: Sequence[int] = (1, 5, 10, 60, 300)
+) -> DataFrame:
+    """For each trigger interval: the batches it would cut a topic into, and the wait it adds.
+
+    Triggers fire at whole multiples of their interval, and one that finds nothing runs no batch.
+    """
+    instant, whole_second = F.unix_micros("broker_ts"), F.lit(micros(SECOND))
+    seconds = ledger.groupBy(F.unix_seconds("broker_ts").alias("second")).agg(
+        F.count("*").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        (F.sum(F.pmod(instant, whole_second)) / whole_second).alias("fractions"),
+    )
+    into_batch = F.pmod("second", "interval_s")
+    waited = (F.col("interval_s") - into_batch) * F.col("messages") - F.col("fractions")
+    batches = (
+        seconds.withColumn("interval_s", F.explode(F.lit(list(intervals_s))))
+        .groupBy("interval_s", F.col("second") - into_batch)
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("value_bytes").alias("value_bytes"),
+            F.sum(waited).alias("waited"),
+        )
+    )
+    return batches.groupBy("interval_s").agg(
+        F.count("*").alias("batches"),
+        F.avg("messages").alias("mean_messages"),
+        F.max("messages").alias("peak_messages"),
+        F.max("value_bytes").alias("peak_bytes"),
+        (F.sum("waited") / F.sum("messages")).alias("mean_wait_s"),
+    )
+
+
+def scattered_keys(messages: DataFrame) -> DataFrame:
+    """The message keys that occur in several partitions, so that consumers see them out of order.
+
+    ``strays`` are a key's messages outside the partition that has most of them.
+    """
+    shares = (
+        messages.where(F.isnotnull("msg_key"))
+        .groupBy(*PARTITION, "msg_key")
+        .agg(F.count_distinct("msg_offset").alias("messages"))
+    )
+    key_hex = F.hex("msg_key").alias("key_hex")
+    key_text = F.try_validate_utf8(F.col("msg_key").cast("string")).alias("key_text")
+    return (
+        shares.groupBy("topic", "msg_key")
+        .agg(
+            F.count("*").alias("partitions"),
+            F.sum("messages").alias("messages"),
+            (F.sum("messages") - F.max("messages")).alias("strays"),
+        )
+        .where(F.col("partitions") > 1)
+        .select("topic", key_hex, key_text, "partitions", "messages", "strays")
+    )
+
+
 def offset_findings(messages: DataFrame) -> DataFrame:
     """Each ``gap`` between two present offsets, and each offset that is a ``repeat``."""
     present = messages.groupBy(*PARTITION, "msg_offset").count()

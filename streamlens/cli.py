@@ -16,8 +16,9 @@ from streamlens.addresses import open_indexes, open_store, open_topics
 from streamlens.analytics.profiles import dashboard
 from streamlens.analytics.topics import message_ledger, partition_summary
 from streamlens.batch.publishing import publish_lines
+from streamlens.operators.payloads import payload_text
 from streamlens.plans.catalog import PLANS
-from streamlens.schemas import DIRECTORY_DOCUMENT
+from streamlens.schemas import DIRECTORY_DOCUMENT, MESSAGE_ID
 from streamlens.session import build_session
 from streamlens.sinks.base import Batch
 from streamlens.sinks.folders import FolderTable, SnapshotTable
@@ -27,6 +28,7 @@ from streamlens.streaming import (
     click_totals,
     estimates,
     joins,
+    json_feeds,
     lake,
     landing,
     profiles,
@@ -65,11 +67,14 @@ JOBS: dict[str, Callable[..., Job]] = {
     "unanswered-views": joins.start_unanswered_views,
     "email-sketches": estimates.start_email_sketches,
     "url-summary": estimates.start_url_summary,
+    "json-table": json_feeds.start_json_table,
+    "json-counts": json_feeds.start_json_counts,
 }
 
 # By a job parameter's annotation: what its option holds, and how that text becomes the argument.
 _OPTION_KINDS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "str": ("TEXT", lambda spark, text: text),
+    "Sequence[str]": ("TEXT;TEXT", lambda spark, text: [part.strip() for part in text.split(";")]),
     "int": ("NUMBER", lambda spark, text: int(text)),
     "timedelta": ("SECONDS", lambda spark, text: timedelta(seconds=float(text))),
     "Store": ("ADDRESS", open_store),
@@ -116,6 +121,15 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_lines(lines, target, args.topic, Batch(args.name or uuid.uuid4().hex), args.partitions)
 
 
+def read(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read what a topic holds now, or given offset ranges of it."""
+    ranges = {partition: (start, end) for partition, start, end in args.range}
+    if len(ranges) < len(args.range):
+        raise ValueError("give at most one range for each partition")
+    messages = open_topics(spark, args.source).read(args.topic, ranges or None)
+    _deliver(messages.select(*MESSAGE_ID, "broker_ts", payload_text().alias("payload")), args)
+
+
 def describe(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a topic's partitions with their messages, offsets, size and share."""
     messages = open_topics(spark, args.source).read(args.topic)
@@ -175,6 +189,18 @@ def build_parser() -> argparse.ArgumentParser:
     publishing.add_argument("--partitions", type=int, default=3)
     publishing.add_argument("--name", help="a folder topic takes a delivery of this name only once")
 
+    reading = command("read", read, "--source", "--topic")
+    reading.add_argument(
+        "--range",
+        type=int,
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("PARTITION", "START", "END"),
+        help="offsets from START up to but not including END; may be repeated",
+    )
+    _add_output_options(reading)
+
     _add_output_options(command("describe", describe, "--source", "--topic"))
     _add_output_options(command("dashboard", show_dashboard, "--indexes", "--pattern"))
     command("compact", compact).add_argument("table")

@@ -1,4 +1,4 @@
-"""From messages to typed click events and profile records, and back.
+"""From messages to click events, profile records or records of any declared schema, and back.
 
 These operators use built-in expressions only, and work alike on streams and on batches.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens.functions.json_text import may_hold_word, parse_object, prune
-from streamlens.schemas import CLICK_PAYLOAD, DOCUMENT_FIELDS, PROFILE_PAYLOAD
+from streamlens.schemas import CLICK_PAYLOAD, DOCUMENT_FIELDS, MESSAGE_ID, PROFILE_PAYLOAD
 
 # The columns of a click event, each with its key in the payload.
 EVENT_KEYS = {
@@ -37,6 +37,26 @@ def value_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
 
 
+def json_records(
+    messages: DataFrame, schema: StructType | str, explode: str | None = None
+) -> DataFrame:
+    """One row per readable message, with the fields of ``schema`` and those of ``RECORD_ORDER``.
+
+    With ``explode``, the dotted path of an array, there is one row per element instead. It is
+    added as ``record``, and ``record_no`` is its position.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    payload = F.col("_payload")
+    records = (
+        messages.withColumn("_payload", parse_object(payload_text(), schema))
+        .where(payload.isNotNull())
+        .select(*(payload[name].alias(name) for name in schema.names), "broker_ts", *MESSAGE_ID)
+    )
+    if explode is None:
+        return records.withColumn("record_no", F.lit(0))
+    return records.select("*", F.posexplode(explode).alias("record_no", "record"))
+
+
 def click_events(
     messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, action: str | None = None
 ) -> DataFrame:

@@ -36,6 +36,17 @@ def batch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.arrival_timeline(topics.message_ledger(messages))
 
 
+def trigger_interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch sizes and the added wait that five trigger intervals give on the click topic."""
+    messages = load_table(spark, data_dir, "click_messages")
+    return topics.trigger_tradeoffs(topics.message_ledger(messages))
+
+
+def scattered_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message keys that producers sent to more than one partition, which breaks their order."""
+    return topics.scattered_keys(_all_messages(spark, data_dir))
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset ranges and redelivered messages in both topics."""
     return topics.offset_findings(_all_messages(spark, data_dir))
@@ -56,6 +67,11 @@ def api_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return producers.service_health(load_table(spark, data_dir, "api_responses"))
 
 
+def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a service endpoint failed five or more calls in a row."""
+    return producers.outages(load_table(spark, data_dir, "api_responses"))
+
+
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer is behind the end of each partition."""
     commits = load_table(spark, data_dir, "offset_commits")
@@ -74,6 +90,12 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.lag_history(commits, _all_messages(spark, data_dir))
 
 
+def consumer_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long messages took from the broker to each consumer's commit, hour by hour."""
+    commits = load_table(spark, data_dir, "offset_commits")
+    return consumers.hourly_latency(commits, _ledger(spark, data_dir))
+
+
 def offset_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed click events in each offset range that operators asked to have read again."""
     requests = load_table(spark, data_dir, "replay_requests")

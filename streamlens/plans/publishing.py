@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.batch import publishing
+from streamlens.batch import publishing, repair
 from streamlens.batch.publishing import origin
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, payload_text
 from streamlens.plans.workspace import new_table, new_topics
@@ -51,6 +51,14 @@ def topic_rekey_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def click_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events recovered from malformed click messages, as published to a topic of corrections."""
+    messages, topics = load_table(spark, data_dir, "click_messages"), new_topics(spark)
+    repair.publish_repairs(messages, topics, "corrections", Batch("repair"))
+    corrections = click_events(topics.read("corrections"))
+    return corrections.select(*map(origin, MESSAGE_ID), *EVENT_FIELDS, "headers.repaired_fields")
+
+
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics archived from their beginning and then followed, across a restart."""
     archive = scratch(spark).path

@@ -3,16 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.sinks.base import Batch
+from streamlens.sinks.base import Batch, BatchWriter, Layout
+from streamlens.storage import cached
 
 _ROWS_PER_PAGE = 1000
 
 
+@dataclass(frozen=True)
+class Console:
+    """Stands in for a store and prints what it is given, to try a job out. It keeps nothing."""
+
+    max_rows: int | None = None
+
+    def open(self, layout: Layout) -> BatchWriter:
+        def write(rows: DataFrame, batch: Batch) -> None:
+            with cached(layout.one_per_key(rows)) as shown:
+                # Printing may stop after a few rows, but all state partitions must advance.
+                shown.count()
+                print_batch(shown, batch, self.max_rows)
+
+        return write
+
+    def read(self) -> DataFrame:
+        raise NotImplementedError("the console cannot be read back")
+
+
 def print_batch(rows: DataFrame, batch: Batch, max_rows: int | None = None) -> None:
     """Print all ``rows``, or the first ``max_rows`` of them, with no cell cut short.
 

@@ -70,6 +70,19 @@ def test_lines_are_published_described_shown_and_counted(run, follow, topic, tab
     assert rows_of(table("counts").read(), "window_end", "event_count") == [(at(5), 3), (at(10), 1)]
 
 
+def test_offset_ranges_are_read_again(run, topic):
+    topic.send("zero", "one", "two")
+    shown = run("read", "--range", 0, 1, 2, source=topic.source.root, topic="feed")
+    assert "one" in shown and "zero" not in shown and "two" not in shown
+
+
+def test_a_declared_feed_is_counted_on_the_console(follow, topic):
+    for expected in ("|A|1|1|", "|A|1|2|"):
+        topic.send({"kind": "a", "size": 1})
+        options = {"schema": "kind STRING, size INT", "by": "upper(kind) AS kind; size"}
+        assert expected in follow("json-counts", **options, counts="console:5").replace(" ", "")
+
+
 def test_the_dashboard_shows_a_compacted_directory(spark, run, follow, topic, tmp_path):
     index = FolderIndexes(spark, str(tmp_path)).index("people").folder.path
     for city in ("Oslo", "Rome"):
