@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from streamlens.functions.clock import WEEK, utc_date, utc_week
 from streamlens.functions.urls import page_path
-from streamlens.operators.lookups import lookup_join, with_real_size
+from streamlens.operators.lookups import HotKeys, lookup_join, with_real_size
 from streamlens.sinks.base import Batch, Layout
 from streamlens.sinks.folders import FolderTable
 from streamlens.storage import cached
@@ -78,15 +78,21 @@ def compact(table: DataFrame, partition: str, target: str, file_bytes: int = 256
 
     Each partition gets fewer files than it had, of about ``file_bytes`` each, so a large one is
     still written by many tasks. The old table is left as it is.
+
+    Copies meet on the way to their file, so one shuffle does both jobs. Only if a row has more
+    copies than a task should take are they folded in a shuffle of their own first.
     """
     needed = F.greatest(F.least(F.ceil(F.col("bytes") / file_bytes), F.col("files") - 1), F.lit(1))
     # As a struct, the key also matches the partition of null values.
     key = F.struct(partition).alias("_partition")
     plan = with_real_size(file_census(table, partition).select(key, needed.alias("_files")))
+    rows = table.distinct() if HotKeys.find(table, table.columns) else table
     (
-        lookup_join(table.distinct().select("*", key), plan, ["_partition"])
-        .repartition(partition, F.pmod(F.xxhash64(*table.columns), "_files"))
-        .select(*table.columns)
+        lookup_join(rows.select("*", key), plan, ["_partition"])
+        .select(*table.columns, F.pmod(F.xxhash64(*table.columns), "_files").alias("_file"))
+        .repartition(partition, "_file")
+        .distinct()
+        .drop("_file")
         .write.partitionBy(partition)
         .parquet(target)
     )

@@ -21,7 +21,7 @@ from streamlens.plans.catalog import PLANS
 from streamlens.schemas import DIRECTORY_DOCUMENT, MESSAGE_ID
 from streamlens.session import build_session
 from streamlens.sinks.base import Batch
-from streamlens.sinks.folders import FolderTable, SnapshotTable
+from streamlens.sinks.folders import FolderTable, SnapshotTable, existing_table
 from streamlens.sources.logs import read_lines
 from streamlens.sources.topics import Feed
 from streamlens.streaming import (
@@ -71,6 +71,15 @@ JOBS: dict[str, Callable[..., Job]] = {
     "json-counts": json_feeds.start_json_counts,
 }
 
+# The reports that are worked out from a job's table when they are asked for.
+VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "sessions": users.sessions,
+    "trending-pages": windows.trending_pages,
+    "burst-alerts": windows.burst_alerts,
+    "document-counts": estimates.estimated_document_counts,
+    "heavy-urls": estimates.heavy_urls,
+}
+
 # By a job parameter's annotation: what its option holds, and how that text becomes the argument.
 _OPTION_KINDS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "str": ("TEXT", lambda spark, text: text),
@@ -142,9 +151,15 @@ def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(dashboard(documents, count=args.rows), args)
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the current rows of a folder table, or a view of them."""
+    rows = existing_table(spark, args.table).read()
+    _deliver(VIEWS[args.view](rows) if args.view else rows, args)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the commits of a folder table into one, and list the folders that it superseded."""
-    table = FolderTable(spark, args.table)
+    table = existing_table(spark, args.table)
     table.compact()
     print(*table.superseded(), sep="\n")
 
@@ -205,6 +220,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_output_options(command("dashboard", show_dashboard, "--indexes", "--pattern"))
     command("compact", compact).add_argument("table")
 
+    showing = command("show", show)
+    showing.add_argument("table")
+    showing.add_argument("--view", choices=VIEWS)
+    _add_output_options(showing)
+
     plans = command("run", run_plan).add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in PLANS.items():
         running = plans.add_parser(name, **_help(plan))

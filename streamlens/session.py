@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -42,11 +43,19 @@ def build_session(
     """
     conf = SparkConf().setAll(list({**_STARTUP_DEFAULTS, **(settings or {})}.items()))
     spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
-    for name, value in unset_in(spark, _SQL_DEFAULTS).items():
+    defaults = dict(_SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in unset_in(spark, defaults).items():
         spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all of its tasks in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def unset_in(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the ``defaults`` for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

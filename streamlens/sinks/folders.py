@@ -20,9 +20,12 @@ from streamlens.operators.ranking import latest_per_key
 from streamlens.sinks.base import Batch, BatchWriter, Layout
 from streamlens.storage import Location
 
+_LAYOUT_FILE = "_layout.json"
 _COMMIT = "commit"
 # Sorts after every writer's name, so a compaction directly follows the last commit that it covers.
 _COMPACTED = "~compacted"
+# How often a writer checks whether its keyed table is due for compaction.
+COMMITS_PER_CHECK = 64
 
 
 class CommitFolder:
@@ -41,9 +44,12 @@ class CommitFolder:
     def holds(self, batch: Batch) -> bool:
         return bool(self.commits_of(batch))
 
-    def add(self, rows: DataFrame, batch: Batch) -> None:
+    def add(self, rows: DataFrame, batch: Batch) -> int:
+        """Commit ``rows`` as the next partition, and return its serial number."""
         commits = self.commits()
-        self.commit(rows, _serial(commits[-1]) + 1 if commits else 0, _label(batch))
+        serial = _serial(commits[-1]) + 1 if commits else 0
+        self.commit(rows, serial, _label(batch))
+        return serial
 
     def commit(self, rows: DataFrame, serial: int, label: str) -> None:
         draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
@@ -77,14 +83,18 @@ def _serial(commit: str) -> int:
 
 
 class FolderTable:
-    """An append-only or keyed table. The current row of a key is picked when the table is read."""
+    """An append-only or keyed table.
+
+    The current row of a key is picked when the table is read. To keep that cheap, the writer of a
+    keyed table compacts it whenever the changes have grown as large as what they change.
+    """
 
     kind = "cumulative"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Location(spark, path)
         self._commits = CommitFolder(self.folder)
-        self._layout_file = self.folder / "_layout.json"
+        self._layout_file = self.folder / _LAYOUT_FILE
 
     def exists(self) -> bool:
         return self._layout_file.exists()
@@ -113,7 +123,9 @@ class FolderTable:
         def write(rows: DataFrame, batch: Batch) -> bool:
             if self.holds(batch):
                 return False
-            self._commits.add(layout.one_per_key(rows), batch)
+            serial = self._commits.add(layout.one_per_key(rows), batch)
+            if layout.keys and (serial + 1) % COMMITS_PER_CHECK == 0 and self._is_outgrown():
+                self.compact()
             return True
 
         return write
@@ -137,6 +149,11 @@ class FolderTable:
         stale = commits[: len(commits) - len(self._live(commits))]
         return [f"{self.folder.path}/{name}" for name in stale]
 
+    def _is_outgrown(self) -> bool:
+        live = self._live(self._commits.commits())
+        base, *changes = ((self.folder / name).size() for name in live)
+        return sum(changes) >= base
+
     def _live(self, commits: list[str]) -> list[str]:
         compactions = (place for place, name in enumerate(commits) if name.endswith(_COMPACTED))
         return commits[max(compactions, default=0) :]
@@ -161,3 +178,12 @@ class SnapshotTable(FolderTable):
 
     def _live(self, commits: list[str]) -> list[str]:
         return commits[-1:]
+
+
+def existing_table(spark: SparkSession, path: str) -> FolderTable:
+    """The table that has been written to ``path``, of whichever kind it is."""
+    layout_file = Location(spark, path) / _LAYOUT_FILE
+    if not layout_file.exists():
+        raise FileNotFoundError(f"no table has been written to {path}")
+    kinds = {table.kind: table for table in (FolderTable, SnapshotTable)}
+    return kinds[json.loads(layout_file.read_text())["kind"]](spark, path)

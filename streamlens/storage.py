@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from streamlens.session import is_local
+
 
 class Location:
     """A file or folder. Only names and small text files pass through it, never table rows."""
@@ -89,7 +90,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
     return context.getCheckpointDir()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -91,11 +92,13 @@ class Job:
 
     def append(self, name: str, rows: DataFrame, store: Store) -> Job:
         """Append each row to ``store`` once."""
-        return self.for_each_batch(name, rows, store.open(Layout(rows.schema)))
+        with self._stopped_on_error():
+            return self.for_each_batch(name, rows, store.open(Layout(rows.schema)))
 
     def upsert(self, name: str, rows: DataFrame, store: Store, keys: Sequence[str]) -> Job:
         """Keep ``store`` equal to the aggregate ``rows``, writing only the keys that changed."""
-        return self.for_each_batch(name, rows, store.open(Layout(rows.schema, keys)), "update")
+        with self._stopped_on_error():
+            return self.for_each_batch(name, rows, store.open(Layout(rows.schema, keys)), "update")
 
     def append_files(
         self,
@@ -135,10 +138,16 @@ class Job:
         defaults = dict(STREAM_DEFAULTS)
         if Location(spark, self.checkpoint).is_mounted():
             defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
+        settings = unset_in(spark, defaults) | self.settings
+        with self._stopped_on_error(), session_settings(spark, settings):
+            self.queries.append(output.start(checkpointLocation=f"{self.checkpoint}/{name}"))
+        return self
+
+    @contextmanager
+    def _stopped_on_error(self) -> Iterator[None]:
+        """If one query cannot be started, those that already run are not left behind."""
         try:
-            with session_settings(spark, unset_in(spark, defaults) | self.settings):
-                self.queries.append(output.start(checkpointLocation=f"{self.checkpoint}/{name}"))
+            yield
         except Exception:
             self.stop()
             raise
-        return self

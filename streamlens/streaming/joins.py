@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import HOUR, MINUTE, SECOND, floor_time, interval, micros, shift
+from streamlens.functions.clock import HOUR, MINUTE, floor_time, interval, micros, shift
 from streamlens.functions.json_text import may_hold_word
 from streamlens.functions.urls import ITEM_PREFIX, page_path
 from streamlens.operators.lookups import fits_broadcast, lookup_join
@@ -18,8 +18,8 @@ from streamlens.sinks.base import Batch, Layout, Store, write_batch
 from streamlens.sinks.folders import SnapshotTable, no_rows
 from streamlens.sources.topics import Feed
 from streamlens.storage import cached
+from streamlens.streaming.event_time import is_timely, lossless_delay
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
-from streamlens.streaming.windows import is_timely
 
 ANSWER_TIME = 10 * MINUTE
 _USER_AND_PAGE = ("user_id", "page_path")
@@ -103,14 +103,12 @@ def start_view_click_pairs(
     # clicks would hold it back, and all views would pile up in state.
     job = Job(checkpoint, trigger, {"spark.sql.streaming.multipleWatermarkPolicy": "max"})
     messages = job.follow(feed)
-    # Spark drops a row that lies exactly on the watermark, hence the extra second.
-    delay = interval(2 * tolerance + SECOND)
 
     def side(action: str, period: Column) -> DataFrame:
         time = F.col("event_ts").alias(f"{action}_ts")
         events = _item_events(messages, tolerance, action)
         keyed = events.select(*_USER_AND_PAGE, period.alias("period"), time)
-        return keyed.withWatermark(f"{action}_ts", delay).alias(action)
+        return keyed.withWatermark(f"{action}_ts", lossless_delay(tolerance)).alias(action)
 
     views = side("view", floor_time("event_ts", within))
     clicks = side("click", _answerable_periods("event_ts", within))

@@ -7,23 +7,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import HOUR, MINUTE, SECOND, floor_time, interval, shift, utc_date
+from streamlens.functions.clock import HOUR, MINUTE, floor_time, interval, shift, utc_date
 from streamlens.operators.ordered import number_runs
 from streamlens.operators.payloads import click_events
 from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Store
 from streamlens.sources.topics import Feed
+from streamlens.streaming.event_time import timed_events
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
-from streamlens.streaming.windows import is_timely
 
 SESSION_GAP = 30 * MINUTE
 
 
-def _user_events(messages: DataFrame, *more_fields: str) -> DataFrame:
-    events = click_events(messages, ["user_id", "event_ts", "action", *more_fields])
-    return events.dropna(subset=["user_id", "event_ts"])
-
-
 def _click_count() -> Column:
     return F.count_if(F.col("action") == "click").alias("click_count")
 
@@ -42,7 +37,8 @@ def start_session_fragments(
     """
     job = Job(checkpoint, trigger)
     summaries = (
-        _user_events(job.follow(feed))
+        timed_events(job, feed, ["user_id", "action"])
+        .where(F.isnotnull("user_id"))
         .groupBy("user_id", floor_time("event_ts", gap).alias("period"))
         .agg(
             F.min("event_ts").alias("first_ts"),
@@ -83,12 +79,9 @@ def start_finished_sessions(
     Messages whose event time is missing or outside ``tolerance`` go to ``untimely``.
     """
     job = Job(checkpoint, trigger)
-    messages = job.follow(feed)
     closed = (
-        _user_events(messages)
-        .where(is_timely(tolerance))
-        .select("user_id", "event_ts", "action")
-        .withWatermark("event_ts", interval(2 * tolerance + SECOND))
+        timed_events(job, feed, ["user_id", "action"], None, untimely, tolerance)
+        .where(F.isnotnull("user_id"))
         .groupBy("user_id", F.session_window("event_ts", interval(gap)))
         .agg(F.count("*").alias("event_count"), _click_count())
         .select(
@@ -99,8 +92,7 @@ def start_finished_sessions(
             "click_count",
         )
     )
-    set_aside = click_events(messages, ["event_ts"]).where(~is_timely(tolerance))
-    return job.append("sessions", closed, finished).append("untimely", set_aside, untimely)
+    return job.append("sessions", closed, finished)
 
 
 def start_user_activity(
@@ -115,7 +107,8 @@ def start_user_activity(
     is_page_view = (F.col("action") == "view") & F.isnotnull("page_url")
     last_view = F.max(F.when(is_page_view, F.struct("event_ts", *MESSAGE_ID, "page_url")))
     records = (
-        _user_events(job.follow(feed), "page_url")
+        click_events(job.follow(feed), ["user_id", "event_ts", "action", "page_url"])
+        .dropna(subset=["user_id", "event_ts"])
         .groupBy("user_id")
         .agg(
             F.min("event_ts").alias("first_seen"),

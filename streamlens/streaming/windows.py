@@ -1,7 +1,8 @@
 """Counts in windows of event time.
 
-Most jobs here correct a window however late an event comes, and so keep all windows in state.
-:func:`start_closed_page_windows` instead sets untimely events aside and has bounded state.
+By default these jobs correct a window however late an event comes, and so keep all windows in
+state. Given an ``untimely`` store, a job puts events there whose time is missing or more than
+``tolerance`` from their broker time, and forgets each window that no other event can change.
 """
 
 from __future__ import annotations
@@ -11,35 +12,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import (
-    HOUR,
-    MINUTE,
-    floor_time,
-    interval,
-    micros,
-    micros_between,
-    shift,
-)
+from streamlens.functions.clock import HOUR, MINUTE, interval, shift
 from streamlens.functions.urls import page_path
 from streamlens.operators.ordered import number_runs
-from streamlens.operators.payloads import click_events
 from streamlens.operators.ranking import top_per_group
 from streamlens.sinks.base import Store
 from streamlens.sources.topics import Feed
+from streamlens.streaming.event_time import timed_events
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
 
-def is_timely(tolerance: timedelta) -> Column:
-    """Whether the event time lies within ``tolerance`` of the broker time; never null.
-
-    If messages arrive in broker order, a timely event is never more than twice the tolerance
-    behind an earlier one. A watermark with that delay therefore drops none of them, and no
-    broken device clock can push it ahead.
-    """
-    drift = F.abs(micros_between("broker_ts", "event_ts"))
-    return F.isnotnull("event_ts") & (drift <= micros(tolerance))
-
-
 def _window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
@@ -50,14 +32,16 @@ def start_action_windows(
     checkpoint: str,
     trigger: str = EVERY_5_SECONDS,
     length: timedelta = HOUR,
+    untimely: Store | None = None,
+    tolerance: timedelta = HOUR,
 ) -> Job:
     """Keep the number and total duration of events per action and tumbling window."""
     job = Job(checkpoint, trigger)
+    events = timed_events(job, feed, ["action", "duration_ms"], None, untimely, tolerance)
     # Summed as a decimal, so that absurd durations cannot stop the job with an overflow.
     duration = F.zeroifnull(F.sum(F.col("duration_ms").cast("decimal(19, 0)"))).try_cast("long")
     windows = (
-        click_events(job.follow(feed), ["event_ts", "action", "duration_ms"])
-        .groupBy(F.window("event_ts", interval(length)), "action")
+        events.groupBy(F.window("event_ts", interval(length)), "action")
         .agg(F.count("*").alias("event_count"), duration.alias("total_duration_ms"))
         .select(*_window_bounds(), "action", "event_count", "total_duration_ms")
     )
@@ -71,12 +55,14 @@ def start_rolling_clicks(
     trigger: str = EVERY_5_SECONDS,
     length: timedelta = HOUR,
     step: timedelta = 30 * MINUTE,
+    untimely: Store | None = None,
+    tolerance: timedelta = HOUR,
 ) -> Job:
     """Keep each user's click count in sliding windows."""
     job = Job(checkpoint, trigger)
+    clicks = timed_events(job, feed, ["user_id"], "click", untimely, tolerance)
     windows = (
-        click_events(job.follow(feed), ["user_id", "event_ts"], action="click")
-        .groupBy(F.window("event_ts", interval(length), interval(step)), "user_id")
+        clicks.groupBy(F.window("event_ts", interval(length), interval(step)), "user_id")
         .agg(F.count("*").alias("click_count"))
         .select(*_window_bounds(), "user_id", "click_count")
     )
@@ -97,33 +83,35 @@ def start_closed_page_windows(
     Messages whose event time is missing or outside ``tolerance`` go to ``untimely``.
     """
     job = Job(checkpoint, trigger)
-    messages = job.follow(feed)
+    fields = ["page_url", "action"]
+    events = timed_events(job, feed, fields, None, untimely, tolerance, margin=timedelta(0))
     windows = (
-        click_events(messages, ["event_ts", "page_url", "action"])
-        .where(is_timely(tolerance))
-        .select("event_ts", page_path().alias("page_path"), "action")
-        .withWatermark("event_ts", interval(2 * tolerance))
-        .groupBy(F.window("event_ts", interval(length)), "page_path")
+        events.groupBy(F.window("event_ts", interval(length)), page_path().alias("page_path"))
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(F.col("action") == "click").alias("click_count"),
         )
         .select(_window_bounds()[0], "page_path", "event_count", "click_count")
     )
-    set_aside = click_events(messages, ["event_ts"]).where(~is_timely(tolerance))
-    return job.append("windows", windows, counts).append("untimely", set_aside, untimely)
+    return job.append("windows", windows, counts)
 
 
 def start_hourly_page_views(
-    feed: Feed, views: Store, checkpoint: str, trigger: str = EVERY_5_SECONDS
+    feed: Feed,
+    views: Store,
+    checkpoint: str,
+    trigger: str = EVERY_5_SECONDS,
+    untimely: Store | None = None,
+    tolerance: timedelta = HOUR,
 ) -> Job:
     """Keep the views per page and hour, from which :func:`trending_pages` lists the top."""
     job = Job(checkpoint, trigger)
     hourly = (
-        click_events(job.follow(feed), ["event_ts", "page_url"], action="view")
-        .dropna(subset=["event_ts", "page_url"])
-        .groupBy(floor_time("event_ts", HOUR).alias("hour_start"), page_path().alias("page_path"))
+        timed_events(job, feed, ["page_url"], "view", untimely, tolerance)
+        .where(F.isnotnull("page_url"))
+        .groupBy(F.window("event_ts", interval(HOUR)), page_path().alias("page_path"))
         .agg(F.count("*").alias("view_count"))
+        .select(F.col("window.start").alias("hour_start"), "page_path", "view_count")
     )
     return job.upsert("views", hourly, views, ["hour_start", "page_path"])
 
@@ -146,12 +134,14 @@ def start_busy_minutes(
     checkpoint: str,
     trigger: str = EVERY_5_SECONDS,
     min_clicks: int = 10,
+    untimely: Store | None = None,
+    tolerance: timedelta = HOUR,
 ) -> Job:
     """Keep the minutes in which a user clicked unnaturally often, for :func:`burst_alerts`."""
     job = Job(checkpoint, trigger)
     busy = (
-        click_events(job.follow(feed), ["user_id", "event_ts"], action="click")
-        .dropna(subset=["user_id", "event_ts"])
+        timed_events(job, feed, ["user_id"], "click", untimely, tolerance)
+        .where(F.isnotnull("user_id"))
         .groupBy("user_id", F.window("event_ts", interval(MINUTE)))
         .agg(F.count("*").alias("click_count"))
         .where(F.col("click_count") >= min_clicks)

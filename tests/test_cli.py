@@ -83,6 +83,14 @@ def test_a_declared_feed_is_counted_on_the_console(follow, topic):
         assert expected in follow("json-counts", **options, counts="console:5").replace(" ", "")
 
 
+def test_a_job_s_table_is_shown_through_a_view(run, follow, topic, tmp_path):
+    topic.send(event(url="/popular"))
+    follow("url-summary", summary=tmp_path / "summary")
+    follow("session-fragments", fragments=tmp_path / "fragments")
+    assert "/popular" in run("show", tmp_path / "summary")
+    assert "session_end" in run("show", tmp_path / "fragments", view="sessions")
+
+
 def test_the_dashboard_shows_a_compacted_directory(spark, run, follow, topic, tmp_path):
     index = FolderIndexes(spark, str(tmp_path)).index("people").folder.path
     for city in ("Oslo", "Rome"):

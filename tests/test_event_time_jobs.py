@@ -1,5 +1,7 @@
 """Windows, sessions and joins under late and out-of-order events. Every run is a restart."""
 
+import pytest
+
 from streamlens.functions.clock import DAY
 from streamlens.sinks.folders import SnapshotTable
 from streamlens.streaming import estimates, joins, users, windows
@@ -8,7 +10,8 @@ from tests.support import Recorder, at, crash, event, rows_of
 
 
 def state_rows(job) -> int:
-    return job.queries[0].lastProgress.stateOperators[0].numRowsTotal
+    [state] = (state for query in job.queries for state in query.lastProgress.stateOperators)
+    return state.numRowsTotal
 
 
 def view(user, minute, url="/item/a"):
@@ -31,6 +34,34 @@ def test_a_very_late_event_corrects_just_its_window(topic):
     ]
 
 
+@pytest.mark.parametrize(
+    "start_job, action, open_windows",
+    [
+        (windows.start_action_windows, click, 1),
+        (windows.start_rolling_clicks, click, 2),
+        (windows.start_hourly_page_views, view, 1),
+        (windows.start_busy_minutes, click, 1),
+    ],
+)
+def test_a_side_output_bounds_the_state(topic, table, start_job, action, open_windows):
+    counts, untimely = table("counts"), table("untimely")
+    topic.send(*[action(1, 0)] * 10, action(1, 9000), time=at(0))
+    topic.run(start_job, counts, untimely=untimely)
+    topic.send(action(1, 0), time=at(60))
+    topic.send(action(1, 600), action(1, 1), time=at(600))
+    job = topic.run(start_job, counts, untimely=untimely)
+    [count] = (name for name in counts.read().columns if name.endswith("_count"))
+    assert max(rows_of(counts.read(), count)) == (11,)
+    assert rows_of(untimely.read(), "event_ts") == [(at(1),), (at(9000),)]
+    assert state_rows(job) == open_windows
+
+
+def test_a_store_that_does_not_fit_leaves_no_query_running(spark, topic, table):
+    with pytest.raises(ValueError, match="keyed by"):
+        topic.start(windows.start_action_windows, table("both"), untimely=table("both"))
+    assert spark.streams.active == []
+
+
 def test_a_window_is_appended_when_it_closes_and_then_forgotten(topic, table):
     counts, untimely = table("counts"), table("untimely")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.routing import InTurn
 from streamlens.plans.workspace import new_database
+from streamlens.sinks import folders
 from streamlens.sinks.base import Batch, Layout, write_batch
 from streamlens.sinks.console import print_batch
 from streamlens.sinks.database import DatabaseTable
@@ -54,6 +55,19 @@ def test_a_late_row_with_an_older_version_loses_even_after_compaction(table, row
     assert [Path(folder).is_dir() for folder in index.superseded()] == [True, True]
 
 
+def test_a_keyed_table_compacts_itself_once_its_changes_outgrow_it(spark, table, monkeypatch):
+    monkeypatch.setattr(folders, "COMMITS_PER_CHECK", 2)
+    index = table("index")
+
+    def superseded_after(number, keys):
+        changes = spark.range(keys, numPartitions=1).withColumn("batch", F.lit(number))
+        write_batch(index, changes, Batch("writer", number), keys=["id"])
+        return len(index.superseded())
+
+    assert [superseded_after(*write) for write in enumerate([5000, 1, 5000, 2])] == [0, 0, 0, 4]
+    assert rows_of(index.read().groupBy("batch").count()) == [(2, 4998), (3, 2)]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(table, rows):
     index = table("index")
     write_batch(index, rows((1, "old")), FIRST, keys=["id"])
