@@ -23,8 +23,8 @@ from streamlens.storage import materialize
 Frame = Literal["before", "through", "after"]
 
 SLICE = "_slice"
-MAX_SLICE_ROWS = 1_000_000
-_SAMPLED_ROWS_PER_FULL_SLICE = 200
+MAX_SLICE_ROWS = 250_000
+_SAMPLED_ROWS_PER_FULL_SLICE = 100
 
 
 @dataclass(frozen=True)

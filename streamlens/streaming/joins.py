@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import HOUR, MINUTE, floor_time, interval, micros, shift
 from streamlens.functions.json_text import may_hold_word
 from streamlens.functions.urls import ITEM_PREFIX, page_path
+from streamlens.operators.copies import COPIES, fold_copies, unfold_copies
 from streamlens.operators.lookups import fits_broadcast, lookup_join
 from streamlens.operators.payloads import click_events, payload_text
 from streamlens.schemas import MESSAGE_ID
@@ -97,7 +98,8 @@ def start_view_click_pairs(
     """Append each pair of an item view and a click on that item by its user soon after.
 
     The join key includes the view's period of time, so even one user on one page is spread out
-    and an event is compared only with its neighbours. Watermarks clear both sides' state.
+    and an event is compared only with its neighbours. Exact copies, which no key can spread, pass
+    through the join as a count. Watermarks clear both sides' state.
     """
     # Both sides come from one feed, so either may advance the watermark. By default a lull in
     # clicks would hold it back, and all views would pile up in state.
@@ -106,17 +108,24 @@ def start_view_click_pairs(
 
     def side(action: str, period: Column) -> DataFrame:
         time = F.col("event_ts").alias(f"{action}_ts")
-        events = _item_events(messages, tolerance, action)
-        keyed = events.select(*_USER_AND_PAGE, period.alias("period"), time)
+        events = _item_events(messages, tolerance, action).select(*_USER_AND_PAGE, "event_ts")
+        keyed = fold_copies(events).select(*_USER_AND_PAGE, period.alias("period"), time, COPIES)
         return keyed.withWatermark(f"{action}_ts", lossless_delay(tolerance)).alias(action)
 
     views = side("view", floor_time("event_ts", within))
     clicks = side("click", _answerable_periods("event_ts", within))
     same_key = [F.col(f"view.{key}") == F.col(f"click.{key}") for key in _JOIN_KEY]
     in_time = F.expr(f"click_ts >= view_ts AND click_ts <= view_ts + INTERVAL {interval(within)}")
-    matched = views.join(clicks, [*same_key, in_time])
-    columns = ["view.user_id", "view.page_path", "view_ts", "click_ts"]
-    return job.append("pairs", matched.select(*columns), pairs)
+    copies = (F.col(f"view.{COPIES}") * F.col(f"click.{COPIES}")).alias(COPIES)
+    matched = views.join(clicks, [*same_key, in_time]).select(
+        "view.user_id", "view.page_path", "view_ts", "click_ts", copies
+    )
+    append = pairs.open(Layout(matched.drop(COPIES).schema))
+
+    def write(rows: DataFrame, batch: Batch) -> bool | None:
+        return append(unfold_copies(rows), batch)
+
+    return job.for_each_batch("pairs", matched, write)
 
 
 def start_unanswered_views(

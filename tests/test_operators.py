@@ -9,10 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamlens.operators import ordered
+from streamlens.operators import copies, ordered
 from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import running_max, running_min, running_sum
-from streamlens.operators.ranges import BLOCK, block_of, in_range, ranges_by_block
+from streamlens.operators.ranges import BLOCK, block_of, count_in_block, in_range, ranges_by_block
 from streamlens.operators.ranking import latest_per_key, newest_distinct
 from streamlens.operators.routing import ByKey, InTurn
 from streamlens.operators.summaries import exact_percentile, frequent_items
@@ -36,8 +36,8 @@ def test_lookup_join_gives_the_rows_of_a_plain_join(spark, either_size, dice, ho
 
 
 def test_lookup_join_spreads_exact_copies_over_tasks(spark, as_if_large):
-    copies = spark.range(0, 640, numPartitions=16).select((F.col("id") * 0).alias("id"))
-    joined = lookup_join(copies, copies.groupBy("id").count(), ["id"])
+    flood = spark.range(0, 640, numPartitions=16).select((F.col("id") * 0).alias("id"))
+    joined = lookup_join(flood, flood.groupBy("id").count(), ["id"])
     loads = Counter(rows_of(joined.select(F.spark_partition_id().alias("task"), "count")))
     assert sum(loads.values()) == 640 and max(loads.values()) <= 320
 
@@ -155,6 +155,25 @@ def test_ranges_meet_exactly_the_points_inside_them(spark, dice):
     assert_same_rows(rows_of(met.where(in_range("spot", "start", "end")), "n", "spot"), expected)
 
 
+def test_points_are_counted_once_in_their_block(spark, dice):
+    spots = [(spot,) for spot in [-(2**63), 2**63 - 1, *dice.choices(range(-130, 130), k=900)]]
+    blocks = frame(spark, spots, "spot BIGINT").groupBy(block_of("spot").alias("block"))
+    counts = blocks.agg(count_in_block("spot").alias("n"))
+    assert rows_of(counts) == rows_of(blocks.agg(F.count_distinct("spot").alias("n")))
+
+
+def test_a_flood_is_folded_per_task_and_unfolded_by_several(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(copies, "COPIES_PER_PIECE", 7)
+    rare = F.when(F.col("id") % 100 == 0, F.col("id")).alias("value")
+    rows = spark.range(0, 600, numPartitions=2).select(rare, F.lit("same").alias("note"))
+    folded = copies.fold_copies(rows)
+    assert rows_of(folded.where(F.isnull("value")), copies.COPIES) == [(297,), (297,)]
+    unfolded = copies.unfold_copies(folded)
+    assert rows_of(unfolded) == rows_of(rows)
+    loads = Counter(rows_of(unfolded.select(F.spark_partition_id().alias("task"))))
+    assert max(loads.values()) < 297
+
+
 def test_the_latest_row_wins_with_its_nulls(spark):
     versions = [("a", 2, None), ("a", 1, "old"), (None, 1, "old"), (None, 3, "new")]
     rows = frame(spark, versions, "key STRING, n INT, label STRING")
