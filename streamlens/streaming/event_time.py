@@ -39,9 +39,10 @@ def timed_events(
     job: Job,
     feed: Feed,
     fields: Sequence[str],
-    action: str | None = None,
     untimely: Store | None = None,
     tolerance: timedelta = HOUR,
+    *,
+    action: str | None = None,
     margin: timedelta = SECOND,
 ) -> DataFrame:
     """The ``event_ts`` and ``fields`` of the feed's events that have a time.

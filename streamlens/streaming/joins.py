@@ -18,7 +18,7 @@ from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch, Layout, Store, write_batch
 from streamlens.sinks.folders import SnapshotTable, no_rows
 from streamlens.sources.topics import Feed
-from streamlens.storage import cached
+from streamlens.storage import cached, short_lived_scratch
 from streamlens.streaming.event_time import is_timely, lossless_delay
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
@@ -64,7 +64,7 @@ def start_enrichment(
     held = nullcontext if fits_broadcast(accounts) and fits_broadcast(pages) else cached
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with held(rows):
+        with short_lived_scratch(rows.sparkSession), held(rows):
             append(enrich(rows, accounts, pages), batch)
 
     return job.for_each_batch("events", events, write)
@@ -156,7 +156,8 @@ def start_unanswered_views(
     def settle(rows: DataFrame, batch: Batch) -> None:
         if waiting.holds(batch):
             return
-        with cached(rows.unionByName(waiting.read())) as events:
+        events = rows.unionByName(waiting.read())
+        with short_lived_scratch(rows.sparkSession), cached(events):
             broker_time = events.agg(F.zeroifnull(F.max(F.unix_micros("broker_ts")))).first()[0]
             earliest_to_come = F.timestamp_micros(F.lit(broker_time - micros(tolerance)))
             with cached(_undecided(events, within)) as undecided:

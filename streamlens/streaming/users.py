@@ -80,7 +80,7 @@ def start_finished_sessions(
     """
     job = Job(checkpoint, trigger)
     closed = (
-        timed_events(job, feed, ["user_id", "action"], None, untimely, tolerance)
+        timed_events(job, feed, ["user_id", "action"], untimely, tolerance)
         .where(F.isnotnull("user_id"))
         .groupBy("user_id", F.session_window("event_ts", interval(gap)))
         .agg(F.count("*").alias("event_count"), _click_count())

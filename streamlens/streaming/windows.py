@@ -37,7 +37,7 @@ def start_action_windows(
 ) -> Job:
     """Keep the number and total duration of events per action and tumbling window."""
     job = Job(checkpoint, trigger)
-    events = timed_events(job, feed, ["action", "duration_ms"], None, untimely, tolerance)
+    events = timed_events(job, feed, ["action", "duration_ms"], untimely, tolerance)
     # Summed as a decimal, so that absurd durations cannot stop the job with an overflow.
     duration = F.zeroifnull(F.sum(F.col("duration_ms").cast("decimal(19, 0)"))).try_cast("long")
     windows = (
@@ -60,7 +60,7 @@ def start_rolling_clicks(
 ) -> Job:
     """Keep each user's click count in sliding windows."""
     job = Job(checkpoint, trigger)
-    clicks = timed_events(job, feed, ["user_id"], "click", untimely, tolerance)
+    clicks = timed_events(job, feed, ["user_id"], untimely, tolerance, action="click")
     windows = (
         clicks.groupBy(F.window("event_ts", interval(length), interval(step)), "user_id")
         .agg(F.count("*").alias("click_count"))
@@ -84,7 +84,7 @@ def start_closed_page_windows(
     """
     job = Job(checkpoint, trigger)
     fields = ["page_url", "action"]
-    events = timed_events(job, feed, fields, None, untimely, tolerance, margin=timedelta(0))
+    events = timed_events(job, feed, fields, untimely, tolerance, margin=timedelta(0))
     windows = (
         events.groupBy(F.window("event_ts", interval(length)), page_path().alias("page_path"))
         .agg(
@@ -107,7 +107,7 @@ def start_hourly_page_views(
     """Keep the views per page and hour, from which :func:`trending_pages` lists the top."""
     job = Job(checkpoint, trigger)
     hourly = (
-        timed_events(job, feed, ["page_url"], "view", untimely, tolerance)
+        timed_events(job, feed, ["page_url"], untimely, tolerance, action="view")
         .where(F.isnotnull("page_url"))
         .groupBy(F.window("event_ts", interval(HOUR)), page_path().alias("page_path"))
         .agg(F.count("*").alias("view_count"))
@@ -140,7 +140,7 @@ def start_busy_minutes(
     """Keep the minutes in which a user clicked unnaturally often, for :func:`burst_alerts`."""
     job = Job(checkpoint, trigger)
     busy = (
-        timed_events(job, feed, ["user_id"], "click", untimely, tolerance)
+        timed_events(job, feed, ["user_id"], untimely, tolerance, action="click")
         .where(F.isnotnull("user_id"))
         .groupBy("user_id", F.window("event_ts", interval(MINUTE)))
         .agg(F.count("*").alias("click_count"))

@@ -11,6 +11,8 @@ from datetime import date
 
 import pytest
 
+from streamlens.plans.workspace import new_database
+from streamlens.sinks.database import DatabaseTable
 from streamlens.sources.topics import Feed
 from streamlens.streaming import click_totals, lake, landing, profiles
 from streamlens.streaming.job import UNTIL_DRAINED
@@ -65,6 +67,16 @@ def test_history_survives_a_crash_between_its_write_and_its_commit(topic, table)
     ]
 
 
+def test_a_retried_batch_is_not_added_to_the_database_twice(spark, topic):
+    totals = CrashOnce(DatabaseTable(spark, new_database(spark), "clicks"), batch_number=0)
+    topic.send(event(1), event(2))
+    with crash():
+        topic.run(click_totals.start_daily_click_totals, totals)
+    topic.send(event(2))
+    topic.run(click_totals.start_daily_click_totals, totals)
+    assert rows_of(totals.read(), "user_id", "total_clicks") == [(1, 1), (2, 2)]
+
+
 def test_only_changed_users_are_upserted(topic, table):
     index, anonymous = Recorder(), table("anonymous")
     for batch in [[event(1), event(2), event(None)], [event(1), event(2, action="view")]]:

@@ -4,6 +4,7 @@ import bisect
 import json
 import re
 from collections import Counter
+from datetime import timezone
 from urllib.parse import unquote_plus
 
 import numpy as np
@@ -11,7 +12,8 @@ import pytest
 
 from streamlens.plans import sql
 from streamlens.plans.catalog import PLANS
-from tests.support import assert_same_rows, grouped, rows_of, run_sql, select
+from streamlens.streaming.replay import Replay
+from tests.support import assert_same_rows, at, grouped, plan_of, rows_of, run_sql, select
 
 STATEMENTS = sql.statements()
 
@@ -21,6 +23,7 @@ def stated_result(spark, data_dir, name):
     result = PLANS[name](spark, data_dir)
     columns, expected = run_sql(data_dir, STATEMENTS[name])
     assert columns == [c for c in result.columns if c not in sql.OPEN_COLUMNS.get(name, ())]
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     rows = result.collect()
     assert_same_rows(([row[column] for column in columns] for row in rows), expected)
     return rows
@@ -35,6 +38,38 @@ def test_plan_gives_its_stated_result(spark, data_dir, name):
     stated_result(spark, data_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "live_clicks_per_user",
+        "click_totals_to_database",
+        "click_stream_dedup",
+        "tumbling_action_counts",
+        "rolling_clicks_per_user",
+        "closed_window_page_counts",
+        "trending_pages_hourly",
+        "click_burst_alerts",
+        "user_sessions",
+        "finished_user_sessions",
+        "user_activity_state",
+        "view_click_pairs",
+        "views_without_click",
+        "profile_directory",
+        "recent_profile_records",
+    ],
+)
+def test_restarts_in_the_thick_of_the_traffic_change_nothing(spark, awkward_dir, name, monkeypatch):
+    times = at(35, days=1), at(seconds=70, days=2), at(60, days=2), at(-5, days=5)
+    restart = Replay.with_restart
+
+    def in_five_sittings(replay):
+        restart(replay, *(time.replace(tzinfo=timezone.utc) for time in times))
+
+    monkeypatch.setattr(Replay, "in_one_run", in_five_sittings)
+    monkeypatch.setattr(Replay, "with_restart", in_five_sittings)
+    stated_result(spark, awkward_dir, name)
+
+
 def test_live_clicks_carry_one_processing_time(spark, data_dir):
     times = {row.processing_time for row in stated_result(spark, data_dir, "live_clicks_per_user")}
     assert len(times) <= 1 and None not in times
