@@ -17,7 +17,13 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.lookups import PIECE, HotKeys, estimated_bytes, lookup_join
+from streamlens.operators.lookups import (
+    PIECE,
+    HotKeys,
+    estimated_bytes,
+    fits_broadcast,
+    lookup_join,
+)
 from streamlens.session import partitions_for, session_settings
 from streamlens.storage import cached, materialize, materialize_measured
 
@@ -59,9 +65,28 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
     ``edges`` also has a ``weight``, and ``seeds`` has ``node`` and ``seed``. Both numbers are
     positive, and flow must leak from every cycle that it enters. Returns ``node`` and ``value``
     for the nodes that any flow reaches.
+    """
+    # A seed rides on a weightless loop at its node, so that a step needs nothing but the edges.
+    loops = seeds.select("node", "node", F.lit(0.0), "seed")
+    edges = materialize(edges.select("src", "dst", "weight", F.lit(0.0).alias("seed")).union(loops))
+    if fits_broadcast(edges):
+        return _spread_seeds(edges, tolerance)
+
+    # On a large graph, steps on integers soon repay the joins that number the nodes.
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    numbers = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        known = lookup_join(edges, numbers.withColumnRenamed("name", end), [end])
+        edges = materialize(known.drop(end).withColumnRenamed("number", end))
+    values = _spread_seeds(edges, tolerance).withColumnRenamed("node", "number")
+    return values.join(numbers, "number").select(F.col("name").alias("node"), "value")
+
 
-    Beside its total, each node tracks what arrived in the last two steps and in the two before.
-    The extreme ratios of these bound all flow still to come, see :func:`_remaining_flow`.
+def _spread_seeds(edges: DataFrame, tolerance: float) -> DataFrame:
+    """Pass flow along the edges until what is still to come can be foretold well enough.
+
+    Beside its ``total``, each node tracks the ``recent`` flow of the last two steps and the
+    ``earlier`` flow of the two before.
     """
 
     def amounts(step: int, inflow: Callable[[str], Column]) -> list[Column]:
@@ -71,47 +96,32 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
             for name, adds_seed in seeded.items()
         ]
 
-    # A seed rides on a weightless loop at its node, so that a step needs nothing but the edges.
-    loops = seeds.select("node", "node", F.lit(0.0), "seed")
-    edges = materialize(edges.select("src", "dst", "weight", F.lit(0.0).alias("seed")).union(loops))
     state = edges.where(F.col("seed") > 0).groupBy("src").agg(*amounts(0, lambda _: F.lit(0.0)))
-
-    recent, earlier = F.col("recent"), F.col("earlier")
-    ratio = F.when(earlier > 0, recent / earlier).when(recent > 0, math.inf)
     with _traversal(edges) as follow:
         for step in itertools.count(1):
             arrivals = follow(state).groupBy(F.col("dst").alias("src"))
             state = arrivals.agg(*amounts(step, lambda name: F.col(name) * F.col("weight")))
             if step % _STEPS_PER_WRITE:
                 continue
-            state, seen = materialize_measured(
-                state,
-                share=F.max(F.try_divide(recent, "total")),
-                least_ratio=F.min(ratio),
-                greatest_ratio=F.max(ratio),
-            )
-            factor, error = _remaining_flow(step, **seen)
+            state = materialize(state)
+            decay, error = _fitted_decay(state, step)
             if error <= tolerance:
-                return state.select("src", F.col("total") + factor * recent).toDF("node", "value")
+                value = F.col("total") + F.col("recent") * decay / (1 - decay)
+                return state.select("src", value).toDF("node", "value")
 
 
-def _remaining_flow(
-    steps: int, share: float | None, least_ratio: float | None, greatest_ratio: float | None
-) -> tuple[float, float]:
-    """The flow still to come as a multiple of the recent flow, and the relative error of that.
+def _fitted_decay(state: DataFrame, steps: int) -> tuple[float, float]:
+    """By how much flow shrinks in two steps, and the relative error of assuming that it goes on so.
 
-    ``share`` is the largest part of any node's total that is recent. If flow shrank at every
-    node, it keeps shrinking within the observed ratios, so the rest lies between two geometric
-    series. Otherwise the rest is at most about ``steps * share`` of each total.
+    The error is a strict bound for every node. Recent flow departs from the fit by at most
+    ``misfit`` of a node's total, and totals that are passed on two steps at a time, for ever,
+    deliver no part of the final values more than ``steps / 2 + 1`` times.
     """
-    if not share:
-        return 0.0, 0.0
-    spent = (steps + 1) * share
-    estimates = [(0.0, spent / (1 - spent) if spent < 1 else math.inf)]
-    if greatest_ratio < 1:
-        low, high = (ratio / (1 - ratio) for ratio in (least_ratio, greatest_ratio))
-        estimates.append(((low + high) / 2, share * (high - low) / 2))
-    return min(estimates, key=lambda estimate: estimate[1])
+    recent, earlier = F.try_divide("recent", "total"), F.try_divide("earlier", "total")
+    (fit,) = state.agg(F.try_divide(F.sum(recent * earlier), F.sum(earlier * earlier))).first()
+    decay = fit if fit is not None and fit < 1 else 0.0
+    (misfit,) = state.agg(F.zeroifnull(F.max(F.abs(recent - decay * earlier)))).first()
+    return decay, misfit * (steps // 2 + 1) / (1 - decay)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

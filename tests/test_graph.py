@@ -12,7 +12,7 @@ from tests.support import frame, rows_of
 EDGES = "src INT, dst INT"
 
 
-def test_flow_is_exact_even_where_little_of_it_arrives(spark):
+def test_flow_is_exact_even_where_little_of_it_arrives(spark, either_size):
     chain = [(n, n + 1, 0.1) for n in range(12)]
     cycles = [(0, 13, 0.5), (13, 14, 0.99), (14, 13, 0.99), (0, 15, 0.2), (15, 15, 0.3)]
     edges = [*chain, *cycles, (16, 0, 0.5)]
