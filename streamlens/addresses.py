@@ -28,6 +28,7 @@ _KAFKA, _SEARCH, _DATABASE, _CONSOLE = "kafka://", "es://", "jdbc:", "console:"
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
+    """The topics of a Kafka cluster or of a folder."""
     place, options = _split_options(address)
     if place.startswith(_KAFKA):
         return KafkaTopics(spark, place.removeprefix(_KAFKA), options)
@@ -35,12 +36,14 @@ def open_topics(spark: SparkSession, address: str) -> Topics:
 
 
 def open_indexes(spark: SparkSession, address: str) -> Indexes:
+    """The indexes of an Elasticsearch cluster or of a folder."""
     if address.startswith(_SEARCH):
         return SearchIndexes(spark, *_split_options(address.removeprefix(_SEARCH)))
     return FolderIndexes(spark, address)
 
 
 def open_store(spark: SparkSession, address: str) -> Store:
+    """The console, database table, search index or folder table that a job is to write to."""
     if address.startswith(_CONSOLE):
         max_rows = address.removeprefix(_CONSOLE)
         return Console(int(max_rows) if max_rows else None)

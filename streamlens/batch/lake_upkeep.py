@@ -23,6 +23,7 @@ _TOTALS_SCHEMA = (
 
 
 def daily_totals_layout() -> Layout:
+    """The layout of the table that :func:`merge_weekly_load` maintains."""
     return Layout(StructType.fromDDL(_TOTALS_SCHEMA), _TOTALS_KEY)
 
 

@@ -28,6 +28,7 @@ def origin(name: str) -> Column:
 
 
 def check_topic_size(topics: Topics, topic: str, published: int) -> None:
+    """Raise :class:`DeliveryError` unless the topic holds exactly ``published`` messages."""
     held = topics.read(topic).count()
     if held != published:
         raise DeliveryError(f"{published} messages were published, but {topic} holds {held}")

@@ -15,6 +15,7 @@ WEEK = timedelta(weeks=1)
 
 
 def micros(span: timedelta) -> int:
+    """``span`` in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -30,14 +31,17 @@ def floor_time(time: Column | str, span: timedelta) -> Column:
 
 
 def shift(time: Column | str, span: timedelta) -> Column:
+    """The instant that lies ``span`` after ``time``."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The microseconds from ``earlier`` to ``later``; negative if they are the other way about."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC date that holds ``time``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 

@@ -43,7 +43,7 @@ def score_bots(events: DataFrame, accounts: DataFrame, test_every: int = 5) -> D
     """A ``bot_score`` from 0 to 1 for every active user, learned from the labelled accounts.
 
     Labelled users whose id is divisible by ``test_every`` form the ``test`` subset. Their labels
-    are kept out of training, so they can be used to judge the scores.
+    are kept out of training, so they can be used to evaluate the scores.
     """
     features = behaviour(events)
     subset = (

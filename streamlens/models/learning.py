@@ -16,6 +16,7 @@ def share(condition: Column) -> Column:
 
 
 def with_vector(rows: DataFrame, features: Sequence[Column | str]) -> DataFrame:
+    """Add the ``features`` vector that MLlib reads."""
     return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 

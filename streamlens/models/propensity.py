@@ -20,7 +20,7 @@ def basket_propensity(events: DataFrame, cutoff: datetime, training_weeks: int =
     """For each user seen before ``cutoff``, the probability of an add in the week that follows.
 
     The model is trained by moving the cutoff back one week at a time, where the outcome is already
-    part of history. Later events only fill ``added``, against which ``score`` can be judged.
+    part of history. Later events only fill ``added``, against which ``score`` can be measured.
     """
     day = F.floor(micros_between(F.lit(cutoff), "received_at") / micros(DAY)).alias("day")
     user_days = (

@@ -72,7 +72,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """The hot keys of ``rows``, if any. They are told from a sample, which affects no result."""
+        """The hot keys of ``rows``, if any. Found by a sample, which affects no result."""
         rate = min(1.0, _SAMPLED_ROWS_PER_PIECE / ROWS_PER_PIECE)
         needed = F.ceil(F.count("*") / (rate * ROWS_PER_PIECE)).cast("int")
         pieces = materialize(

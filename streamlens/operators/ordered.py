@@ -53,6 +53,7 @@ def running_max(value: Column | str, frame: Frame = "through") -> Running:
 
 
 def running_min(value: Column | str, frame: Frame = "through") -> Running:
+    """A running minimum, which is null over no rows."""
     return Running(F.min, F.least, value, frame)
 
 

@@ -29,6 +29,7 @@ _STORABLE_SECONDS = (-2_208_988_800, 253_402_300_799)
 
 
 def payload_text() -> Column:
+    """A message's value as UTF-8 text."""
     return F.col("msg_value").cast("string")
 
 

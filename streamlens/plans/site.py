@@ -13,7 +13,7 @@ from streamlens.plans.workspace import new_table
 from streamlens.sinks.base import Batch, write_batch
 from streamlens.sources.tables import load_table
 
-# Predictive models learn from what was received before this instant; the rest can judge them.
+# Predictive models learn from what was received before this instant; the rest is held out.
 TRAINING_CUTOFF = datetime(2025, 2, 24, tzinfo=timezone.utc)
 
 

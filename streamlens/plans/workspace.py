@@ -16,14 +16,17 @@ from streamlens.streaming.replay import Replay, on_topic
 
 
 def new_table(spark: SparkSession) -> FolderTable:
+    """An empty table in shared scratch space."""
     return FolderTable(spark, scratch(spark).path)
 
 
 def new_snapshot(spark: SparkSession) -> SnapshotTable:
+    """An empty table in shared scratch space, which each batch replaces."""
     return SnapshotTable(spark, scratch(spark).path)
 
 
 def new_topics(spark: SparkSession) -> FolderTopics:
+    """An empty set of topics in shared scratch space."""
     return FolderTopics(spark, scratch(spark).path)
 
 

@@ -65,7 +65,7 @@ def partitions_for(spark: SparkSession, stored_bytes: int, max_bytes_each: int)
     """How many partitions an input calls for, where adaptive execution cannot decide that."""
     cores = spark.sparkContext.defaultParallelism
     useful = min(cores, math.ceil(stored_bytes / _MIN_BYTES_PER_PARTITION))
-    return max(useful, math.ceil(stored_bytes / max_bytes_each), 1)
+    return max(useful, math.ceil(stored_bytes / max_bytes_each), 2)
 
 
 def finer_splits(spark: SparkSession, per_core: int) -> AbstractContextManager:

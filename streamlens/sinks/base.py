@@ -48,6 +48,8 @@ BatchWriter = Callable[[DataFrame, Batch], bool | None]
 
 
 class Store(Protocol):
+    """A table that takes rows batch by batch."""
+
     def open(self, layout: Layout) -> BatchWriter:
         """Create the store if need be, and return the function that writes a batch to it."""
 

@@ -21,6 +21,8 @@ _FOLDER_PREFIX = "index-"
 
 
 class Indexes(Protocol):
+    """A set of stores that are known by name."""
+
     def index(self, name: str) -> Store:
         """The index of that name, which need not exist yet."""
 

@@ -42,6 +42,7 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, read with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
