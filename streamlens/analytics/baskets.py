@@ -41,7 +41,8 @@ def funnel(events: DataFrame) -> DataFrame:
         .when(is_view & is_page(CHECKOUT_PAGE), "checkout")
     )
     user_day = ["user_id", "event_date"]
-    placed = events.where(F.isnotnull("user_id") & F.isnotnull("event_ts"))
+    relevant = events.where(F.col("action").isin("view", "click"))
+    placed = relevant.where(F.isnotnull("user_id") & F.isnotnull("event_ts"))
     narrow = placed.select("user_id", "event_ts", stage.alias("stage")).where(F.isnotnull("stage"))
     staged = materialize(narrow).withColumn("event_date", utc_date("event_ts"))
 

@@ -20,13 +20,12 @@ from streamlens.schemas import MESSAGE_ID, PARTITION
 
 def message_ledger(messages: DataFrame) -> DataFrame:
     """One narrow row per message, however often it was delivered."""
-    return messages.select(
-        *PARTITION,
-        "msg_offset",
-        "broker_ts",
-        value_bytes().alias("value_bytes"),
-        F.isnotnull("msg_key").alias("keyed"),
-    ).distinct()
+    # Copies agree in everything. Unlike a distinct, this lets unused columns go unread.
+    return messages.groupBy(*PARTITION, "msg_offset").agg(
+        F.max("broker_ts").alias("broker_ts"),
+        F.max(value_bytes()).alias("value_bytes"),
+        F.max(F.isnotnull("msg_key")).alias("keyed"),
+    )
 
 
 def partition_summary(ledger: DataFrame) -> DataFrame:

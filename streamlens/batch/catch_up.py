@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from streamlens.analytics.consumers import CURSOR, consumer_positions
 from streamlens.operators.lookups import lookup_join, with_real_size
 from streamlens.operators.payloads import EVENT_FIELDS, click_events
-from streamlens.operators.ranges import BLOCK, block_of, in_range, ranges_by_block
+from streamlens.operators.ranges import BLOCK, block_of, in_range, near_ranges, ranges_by_block
 from streamlens.schemas import MESSAGE_ID, PARTITION
 from streamlens.sinks.base import Batch, Layout, Store, write_batch
 from streamlens.sinks.folders import FolderTable
@@ -27,6 +27,7 @@ def backfill(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """
     bounds = ("msg_offset", "start_offset", "end_offset")
     block = ["partition_id", BLOCK]
+    messages = messages.where(near_ranges(requests, "partition_id", *bounds))
     wanted = materialize(ranges_by_block(requests, messages, ["partition_id"], *bounds))
     blocks = with_real_size(wanted.select(*block).distinct())
     located = messages.withColumn(BLOCK, block_of("msg_offset"))
@@ -39,16 +40,15 @@ def backfill(requests: DataFrame, messages: DataFrame) -> DataFrame:
 def pending_clicks(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """``new_clicks`` per consumer and user, from ``committed_offset`` to ``latest_offset``.
 
-    Messages that every consumer has passed are dropped before they are parsed.
+    The scan skips the messages that every consumer has passed.
     """
-    start = F.coalesce("committed_offset", "first_offset")
-    slowest = ranges.groupBy(*PARTITION).agg(F.min(start).alias("slowest"))
-    unread = lookup_join(messages, slowest, PARTITION).where("msg_offset >= slowest")
+    bounds = ("msg_offset", "committed_offset", "latest_offset")
+    unread = messages.where(near_ranges(ranges, "partition_id", *bounds))
     clicks = click_events(unread, ["user_id"], action="click")
     once = clicks.select(*PARTITION, "msg_offset", "user_id").distinct()
     return (
         lookup_join(once, ranges, PARTITION)
-        .where(in_range("msg_offset", "committed_offset", "latest_offset"))
+        .where(in_range(*bounds))
         .groupBy("consumer", "user_id")
         .agg(F.count("*").alias("new_clicks"))
     )

@@ -1,4 +1,4 @@
-"""Joining integer ranges to the points inside them without comparing all pairs."""
+"""Finding the points inside integer ranges without reading all points or comparing all pairs."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ _BLOCK_BITS = 6
 # Widths of the grids, in bits of a block number. Two cells of the last cover all 64-bit points.
 _GRID_BITS = (0, 8, 16, 24, 32, 40, 48, 57)
 _CELLS_PER_RANGE = 1024
+_PUSHED_CONDITIONS = 32
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 
@@ -37,6 +38,31 @@ def in_range(point: str, start: str, end: str) -> Column:
     )
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any of the conditions holds, as a tree that stays shallow however many they are."""
+    if len(conditions) > 1:
+        return any_of(conditions[::2]) | any_of(conditions[1::2])
+    return conditions[0] if conditions else F.lit(False)
+
+
+def near_ranges(ranges: DataFrame, key: str, point: str, start: str, end: str) -> Column:
+    """A condition that holds for every point inside the ``ranges``, and for few far from them.
+
+    It compares with literals only, so a scan can skip files by it. That takes one row for each
+    value of the integer ``key``, which must therefore have few, as a topic has partitions.
+    """
+    lowest, highest = F.coalesce(start, F.lit(_LEAST)), F.coalesce(end, F.lit(_GREATEST))
+    spans = sorted(ranges.groupBy(key).agg(F.min(lowest), F.max(highest)).collect())
+    keys_each = len(spans) // _PUSHED_CONDITIONS + 1
+    conditions = []
+    for first in range(0, len(spans), keys_each):
+        keys, starts, ends = zip(*spans[first : first + keys_each])
+        conditions.append(
+            F.col(key).between(keys[0], keys[-1]) & F.col(point).between(min(starts), max(ends))
+        )
+    return any_of(conditions)
+
+
 def ranges_by_block(
     ranges: DataFrame, points: DataFrame, keys: Sequence[str], point: str, start: str, end: str
 ) -> DataFrame:

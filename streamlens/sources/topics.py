@@ -10,6 +10,7 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.operators.ranges import any_of
 from streamlens.operators.routing import InTurn, Routing
 from streamlens.schemas import ENVELOPE, PARTITION
 from streamlens.sinks.base import Batch, write_batch
@@ -159,7 +160,14 @@ class FolderTopics:
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
         messages = self._messages(topic).read()
-        return messages if ranges is None else messages.where(_within(list(ranges.items())))
+        if ranges is None:
+            return messages
+        offset = F.col("msg_offset")
+        selections = [
+            (F.col("partition_id") == partition) & (offset >= start) & (offset < end)
+            for partition, (start, end) in ranges.items()
+        ]
+        return messages.where(any_of(selections))
 
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
@@ -217,14 +225,3 @@ def _end_offsets(log: CommitFolder, partitions: int) -> list[int]:
         ends = dict(newest.agg(F.max("msg_offset") + 1).collect()) | ends
         unread, reach = unread[:-reach], reach * 4
     return [ends.get(partition, 0) for partition in range(partitions)]
-
-
-def _within(ranges: list[tuple[int, tuple[int, int]]]) -> Column:
-    """The ranges as a balanced tree of literal comparisons, which Parquet can prune by."""
-    if len(ranges) > 1:
-        return _within(ranges[::2]) | _within(ranges[1::2])
-    if not ranges:
-        return F.lit(False)
-    partition, (start, end) = ranges[0]
-    offset = F.col("msg_offset")
-    return (F.col("partition_id") == partition) & (offset >= start) & (offset < end)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark import TaskContext
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 from streamlens.operators import copies, ordered
 from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import running_max, running_min, running_sum
-from streamlens.operators.ranges import BLOCK, block_of, count_in_block, in_range, ranges_by_block
+from streamlens.operators.ranges import (
+    BLOCK,
+    block_of,
+    count_in_block,
+    in_range,
+    near_ranges,
+    ranges_by_block,
+)
 from streamlens.operators.ranking import latest_per_key, newest_distinct
 from streamlens.operators.routing import ByKey, InTurn
 from streamlens.operators.summaries import exact_percentile, frequent_items
@@ -155,6 +163,19 @@ def test_ranges_meet_exactly_the_points_inside_them(spark, dice):
     assert_same_rows(rows_of(met.where(in_range("spot", "start", "end")), "n", "spot"), expected)
 
 
+@pytest.mark.parametrize("keys", [0, 3, 100])
+def test_a_scan_skips_the_points_far_from_all_ranges(spark, tmp_path, keys):
+    grid = spark.range(100 * 50).selectExpr("id DIV 50 AS key", "id % 50 AS spot")
+    grid.write.parquet(str(tmp_path / "points"))
+    bounds = [(key, 40 + key % 5, None) for key in range(keys)]
+    ranges = frame(spark, bounds, "key BIGINT, start BIGINT, end BIGINT")
+    is_near = near_ranges(ranges, "key", "spot", "start", "end")
+    kept = spark.read.parquet(str(tmp_path / "points")).where(is_near)
+    inside = {(key, spot) for key, start, _ in bounds for spot in range(start, 50)}
+    assert inside <= set(rows_of(kept)) <= set(product(range(keys), range(40, 50)))
+    assert not keys or "GreaterThanOrEqual(spot,40)" in plan_of(kept)
+
+
 def test_points_are_counted_once_in_their_block(spark, dice):
     spots = [(spot,) for spot in [-(2**63), 2**63 - 1, *dice.choices(range(-130, 130), k=900)]]
     blocks = frame(spark, spots, "spot BIGINT").groupBy(block_of("spot").alias("block"))
