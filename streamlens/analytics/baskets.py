@@ -1,4 +1,4 @@
-"""What leads visitors to add something to the basket."""
+"""What leads visitors to add something to the basket, and what comes of it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.analytics.navigation import VISIT_GAP, steps
-from streamlens.functions.clock import utc_date
+from streamlens.functions.clock import floor_time, utc_date
 from streamlens.functions.urls import (
     ADD_TO_BASKET,
     CHECKOUT_PAGE,
@@ -18,7 +18,7 @@ from streamlens.functions.urls import (
 )
 from streamlens.operators.graph import propagate
 from streamlens.operators.lookups import lookup_join
-from streamlens.operators.ordered import look_back
+from streamlens.operators.ordered import look_back, number_runs
 from streamlens.storage import materialize
 
 
@@ -98,6 +98,35 @@ def attribution(events: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def abandoned(events: DataFrame) -> DataFrame:
+    """The visits in which a user added to the basket and did not go on to the checkout.
+
+    Events of any action keep a visit going. They are first summarised per user and half hour,
+    within which no visit can end.
+    """
+    time = F.col("event_ts")
+    is_checkout = (F.col("action") == "view") & is_page(CHECKOUT_PAGE)
+    fragments = (
+        events.where(F.isnotnull("user_id") & time.isNotNull())
+        .groupBy("user_id", floor_time(time, VISIT_GAP))
+        .agg(
+            F.min(time).alias("visit_start"),
+            F.max(F.when(is_basket_add(), time)).alias("last_add"),
+            F.max(F.when(is_checkout, time)).alias("last_checkout"),
+            F.max(time).alias("last_seen"),
+        )
+    )
+    latest = (F.max(name).alias(name) for name in ("last_add", "last_checkout", "last_seen"))
+    checked_out = F.coalesce(F.col("last_checkout") >= F.col("last_add"), F.lit(False))
+    return (
+        number_runs(fragments, "user_id", "visit_start", "last_seen", VISIT_GAP)
+        .groupBy("user_id", "run_no")
+        .agg(F.min("visit_start").alias("visit_start"), *latest)
+        .where(F.isnotnull("last_add") & ~checked_out)
+        .select("user_id", "visit_start", "last_add", "last_seen")
+    )
+
+
 def reach_probability(events: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """For each page, the chance that a visitor on it gets to a basket add before leaving.
 

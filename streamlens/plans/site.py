@@ -98,6 +98,11 @@ def basket_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.attribution(_events(spark, data_dir), _pages(spark, data_dir))
 
 
+def abandoned_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with a basket add and no checkout after it, whose users could be sent a reminder."""
+    return baskets.abandoned(_events(spark, data_dir))
+
+
 def basket_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a visitor on each page goes on to add something to the basket."""
     return baskets.reach_probability(_events(spark, data_dir))

@@ -7,6 +7,7 @@ import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -31,7 +32,9 @@ _SQL_DEFAULTS = {
 
 _MIN_BYTES_PER_PARTITION = 1 << 20
 
-_settings_lock = threading.RLock()
+# One lock per session. A stream's batches run on a session of their own, so they never wait for
+# the block that started the stream.
+_settings_locks: WeakKeyDictionary[SparkSession, AbstractContextManager] = WeakKeyDictionary()
 
 
 def build_session(
@@ -85,7 +88,7 @@ def finer_splits(spark: SparkSession, per_core: int) -> AbstractContextManager:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's values back."""
-    with _settings_lock:
+    with _settings_locks.setdefault(spark, threading.RLock()):
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

@@ -1,3 +1,4 @@
+import inspect
 import json
 
 import pytest
@@ -70,6 +71,26 @@ def test_lines_are_published_described_shown_and_counted(run, follow, topic, tab
     assert rows_of(table("counts").read(), "window_end", "event_count") == [(at(5), 3), (at(10), 1)]
 
 
+@pytest.mark.parametrize("job", cli.JOBS)
+def test_every_job_runs_on_its_required_options(follow, topic, awkward_dir, tmp_path, job):
+    inputs = {"archive": "click_archive", "accounts": "user_accounts", "pages": "site_pages"}
+    texts = {"schema": "action STRING", "columns": "action", "by": "action"}
+
+    def option(parameter):
+        if parameter.annotation == "DataFrame":
+            return f"{awkward_dir}/{inputs[parameter.name]}.parquet"
+        return texts.get(parameter.name, tmp_path / "outputs" / parameter.name)
+
+    required = {
+        name: option(parameter)
+        for name, parameter in inspect.signature(cli.JOBS[job]).parameters.items()
+        if parameter.default is parameter.empty and name not in ("feed", "checkpoint")
+    }
+    topic.send(event(), people(person("a@example.com")))
+    printed = follow(job, **required)
+    assert "Batch 0" in printed or any((tmp_path / "outputs").rglob("*.parquet"))
+
+
 def test_offset_ranges_are_read_again(run, topic):
     topic.send("zero", "one", "two")
     shown = run("read", "--range", 0, 1, 2, source=topic.source.root, topic="feed")

@@ -135,15 +135,17 @@ def test_copies_are_recognised_after_a_crash_and_in_another_layout(topic, table)
     assert rows_of(timeless.read(), "msg_offset") == [(2,)]
 
 
-def test_the_lake_has_a_folder_per_date_and_a_quarantine(spark, topic, tmp_path):
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_the_lake_has_a_folder_per_date_and_a_quarantine(spark, topic, tmp_path, file_format):
     folder = tmp_path / "lake"
+    stored = spark, str(folder), file_format
     for batch in [[event(1, at(days=-3)), b"\xff"], [event(2, time=None), {}]]:
         topic.send(*batch, time=MONDAY)
-        topic.run(lake.start_click_lake, str(folder))
-    landed = rows_of(lake.lake_events(spark, str(folder)), "user_id", "event_date")
+        topic.run(lake.start_click_lake, str(folder), file_format=file_format)
+    landed = rows_of(lake.lake_events(*stored), "user_id", "event_date")
     assert landed == [(1, date(2025, 2, 28)), (2, date(2025, 3, 3))]
     assert len(list(folder.glob("table=events/event_date=*"))) == 2
-    assert rows_of(lake.lake_quarantine(spark, str(folder)), "msg_value") == [(b"{}",), (b"\xff",)]
+    assert rows_of(lake.lake_quarantine(*stored), "msg_value") == [(b"{}",), (b"\xff",)]
 
 
 def test_each_log_is_loaded_once_however_old_it_is(spark, table, tmp_path):

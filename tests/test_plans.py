@@ -5,6 +5,7 @@ import json
 import re
 from collections import Counter
 from datetime import timezone
+from pathlib import Path
 from urllib.parse import unquote_plus
 
 import numpy as np
@@ -33,6 +34,11 @@ def test_every_statement_belongs_to_a_plan():
     assert STATEMENTS.keys() <= PLANS.keys()
 
 
+def test_every_plan_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "plans.md").read_text("utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", manual, re.M)) == sorted(PLANS)
+
+
 @pytest.mark.parametrize("name", sql.exact_statements())
 def test_plan_gives_its_stated_result(spark, data_dir, name):
     stated_result(spark, data_dir, name)

@@ -3,6 +3,7 @@
 import pytest
 
 from streamlens.schemas import ENVELOPE
+from streamlens.session import session_settings
 from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.tables import table_source
 from streamlens.streaming.job import Job
@@ -48,6 +49,22 @@ def test_days_are_batches_and_a_crashed_one_is_handed_over_again(replay):
     assert offsets(seen) == [[1, 5], [2, 3], [2, 3], [0], [4]]
 
 
+def test_a_batch_may_change_settings_while_the_replay_holds_its_own(replay):
+    class Tuned(Recorder):
+        def open(self, layout):
+            record = super().open(layout)
+
+            def write(rows, batch):
+                with session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": "1"}):
+                    record(rows, batch)
+
+            return write
+
+    seen = Tuned()
+    replay(seen).in_one_run()
+    assert offsets(seen) == [[0, 1, 2, 3, 4, 5]]
+
+
 def test_a_missing_capture_is_an_error_and_not_an_empty_result(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="click_messages"):
         table_source(spark, str(tmp_path), "click_messages")
