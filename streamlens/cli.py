@@ -140,7 +140,7 @@ def read(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def describe(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List a topic's partitions with their messages, offsets, size and share."""
+    """List topics and their partitions with messages, offsets, size and share."""
     messages = open_topics(spark, args.source).read(args.topic)
     _deliver(partition_summary(message_ledger(messages)).orderBy("topic", "partition_id"), args)
 
@@ -217,7 +217,10 @@ def build_parser() -> argparse.ArgumentParser:
     )
     _add_output_options(reading)
 
-    _add_output_options(command("describe", describe, "--source", "--topic"))
+    describing = command("describe", describe, "--source")
+    describing.add_argument("--topic", default="*", help="default: all topics")
+    _add_output_options(describing)
+
     _add_output_options(command("dashboard", show_dashboard, "--indexes", "--pattern"))
     command("compact", compact).add_argument("table")
 
@@ -265,7 +268,7 @@ def _add_job_options(parser: argparse.ArgumentParser, start_job: Callable[..., J
             "--" + parameter.name.replace("_", "-"),
             required=required,
             metavar=_option_kind(parameter)[0],
-            help=None if required else f"default: {parameter.default}",
+            help=None if required or not parameter.default else f"default: {parameter.default}",
         )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from streamlens.sinks.base import Store
 from streamlens.sinks.folders import FolderTable, no_rows
 from streamlens.sinks.search import SearchIndex
+from streamlens.sources.wildcards import wildcard_regex
 from streamlens.storage import Location
 
 _FOLDER_PREFIX = "index-"
@@ -46,8 +47,7 @@ class FolderIndexes:
     def names(self, pattern: str = "*") -> list[str]:
         folders = Location(self.spark, self.root).names(_FOLDER_PREFIX)
         names = (unquote(folder.removeprefix(_FOLDER_PREFIX)) for folder in folders)
-        wildcard = re.compile(".*".join(map(re.escape, pattern.split("*"))), re.DOTALL)
-        return [name for name in names if wildcard.fullmatch(name)]
+        return [name for name in names if re.fullmatch(wildcard_regex(pattern), name)]
 
     def scan(self, pattern: str, fields: StructType) -> DataFrame:
         documents = no_rows(self.spark, fields).select(F.lit("").alias("index_name"), "*")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from streamlens.sources.wildcards import wildcard_regex
 from streamlens.storage import Location
 
 
@@ -15,8 +17,9 @@ from streamlens.storage import Location
 class ParquetSource:
     """The rows of a Parquet file, or of a folder with all that appears beneath it.
 
-    The last part of ``path`` may list several names, separated by commas. They need not exist yet.
-    ``options`` go to Spark's file stream, where ``maxBytesPerTrigger`` bounds a batch.
+    The last part of ``path`` may list several names, separated by commas and with ``*`` for any
+    text. They need not exist yet. ``options`` go to Spark's file stream, where
+    ``maxBytesPerTrigger`` bounds a batch.
     """
 
     spark: SparkSession
@@ -41,6 +44,11 @@ class ParquetSource:
         return sum(place.size() for place in self._places())
 
     def _places(self) -> list[Location]:
-        parent, slash, names = self.path.rstrip("/").rpartition("/")
-        places = (Location(self.spark, f"{parent}{slash}{name}") for name in names.split(","))
+        parent, slash, listed = self.path.rstrip("/").rpartition("/")
+        names = listed.split(",")
+        if "*" in listed:
+            entries = Location(self.spark, parent or ".").names()
+            visible = (name for name in entries if not name.startswith(("_", ".")))
+            names = list(filter(re.compile(wildcard_regex(*names)).fullmatch, visible))
+        places = (Location(self.spark, f"{parent}{slash}{name}") for name in names)
         return [place for place in places if place.exists()]

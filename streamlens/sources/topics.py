@@ -16,6 +16,7 @@ from streamlens.schemas import ENVELOPE, PARTITION
 from streamlens.sinks.base import Batch, write_batch
 from streamlens.sinks.folders import CommitFolder, FolderTable
 from streamlens.sources.parquet import ParquetSource
+from streamlens.sources.wildcards import wildcard_regex
 from streamlens.storage import Location, short_lived_scratch
 
 Start = Literal["latest", "earliest"]
@@ -31,7 +32,10 @@ class TopicSource(Protocol):
     spark: SparkSession
 
     def stream(self, topic: str, start: Start, checkpoint: str) -> DataFrame:
-        """Follow a topic, or several separated by commas. Only a first run heeds ``start``."""
+        """Follow a topic, or several separated by commas and with ``*`` for any text.
+
+        Only the first run with a checkpoint heeds ``start``.
+        """
 
 
 class Topics(TopicSource, Protocol):
@@ -75,11 +79,11 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, topic: str, start: Start, checkpoint: str) -> DataFrame:
-        options = self._read_options(subscribe=topic, startingOffsets=start)
+        options = self._read_options(**_subscription(topic), startingOffsets=start)
         return _from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
-        options = self._read_options(subscribe=topic)
+        options = self._read_options(**_subscription(topic))
         if ranges is not None:
             options = self._read_options(
                 assign=json.dumps({topic: list(ranges)}),
@@ -110,6 +114,12 @@ class KafkaTopics:
         return {**common, **self.options, **specific}
 
 
+def _subscription(topic: str) -> dict[str, str]:
+    if "*" in topic:
+        return {"subscribePattern": wildcard_regex(*topic.split(","))}
+    return {"subscribe": topic}
+
+
 def _kafka_partition() -> Column:
     return F.col("to_partition").cast("int")
 

@@ -4,6 +4,7 @@ These tests check the wiring only: Spark's ``load`` and ``save`` are replaced an
 """
 
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -78,6 +79,14 @@ def test_kafka_records_become_envelopes(spark, serve):
     }
 
 
+def test_kafka_gets_a_wildcard_as_a_pattern(spark, serve):
+    asked = serve(frame(spark, [], KAFKA_RECORD))
+    KafkaTopics(spark, "broker:9092").read("shop.*,staff")
+    names = ["shop.eu", "shopping", "staff", "staff2"]
+    matched = [name for name in names if re.fullmatch(asked["subscribePattern"], name)]
+    assert matched == ["shop.eu", "staff"] and "subscribe" not in asked
+
+
 def test_kafka_reads_only_the_partitions_that_have_a_range(spark, serve):
     asked = serve(frame(spark, [], KAFKA_RECORD))
     KafkaTopics(spark, "broker:9092").read("clicks", {0: (5, 8), 2: (1, 3)})

@@ -18,6 +18,7 @@ from streamlens.sinks.folders import SnapshotTable
 from streamlens.sources.indexes import FolderIndexes
 from streamlens.sources.topics import Feed, FolderTopics
 from streamlens.storage import materialize, shared_root, short_lived_scratch
+from streamlens.streaming.job import UNTIL_DRAINED, Job
 from tests.support import frame, plan_of, rows_of
 
 FIRST, SECOND, THIRD = (Batch("writer", number) for number in range(3))
@@ -115,6 +116,17 @@ def test_offsets_run_on_across_batches_and_can_be_read_by_range(spark, tmp_path)
     assert topics.read("unknown").isEmpty()
 
 
+def test_a_wildcard_reads_and_follows_the_matching_topics(spark, tmp_path, table):
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    for name in ("shop_eu", "shop_us", "staff", "tests"):
+        topics.publish(name, frame(spark, [("hello",)], "msg_value STRING"), FIRST)
+    job = Job(str(tmp_path / "checkpoint"), UNTIL_DRAINED)
+    followed = job.follow(Feed(topics, "shop_*,staff", "earliest"))
+    job.append("copy", followed, table("copy")).await_termination()
+    for found in (topics.read("shop_*,staff"), table("copy").read()):
+        assert rows_of(found, "topic") == [("shop_eu",), ("shop_us",), ("staff",)]
+
+
 def test_a_feed_refuses_an_unknown_start(spark, tmp_path):
     with pytest.raises(ValueError, match="latest"):
         Feed(FolderTopics(spark, str(tmp_path)), "feed", "newest")
