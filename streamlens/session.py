@@ -76,7 +76,7 @@ def finer_splits(spark: SparkSession, per_core: int) -> AbstractContextManager:
 
     A scan that skips all but one of ``per_core`` periods of a small table still fills every core.
     """
-    splits = str(max(per_core, 1) * spark.sparkContext.defaultParallelism)
+    splits = str(per_core * spark.sparkContext.defaultParallelism)
     defaults = {
         **_SMALL_SPLITS,
         "spark.sql.files.minPartitionNum": splits,

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from streamlens.session import is_local
+from streamlens.session import is_local, session_settings
 
 
 class Location:
@@ -146,7 +146,10 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them several times."""
-    rows.persist()
+    # Otherwise a cached shuffle keeps all of its partitions, however few rows it has.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:
