@@ -15,7 +15,7 @@ from streamlens.session import is_local, session_settings
 
 
 class Location:
-    """A file or folder. Only names and small text files pass through it, never table rows."""
+    """A file or folder. Only names and small files pass through it, never table rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -26,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system, which means the same to every machine."""
+        return self._files.makeQualified(self._handle).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -60,18 +64,24 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file, so that readers see all of ``text`` or no file."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create this file, so that readers see all of ``content`` or no file."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self._files.create(draft._handle, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.rename(self)
