@@ -79,7 +79,8 @@ def find_similar_vectors(
     points, largest_group = _points(usable, copies, threshold, window)
 
     passes = Passes.plan(largest_group, window, threshold, miss_rate, seed)
-    found = _Sweep(passes, window, threshold).links(points).union(_crowds(points))
+    sweep = _Sweep(passes, window, WINDOWS_PER_STRETCH * window, threshold)
+    found = sweep.links(points).union(_crowds(points))
 
     degrees = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
     classes = duplicates(found.select("id", "other").toDF("src", "dst"), copies)
@@ -143,12 +144,9 @@ def _crowds(points: DataFrame) -> DataFrame:
 class _Sweep:
     passes: Passes
     window: int
+    stretch: int
     threshold: float
 
-    @property
-    def stretch(self) -> int:
-        return WINDOWS_PER_STRETCH * self.window
-
     def links(self, points: DataFrame) -> DataFrame:
         """Rows of an ``id``, an ``other`` that it is connected to, and a part of its ``links``."""
         numbers = range(self.passes.count)
