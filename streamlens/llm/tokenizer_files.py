@@ -34,6 +34,8 @@ _WORD_END_SPLIT = {
 
 # The bytes in which a white space character of Unicode can end.
 _BLANK_ENDINGS = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
+# No character of two bytes that starts with a greater byte is white space.
+_LAST_LEAD_OF_BLANKS = 0xC2
 _BLANK, _SOLID = 1, 2
 _BOUNDARY_KINDS = byte_kinds(rb"[\x20\x09-\x0d]", b"[^" + re.escape(_BLANK_ENDINGS) + b"]")
 
@@ -87,8 +89,10 @@ def safe_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """
     data, bounds = from_strings(texts)
     kind = classify(data, _BOUNDARY_KINDS)
+    is_solid = kind == _SOLID
+    is_solid[1:] |= data[:-1] > _LAST_LEAD_OF_BLANKS
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (kind[:-1] == _SOLID) & (kind[1:] == _BLANK)
+    is_cut[1:-1] = is_solid[:-1] & (kind[1:] == _BLANK)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return to_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from streamlens.llm.arrays import (
     from_strings,
@@ -18,15 +18,20 @@ from streamlens.llm.arrays import (
     row_numbers,
     run_offsets,
     to_lists,
+    to_strings,
 )
 from streamlens.llm.tokenizer_files import WORD_END_WORDS, open_tokenizer, word_pattern
+from streamlens.llm.words import byte_kinds, classify
 
 # Starts the word of a special token. UTF-8 never uses this byte, so no other word does.
 _SPECIAL = b"\xfe"
 # Merging takes a step per byte of the longest word, so longer ones are merged one by one.
 _MAX_BATCHED_BYTES = 48
-# Below the combining marks, all versions of Unicode agree and normalising changes nothing.
-_BEYOND_LATIN = r"[^\x{0}-\x{2FF}]"
+# A plain piece has one leading blank at most, then ASCII without apostrophes, or Latin and Cyrillic
+# letters that all versions of Unicode treat alike. Its words can be told from its bytes alone.
+_PLAIN_PIECE = r"^[ \n]?[!-&(-~À-ÖØ-öø-įı-žЀ-џ]+$"
+_LETTER, _DIGIT, _SPACE, _NEWLINE = 1, 2, 3, 4
+_PLAIN_KINDS = byte_kinds(rb"[A-Za-z\x80-\xff]", rb"[0-9]", rb" ", rb"\n")
 
 
 def _byte_alphabet() -> list[str]:
@@ -55,16 +60,15 @@ class Vocabulary:
         if model["type"] != "BPE" or pattern is None or any(map(model.get, variants)):
             raise ValueError("only plain byte-level BPE, with or without word ends, is supported")
         self._library = open_tokenizer(content)
-        self._find_words = regex.compile(pattern).findall
-        self._lower_case = pattern == WORD_END_WORDS
+        self._has_word_ends = pattern == WORD_END_WORDS
         self._alphabet = _byte_alphabet()
         self._word_end = model.get("end_of_word_suffix") or ""
 
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._special_texts = sorted(specials, key=len, reverse=True)
         self._special_ids = {_SPECIAL + text.encode(): token for text, token in specials.items()}
-        any_special = "|".join(map(regex.escape, self._special_texts)) or "(?!)"
-        self._around_specials = regex.compile(f"({any_special})").split
+        any_special = "|".join(map(re.escape, self._special_texts)) or "(?!)"
+        self._around_specials = re.compile(f"({any_special})").split
 
         ids = model["vocab"]
         self._inner_ids = np.array([ids[char] for char in self._alphabet])
@@ -78,14 +82,24 @@ class Vocabulary:
 
     def split(self, pieces: pa.Array) -> pa.ListArray:
         """The normalised words of each piece of text, as bytes."""
-        is_intricate = pc.match_substring_regex(pieces, _BEYOND_LATIN)
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_PIECE).to_numpy(zero_copy_only=False)
         for special in self._special_texts:
-            is_intricate = pc.or_(is_intricate, pc.match_substring(pieces, special))
-        texts = pieces.to_numpy(zero_copy_only=False)
-        words = list(map(self._find_words, map(str.lower, texts) if self._lower_case else texts))
-        for index in pc.indices_nonzero(is_intricate).to_numpy():
-            words[index] = self._split_intricate(texts[index])
-        return pa.array(words, pa.list_(pa.large_binary()))
+            is_plain &= ~pc.match_substring(pieces, special).to_numpy(zero_copy_only=False)
+        others = [self._split_intricate(text) for text in pieces.filter(~is_plain).to_pylist()]
+        return _interleave(is_plain, self._split_plain(pieces.filter(is_plain)), others)
+
+    def _split_plain(self, pieces: pa.Array) -> pa.ListArray:
+        if self._has_word_ends:
+            pieces = pc.utf8_lower(pc.ascii_ltrim_whitespace(pieces))
+        data, offsets = from_strings(pieces)
+        kind = classify(data, _PLAIN_KINDS)
+        opens = np.ones(len(data) + 1, bool)
+        opens[1:-1] = (kind[1:] != kind[:-1]) & (kind[:-1] != _SPACE)
+        if self._has_word_ends:
+            opens[:-1] |= kind == _DIGIT
+        opens[offsets] = True
+        cuts = np.flatnonzero(opens)
+        return to_lists(to_strings(data, cuts).cast(pa.large_binary()), cuts.searchsorted(offsets))
 
     def _split_intricate(self, text: str) -> list[str | bytes]:
         """Splits by the library's own Unicode tables, which need not be those of Python."""
@@ -94,7 +108,7 @@ class Vocabulary:
             if place % 2:
                 words.append(_SPECIAL + part.encode())
                 continue
-            plain = self._library.normalizer.normalize_str(part) if self._lower_case else part
+            plain = self._library.normalizer.normalize_str(part) if self._has_word_ends else part
             spans = self._library.pre_tokenizer.pre_tokenize_str(plain)
             words.extend(plain[start:end] for _, (start, end) in spans)
         return words
@@ -105,8 +119,7 @@ class Vocabulary:
         alone = (np.diff(offsets) > _MAX_BATCHED_BYTES) | (data[offsets[:-1]] == _SPECIAL[0])
         singly = [self._merge_one(word) for word in words.filter(alone).to_pylist()]
         together = self._merge_together(*from_strings(words.filter(~alone)))
-        merged = pa.concat_arrays([together, pa.array(singly, together.type)])
-        return merged.take(np.argsort(np.argsort(alone, kind="stable")))
+        return _interleave(~alone, together, singly)
 
     def _merge_one(self, word: bytes) -> list[int]:
         if word in self._special_ids:
@@ -150,6 +163,12 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._ranks[found], self._never)
 
 
+def _interleave(is_first: np.ndarray, first: pa.Array, second: list) -> pa.Array:
+    """The values of ``first`` where ``is_first`` holds, and those of ``second`` elsewhere."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, pa.array(second, first.type)]).take(places)
+
+
 class Decoder:
     """Turns ids into text as the given JSON file of the tokenizers library prescribes."""
 
