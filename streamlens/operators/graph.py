@@ -9,10 +9,12 @@ cut a result short.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator
+import logging
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,12 @@ from streamlens.operators.lookups import (
 from streamlens.session import partitions_for, session_settings
 from streamlens.storage import cached, materialize, materialize_measured
 
+_log = logging.getLogger(__name__)
+
 _STEPS_PER_WRITE = 8
+# An extrapolation looks back on twice as many steps, up to this many, whenever it has not cut the
+# error by this factor.
+_MAX_MEMORY, _GOOD_GAIN = 64, 4
 _EDGE_BYTES_PER_PARTITION = 32 << 20
 
 
@@ -65,9 +72,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
     positive, and flow must leak from every cycle that it enters. Returns ``node`` and ``value``
     for the nodes that any flow reaches.
     """
-    # A seed rides on a weightless loop at its node, so that a step needs nothing but the edges.
-    loops = seeds.select("node", "node", F.lit(0.0), "seed")
-    edges = materialize(edges.select("src", "dst", "weight", F.lit(0.0).alias("seed")).union(loops))
+    # Every node has a weightless loop, which brings its seed and carries its earlier values, so
+    # that a step needs nothing but the edges. Only loops have a seed that is not null.
+    seeded = seeds.select("node", "seed").union(edges.select("dst", F.lit(0.0)))
+    loops = seeded.groupBy("node").sum("seed").select("node", "node", F.lit(0.0), "sum(seed)")
+    edges = materialize(edges.select("src", "dst", "weight", F.lit(None).alias("seed")).union(loops))
     if fits_broadcast(edges):
         return _spread_seeds(edges, tolerance)
 
@@ -82,76 +91,109 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
 
 
 def _spread_seeds(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Pass flow along the edges until what is still to come can be foretold well enough.
+    """Pass flow along the edges, and every few steps jump to the best mix of the latest values.
 
-    Beside its ``total``, each node tracks the ``recent`` flow of the last two steps and the
-    ``earlier`` flow of the two before.
+    This is reduced rank extrapolation, a form of restarted GMRES. Flow that circles in a few loops
+    is summed up at once, however slowly it leaks. Each node also keeps its ``plain`` total without
+    any jump, which scales the error and ends the search no later than plain steps would.
     """
-
-    def amounts(step: int, inflow: Callable[[str], Column]) -> list[Column]:
-        seeded = {"total": True, "recent": step in (0, 1), "earlier": step in (2, 3)}
-        return [
-            F.sum(inflow(name) + F.col("seed") if adds_seed else inflow(name)).alias(name)
-            for name, adds_seed in seeded.items()
-        ]
-
-    state = edges.where(F.col("seed") > 0).groupBy("src").agg(*amounts(0, lambda _: F.lit(0.0)))
+    state = edges.where(F.col("seed") > 0).select("src", "seed", "seed").toDF("src", "plain", "value")
+    steps, memory, error = 0, _STEPS_PER_WRITE, math.inf
     with _traversal(edges) as follow:
-        for step in itertools.count(1):
-            arrivals = follow(state).groupBy(F.col("dst").alias("src"))
-            state = arrivals.agg(*amounts(step, lambda name: F.col(name) * F.col("weight")))
-            if step % _STEPS_PER_WRITE:
-                continue
+        while error > tolerance:
+            history, steps = _latest_values(state, follow, memory), steps + memory
+            shares = _least_residual_mix(history, memory)
+            misfits = (_mix(shares, _changes(memory)), F.try_divide("growth", "plain"))
+            mixed, plain = history.agg(*(F.zeroifnull(F.max(F.abs(m))) for m in misfits)).first()
+            later = [F.col(f"value_{step + 1}") for step in range(memory)]
+            # A residual within some share of every plain total gives an error of at most
+            # ``steps + 1`` times that share of every true value.
+            previous, error = error, min(mixed, plain) * (steps + 1)
+            value = F.col("plain") if plain < mixed and error <= tolerance else _mix(shares, later)
+            state = history.select("src", "plain", value.alias("value"))
+            _log.debug("after %d steps the relative error is at most %g", steps, error)
+            if error * _GOOD_GAIN > previous:
+                memory = min(2 * memory, _MAX_MEMORY)
+    return state.select(F.col("src").alias("node"), "value")
+
+
+def _latest_values(
+    state: DataFrame, follow: Callable[[DataFrame], DataFrame], steps: int
+) -> DataFrame:
+    """Take some steps. ``value_0`` is the value before them, ``value_1`` that after one, ..."""
+
+    def inflow(name: str) -> Column:
+        return F.sum(F.col(name) * F.col("weight") + F.zeroifnull("seed"))
+
+    def carried(name: str) -> Column:
+        return F.sum(F.when(F.isnull("seed"), 0.0).otherwise(F.col(name)))
+
+    names = [f"value_{step}" for step in range(steps + 1)]
+    advanced = [
+        *(carried(later).alias(name) for name, later in zip(names, names[1:])),
+        inflow(names[-1]).alias(names[-1]),
+        inflow("plain").alias("plain"),
+        (inflow("plain") - carried("plain")).alias("growth"),
+    ]
+    state = state.select("src", "plain", *(F.col("value").alias(name) for name in names))
+    for step in range(1, steps + 1):
+        state = follow(state).groupBy(F.col("dst").alias("src")).agg(*advanced)
+        if step % _STEPS_PER_WRITE == 0:
             state = materialize(state)
-            decay, error = _fitted_decay(state, step)
-            if error <= tolerance:
-                value = F.col("total") + F.col("recent") * decay / (1 - decay)
-                return state.select("src", value).toDF("node", "value")
+    return state
 
 
-def _fitted_decay(state: DataFrame, steps: int) -> tuple[float, float]:
-    """By how much flow shrinks in two steps, and the relative error of assuming that it goes on so.
+def _changes(steps: int) -> list[Column]:
+    """What each step added, which is the residual before it, as a share of the plain total."""
+    values = [F.col(f"value_{step}") for step in range(steps + 1)]
+    return [F.try_divide(after - before, "plain") for before, after in zip(values, values[1:])]
 
-    The error is a strict bound for every node. Recent flow departs from the fit by at most
-    ``misfit`` of a node's total, and totals that are passed on two steps at a time, for ever,
-    deliver no part of the final values more than ``steps / 2 + 1`` times.
-    """
-    recent, earlier = F.try_divide("recent", "total"), F.try_divide("earlier", "total")
-    (fit,) = state.agg(F.try_divide(F.sum(recent * earlier), F.sum(earlier * earlier))).first()
-    decay = fit if fit is not None and fit < 1 else 0.0
-    (misfit,) = state.agg(F.zeroifnull(F.max(F.abs(recent - decay * earlier)))).first()
-    return decay, misfit * (steps // 2 + 1) / (1 - decay)
+
+def _mix(shares: Sequence[float], values: Sequence[Column]) -> Column:
+    terms = F.array(*(share * value for share, value in zip(shares, values)))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _least_residual_mix(history: DataFrame, steps: int) -> list[float]:
+    """The shares, adding up to 1, for which the mixed residuals have the least sum of squares."""
+    changes = history.select(F.array(*_changes(steps)).alias("changes"))
+    products = (F.sum(F.col("col") * F.col("changes")[step]) for step in range(steps))
+    gram = np.zeros((steps, steps))
+    for row in changes.select("*", F.posexplode("changes")).groupBy("pos").agg(*products).collect():
+        gram[row[0]] = row[1:]
+    lengths = np.sqrt(gram.diagonal())
+    if not lengths.all():
+        return np.eye(steps)[lengths.argmin()].tolist()
+    # The residuals are often linearly dependent, which a trace of regularisation allows for.
+    cosines = gram / lengths / lengths[:, None] + 1e-14 * steps * np.eye(steps)
+    shares = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (shares / shares.sum()).tolist()
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first search from the distinct ``node`` values of ``origins``.
 
     Returns ``node``, ``depth`` and ``via`` for every node reached, where ``via`` is its least
-    predecessor on a shortest path.
+    predecessor on a shortest path. Each level joins only its frontier to the edges, so every edge
+    is followed once at most.
     """
-    # A loop at each node carries its finding on to the next step.
-    loops = edges.select("dst").union(origins.select("node")).distinct().select("dst", "dst")
-    is_loop = F.col("src") == F.col("dst")
-    edges = materialize(edges.where(~is_loop).select("src", "dst").union(loops))
-
-    no_node = F.lit(None).cast(origins.schema["node"].dataType)
-    start = origins.select("node", F.lit(0), no_node, F.lit(True))
-    reached = start.toDF("src", "depth", "via", "is_new")
-    # Only the nodes found in the last step send, and they all lie at the same depth.
-    is_new = ~F.bool_or(is_loop)
-    findings = (
-        F.min(F.when(is_loop, F.col("depth")).otherwise(F.col("depth") + 1)).alias("depth"),
-        F.when(is_new, F.min("src")).otherwise(F.min(F.when(is_loop, F.col("via")))).alias("via"),
-        is_new.alias("is_new"),
-    )
+    edges = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
+    no_node = F.lit(None).cast(origins.schema["node"].dataType).alias("via")
+    reached = frontier = materialize(origins.select("node", F.lit(0).alias("depth"), no_node))
+    depth = 0
     with _traversal(edges) as follow:
-        while True:
-            for _ in range(_STEPS_PER_WRITE):
-                arrivals = follow(reached).where(is_loop | F.col("is_new"))
-                reached = arrivals.groupBy("dst").agg(*findings).withColumnRenamed("dst", "src")
-            reached, seen = materialize_measured(reached, growing=F.bool_or("is_new"))
-            if not seen["growing"]:
-                return reached.select(F.col("src").alias("node"), "depth", "via")
+        while not frontier.isEmpty():
+            depth += 1
+            frontier = materialize(
+                follow(frontier.select(F.col("node").alias("src")))
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.lit(depth).alias("depth"), F.min("src").alias("via"))
+                .join(reached, "node", "left_anti")
+            )
+            reached = reached.union(frontier)
+            if depth % _STEPS_PER_WRITE == 0:
+                reached = materialize(reached)
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

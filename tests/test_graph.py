@@ -1,13 +1,14 @@
 """The iterative algorithms on shapes that converge slowly: long chains, hubs and tight cycles."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
+from streamlens.analytics.baskets import reach_probability
 from streamlens.operators.graph import connected_components, propagate, shortest_paths
-from tests.support import frame, rows_of
+from tests.support import archive, at, frame, rows_of
 
 EDGES = "src INT, dst INT"
 
@@ -26,6 +27,21 @@ def test_flow_is_exact_even_where_little_of_it_arrives(spark, either_size):
     assert dict(rows_of(found)) == pytest.approx(dict(enumerate(exact[:16])), rel=1e-4, abs=0)
 
 
+@pytest.mark.parametrize("loops", [[3], [3, 4], [11]])
+def test_robots_that_run_in_circles_take_a_few_dozen_steps(spark, caplog, loops):
+    # Each loop is left once for the basket and once for good, which fixes every chance at a half.
+    events = []
+    for user, (pages, adds) in enumerate(product(loops, [True, False])):
+        trail = [("view", f"/{pages}/{step % pages}") for step in range(200 * pages)]
+        steps = enumerate(trail + [("click", "/basket/add")] * adds)
+        events += [(user, at(seconds=second), *step) for second, step in steps]
+    with caplog.at_level("DEBUG", "streamlens.operators.graph"):
+        chances = rows_of(reach_probability(archive(spark, *events)), "reach")
+    assert [chance for (chance,) in chances] == pytest.approx([0.5] * sum(loops) + [1], rel=0.001)
+    steps_taken, _ = caplog.records[-1].args
+    assert steps_taken <= 56
+
+
 def test_search_follows_a_long_chain_and_prefers_the_least_predecessor(spark):
     diamond = [(0, 102), (0, 101), (102, 103), (101, 103), (103, 0), (5, 103)]
     edges = frame(spark, [*pairwise(range(17)), *diamond, (3, 3), (200, 0)], EDGES)
