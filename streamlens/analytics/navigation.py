@@ -131,7 +131,14 @@ def items_viewed_together(events: DataFrame) -> DataFrame:
 
 
 def nearest_items(item_views: DataFrame, places: int = 3, count: int = 5) -> DataFrame:
-    """For each ``item`` of a trail, the ``count`` ``other`` items that most users link to it.
+    """For each ``item`` of a trail, the ``count`` ``other`` items that most users link to it."""
+    links = item_links(item_views, places)
+    best = top_per_group(links, ["item"], [F.desc("user_count"), "other"], count)
+    return best.select("item", "place", "other", "user_count")
+
+
+def item_links(item_views: DataFrame, places: int = 3) -> DataFrame:
+    """Every ``item`` and ``other`` that are linked, both ways, with the ``user_count`` that does so.
 
     A user links two items by viewing them in one visit, at most ``places`` item views apart.
     """
@@ -143,6 +150,4 @@ def nearest_items(item_views: DataFrame, places: int = 3, count: int = 5) -> Dat
         .agg(F.count_distinct("user_id").alias("user_count"))
     )
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "other")
-    links = pairs.select(both_ways, "user_count")
-    best = top_per_group(links, ["item"], [F.desc("user_count"), "other"], count)
-    return best.select("item", "place", "other", "user_count")
+    return pairs.select(both_ways, "user_count")

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.analytics.navigation import EVENT_ORDER, nearest_items
+from streamlens.analytics.navigation import EVENT_ORDER, item_links
 from streamlens.functions.urls import page_path
+from streamlens.operators.graph import connected_components
 from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import number_rows
 from streamlens.operators.ranking import top_per_group
 from streamlens.storage import materialize
 
-# Added to an item's link total, so that links seen only once or twice carry little weight.
+# Taken off a link's count of users, so that one seen only once carries little weight.
+_DISCOUNT = 0.9
+# Added to a family's viewers, so that one of hardly known items promises little.
 _SHRINKAGE = 10
 
 
-def recommend(
-    events: DataFrame, pages: DataFrame, count: int = 5, neighbours: int = 20
-) -> DataFrame:
+def recommend(events: DataFrame, pages: DataFrame, count: int = 5) -> DataFrame:
     """For each user, the ``count`` best items that they have not viewed, ranked by ``place``.
 
-    This is an item-based nearest-neighbour model: each viewed item votes for the ``neighbours``
-    items that are most often viewed close to it. All items are ranked by their votes and then by
-    their number of viewers, so a user's list is full as long as unviewed items exist.
+    Items form families, learned from all links between items viewed close together. An item scores
+    its share of its family's viewers, times how many items of that family the user has viewed.
+    Ties go to the more popular item, so a list is full as long as unviewed items exist.
+
+    Every user ranks a family's items in the same order. The exact best of all items are therefore
+    among a few candidates per view, and the work grows with the views alone.
     """
     items = pages.where(F.col("page_kind") == "item").select("page_path")
     all_views = events.where((F.col("action") == "view") & F.isnotnull("user_id")).select(
@@ -32,43 +36,49 @@ def recommend(
     views = materialize(lookup_join(all_views, items, ["page_path"], "left_semi"))
     viewers = views.groupBy("page_path").agg(F.count_distinct("user_id").alias("viewers"))
     # From here on an item is known by its rank in popularity.
-    ranks = materialize(
-        number_rows(viewers, "item", order=[F.desc("viewers"), "page_path"]).drop("viewers")
-    )
-    ranked_views = lookup_join(views, ranks, ["page_path"])
-    viewed = materialize(ranked_views.select("user_id", "item").distinct())
-
-    timed = ranked_views.where(F.isnotnull("event_ts"))
-    weights = _vote_weights(timed.select("user_id", *EVENT_ORDER, "item"), neighbours)
-    votes = lookup_join(viewed, materialize(weights), ["item"]).select("user_id", "other", "weight")
-    candidates = (
-        viewed.withColumn("weight", F.lit(float("-inf")))
-        .union(votes)
-        .union(_popular_candidates(viewed, count))
-        .groupBy("user_id", "item")
-        .agg(F.round(F.sum("weight"), 9).alias("votes"))
-        .where(F.col("votes") >= 0)
+    ranks = materialize(number_rows(viewers, "item", order=[F.desc("viewers"), "page_path"]))
+    ranked_views = lookup_join(views, ranks, ["page_path"]).select("user_id", *EVENT_ORDER, "item")
+
+    shelves = _shelves(ranks, materialize(item_links(ranked_views.where(F.isnotnull("event_ts")))))
+    viewed = lookup_join(ranked_views.select("user_id", "item").distinct(), shelves, ["item"])
+    candidates = _first_unviewed(materialize(viewed.select("user_id", "shelf", "slot")), count)
+    scored = (
+        lookup_join(candidates, shelves, ["shelf", "slot"])
+        .groupBy("user_id", "item", "page_path")
+        .agg(F.max(F.col("interest") * F.col("share")).alias("score"))
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("votes"), "item"], count)
-    named = lookup_join(materialize(best), ranks, ["item"])
-    return named.select("user_id", "place", F.col("page_path").alias("item_path"))
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "item"], count)
+    return best.select("user_id", "place", F.col("page_path").alias("item_path"))
 
 
-def _vote_weights(item_views: DataFrame, neighbours: int) -> DataFrame:
-    """The ``weight`` of each ``item``'s vote for each ``other`` among its nearest neighbours."""
-    total = F.sum("user_count").over(Window.partitionBy("item"))
-    weight = (F.col("user_count") / (total + _SHRINKAGE)).alias("weight")
-    return nearest_items(item_views, count=neighbours).select("item", "other", weight)
+def _shelves(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    """Each item's ``slot`` by popularity, and its ``share``, on two shelves.
+
+    One is that of its family, which it shares with the item that it is most strongly linked to.
+    The other holds all items with no share, and fills the lists.
+    """
+    totals = materialize(links.groupBy("other").agg(F.sum("user_count").alias("total")))
+    strength = F.struct((F.col("user_count") - _DISCOUNT) / F.sqrt("total"), -F.col("other"))
+    ties = lookup_join(links, totals, ["other"]).groupBy("item").agg(F.max_by("other", strength))
+    families = connected_components(ties.toDF("src", "dst")).toDF("item", "family")
+
+    placed = ranks.join(families, "item", "left").withColumn("shelf", F.coalesce("family", "item"))
+    slotted = number_rows(placed, "slot", ["shelf"], ["item"])
+    sizes = materialize(placed.groupBy("shelf").agg(F.sum("viewers").alias("all_viewers")))
+    share = (F.col("viewers") / (F.col("all_viewers") + _SHRINKAGE)).alias("share")
+    own = lookup_join(slotted, sizes, ["shelf"]).select("item", "page_path", "shelf", "slot", share)
+    return materialize(own.union(ranks.select("item", "page_path", F.lit(-1), "item", F.lit(0.0))))
 
 
-def _popular_candidates(viewed: DataFrame, count: int) -> DataFrame:
-    """Ranks, with no votes, among which are each user's ``count`` most popular unviewed items.
+def _first_unviewed(viewed: DataFrame, count: int) -> DataFrame:
+    """Unviewed slots that include the first ``count`` of each shelf in which a user has ``interest``.
 
-    Such an item is among the first ``count`` of all, or at most ``count`` ranks after a viewed
-    one, and lies within as many ranks of the top as the user has items plus ``count``.
+    Such a slot is among the first ``count`` of all, or at most ``count`` after a viewed one, and
+    lies within as many slots of the top as the user has viewed there plus ``count``.
     """
-    sizes = viewed.groupBy("user_id").agg(F.count("*").alias("size"))
-    near_top = lookup_join(viewed, sizes, ["user_id"]).where(F.col("item") < F.col("size") + count)
-    anchors = near_top.select("user_id", "item").union(sizes.select("user_id", F.lit(-1)))
-    following = F.explode(F.sequence(F.col("item") + 1, F.col("item") + count))
-    return anchors.select("user_id", following, F.lit(0.0))
+    keys = ["user_id", "shelf"]
+    interests = materialize(viewed.groupBy(*keys).agg(F.count("*").alias("interest")))
+    near_top = lookup_join(viewed, interests, keys).where(F.col("slot") < F.col("interest") + count)
+    anchors = near_top.unionByName(interests.withColumn("slot", F.lit(-1)))
+    following = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + count))
+    return materialize(anchors.withColumn("slot", following).join(viewed, [*keys, "slot"], "anti"))
