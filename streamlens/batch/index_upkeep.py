@@ -1,37 +1,57 @@
-"""Restoring, merging into and consolidating the keyed profile indexes."""
+"""Restoring, thinning out, merging into and consolidating stored indexes."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
+from datetime import timedelta
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.clock import shift, utc_date
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.payloads import has_email, profile_records
 from streamlens.operators.ranking import latest_per_key
 from streamlens.schemas import DOCUMENT_FIELDS, RECORD_ORDER
 from streamlens.sinks.base import Batch, Store, write_batch
 from streamlens.sinks.folders import FolderTable
-from streamlens.sources.indexes import Indexes
-from streamlens.storage import cached
+from streamlens.sources.indexes import FolderIndexes
+from streamlens.storage import cached, materialize
 
-_CONCURRENT_RESTORES = 8
 
+def restore_indexes(dump: DataFrame, indexes: FolderIndexes, batch: Batch) -> None:
+    """Store each ``index_name`` of a dump as an index of its own, with only the fields it uses.
 
-def restore_indexes(dump: DataFrame, indexes: Indexes, batch: Batch) -> None:
-    """Store each ``index_name`` of a dump as an index of its own, with only the fields it uses."""
+    All indexes that use the same fields are written by one pass over the dump.
+    """
     fields = [name for name in dump.columns if name != "index_name"]
-    catalog = dump.groupBy("index_name").agg(*(F.count(name).alias(name) for name in fields))
+    names_by_fields = defaultdict(list)
+    for entry in dump.groupBy("index_name").agg(*(F.count(f).alias(f) for f in fields)).collect():
+        names_by_fields[tuple(name for name in fields if entry[name])].append(entry["index_name"])
+    for used, names in names_by_fields.items():
+        indexes.load(dump.select("index_name", *used), names, batch, keys=["email"])
+
 
-    @inheritable_thread_target(dump.sparkSession)
-    def restore(entry: Row) -> None:
-        documents = dump.where(F.col("index_name") == entry["index_name"])
-        used = documents.select(*(name for name in fields if entry[name]))
-        write_batch(indexes.index(entry["index_name"]), used, batch, keys=["email"])
+def thin_snapshots(index: FolderTable, retention: timedelta) -> list[str]:
+    """Thin out an index of click snapshots, and return the folders that are left to delete.
 
-    with ThreadPoolExecutor(_CONCURRENT_RESTORES) as pool:
-        list(pool.map(restore, catalog.collect()))
+    A snapshot, the documents of one ``processed_at``, stays if it is at most ``retention`` older
+    than the newest or is the last of its UTC date. In it each user keeps the document with the
+    greatest total, then the least ``doc_id``, which undoes retried writes.
+
+    The index changes in one step, so a run that fails leaves it as it was, and a second run
+    removes nothing more. Old files go at once if this application wrote them; see
+    :meth:`~streamlens.sinks.folders.FolderTable.superseded` for the others.
+    """
+    documents, time = index.read(), F.col("processed_at")
+    day_ends = materialize(documents.groupBy(utc_date(time).alias("day")).agg(F.max(time).alias("end")))
+    is_recent = time >= day_ends.agg(shift(F.max("end"), -retention)).scalar()
+    dated = lookup_join(documents.withColumn("day", utc_date(time)), day_ends, ["day"])
+    tie_break = ["doc_id"] if "doc_id" in documents.columns else []
+    best = F.min_by(F.struct(*documents.columns), F.struct(F.bitwise_not("total_clicks"), *tie_break))
+    kept = dated.where(is_recent | (time == F.col("end"))).groupBy(time, "user_id")
+    index.rewrite(kept.agg(best.alias("best")).select("best.*"))
+    return index.superseded()
 
 
 def consolidate(documents: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _TOTALS_SCHEMA = (
 
 def daily_totals_layout() -> Layout:
     """The layout of the table that :func:`merge_weekly_load` maintains."""
-    return Layout(StructType.fromDDL(_TOTALS_SCHEMA), _TOTALS_KEY)
+    return Layout(StructType.fromDDL(_TOTALS_SCHEMA), _TOTALS_KEY, partition_by=["event_date"])
 
 
 def received_weeks(events: DataFrame) -> list[date]:
@@ -35,8 +35,9 @@ def received_weeks(events: DataFrame) -> list[date]:
 def merge_weekly_load(events: DataFrame, week: date, totals: FolderTable) -> None:
     """Add the views and clicks received in one week to the totals per event date and page.
 
-    Late events correct the dates they belong to. Only the dates that the load touches are read
-    and only its keys are written. A week that the table already holds is not added again.
+    Late events correct the dates they belong to. The table is divided by date, so only the files
+    of the dates that the load touches are read, and only its keys are written. A week that the
+    table already holds is not added again.
     """
     upsert = totals.open(daily_totals_layout())
     batch = Batch(f"week-{week.isoformat()}")

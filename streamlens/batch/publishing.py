@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, click_payload
-from streamlens.operators.routing import ByKey, InTurn
+from streamlens.operators.ranges import merge_ranges
+from streamlens.operators.routing import ByKey, InTurn, SamePartition
 from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch
 from streamlens.sources.topics import Topics
+from streamlens.storage import Location, materialize, materialize_measured, short_lived_scratch
+
+# A source is asked for this many offset ranges at a time, until it has been asked for all.
+RANGES_PER_READ = 512
+
+_CONTENT = ("msg_key", "msg_value", "broker_ts")
 
 
 class DeliveryError(RuntimeError):
@@ -34,6 +47,67 @@ def check_topic_size(topics: Topics, topic: str, published: int) -> None:
         raise DeliveryError(f"{published} messages were published, but {topic} holds {held}")
 
 
+@dataclass(frozen=True)
+class Receipts:
+    """Records in a folder which deliveries have been sent, so that no topic gets one twice.
+
+    Only a crash between a send to Kafka and its receipt can repeat a delivery.
+    """
+
+    folder: Location
+
+    def once(self, batch: Batch, send: Callable[[], int]) -> None:
+        """Call ``send``, which returns its number of messages, unless ``batch`` has a receipt."""
+        receipt = self.folder / f"{batch.writer}_{batch.number}.sent"
+        if not receipt.exists():
+            receipt.create_text(str(send()))
+
+    def messages(self) -> int:
+        """How many messages all deliveries had."""
+        names = (name for name in self.folder.names() if name.endswith(".sent"))
+        return sum(int((self.folder / name).read_text()) for name in names)
+
+
+def redeliver(
+    requests: DataFrame,
+    source: Topics,
+    topic: str,
+    target: Topics,
+    retry_topic: str,
+    delivery: str,
+    checkpoint: str,
+) -> None:
+    """Send each message that any of the ``requests`` selects to ``retry_topic``, once.
+
+    A request has a ``partition_id``, an inclusive ``start_offset`` and an exclusive ``end_offset``,
+    and a null bound is open. Messages keep their partition, order, key and value, and name their
+    old offset in a header. Ranges are merged first, and the source is asked for nothing between
+    them. Run again with the same ``delivery`` name and checkpoint, this sends only what is missing.
+    """
+    bounds = ("partition_id", "start_offset", "end_offset")
+    merged = materialize(merge_ranges(requests, *bounds))
+    receipts = Receipts(Location(requests.sparkSession, f"{checkpoint}/deliveries"))
+
+    def send(page: list[Row], batch: Batch) -> int:
+        ranges = {key: [row[1:] for row in own] for key, own in groupby(page, itemgetter(0))}
+        with short_lived_scratch(requests.sparkSession):
+            selected = source.read(topic, ranges).select(*MESSAGE_ID, *_CONTENT).distinct()
+            messages, seen = materialize_measured(
+                selected, count=F.count("*"), last=F.zeroifnull(F.max("partition_id"))
+            )
+            routing = SamePartition(seen["last"] + 1, order=["msg_offset"])
+            traced = messages.select("*", origin_headers("msg_offset"))
+            target.publish(retry_topic, traced, batch, routing)
+        return seen["count"]
+
+    remaining, number = merged, 0
+    while page := remaining.orderBy(*bounds).limit(RANGES_PER_READ).collect():
+        batch = Batch(delivery, number)
+        receipts.once(batch, partial(send, page, batch))
+        last = F.struct(*(F.lit(value).alias(name) for name, value in zip(bounds, page[-1])))
+        remaining, number = merged.where(F.struct(*bounds) > last), number + 1
+
+
 def publish_lines(
     lines: DataFrame,
     target: Topics,

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.ordered import counter_slices, running_max, scan
+
 BLOCK = "_block"
 _BLOCK_BITS = 6
 # Widths of the grids, in bits of a block number. Two cells of the last cover all 64-bit points.
 _GRID_BITS = (0, 8, 16, 24, 32, 40, 48, 57)
 _CELLS_PER_RANGE = 1024
-_PUSHED_CONDITIONS = 32
-_LEAST, _GREATEST = -(2**63), 2**63 - 1
+# Bound the size of a condition that is pushed into a scan.
+_PUSHED_LANES, _PUSHED_GAPS = 32, 32
+LEAST, GREATEST = -(2**63), 2**63 - 1
 
 
 def block_of(point: Column | str) -> Column:
@@ -45,22 +49,70 @@ def any_of(conditions: Sequence[Column]) -> Column:
     return conditions[0] if conditions else F.lit(False)
 
 
+def merge_ranges(ranges: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The fewest ranges that cover the same points. Open bounds become the extreme integers."""
+    bounded = _bounded(ranges, F.col(key), start, end)
+    gaps = _gaps(bounded)
+    last = bounded.groupBy("key").agg(F.max("end").alias("reach"), F.lit(GREATEST).alias("start"))
+    edges = counter_slices(gaps.unionByName(last), "start")
+    merged = scan(edges, ["key"], ["start"], opened=running_max("start", "before"))
+    return merged.where(F.isnotnull("opened")).select("key", "opened", "reach").toDF(key, start, end)
+
+
+def _bounded(ranges: DataFrame, key: Column, start: str, end: str) -> DataFrame:
+    """The longest range that is not empty, for each ``key`` and ``start``."""
+    bounds = F.coalesce(start, F.lit(LEAST)), F.coalesce(end, F.lit(GREATEST))
+    filled = ranges.select(key, *bounds).toDF("key", "start", "end").where("start < end")
+    return filled.groupBy("key", "start").agg(F.max("end").alias("end"))
+
+
+def _gaps(bounded: DataFrame) -> DataFrame:
+    """Each ``start`` that lies beyond the ``reach``, null at first, of all ranges before it."""
+    sliced = counter_slices(bounded, "start")
+    reached = scan(sliced, ["key"], ["start"], reach=running_max("end", "before"))
+    return reached.where("reach IS NULL OR reach < start").select("key", "reach", "start")
+
+
 def near_ranges(ranges: DataFrame, key: str, point: str, start: str, end: str) -> Column:
     """A condition that holds for every point inside the ``ranges``, and for few far from them.
 
-    It compares with literals only, so a scan can skip files by it. That takes one row for each
-    value of the integer ``key``, which must therefore have few, as a topic has partitions.
+    It compares with literals only, so a scan can skip files by it, and leaves out the widest gaps
+    between ranges too. The integer ``key`` must have few values, as a topic has partitions.
     """
-    lowest, highest = F.coalesce(start, F.lit(_LEAST)), F.coalesce(end, F.lit(_GREATEST))
-    spans = sorted(ranges.groupBy(key).agg(F.min(lowest), F.max(highest)).collect())
-    keys_each = len(spans) // _PUSHED_CONDITIONS + 1
-    conditions = []
-    for first in range(0, len(spans), keys_each):
-        keys, starts, ends = zip(*spans[first : first + keys_each])
-        conditions.append(
-            F.col(key).between(keys[0], keys[-1]) & F.col(point).between(min(starts), max(ends))
-        )
-    return any_of(conditions)
+    bounded = _bounded(ranges, F.col(key), start, end)
+    spans = sorted(bounded.groupBy("key").agg(F.min("start"), F.max("end")).collect())
+    if not spans:
+        return F.lit(False)
+    # Neighbouring keys share a lane if there are too many for a condition each.
+    first_key = spans[0][0]
+    width = 1 if len(spans) <= _PUSHED_LANES else (spans[-1][0] - first_key) // _PUSHED_LANES + 1
+    bounds: dict[int, list[int]] = {}
+    for lane, own in groupby(spans, lambda span: (span[0] - first_key) // width):
+        _, starts, ends = zip(*own)
+        bounds[lane] = [min(starts), max(ends)]
+
+    gaps = _gaps(_bounded(ranges, F.expr(f"(`{key}` - {first_key}) DIV {width}"), start, end))
+    widest = gaps.dropna().orderBy(F.col("reach").cast("double") - F.col("start"), "key", "start")
+    for lane, *gap in widest.limit(_PUSHED_GAPS).collect():
+        bounds[lane] += gap
+
+    def near(lane: int) -> Column:
+        low, edges = first_key + lane * width, sorted(bounds[lane])
+        inside = within(point, list(zip(edges[::2], edges[1::2])))
+        return F.col(key).between(low, low + width - 1) & inside
+
+    return any_of(list(map(near, bounds)))
+
+
+def within(point: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether ``start <= point < end`` for any of the ranges, as a search tree of literals."""
+
+    def search(own: Sequence[tuple[int, int]]) -> str:
+        around = f"`{point}` >= {own[0][0]} AND `{point}` < {max(end for _, end in own)}"
+        half = len(own) // 2
+        return f"{around} AND ({search(own[:half])} OR {search(own[half:])})" if half else around
+
+    return F.expr(search(sorted(ranges))) if ranges else F.lit(False)
 
 
 def ranges_by_block(
@@ -74,8 +126,8 @@ def ranges_by_block(
     """
     bounded = ranges.withColumns(
         {
-            "_first": block_of(F.coalesce(start, F.lit(_LEAST))),
-            "_last": block_of(F.coalesce(end, F.lit(_GREATEST))),
+            "_first": block_of(F.coalesce(start, F.lit(LEAST))),
+            "_last": block_of(F.coalesce(end, F.lit(GREATEST))),
         }
     ).where("_first <= _last")
     width = F.col("_last") - F.col("_first")

@@ -61,4 +61,12 @@ class ByKey:
         return number_rows(self.assign(messages, sent), "to_position", ["to_partition"], self.order)
 
 
+@dataclass(frozen=True)
+class SamePartition(ByKey):
+    """Leave each message in its ``partition_id``, in the ``order`` of the given columns."""
+
+    def assign(self, messages: DataFrame, sent: int = 0) -> DataFrame:
+        return messages.withColumn("to_partition", F.col("partition_id"))
+
+
 Routing = InTurn | ByKey

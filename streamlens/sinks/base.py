@@ -31,12 +31,14 @@ class Layout:
     Without ``keys`` rows are appended. With them a row replaces the stored row of its key, unless
     that has a greater ``version``. A batch may hold a key twice only if there is a version.
     ``row_id`` tells appended rows of one batch apart, for stores that cannot commit it at once.
+    A store of files keeps the values of ``partition_by`` apart, so that a read can skip some.
     """
 
     schema: StructType
     keys: Sequence[str] = ()
     version: Sequence[str] = ()
     row_id: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
     def one_per_key(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)

@@ -1,16 +1,24 @@
 """Retry-safe tables of plain Parquet.
 
 Each batch is written aside and then renamed into the table as one ``commit=...`` partition.
-Readers never see half a batch, a retry finds its partition in place, and a write costs only what
-the batch holds. Nothing is overwritten or deleted. Like a streaming checkpoint, a table needs a
-file system with atomic renames and has one writer at a time.
+Readers never see half a batch, a retry finds that its batch is in place, and a write costs only
+what the batch holds. Like a streaming checkpoint, a table needs a file system with atomic renames
+and has one writer at a time.
+
+A writer folds small commits into larger ones, and removes superseded commits after a retention
+period, so a table has a bounded number of folders however long its job runs. Only commits that the
+running application wrote itself are ever removed; :meth:`FolderTable.superseded` names the others.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,56 +28,53 @@ from streamlens.operators.ranking import latest_per_key
 from streamlens.sinks.base import Batch, BatchWriter, Layout
 from streamlens.storage import Location
 
+COMMIT = "commit"
+# How often a writer checks whether its table is due for compaction.
+COMMITS_PER_CHECK = 64
+# How long a superseded commit stays for the readers that began before it was superseded.
+RETENTION = timedelta(minutes=15)
+
 _LAYOUT_FILE = "_layout.json"
-_COMMIT = "commit"
-# Sorts after every writer's name, so a compaction directly follows the last commit that it covers.
+# In a compaction, the number of each writer's last batch that it covers.
+_BATCHES_FILE = "_batches.json"
+# Sorts after every writer's name, so a compaction follows the commit whose serial number it has.
 _COMPACTED = "~compacted"
-# How often a writer checks whether its keyed table is due for compaction.
-COMMITS_PER_CHECK = 64
 
+# The commits that this application wrote, each with the time since when it is superseded.
+_own_commits: dict[str, float | None] = {}
 
-class CommitFolder:
-    """A folder with one partition per batch, named by a serial number and the batch's identity."""
 
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
+@dataclass(frozen=True, order=True)
+class Commit:
+    """A partition: one batch, or a compaction of the commits from ``first`` up to ``serial``."""
 
-    def commits(self) -> list[str]:
-        """The names of the partitions, oldest first."""
-        return self.folder.names(f"{_COMMIT}=")
+    serial: int
+    label: str
 
-    def commits_of(self, batch: Batch) -> list[str]:
-        return [name for name in self.commits() if name.partition("_")[2] == _label(batch)]
+    @classmethod
+    def of(cls, batch: Batch, earlier: Sequence[Commit]) -> Commit:
+        return cls(_next_serial(earlier), _label(batch))
 
-    def holds(self, batch: Batch) -> bool:
-        return bool(self.commits_of(batch))
+    @classmethod
+    def compaction(cls, first: int, last: int) -> Commit:
+        return cls(last, f"{_COMPACTED}-{last - first:010d}")
 
-    def add(self, rows: DataFrame, batch: Batch) -> int:
-        """Commit ``rows`` as the next partition, and return its serial number."""
-        commits = self.commits()
-        serial = _serial(commits[-1]) + 1 if commits else 0
-        self.commit(rows, serial, _label(batch))
-        return serial
+    @property
+    def name(self) -> str:
+        return f"{COMMIT}={self.serial:010d}_{self.label}"
 
-    def commit(self, rows: DataFrame, serial: int, label: str) -> None:
-        draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path)
-        draft.rename(self.folder / f"{_COMMIT}={serial:010d}_{label}")
+    @property
+    def is_compaction(self) -> bool:
+        return self.label.startswith(_COMPACTED)
 
-    def read(self, schema: StructType, commits: list[str]) -> DataFrame:
-        """The rows of ``commits``, with a ``commit`` column that sorts in the order of writing."""
-        spark = self.folder.spark
-        schema = StructType([*schema.fields, StructField(_COMMIT, StringType())])
-        if not commits:
-            return no_rows(spark, schema)
-        paths = (f"{self.folder.path}/{name}" for name in commits)
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+    @property
+    def first(self) -> int:
+        if not self.is_compaction:
+            return self.serial
+        return self.serial - int(self.label.partition("-")[2] or self.serial)
 
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table, which the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    def is_of(self, batch: Batch) -> bool:
+        return self.label == _label(batch)
 
 
 def _label(batch: Batch) -> str:
@@ -78,42 +83,87 @@ def _label(batch: Batch) -> str:
     return f"{batch.writer}_{batch.number}"
 
 
-def _serial(commit: str) -> int:
-    return int(commit.removeprefix(f"{_COMMIT}=").partition("_")[0])
+def _next_serial(commits: Sequence[Commit]) -> int:
+    return commits[-1].serial + 1 if commits else 0
 
 
-class FolderTable:
-    """An append-only or keyed table.
+class CommitFolder:
+    """A folder with one partition per commit."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        names = (name.removeprefix(f"{COMMIT}=") for name in self.folder.names(f"{COMMIT}="))
+        return [Commit(int(serial), label) for serial, label in (n.split("_", 1) for n in names)]
 
-    The current row of a key is picked when the table is read. To keep that cheap, the writer of a
-    keyed table compacts it whenever the changes have grown as large as what they change.
-    """
+    def path_of(self, commit: Commit) -> str:
+        return f"{self.folder.path}/{commit.name}"
+
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
+        """Write ``rows`` to a new folder that readers do not see."""
+        draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        try:
+            arranged.write.parquet(draft.path, partitionBy=[*partition_by])
+        except Exception:
+            draft.discard()
+            raise
+        return draft
+
+    def publish(self, draft: Location, commit: Commit) -> None:
+        draft.rename(self.folder / commit.name)
+
+    def read(self, schema: StructType, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of ``commits``, with a ``commit`` column that sorts in the order of writing."""
+        return read_commits(self.folder, schema, list(map(self.path_of, commits)))
+
+
+def read_commits(base: Location, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The commits at ``paths`` in one scan, with the partitions below ``base`` as columns."""
+    schema = StructType([*schema.fields, StructField(COMMIT, StringType())])
+    if not paths:
+        return no_rows(base.spark, schema)
+    reader = base.spark.read.schema(schema).option("basePath", base.path)
+    return reader.parquet(*paths).select(*schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+class FolderTable:
+    """An append-only or keyed table. The current row of a key is picked when the table is read."""
 
     kind = "cumulative"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION) -> None:
         self.folder = Location(spark, path)
-        self._commits = CommitFolder(self.folder)
+        self.retention = retention
+        self._log = CommitFolder(self.folder)
         self._layout_file = self.folder / _LAYOUT_FILE
 
     def exists(self) -> bool:
         return self._layout_file.exists()
 
     def holds(self, batch: Batch) -> bool:
-        return self._commits.holds(batch)
+        return self._holds(batch, self._log.commits())
 
     def layout(self) -> Layout:
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         saved = json.loads(self._layout_file.read_text())
-        if saved["kind"] != self.kind:
-            raise ValueError(f"{self.folder.path} is a {saved['kind']} table, not {self.kind}")
-        return Layout(StructType.fromJson(saved["schema"]), saved["keys"], saved["version"])
+        if (kind := saved.pop("kind")) != self.kind:
+            raise ValueError(f"{self.folder.path} is a {kind} table, not {self.kind}")
+        return Layout(StructType.fromJson(saved.pop("schema")), **saved)
 
     def open(self, layout: Layout) -> BatchWriter:
         if not self.exists():
-            schema, keys, version = layout.schema.jsonValue(), [*layout.keys], [*layout.version]
-            saved = {"kind": self.kind, "schema": schema, "keys": keys, "version": version}
+            lists = {name: [*getattr(layout, name)] for name in ("keys", "version", "partition_by")}
+            saved = {"kind": self.kind, "schema": layout.schema.jsonValue(), **lists}
             self._layout_file.create_text(json.dumps(saved))
         elif _outline(self.layout()) != _outline(layout):
             raise ValueError(
@@ -121,54 +171,131 @@ class FolderTable:
             )
 
         def write(rows: DataFrame, batch: Batch) -> bool:
-            if self.holds(batch):
+            commits = self._log.commits()
+            if self._holds(batch, commits):
                 return False
-            serial = self._commits.add(layout.one_per_key(rows), batch)
-            if layout.keys and (serial + 1) % COMMITS_PER_CHECK == 0 and self._is_outgrown():
-                self.compact()
+            commit = Commit.of(batch, commits)
+            self._publish(self._log.draft(layout.one_per_key(rows), layout.partition_by), commit)
+            commits.append(commit)
+            if (commit.serial + 1) % COMMITS_PER_CHECK == 0:
+                self._fold(self._outgrown(self._live(commits)))
+                commits = self._log.commits()
+            self._expire(commits, self.retention)
             return True
 
         return write
 
+    def adopt(self, draft: Location, batch: Batch) -> None:
+        """Commit Parquet files that the library has just written in this table's layout."""
+        self._publish(draft, Commit.of(batch, self._log.commits()))
+
     def read(self) -> DataFrame:
-        return self._read(self._live(self._commits.commits()))
+        return self._read(self._live(self._log.commits()))
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._read(self._commits.commits_of(batch))
+        """The rows that the latest batch wrote, or an earlier one that has not expired."""
+        return self._read([commit for commit in self._log.commits() if commit.is_of(batch)])
+
+    def live_paths(self) -> list[str]:
+        """The folders of the commits that make up the table now."""
+        return list(map(self._log.path_of, self._live(self._log.commits())))
 
     def compact(self) -> None:
-        """Fold all commits into one, to keep reads fast. The writer may keep running meanwhile."""
-        live = self._live(self._commits.commits())
-        if len(live) > 1:
-            self._commits.commit(self._read(live).hint("rebalance"), _serial(live[-1]), _COMPACTED)
+        """Fold all commits into one, to keep reads fast."""
+        self._fold(self._live(self._log.commits()))
 
-    def superseded(self) -> list[str]:
-        """Folders whose files no new read needs, for a retention policy to empty."""
-        commits = self._commits.commits()
-        stale = commits[: len(commits) - len(self._live(commits))]
-        return [f"{self.folder.path}/{name}" for name in stale]
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be read from the table itself, its whole content."""
+        layout = self.layout()
+        self.replace(self._log.draft(rows.select(*layout.schema.names), layout.partition_by))
 
-    def _is_outgrown(self) -> bool:
-        live = self._live(self._commits.commits())
-        base, *changes = ((self.folder / name).size() for name in live)
-        return sum(changes) >= base
+    def replace(self, draft: Location) -> None:
+        """Like :meth:`adopt`, but in one step in place of all content, which expires at once."""
+        commits = self._log.commits()
+        self._supersede(commits, draft, Commit.compaction(0, _next_serial(commits)))
+        self.expire()
 
-    def _live(self, commits: list[str]) -> list[str]:
-        compactions = (place for place, name in enumerate(commits) if name.endswith(_COMPACTED))
-        return commits[max(compactions, default=0) :]
+    def expire(self) -> None:
+        """Remove this application's superseded commits without waiting for the retention."""
+        self._expire(self._log.commits(), timedelta(0))
 
-    def _read(self, commits: list[str]) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that no new read needs, and that may therefore be deleted."""
+        return list(map(self._log.path_of, self._stale(self._log.commits())))
+
+    def _holds(self, batch: Batch, commits: Sequence[Commit]) -> bool:
+        if any(commit.is_of(batch) for commit in commits):
+            return True
+        compactions = [commit for commit in self._live(commits) if commit.is_compaction]
+        return batch.number <= self._last_batches(compactions).get(batch.writer, -1)
+
+    def _last_batches(self, commits: Sequence[Commit]) -> dict[str, int]:
+        last: dict[str, int] = {}
+        for commit in commits:
+            if not commit.is_compaction:
+                writer, _, number = commit.label.rpartition("_")
+                last[writer] = int(number)
+            elif (record := self.folder / f"{commit.name}/{_BATCHES_FILE}").exists():
+                last |= json.loads(record.read_text())
+        return last
+
+    def _publish(self, draft: Location, commit: Commit) -> None:
+        self._log.publish(draft, commit)
+        _own_commits[self._log.path_of(commit)] = None
+
+    def _supersede(self, commits: Sequence[Commit], draft: Location, compaction: Commit) -> None:
+        (draft / _BATCHES_FILE).create_text(json.dumps(self._last_batches(commits)))
+        self._publish(draft, compaction)
+
+    def _outgrown(self, live: list[Commit]) -> list[Commit]:
+        """The commits from the first that is no larger than all later ones together.
+
+        Folding these leaves sizes that halve at least, and rewrites a row only when the commit
+        around it doubles.
+        """
+        sizes = [(self.folder / commit.name).size() for commit in live]
+        places = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return live[next(places, len(live)) :]
+
+    def _fold(self, commits: Sequence[Commit]) -> None:
+        if len(commits) > 1:
+            rows, partition_by = self._read(commits), self.layout().partition_by
+            draft = self._log.draft(rows if partition_by else rows.hint("rebalance"), partition_by)
+            self._supersede(commits, draft, Commit.compaction(commits[0].first, commits[-1].serial))
+
+    def _expire(self, commits: Sequence[Commit], retention: timedelta) -> None:
+        now = time.monotonic()
+        for commit in self._stale(commits):
+            path = self._log.path_of(commit)
+            # The latest batch stays even if it is folded, as its job may still read it back.
+            if path not in _own_commits or commit.serial == commits[-1].serial:
+                continue
+            since = _own_commits[path] = _own_commits[path] or now
+            if now - since >= retention.total_seconds():
+                (self.folder / commit.name).discard()
+                del _own_commits[path]
+
+    def _stale(self, commits: Sequence[Commit]) -> list[Commit]:
+        return sorted(set(commits) - set(self._live(commits)))
+
+    def _live(self, commits: Sequence[Commit]) -> list[Commit]:
+        live: list[Commit] = []
+        for commit in reversed(commits):
+            if not live or commit.serial < live[-1].first:
+                live.append(commit)
+        return live[::-1]
+
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
         layout = self.layout()
-        rows = self._commits.read(layout.schema, commits)
+        rows = self._log.read(layout.schema, commits)
         if layout.keys and len(commits) > 1:
-            rows = latest_per_key(rows, layout.keys, [*layout.version, _COMMIT])
-        return rows.drop(_COMMIT)
+            rows = latest_per_key(rows, layout.keys, [*layout.version, COMMIT])
+        return rows.drop(COMMIT)
 
 
 def _outline(layout: Layout) -> str:
-    columns = layout.schema.simpleString()
-    return f"{columns} keyed by {[*layout.keys]}, newest by {[*layout.version]}"
+    order = f"keyed by {[*layout.keys]}, newest by {[*layout.version]}"
+    return f"{layout.schema.simpleString()} {order}, divided by {[*layout.partition_by]}"
 
 
 class SnapshotTable(FolderTable):
@@ -176,8 +303,8 @@ class SnapshotTable(FolderTable):
 
     kind = "snapshot"
 
-    def _live(self, commits: list[str]) -> list[str]:
-        return commits[-1:]
+    def _live(self, commits: Sequence[Commit]) -> list[Commit]:
+        return list(commits[-1:])
 
 
 def existing_table(spark: SparkSession, path: str) -> FolderTable:

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.sinks.base import Batch, BatchWriter, Layout
+from streamlens.sinks.identity import version_text, with_row_ids
 
 CONNECTOR = "org.elasticsearch.spark.sql"
-_DOCUMENT_ID = "document_id"
+_DOCUMENT_ID, _VERSION = "document_id", "document_version"
+_MAX_ID_BYTES = 512
+# Runs in the index whenever a document's id exists. Its parameters are the new document.
+_REPLACE_UNLESS_NEWER = (
+    f"if (ctx._source.{_VERSION} != null "
+    f"&& ctx._source.{_VERSION}.compareTo(params.{_VERSION}) > 0) {{ ctx.op = 'noop' }} "
+    "else { for (name in %s) { ctx._source[name] = params[name] } }"
+)
 
 
 @dataclass(frozen=True)
 class SearchIndex:
     """The index or index pattern ``resource``, on the cluster at ``nodes`` (``host:port,...``).
 
-    A single key column is the document id, and several are hashed into one. Appended rows get
-    an id from their batch and ``row_id``, so that a retry overwrites instead of adding; without
-    a ``row_id`` they are written at least once. Versions decide within a batch, while between
-    batches the later write wins.
+    Every document has an id, so a retry overwrites instead of adding. A single key column is the
+    id itself where the index allows that; all other ids are digests. A row with a version is
+    written by a script that leaves a newer document alone, whichever batch brought it.
     """
 
     spark: SparkSession
@@ -30,30 +37,34 @@ class SearchIndex:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def open(self, layout: Layout) -> BatchWriter:
+        options = {"es.mapping.id": _DOCUMENT_ID, "es.mapping.exclude": _DOCUMENT_ID}
+        if layout.version:
+            options |= _scripted_upsert([*layout.schema.names, _VERSION])
+
         def write(rows: DataFrame, batch: Batch) -> None:
-            documents, options = layout.one_per_key(rows), self._options()
-            if layout.keys or layout.row_id:
-                documents = documents.withColumn(_DOCUMENT_ID, _document_id(layout, batch))
-                options |= {"es.mapping.id": _DOCUMENT_ID, "es.mapping.exclude": _DOCUMENT_ID}
-            documents.write.save(format=CONNECTOR, mode="append", **options)
+            documents = with_row_ids(rows, layout, batch, _DOCUMENT_ID)
+            if len(layout.keys) == 1:
+                key = F.col(layout.keys[0]).cast("string")
+                usable = F.when(F.octet_length(key).between(1, _MAX_ID_BYTES), key)
+                documents = documents.withColumn(_DOCUMENT_ID, F.coalesce(usable, _DOCUMENT_ID))
+            if layout.version:
+                documents = documents.withColumn(_VERSION, version_text(layout))
+            documents.write.save(format=CONNECTOR, mode="append", **options | self._options())
 
         return write
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(format=CONNECTOR, **self._options())
+        return self.spark.read.load(format=CONNECTOR, **self._options()).drop(_VERSION)
 
     def _options(self) -> dict[str, str]:
         return {"es.nodes": self.nodes, "es.resource": self.resource, **self.options}
 
 
-def _document_id(layout: Layout, batch: Batch) -> Column:
-    if not layout.keys:
-        return F.concat(F.lit(f"{batch.writer}-{batch.number}-"), _digest(layout.row_id))
-    if len(layout.keys) == 1:
-        return F.coalesce(F.col(layout.keys[0]).cast("string"), _digest(layout.keys))
-    return _digest(layout.keys)
-
-
-def _digest(columns: Sequence[str]) -> Column:
-    exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.sha2(F.to_json(F.struct(*columns), exact_times), 256)
+def _scripted_upsert(fields: list[str]) -> dict[str, str]:
+    return {
+        "es.write.operation": "upsert",
+        "es.update.retry.on.conflict": "5",
+        "es.update.script.lang": "painless",
+        "es.update.script.inline": _REPLACE_UNLESS_NEWER % fields,
+        "es.update.script.params": ",".join(f"{name}:{name}" for name in fields),
+    }

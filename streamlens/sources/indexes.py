@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import chain
 from typing import Protocol
-from urllib.parse import quote, unquote
+from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from streamlens.sinks.base import Store
-from streamlens.sinks.folders import FolderTable, no_rows
+from streamlens.operators.ranking import latest_per_key
+from streamlens.sinks.base import Batch, Layout, Store
+from streamlens.sinks.folders import COMMIT, CommitFolder, FolderTable, no_rows, read_commits
 from streamlens.sinks.search import SearchIndex
 from streamlens.sources.wildcards import wildcard_regex
 from streamlens.storage import Location
 
-_FOLDER_PREFIX = "index-"
+_FOLDER = "index"
+
+Tables = dict[str, FolderTable]
 
 
 class Indexes(Protocol):
@@ -36,26 +41,105 @@ class Indexes(Protocol):
 
 @dataclass(frozen=True)
 class FolderIndexes:
-    """Indexes kept as one Parquet table each under ``root``."""
+    """Indexes, or the sections of a lake, kept as one Parquet table each under ``root``.
+
+    However many there are, they are loaded, read and rewritten together, in one job or scan for
+    each kind of layout.
+    """
 
     spark: SparkSession
     root: str
 
     def index(self, name: str) -> FolderTable:
-        return FolderTable(self.spark, f"{self.root}/{_FOLDER_PREFIX}{quote(name, safe='')}")
+        return FolderTable(self.spark, f"{self.root}/{_FOLDER}={_escape(name)}")
 
     def names(self, pattern: str = "*") -> list[str]:
-        folders = Location(self.spark, self.root).names(_FOLDER_PREFIX)
-        names = (unquote(folder.removeprefix(_FOLDER_PREFIX)) for folder in folders)
-        return [name for name in names if re.fullmatch(wildcard_regex(pattern), name)]
+        folders = Location(self.spark, self.root).names(f"{_FOLDER}=")
+        names = (unquote_plus(name.partition("=-")[2].replace("~", "%")) for name in folders)
+        return [name for name in names if re.fullmatch(wildcard_regex(pattern), name, re.DOTALL)]
 
     def scan(self, pattern: str, fields: StructType) -> DataFrame:
+        tables = {name: self.index(name) for name in self.names(pattern)}
         documents = no_rows(self.spark, fields).select(F.lit("").alias("index_name"), "*")
-        for name in self.names(pattern):
-            stored = self.index(name).read().withColumn("index_name", F.lit(name))
-            documents = documents.union(_conform(stored, fields))
+        for layout, alike in _compatible(tables):
+            documents = documents.union(_conform(self._read_together(layout, alike), fields))
         return documents
 
+    def load(
+        self, documents: DataFrame, names: Sequence[str], batch: Batch, keys: Sequence[str] = ()
+    ) -> None:
+        """Write the documents whose ``index_name`` is one of ``names`` to those indexes."""
+        layout = Layout(documents.drop("index_name").schema, keys)
+        tables = {name: table for name in names if not (table := self.index(name)).holds(batch)}
+        with self._drafts(documents, tables) as drafts:
+            for table, draft in drafts:
+                table.open(layout)
+                table.adopt(draft, batch)
+
+    def rewrite(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace each of these indexes, in one step, by what ``change`` leaves of it.
+
+        ``change`` gets the documents of several indexes at once, with their ``index_name``.
+        """
+        for layout, alike in _compatible({name: self.index(name) for name in names}):
+            with self._drafts(change(self._read_together(layout, alike)), alike) as drafts:
+                for table, draft in drafts:
+                    table.replace(draft)
+
+    def _read_together(self, layout: Layout, tables: Tables) -> DataFrame:
+        paths = [table.live_paths() for table in tables.values()]
+        schema = StructType([*layout.schema, StructField(_FOLDER, StringType())])
+        rows = read_commits(Location(self.spark, self.root), schema, list(chain(*paths)))
+        if layout.keys and any(len(own) > 1 for own in paths):
+            rows = latest_per_key(rows, [_FOLDER, *layout.keys], [*layout.version, COMMIT])
+        name = F.url_decode(F.translate(F.substr(_FOLDER, F.lit(2)), "~", "%"))
+        return rows.select(name.alias("index_name"), *layout.schema.names)
+
+    @contextmanager
+    def _drafts(
+        self, documents: DataFrame, tables: Tables
+    ) -> Iterator[list[tuple[FolderTable, Location]]]:
+        """Divides documents in one write, and yields each of the tables with its part."""
+        escaped = F.regexp_replace(F.url_encode("index_name"), "[*]", "%2A")
+        folder = F.concat(F.lit("-"), F.translate(escaped, "%", "~"))
+        wanted = documents.where(F.col("index_name").isin(*tables))
+        placed = wanted.withColumn(_FOLDER, folder).drop("index_name")
+        divided = CommitFolder(Location(self.spark, self.root)).draft(placed, [_FOLDER])
+        try:
+            parts = [divided / f"{_FOLDER}={_escape(name)}" for name in tables]
+            for part in parts:
+                part.make_folder()
+            yield list(zip(tables.values(), parts))
+        finally:
+            divided.discard()
+
+
+def _escape(name: str) -> str:
+    """``name`` as a partition value that is not empty and that Spark leaves as it is."""
+    return "-" + quote_plus(name).replace("~", "%7E").replace("%", "~")
+
+
+def _compatible(tables: Tables) -> list[tuple[Layout, Tables]]:
+    """Groups of tables that one scan can read, each with a layout that has all of their fields."""
+    groups: list[tuple[Layout, Tables]] = []
+    for name, table in tables.items():
+        own = table.layout()
+        group = next((group for group in groups if _can_merge(group[0], own)), None)
+        if group is None:
+            groups.append(group := (own, {}))
+        shared, members = group
+        members[name] = table
+        for column in own.schema:
+            if column.name not in shared.schema.names:
+                shared.schema.add(column)
+    return groups
+
+
+def _can_merge(first: Layout, second: Layout) -> bool:
+    common = set(first.schema.names) & set(second.schema.names)
+    same_types = all(first.schema[name].dataType == second.schema[name].dataType for name in common)
+    return same_types and replace(second, schema=first.schema) == first
+
 
 @dataclass(frozen=True)
 class SearchIndexes:

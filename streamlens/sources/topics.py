@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import zip_longest
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.ranges import any_of
+from streamlens.operators.ranges import GREATEST, any_of, within
 from streamlens.operators.routing import InTurn, Routing
 from streamlens.schemas import ENVELOPE, PARTITION
-from streamlens.sinks.base import Batch, write_batch
-from streamlens.sinks.folders import CommitFolder, FolderTable
+from streamlens.sinks.base import Batch, Store, write_batch
+from streamlens.sinks.folders import Commit, CommitFolder, FolderTable, no_rows
 from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.wildcards import wildcard_regex
 from streamlens.storage import Location, short_lived_scratch
 
 Start = Literal["latest", "earliest"]
-# Per partition, the first offset to read and the first offset not to read.
-OffsetRanges = Mapping[int, tuple[int, int]]
+# Per partition, any number of pairs of the first offset to read and the first not to read.
+OffsetRanges = Mapping[int, Sequence[tuple[int, int]]]
 
 _FIRST_START = Batch("first-start")
+# How the Kafka connector spells the two ends of a partition.
+_EARLIEST, _LATEST = -2, -1
 
 
 class TopicSource(Protocol):
@@ -42,7 +46,7 @@ class Topics(TopicSource, Protocol):
     """Topics that can also be read as a table, and published to."""
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
-        """The messages that a topic holds now, or only those within ``ranges``."""
+        """The messages that a topic holds now, or only those within ``ranges``, once each."""
 
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
@@ -52,11 +56,17 @@ class Topics(TopicSource, Protocol):
 
 @dataclass(frozen=True)
 class Feed:
-    """What a streaming job reads: a ``topic`` of a ``source``, from a ``start`` position."""
+    """What a streaming job reads: a ``topic`` of a ``source``, from a ``start`` position.
+
+    With a ``progress`` store, the job logs the offsets of each batch there under the name
+    ``consumer``, once the batch's output is written.
+    """
 
     source: TopicSource
     topic: str
     start: Start = "latest"
+    progress: Store | None = None
+    consumer: str = "streamlens"
 
     def __post_init__(self) -> None:
         if self.start not in ("latest", "earliest"):
@@ -83,14 +93,13 @@ class KafkaTopics:
         return _from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
-        options = self._read_options(**_subscription(topic))
-        if ranges is not None:
-            options = self._read_options(
-                assign=json.dumps({topic: list(ranges)}),
-                startingOffsets=json.dumps({topic: {p: start for p, (start, _) in ranges.items()}}),
-                endingOffsets=json.dumps({topic: {p: end for p, (_, end) in ranges.items()}}),
-            )
-        return _from_kafka(self.spark.read.load(format="kafka", **options))
+        if ranges is None:
+            return self._read(**_subscription(topic))
+        # The connector takes one range per partition, so the n-th ranges of all are one read.
+        disjoint = {partition: _disjoint(own) for partition, own in ranges.items()}
+        layers = (dict(zip(disjoint, layer)) for layer in zip_longest(*disjoint.values()))
+        reads = [self._read_layer(topic, layer) for layer in layers]
+        return reduce(DataFrame.union, reads) if reads else no_rows(self.spark, ENVELOPE)
 
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
@@ -105,6 +114,18 @@ class KafkaTopics:
                 routed = routing.assign(_completed(messages), sent=batch.number)
             _to_kafka(routed).write.save(format="kafka", mode="append", **options)
 
+    def _read_layer(self, topic: str, ranges: Mapping[int, tuple[int, int] | None]) -> DataFrame:
+        starts = {p: own[0] if own[0] >= 0 else _EARLIEST for p, own in ranges.items() if own}
+        ends = {p: own[1] if own[1] < GREATEST else _LATEST for p, own in ranges.items() if own}
+        return self._read(
+            assign=json.dumps({topic: list(starts)}),
+            startingOffsets=json.dumps({topic: starts}),
+            endingOffsets=json.dumps({topic: ends}),
+        )
+
+    def _read(self, **specific: str) -> DataFrame:
+        return _from_kafka(self.spark.read.load(format="kafka", **self._read_options(**specific)))
+
     def _read_options(self, **specific: str) -> dict[str, str]:
         common = {
             "kafka.bootstrap.servers": self.servers,
@@ -114,6 +135,17 @@ class KafkaTopics:
         return {**common, **self.options, **specific}
 
 
+def _disjoint(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The fewest ranges that hold the same offsets, none of which is negative."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        elif end > max(start, 0):
+            merged.append((start, end))
+    return merged
+
+
 def _subscription(topic: str) -> dict[str, str]:
     if "*" in topic:
         return {"subscribePattern": wildcard_regex(*topic.split(","))}
@@ -172,10 +204,9 @@ class FolderTopics:
         messages = self._messages(topic).read()
         if ranges is None:
             return messages
-        offset = F.col("msg_offset")
         selections = [
-            (F.col("partition_id") == partition) & (offset >= start) & (offset < end)
-            for partition, (start, end) in ranges.items()
+            (F.col("partition_id") == partition) & within("msg_offset", own)
+            for partition, own in ranges.items()
         ]
         return messages.where(any_of(selections))
 
@@ -183,9 +214,10 @@ class FolderTopics:
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
     ) -> None:
         log = CommitFolder(Location(self.spark, f"{self.root}/{topic}"))
-        if log.holds(batch):
+        commits = log.commits()
+        if any(commit.is_of(batch) for commit in commits):
             return
-        ends = _end_offsets(log, routing.partitions)
+        ends = _end_offsets(log, commits, routing.partitions)
         first_offset = F.get(F.lit(ends), F.col("to_partition").cast("int"))
         envelope = {
             "topic": F.lit(topic),
@@ -195,7 +227,8 @@ class FolderTopics:
         }
         with short_lived_scratch(self.spark):
             placed = routing.place(_completed(messages), sent=sum(ends))
-            log.add(placed.withColumns(envelope).select(*ENVELOPE.names), batch)
+            draft = log.draft(placed.withColumns(envelope).select(*ENVELOPE.names))
+        log.publish(draft, Commit.of(batch, commits))
 
     def _messages(self, topic: str) -> ParquetSource:
         return ParquetSource(self.spark, f"{self.root}/{topic}", ENVELOPE, self.options)
@@ -227,9 +260,9 @@ def _completed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _end_offsets(log: CommitFolder, partitions: int) -> list[int]:
+def _end_offsets(log: CommitFolder, unread: Sequence[Commit], partitions: int) -> list[int]:
     """The next offset of each partition, from no more of the newest commits than it takes."""
-    unread, ends, reach = log.commits(), {}, 1
+    ends, reach = {}, 1
     while unread and not ends.keys() >= set(range(partitions)):
         newest = log.read(ENVELOPE, unread[-reach:]).groupBy("partition_id")
         ends = dict(newest.agg(F.max("msg_offset") + 1).collect()) | ends

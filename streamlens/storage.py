@@ -63,6 +63,10 @@ class Location:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def discard(self) -> None:
+        """Delete this with all below it. Only for what this application has made itself."""
+        self._files.delete(self._handle, True)
+
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
@@ -131,7 +135,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[Location]:
         yield folder
     finally:
         _enclosing_scratch.reset(outer)
-        folder._files.delete(folder._handle, True)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

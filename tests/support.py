@@ -7,6 +7,7 @@ import io
 import json
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -27,6 +28,11 @@ from streamlens.sources.topics import Feed, FolderTopics
 from streamlens.streaming.job import UNTIL_DRAINED
 
 MONDAY = datetime(2025, 3, 3)
+# Lets tests read the size of a small job's state from its progress report.
+STATE_IS_COUNTED = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+}
 
 
 def at(minutes: float = 0, **more: float) -> datetime:
@@ -81,6 +87,33 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the plan of everything that is written, streamed or collected within a block."""
+    plans, kind = [], type(spark.range(0))
+
+    def recording(action):
+        def recorded(rows):
+            plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple"))
+            return action(rows)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "collect", recording(kind.collect))
+        for writer in ("write", "writeStream"):
+            patch.setattr(kind, writer, property(recording(getattr(kind, writer).fget)))
+        yield plans
+
+
+def spoil(file: Path) -> None:
+    """Corrupt the rows of a Parquet file but not its statistics, so that it can only be skipped."""
+    content = file.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(content[:4] + b"\xff" * (len(content) - 4 - footer) + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def messages(spark: SparkSession, *values) -> DataFrame:
     """The values as consecutive messages of one partition; a tuple is taken as a whole message."""
     rows = [v if isinstance(v, tuple) else message(v, offset) for offset, v in enumerate(values)]
@@ -190,12 +223,7 @@ class LiveTopic:
 
     def start(self, start_job, *arguments, start="earliest", **options):
         feed = Feed(self.source, "feed", start)
-        settings = {
-            "spark.sql.shuffle.partitions": "2",
-            # Tests read the size of a job's state from its progress report.
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
-        }
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, STATE_IS_COUNTED):
             return start_job(feed, *arguments, checkpoint=self.checkpoint, **options)
 
     def run(self, start_job, *arguments, **options):

@@ -3,19 +3,31 @@
 The corrupted payloads are made up for the tests.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.batch import catch_up, index_upkeep, lake_upkeep, validation
+from streamlens.batch import catch_up, erasure, index_upkeep, lake_upkeep, publishing, validation
 from streamlens.operators.payloads import profile_records
 from streamlens.schemas import DOCUMENT_FIELDS
 from streamlens.sinks.base import Batch, write_batch
 from streamlens.sources.indexes import FolderIndexes
 from streamlens.sources.tables import TABLE_SCHEMAS
 from streamlens.streaming.replay import CrashOnce, PlannedCrash
-from tests.support import MONDAY, at, event, frame, message, messages, people, person, rows_of
+from tests.support import (
+    MONDAY,
+    at,
+    event,
+    frame,
+    message,
+    messages,
+    ordered,
+    people,
+    person,
+    rows_of,
+    spoil,
+)
 
 
 def test_catch_up_finishes_the_same_range_after_a_crash(spark, table):
@@ -101,3 +113,74 @@ def test_validation_stores_each_message_on_exactly_one_side(spark, table):
         ("bad_user_id", True, b'{"user_id":"4","action":"click"}'),
         ("unreadable", False, b'{"action": "click"'),
     ]
+
+
+def test_a_load_reads_no_file_of_the_dates_that_it_leaves_alone(spark, table, tmp_path):
+    views = [(0, at(), at()), (1, at(days=1), at(days=1)), (2, at(), at(days=7))]
+    rows = [(n, 1, time, "/a", "view", 0, received) for n, time, received in views]
+    events, totals = frame(spark, rows, TABLE_SCHEMAS["click_archive"]), table("totals")
+    first, second = lake_upkeep.received_weeks(events)
+    lake_upkeep.merge_weekly_load(events, first, totals)
+    (untouched,) = tmp_path.rglob("event_date=2025-03-04/*.parquet")
+    untouched.write_text("corrupted for the test")
+    lake_upkeep.merge_weekly_load(events, second, totals)
+    assert rows_of(totals.read().where("event_date = '2025-03-03'"), "view_count") == [(2,)]
+
+
+def test_nothing_between_two_requested_ranges_is_read(spark, topic, tmp_path, monkeypatch):
+    for _ in range(3):
+        topic.send(*(event(user) for user in range(100)))
+    spoil(topic.folder / "100.parquet")
+    wanted = [(1, 0, None, 2), (2, 0, 1, 3), (3, 0, 3, 4), (4, 0, 299, None), (5, 0, 150, 120)]
+    requests = frame(spark, [*wanted, (6, 7, None, None)], TABLE_SCHEMAS["replay_requests"])
+    found = catch_up.backfill(requests, topic.source.read("feed"))
+    assert rows_of(found, "msg_offset") == [(0,), (1,), (1,), (2,), (3,), (299,)]
+
+    monkeypatch.setattr(publishing, "RANGES_PER_READ", 1)
+    for _ in range(2):
+        ends = topic.source, "feed", topic.source, "retries"
+        publishing.redeliver(requests, *ends, "first", str(tmp_path / "progress"))
+    sent = topic.source.read("retries").select("msg_offset", publishing.origin("msg_offset"))
+    assert sorted(sent.collect()) == list(enumerate([0, 1, 2, 3, 299]))
+
+
+def test_thinning_keeps_recent_snapshots_and_the_last_of_each_day(spark, table, tmp_path):
+    documents = [
+        ("a", 9, 1, at(hours=1)),
+        ("b", 1, 2, at(hours=2)),
+        ("c", 1, 3, at(hours=25)),
+        ("e", None, 4, at(hours=26)),
+        ("d", None, 4, at(hours=26)),
+        ("f", 1, 5, at(hours=27)),
+        ("g", 1, 6, at(hours=27)),
+    ]
+    index = table("index")
+    write_batch(index, frame(spark, documents, TABLE_SCHEMAS["click_snapshots"]), Batch("restore"))
+    for _ in range(2):
+        assert index_upkeep.thin_snapshots(index, timedelta(hours=2)) == []
+        on_disk = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+        assert rows_of(index.read(), "doc_id") == rows_of(on_disk, "doc_id") == [*zip("bcdg")]
+
+
+def test_erasure_rewrites_only_sections_with_a_match_and_leaves_no_trace(spark, tmp_path):
+    accounts = "user_id BIGINT, email STRING"
+    leaving = frame(spark, [(1, " Gone@example.com"), (2, "shared@example.com"), (3, "")], accounts)
+    staying = frame(spark, [(4, "SHARED@example.com")], accounts)
+    rows = [("mixed", 1, "gone@EXAMPLE.com "), ("emptied", 2, "gone@example.com")]
+    kept = [("clean", 4, "shared@example.com"), *[("mixed", None, "")] * 2]
+    stores = {name: FolderIndexes(spark, str(tmp_path / name)) for name in ("lake", "people")}
+    dump = frame(spark, rows + kept, f"index_name STRING, {accounts}")
+    for store in stores.values():
+        store.load(dump, ["clean", "emptied", "mixed"], Batch("restore"))
+    clean_files = set(tmp_path.glob("*/*clean/*/*.parquet"))
+
+    def erase():
+        by_user, by_email = ({name: store} for name, store in stores.items())
+        return erasure.erase_accounts(leaving, staying, by_user, by_email)
+
+    first, counts = erase(), [("clean", 1, 0, 1), ("emptied", 1, 1, 0), ("mixed", 3, 1, 2)]
+    assert rows_of(first.report) == [(name, *count) for name in stores for count in counts]
+    files = set(tmp_path.rglob("*.parquet"))
+    assert first.leftovers == [] and len(clean_files & files) == 2
+    assert rows_of(spark.read.parquet(*map(str, files))) == ordered(row[1:] for row in kept * 2)
+    assert rows_of(erase().report, "erased") == [(0,)] * 4

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from streamlens.operators.ranges import GREATEST, LEAST
 from streamlens.operators.routing import InTurn
 from streamlens.schemas import ENVELOPE
 from streamlens.sinks.base import Batch, Layout
 from streamlens.sinks.search import SearchIndex
 from streamlens.sources.indexes import SearchIndexes
 from streamlens.sources.topics import KafkaTopics
-from tests.support import MONDAY, frame, rows_of
+from tests.support import MONDAY, at, frame, rows_of
 
 KAFKA_RECORD = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -89,12 +90,26 @@ def test_kafka_gets_a_wildcard_as_a_pattern(spark, serve):
 
 def test_kafka_reads_only_the_partitions_that_have_a_range(spark, serve):
     asked = serve(frame(spark, [], KAFKA_RECORD))
-    KafkaTopics(spark, "broker:9092").read("clicks", {0: (5, 8), 2: (1, 3)})
+    KafkaTopics(spark, "broker:9092").read("clicks", {0: [(5, 8)], 1: [(4, 4)], 2: [(1, 3)]})
     assert "subscribe" not in asked and json.loads(asked["assign"]) == {"clicks": [0, 2]}
     assert json.loads(asked["startingOffsets"]) == {"clicks": {"0": 5, "2": 1}}
     assert json.loads(asked["endingOffsets"]) == {"clicks": {"0": 8, "2": 3}}
 
 
+def test_kafka_is_asked_once_for_each_requested_offset_and_for_no_other(spark, monkeypatch):
+    asked = []
+
+    def load(reader, startingOffsets, endingOffsets, **options):
+        starts, ends = (json.loads(bounds)["clicks"] for bounds in (startingOffsets, endingOffsets))
+        asked.append({int(partition): (starts[partition], ends[partition]) for partition in starts})
+        return frame(spark, [], KAFKA_RECORD)
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    ranges = {0: [(90, GREATEST), (5, 8), (7, 12), (30, 20)], 1: [(LEAST, 3)]}
+    KafkaTopics(spark, "broker:9092").read("clicks", ranges)
+    assert asked == [{0: (5, 12), 1: (-2, 3)}, {0: (90, -1)}]
+
+
 def test_kafka_gets_an_even_deal_and_one_producer_per_ordered_partition(spark, saves):
     numbers = spark.range(0, 60, numPartitions=4).withColumn("msg_value", F.expr("string(id)"))
     topics = KafkaTopics(spark, "broker:9092")
@@ -119,6 +134,32 @@ def test_the_key_is_the_document_id_and_a_batch_sends_its_newest_version(spark,
     assert (options["es.nodes"], options["es.resource"]) == ("search:9200", "people")
 
 
+def test_an_upsert_lets_the_index_compare_versions_across_batches(spark, saves):
+    oldest_first = [(None, 5), (at(days=-30_000), 5), (at(), -1), (at(), 9), (at(), 10), (at(1e-7), 0)]
+    index = SearchIndex(spark, "search:9200", "people")
+    schema = StructType.fromDDL("email STRING, time TIMESTAMP, n INT")
+    upsert = index.open(Layout(schema, ["email"], ["time", "n"]))
+    for number, version in enumerate(oldest_first):
+        upsert(frame(spark, [("a@example.com", *version)], schema), Batch("job", number))
+    sent, options = [document.document_version for _, [document] in saves], saves[0][0]
+    assert sent == sorted(set(sent))
+    assert options["es.write.operation"] == "upsert"
+    assert options["es.update.script.params"].split(",") == [
+        f"{name}:{name}" for name in (*schema.names, "document_version")
+    ]
+    guard = "ctx._source.document_version.compareTo(params.document_version) > 0) { ctx.op = 'noop'"
+    assert guard in options["es.update.script.inline"]
+
+
+def test_equal_appended_rows_get_ids_of_their_own_that_survive_a_retry(spark, saves):
+    rows = frame(spark, [(1, {"a": "b"})] * 3 + [(None, None)], "n INT, tags MAP<STRING, STRING>")
+    append = SearchIndex(spark, "search:9200", "log").open(Layout(rows.schema))
+    for number, tasks in [(0, 1), (0, 3), (1, 1)]:
+        append(rows.repartition(tasks), Batch("job", number))
+    first, retry, second = ({row.document_id: row.n for row in sent} for _, sent in saves)
+    assert len(first) == 4 and first == retry and not first.keys() & second.keys()
+
+
 def test_appended_documents_keep_their_ids_only_in_a_retry(spark, saves):
     rows = frame(spark, [(1,), (None,)], "user_id INT")
     append = SearchIndex(spark, "search:9200", "log").open(Layout(rows.schema, row_id=["user_id"]))

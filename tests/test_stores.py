@@ -1,12 +1,14 @@
 """Folder tables, folder topics, the database table, the console and scratch space."""
 
 import uuid
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamlens.operators.routing import InTurn
 from streamlens.plans.workspace import new_database
@@ -14,7 +16,7 @@ from streamlens.sinks import folders
 from streamlens.sinks.base import Batch, Layout, write_batch
 from streamlens.sinks.console import print_batch
 from streamlens.sinks.database import DatabaseTable
-from streamlens.sinks.folders import SnapshotTable
+from streamlens.sinks.folders import FolderTable, SnapshotTable
 from streamlens.sources.indexes import FolderIndexes
 from streamlens.sources.topics import Feed, FolderTopics
 from streamlens.storage import materialize, shared_root, short_lived_scratch
@@ -69,6 +71,35 @@ def test_a_keyed_table_compacts_itself_once_its_changes_outgrow_it(spark, table,
     assert rows_of(index.read().groupBy("batch").count()) == [(2, 4998), (3, 2)]
 
 
+@pytest.mark.parametrize("kind, keys", [(FolderTable, []), (FolderTable, ["id"]), (SnapshotTable, [])])
+def test_many_batches_leave_few_folders_and_a_retry_is_still_known(
+    spark, tmp_path, rows, monkeypatch, kind, keys
+):
+    monkeypatch.setattr(folders, "COMMITS_PER_CHECK", 4)
+    log, most_folders = kind(spark, str(tmp_path), retention=timedelta(0)), 0
+    write, written = log.open(Layout(rows().schema, keys)), [(n % 7, str(n)) for n in range(32)]
+    for number, row in enumerate(written):
+        write(rows(row), Batch("writer", number))
+        most_folders = max(most_folders, len(list(tmp_path.glob("commit=*"))))
+    assert most_folders <= 7
+    assert write(rows((0, "again")), Batch("writer", 31)) is False
+    assert rows_of(log.read_batch(Batch("writer", 31))) == written[-1:]
+    assert kind is SnapshotTable or log.holds(FIRST) and not log.holds(Batch("successor"))
+    kept = 1 if kind is SnapshotTable else 7 if keys else 32
+    assert rows_of(log.read()) == sorted(written[-kept:])
+
+
+def test_commits_of_another_application_are_listed_but_never_removed(table, rows, monkeypatch):
+    log = table("log")
+    write_batch(log, rows((1, "theirs")), FIRST)
+    monkeypatch.setattr(folders, "_own_commits", {})
+    write_batch(log, rows((2, "ours")), SECOND)
+    log.rewrite(log.read().where("id = 2"))
+    (leftover,) = log.superseded()
+    assert leftover.endswith("writer_0") and Path(leftover).is_dir()
+    assert rows_of(log.read()) == [(2, "ours")] and log.holds(SECOND)
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(table, rows):
     index = table("index")
     write_batch(index, rows((1, "old")), FIRST, keys=["id"])
@@ -102,6 +133,17 @@ def test_a_pattern_reads_the_matching_indexes_whatever_their_fields(spark, tmp_p
     assert rows_of(indexes.scan("log.", rows().schema)) == []
 
 
+def test_many_keyed_indexes_are_read_in_one_scan(spark, tmp_path, rows):
+    indexes, names = FolderIndexes(spark, str(tmp_path)), ["", "a b+c", "é~%2F*", "1", "x=y:z"]
+    dump = frame(spark, [(name, 1, "old") for name in names], "index_name STRING, id INT, label STRING")
+    indexes.load(dump, names, FIRST, keys=["id"])
+    write_batch(indexes.index("1"), rows((1, "new")), SECOND, keys=["id"])
+    found = indexes.scan("*", rows().schema)
+    assert rows_of(found) == sorted((name, 1, "new" if name == "1" else "old") for name in names)
+    assert plan_of(found).count("ReadSchema") == 1
+    assert len(indexes.scan("a*", rows().schema).inputFiles()) == 1
+
+
 def test_offsets_run_on_across_batches_and_can_be_read_by_range(spark, tmp_path):
     topics = FolderTopics(spark, str(tmp_path))
     for batch, letters in [(FIRST, "abcd"), (SECOND, "e"), (SECOND, "e"), (THIRD, "fgh")]:
@@ -110,7 +152,7 @@ def test_offsets_run_on_across_batches_and_can_be_read_by_range(spark, tmp_path)
     stored = rows_of(topics.read("letters"), "msg_offset", "partition_id", "msg_value")
     assert stored == [(*divmod(n, 3), letter.encode()) for n, letter in enumerate("abcdefgh")]
 
-    ranged = topics.read("letters", {0: (1, 2), 1: (1, 99), 2: (1, 1)})
+    ranged = topics.read("letters", {0: [(1, 2)], 1: [(2, 99), (1, 3)], 2: [(1, 1)]})
     assert rows_of(ranged, "msg_value") == [(b"d",), (b"e",), (b"h",)]
     assert "GreaterThanOrEqual(msg_offset,1)" in plan_of(ranged)
     assert topics.read("unknown").isEmpty()
@@ -143,6 +185,22 @@ def test_database_upserts_are_repeatable_and_leave_no_staging_table(spark, rows)
     assert rows_of(spark.read.jdbc(url, own_tables)) == [("TOTALS",)]
 
 
+def test_database_keys_may_be_null_or_long_and_an_older_version_loses(spark):
+    schema, long = StructType.fromDDL("url STRING, version INT"), "é" * 50_000
+    pages = DatabaseTable(spark, new_database(spark), "pages")
+    upsert = pages.open(Layout(schema, ["url"], ["version"]))
+    upsert(frame(spark, [(None, 1), (long, 10), ("a", 1), ("a", 2)], schema), FIRST)
+    upsert(frame(spark, [(None, 2), (long, 9), ("a ", 0)], schema), SECOND)
+    assert rows_of(pages.read()) == [("a", 2), ("a ", 0), (long, 10), (None, 2)]
+
+
+def test_a_database_appends_equal_rows_but_no_retry(spark, rows):
+    log = DatabaseTable(spark, new_database(spark), "log", column_types={"label": "VARCHAR(9)"})
+    for batch in (FIRST, FIRST, SECOND):
+        write_batch(log, rows((1, "a"), (1, "a"), (None, None)), batch)
+    assert rows_of(log.read()) == [(1, "a")] * 4 + [(None, None)] * 2
+
+
 def test_a_database_table_needs_a_plain_name(spark):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(spark, "jdbc:unused", "totals; DROP TABLE totals")
