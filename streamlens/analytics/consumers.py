@@ -44,6 +44,17 @@ def consumer_positions(commits: DataFrame, messages: DataFrame) -> DataFrame:
     return followed.join(partitions, "topic").join(last, [*CURSOR], "left")
 
 
+def logged_batches(progress: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of a job's own progress log, each with its ``offset_lag`` to the partition's end."""
+    ends = messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("latest_offset"))
+    return lookup_join(progress, materialize(ends), PARTITION).select(
+        *("consumer", "topic", "batch_id", "partition_id", "start_offset", "end_offset"),
+        "rows_read",
+        (F.col("latest_offset") - F.col("end_offset")).alias("offset_lag"),
+        "committed_at",
+    )
+
+
 def _probe_offsets(probes: DataFrame, at: str, ledger: DataFrame, **totals: Running) -> DataFrame:
     """Add to each probe the running ``totals`` of its partition, just before the offset ``at``."""
     place = F.col(at).alias("msg_offset")

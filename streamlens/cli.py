@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import addresses
 from streamlens.addresses import open_indexes, open_store, open_topics
+from streamlens.analytics.consumers import backlog
 from streamlens.analytics.profiles import dashboard
 from streamlens.analytics.topics import message_ledger, partition_summary
-from streamlens.batch.publishing import publish_lines
+from streamlens.batch.index_upkeep import thin_snapshots
+from streamlens.batch.publishing import publish_lines, redeliver
 from streamlens.operators.payloads import payload_text
 from streamlens.plans.catalog import PLANS
 from streamlens.schemas import DIRECTORY_DOCUMENT, MESSAGE_ID
@@ -35,6 +38,8 @@ from streamlens.streaming import (
     users,
     windows,
 )
+from streamlens.streaming.documents import start_document_index
+from streamlens.streaming.flows import start_service_to_directory
 from streamlens.streaming.ingestion import polling_requests, start_api_poller
 from streamlens.streaming.job import EVERY_5_SECONDS, UNTIL_DRAINED, Job
 
@@ -47,6 +52,7 @@ JOBS: dict[str, Callable[..., Job]] = {
     "click-totals-after-archive": click_totals.start_click_totals_after_archive,
     "daily-click-totals": click_totals.start_daily_click_totals,
     "profile-directory": profiles.start_profile_directory,
+    "profile-sync": profiles.start_profile_sync,
     "profile-records": profiles.start_profile_records,
     "recent-profiles": profiles.start_recent_profiles,
     "tail": landing.start_topic_tail,
@@ -85,6 +91,7 @@ _OPTION_KINDS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "str": ("TEXT", lambda spark, text: text),
     "Sequence[str]": ("TEXT;TEXT", lambda spark, text: [part.strip() for part in text.split(";")]),
     "int": ("NUMBER", lambda spark, text: int(text)),
+    "bool": ("yes|no", lambda spark, text: {"yes": True, "no": False}[text]),
     "timedelta": ("SECONDS", lambda spark, text: timedelta(seconds=float(text))),
     "Store": ("ADDRESS", open_store),
     "SnapshotTable": ("FOLDER", SnapshotTable),
@@ -100,7 +107,9 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
         for parameter in _job_parameters(start_job)
         if (text := getattr(args, parameter.name)) is not None
     }
-    feed = Feed(open_topics(spark, args.source), args.topic, args.start)
+    source, progress = open_topics(spark, args.source), args.progress
+    log = open_store(spark, progress) if progress else None
+    feed = Feed(source, args.topic, args.start, log, args.consumer or args.job)
     start_job(feed, **arguments).await_termination()
 
 
@@ -117,6 +126,23 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
     ).await_termination()
 
 
+def sync_service(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Poll a profile service into a topic and keep its directory up to date, until stopped."""
+    stores = (open_store(spark, own) for own in (args.index, args.unpublished, args.quarantine))
+    topics = open_topics(spark, args.target)
+    start_service_to_directory(
+        args.endpoint, topics, args.topic, *stores, args.checkpoint, args.trigger
+    ).await_termination()
+
+
+def index_documents(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add every click event and profile record to one search index, once."""
+    source = open_topics(spark, args.source)
+    feeds = (Feed(source, topic, args.start) for topic in (args.clicks, args.profiles))
+    stores = open_store(spark, args.index), open_store(spark, args.quarantine)
+    start_document_index(*feeds, *stores, args.checkpoint, args.trigger).await_termination()
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each JSON-lines click log that appears in a folder, once."""
     stores = open_store(spark, args.events), open_store(spark, args.quarantine)
@@ -127,14 +153,28 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the lines of text files to a topic, dealt out in turn over its partitions."""
     lines, target = read_lines(spark, args.path), open_topics(spark, args.target)
-    publish_lines(lines, target, args.topic, Batch(args.name or uuid.uuid4().hex), args.partitions)
+    delivery = Batch(args.name or uuid.uuid4().hex)
+    publish_lines(lines, target, args.topic, delivery, args.partitions, not args.unordered)
+
+
+def send_again(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the messages in a Parquet table of offset ranges to a retry topic, each once."""
+    source, target = open_topics(spark, args.source), open_topics(spark, args.target)
+    requests = spark.read.parquet(args.ranges)
+    redeliver(requests, source, args.topic, target, args.retry_topic, args.name, args.checkpoint)
+
+
+def show_backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how far a job is behind, from the log that it keeps when given --progress."""
+    messages = open_topics(spark, args.source).read(args.topic)
+    _deliver(backlog(open_store(spark, args.progress).read(), messages), args)
 
 
 def read(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read what a topic holds now, or given offset ranges of it."""
-    ranges = {partition: (start, end) for partition, start, end in args.range}
-    if len(ranges) < len(args.range):
-        raise ValueError("give at most one range for each partition")
+    ranges = defaultdict(list)
+    for partition, start, end in args.range:
+        ranges[partition].append((start, end))
     messages = open_topics(spark, args.source).read(args.topic, ranges or None)
     _deliver(messages.select(*MESSAGE_ID, "broker_ts", payload_text().alias("payload")), args)
 
@@ -164,9 +204,16 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*table.superseded(), sep="\n")
 
 
+def thin(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep only recent click snapshots and one a day, and list the folders left to delete."""
+    index, retention = existing_table(spark, args.table), timedelta(hours=args.hours)
+    print(*thin_snapshots(index, retention), sep="\n")
+
+
 def run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job or report over a folder of captured tables."""
-    _deliver(PLANS[args.plan](spark, args.data_dir), args)
+    options = {"drill": args.drill} if "drill" in args else {}
+    _deliver(PLANS[args.plan](spark, args.data_dir, **options), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -196,6 +243,15 @@ def build_parser() -> argparse.ArgumentParser:
     polling.add_argument("--partitions", type=int, default=3)
     polling.add_argument("--trigger", default=EVERY_5_SECONDS)
 
+    stores = ("--index", "--quarantine", "--checkpoint")
+    syncing = command("sync-service", sync_service, "--target", "--topic", "--unpublished", *stores)
+    syncing.add_argument("endpoint")
+    syncing.add_argument("--trigger", default=EVERY_5_SECONDS)
+
+    indexing = command("index", index_documents, "--source", "--clicks", "--profiles", *stores)
+    indexing.add_argument("--start", choices=["latest", "earliest"], default="latest")
+    indexing.add_argument("--trigger", default=EVERY_5_SECONDS, help=f"or {UNTIL_DRAINED}")
+
     ingesting = command("ingest", ingest, "--events", "--quarantine", "--checkpoint")
     ingesting.add_argument("folder")
     ingesting.add_argument("--trigger", default=EVERY_5_SECONDS, help=f"or {UNTIL_DRAINED}")
@@ -204,6 +260,11 @@ def build_parser() -> argparse.ArgumentParser:
     publishing.add_argument("path")
     publishing.add_argument("--partitions", type=int, default=3)
     publishing.add_argument("--name", help="a folder topic takes a delivery of this name only once")
+    publishing.add_argument("--unordered", action="store_true", help="send from all tasks at once")
+
+    ends = ("--source", "--topic", "--target", "--retry-topic")
+    command("redeliver", send_again, *ends, "--name", "--checkpoint").add_argument("ranges")
+    _add_output_options(command("backlog", show_backlog, "--source", "--topic", "--progress"))
 
     reading = command("read", read, "--source", "--topic")
     reading.add_argument(
@@ -224,6 +285,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_output_options(command("dashboard", show_dashboard, "--indexes", "--pattern"))
     command("compact", compact).add_argument("table")
 
+    thinning = command("thin", thin)
+    thinning.add_argument("table")
+    thinning.add_argument("--hours", type=float, default=48, help="how long all snapshots stay")
+
     showing = command("show", show)
     showing.add_argument("table")
     showing.add_argument("--view", choices=VIEWS)
@@ -233,6 +298,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in PLANS.items():
         running = plans.add_parser(name, **_help(plan))
         running.add_argument("data_dir")
+        if "drill" in inspect.signature(plan).parameters:
+            running.add_argument("--drill", action="store_true", help="crash once and recover")
         _add_output_options(running)
     return parser
 
@@ -262,6 +329,8 @@ def _add_job_options(parser: argparse.ArgumentParser, start_job: Callable[..., J
     parser.add_argument("--source", required=True, metavar="ADDRESS")
     parser.add_argument("--topic", required=True)
     parser.add_argument("--start", choices=["latest", "earliest"], default="latest")
+    parser.add_argument("--progress", metavar="ADDRESS", help="log each batch's offsets there")
+    parser.add_argument("--consumer", help="the job's name in that log; default: that of the job")
     for parameter in _job_parameters(start_job):
         required = parameter.default is parameter.empty
         parser.add_argument(

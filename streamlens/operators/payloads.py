@@ -99,18 +99,21 @@ def profile_records(
     messages: DataFrame,
     fields: Mapping[str, str] = DOCUMENT_FIELDS,
     payload_schema: StructType = PROFILE_PAYLOAD,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """One row per element of each profile message's ``results``.
 
     A row has the message's columns except its value, the element's position as ``record_no``,
     and one column per entry of ``fields``, which maps names to dotted paths in the record.
-    Only those paths of ``payload_schema`` are parsed.
+    Only those paths of ``payload_schema`` are parsed. With ``keep_empty``, a message without
+    records has one row whose ``record_no`` is null.
     """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     schema = prune(payload_schema, (f"results.{path}" for path in fields.values()))
     envelope = [name for name in messages.columns if name != "msg_value"]
     return (
         messages.select(*envelope, parse_object(payload_text(), schema).alias("_payload"))
-        .select(*envelope, F.posexplode("_payload.results").alias("record_no", "_record"))
+        .select(*envelope, explode("_payload.results").alias("record_no", "_record"))
         .withColumns({name: F.col(f"_record.{path}") for name, path in fields.items()})
         .drop("_record")
     )

@@ -11,6 +11,7 @@ from streamlens.operators.ordered import counter_slices, running_sum, scan
 
 # 2 ** 14 HyperLogLog registers: at most 16 KiB a sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 64
 
 
 def distinct_sketch(value: Column | str) -> Column:
@@ -32,6 +33,19 @@ def frequent_items(weighted: DataFrame, item: str, weight: str, counters: int) -
     return heaviest.withColumn(weight, F.col(weight) - excess)
 
 
+def sketched_counts(rows: DataFrame, item: str, tracked: int) -> DataFrame:
+    """A few rows, each with a part of the ``total`` of rows and its frequent ``items``.
+
+    Each task fills a sketch of a fixed size, so no count per distinct item is kept or shuffled.
+    An item's ``count`` is too high by at most ``3 / tracked`` of the total, and an item that is
+    not listed has at most twice that.
+    """
+    tasks = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    items = F.call_function("approx_top_k", F.col(item), F.lit(tracked), F.lit(tracked))
+    parts = rows.withColumn("_tasks", tasks).groupBy("_tasks")
+    return parts.agg(F.count("*").alias("total"), items.alias("items")).drop("_tasks")
+
+
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
     """Per key, the least integer ``value`` at or below which lie ``percent`` of its values.
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.batch import lake_upkeep, validation
+from streamlens.batch import erasure, lake_upkeep, validation
+from streamlens.functions.clock import utc_date
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, value_bytes
 from streamlens.plans.workspace import new_table, replay_clicks
 from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch
+from streamlens.sources.indexes import FolderIndexes
 from streamlens.sources.tables import load_table
 from streamlens.storage import scratch
 from streamlens.streaming import lake, landing
@@ -39,10 +41,13 @@ def click_lake_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.lake_events(spark, folder)
 
 
-def click_fanout_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What three outputs of one stream hold per daily batch, after a crash between two of them."""
+def click_fanout_exactly_once(spark: SparkSession, data_dir: str, drill: bool = True) -> DataFrame:
+    """What three outputs of one stream hold per daily batch.
+
+    As a ``drill``, the job crashes between two of the writes of its second batch.
+    """
     sinks = {
-        "click": CrashOnce(new_table(spark), batch_number=1),
+        "click": CrashOnce(new_table(spark), batch_number=1 if drill else None),
         "other": new_table(spark),
         "rejected": new_table(spark),
     }
@@ -70,3 +75,25 @@ def daily_totals_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for week in weeks + weeks[-1:]:
         lake_upkeep.merge_weekly_load(events, week, totals)
     return totals.read()
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each section of the lake and of the indexes lost when robots' accounts were erased."""
+
+    def stored(table: str, section: Column) -> FolderIndexes:
+        rows = load_table(spark, data_dir, table).withColumn("index_name", section.cast("string"))
+        names = [name for (name,) in rows.select("index_name").distinct().collect()]
+        store = FolderIndexes(spark, scratch(spark).path)
+        store.load(rows, names, Batch("restore"))
+        return store
+
+    accounts, is_bot = load_table(spark, data_dir, "user_accounts"), F.col("is_bot").eqNullSafe(True)
+    return erasure.erase_accounts(
+        leaving=accounts.where(is_bot),
+        staying=accounts.where(~is_bot),
+        by_user={
+            "lake": stored("click_archive", utc_date("received_at")),
+            "snapshots": stored("click_snapshots", utc_date("processed_at")),
+        },
+        by_email={"profiles": stored("profile_documents", F.col("index_name"))},
+    ).report

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.operators.lookups import HotKeys
 from streamlens.plans.workspace import new_snapshot, new_table, replay_clicks
 from streamlens.sources.tables import load_table
 from streamlens.streaming import estimates, joins, users, windows
@@ -27,7 +28,7 @@ def closed_window_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts per page of the ten-minute windows that the watermark has closed."""
     counts, untimely = new_table(spark), new_table(spark)
     start = windows.start_closed_page_windows
-    replay_clicks(spark, data_dir, start, counts, untimely).with_restart()
+    replay_clicks(spark, data_dir, start, counts, untimely).in_clock_order(restart=True)
     return counts.read()
 
 
@@ -55,7 +56,8 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def finished_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of timely events that the watermark has closed, each emitted once."""
     finished, untimely = new_table(spark), new_table(spark)
-    replay_clicks(spark, data_dir, users.start_finished_sessions, finished, untimely).in_one_run()
+    start = users.start_finished_sessions
+    replay_clicks(spark, data_dir, start, finished, untimely).in_clock_order()
     return finished.read()
 
 
@@ -76,8 +78,9 @@ def events_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_click_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item views paired with their user's clicks on the item in the next ten minutes."""
-    pairs = new_table(spark)
-    replay_clicks(spark, data_dir, joins.start_view_click_pairs, pairs).in_one_run()
+    pairs, start = new_table(spark), joins.start_view_click_pairs
+    floods = HotKeys.find(load_table(spark, data_dir, "click_messages"), ["msg_value"])
+    replay_clicks(spark, data_dir, start, pairs, expect_floods=floods is not None).in_clock_order()
     return pairs.read()
 
 
@@ -85,7 +88,7 @@ def views_without_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item views that their user did not follow with a click on the item within ten minutes."""
     unanswered = new_table(spark)
     replay = replay_clicks(spark, data_dir, joins.start_unanswered_views, unanswered)
-    replay.in_one_run()
+    replay.in_clock_order()
     joins.flush_unanswered_views(spark, unanswered, replay.checkpoint)
     return unanswered.read()
 
@@ -93,5 +96,5 @@ def views_without_click(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most clicked URLs, from a fixed number of counters: all with 0.2% of the clicks."""
     summary = new_snapshot(spark)
-    replay_clicks(spark, data_dir, estimates.start_url_summary, summary).in_one_run()
+    replay_clicks(spark, data_dir, estimates.start_url_summary, summary).in_clock_order()
     return estimates.heavy_urls(summary.read())

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlens.analytics import consumers, producers, topics
-from streamlens.batch import catch_up
-from streamlens.plans.workspace import new_table
+from streamlens.batch import catch_up, publishing
+from streamlens.plans.workspace import new_table, new_topics, replay_clicks
 from streamlens.sinks.base import Batch, write_batch
 from streamlens.sources.tables import load_table
+from streamlens.sources.topics import FolderTopics
+from streamlens.storage import scratch
+from streamlens.streaming.click_totals import start_click_totals
+from streamlens.streaming.replay import by_offset_range
 
 
 def _captures(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -110,3 +115,37 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     while catch_up.catch_up(messages, commits, intents, results):
         continue
     return results.read()
+
+
+def offset_ranges_redeliver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A retry topic that has each message of the requested offset ranges once, as read back."""
+    target = new_topics(spark)
+    publishing.redeliver(
+        load_table(spark, data_dir, "replay_requests"),
+        FolderTopics(spark, data_dir),
+        "click_messages.parquet",
+        target,
+        "retries",
+        delivery="requests",
+        checkpoint=scratch(spark).path,
+    )
+    return target.read("retries").select(
+        "partition_id",
+        publishing.origin("msg_offset"),
+        F.col("msg_offset").alias("new_offset"),
+        F.hex("msg_key").alias("key_hex"),
+        F.hex("msg_value").alias("value_hex"),
+    )
+
+
+def click_counter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click counter's own log of what each batch read, and how far behind that left it."""
+    messages = load_table(spark, data_dir, "click_messages")
+    totals, log, backlog = new_table(spark), new_table(spark), new_table(spark)
+
+    def store_backlog() -> None:
+        write_batch(backlog, consumers.backlog(log.read(), messages), Batch("stopped"))
+
+    replay = replay_clicks(spark, data_dir, start_click_totals, totals, progress=log)
+    replay.day_by_day(schedule=by_offset_range, at_stop=store_backlog)
+    return consumers.logged_batches(log.read(), messages).drop("consumer", "topic")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from streamlens.analytics import profiles as reports
 from streamlens.batch import index_upkeep, validation
-from streamlens.plans.workspace import new_snapshot, new_table, replay_profiles
+from streamlens.plans.workspace import new_database, new_snapshot, new_table, replay_profiles
 from streamlens.schemas import DOCUMENT_FIELDS
 from streamlens.sinks.base import Batch, write_batch
+from streamlens.sinks.database import DatabaseTable
 from streamlens.sources.indexes import FolderIndexes
 from streamlens.sources.tables import load_table
 from streamlens.storage import scratch
 from streamlens.streaming import estimates
 from streamlens.streaming import profiles as jobs
+from streamlens.streaming.replay import CrashOnce
 
 # The name of the live index. The names of its other generations start with it.
 LIVE_INDEX = "profiles"
@@ -134,3 +136,23 @@ def index_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     winners, index = index_upkeep.consolidate(_generations(spark, data_dir)), new_table(spark)
     write_batch(index, winners, Batch("consolidation"), keys=["email"])
     return index.read()
+
+
+def profile_database_sync(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    log_table: str = "profile_log",
+    directory_table: str = "profile_directory",
+    drill: bool = True,
+) -> DataFrame:
+    """The profile directory kept in a database, with each address's count in the log beside it.
+
+    Without a JDBC ``url`` this uses an in-memory Derby database, which only works in local mode.
+    As a ``drill``, the job crashes after it has logged its first batch.
+    """
+    url = url or new_database(spark)
+    log = CrashOnce(DatabaseTable(spark, url, log_table), batch_number=0 if drill else None)
+    directory = DatabaseTable(spark, url, directory_table)
+    replay_profiles(spark, data_dir, jobs.start_profile_sync, log, directory).with_restart()
+    return jobs.logged_directory(log.read(), directory.read())

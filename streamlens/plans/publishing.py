@@ -17,9 +17,16 @@ from streamlens.sources.indexes import FolderIndexes
 from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.tables import load_table, table_source
 from streamlens.storage import scratch
-from streamlens.streaming import flows, ingestion, landing
+from streamlens.streaming import documents, flows, ingestion, landing
 from streamlens.streaming.job import Job
-from streamlens.streaming.replay import Replay, on_topic, sittings, sized_for
+from streamlens.streaming.replay import (
+    Replay,
+    Unbatched,
+    captured_feed,
+    on_topic,
+    sittings,
+    sized_for,
+)
 
 
 def round_robin_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +122,16 @@ def click_lines_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         return flows.run_lines_to_totals(
             lines, new_topics(spark), "lines", new_table(spark), scratch(spark).path
         )
+
+
+def search_index_append_once(spark: SparkSession, data_dir: str, drill: bool = True) -> DataFrame:
+    """One index of all click events and profile records, each once under an id of its origin.
+
+    As a ``drill``, the job crashes in the middle of a batch, and later runs again from scratch.
+    """
+    index, quarantine = Unbatched(new_table(spark), 0 if drill else None), new_table(spark)
+    profiles = captured_feed(table_source(spark, data_dir, "profile_messages"))
+    starter = on_topic(documents.start_document_index, profiles, index, quarantine)
+    for _ in range(2 if drill else 1):
+        Replay(table_source(spark, data_dir, "click_messages"), starter).in_one_run()
+    return index.read()

@@ -16,6 +16,8 @@ OPEN_COLUMNS = {
     "click_count_history": ("processed_at",),
     "click_stream_dedup": ("partition_id", "msg_offset"),
     "api_responses_to_topic": ("partition_id", "msg_offset"),
+    "click_counter_progress": ("committed_at",),
+    "search_index_append_once": ("doc_id",),
     "events_to_topic": ("payload",),
     "topic_rekey_by_user": ("new_partition", "new_offset"),
 }

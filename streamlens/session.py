@@ -30,8 +30,11 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_BYTES_PER_PARTITION = 1 << 20
 
+_own_defaults: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 # One lock per session. A stream's batches run on a session of their own, so they never wait for
 # the block that started the stream.
 _settings_locks: WeakKeyDictionary[SparkSession, AbstractContextManager] = WeakKeyDictionary()
@@ -48,12 +51,18 @@ def build_session(
     spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
     defaults = dict(_SQL_DEFAULTS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     for name, value in unset_in(spark, defaults).items():
         spark.conf.set(name, value)
+        _own_defaults.setdefault(spark, {})[name] = value
     return spark
 
 
+def is_chosen(spark: SparkSession, name: str) -> bool:
+    """Whether a setting has a value other than what :func:`build_session` gave it."""
+    return spark.conf.get(name, None) not in (None, _own_defaults.get(spark, {}).get(name))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all of its tasks in one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import utc_date
 from streamlens.operators.payloads import click_events, has_email, profile_records
-from streamlens.operators.summaries import distinct_sketch, frequent_items
+from streamlens.operators.summaries import distinct_sketch, frequent_items, sketched_counts
 from streamlens.sinks.base import Batch, Layout, Store
 from streamlens.sinks.folders import SnapshotTable
 from streamlens.sources.topics import Feed
 from streamlens.storage import cached
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
+_TRACKED_PER_COUNTER = 15
+
 
 def start_email_sketches(
     feed: Feed, sketches: Store, checkpoint: str, trigger: str = EVERY_5_SECONDS
@@ -49,8 +51,9 @@ def start_url_summary(
 ) -> Job:
     """Keep approximate click counts of the most clicked URLs in a fixed number of counters.
 
-    ``all_clicks`` is exact. An ``approx_clicks`` is never too high, and is too low by at most
-    ``all_clicks / (counters + 1)``, for any order of messages and any cut into batches.
+    Each task reduces its clicks to a sketch, and these are merged into the stored summary.
+    ``all_clicks`` is exact. With ``unit = all_clicks / counters``, an ``approx_clicks`` is at most
+    0.2 units too high and 1.4 too low, for any order of messages and any cut into batches.
     """
     job = Job(checkpoint, trigger)
     events = click_events(job.follow(feed), ["page_url"], action="click")
@@ -63,16 +66,19 @@ def start_url_summary(
         if summary.holds(batch):
             return
         before = summary.read()
-        with cached(rows.groupBy("page_url").agg(F.count("*").alias("approx_clicks"))) as new:
-            parts = new.select("approx_clicks").union(before.agg(F.max("all_clicks")))
-            all_clicks = parts.agg(F.sum("approx_clicks")).first()[0]
-            weighted = new.union(before.drop("all_clicks"))
+        with cached(sketched_counts(rows, "page_url", _TRACKED_PER_COUNTER * counters)) as new:
+            totals = new.select("total").union(before.agg(F.max("all_clicks")))
+            all_clicks = totals.agg(F.sum("total")).first()[0]
+            weighted = before.drop("all_clicks").union(new.select(F.inline("items")))
             merged = frequent_items(weighted, "page_url", "approx_clicks", counters)
             replace(merged.withColumn("all_clicks", F.lit(all_clicks).cast("long")), batch)
 
     return job.for_each_batch("summary", clicks, merge)
 
 
-def heavy_urls(summary: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The URLs that are certain to have at least ``min_share`` of all clicks."""
+def heavy_urls(summary: DataFrame, min_share: float = 0.0012) -> DataFrame:
+    """The URLs estimated at ``min_share`` of all clicks or more.
+
+    With the defaults, those are all that truly have 0.2% and none that has less than 0.1%.
+    """
     return summary.where(F.col("approx_clicks") >= F.col("all_clicks") * min_share)

@@ -1,8 +1,9 @@
 """Bounding a job's state by event time, without losing an event.
 
 A watermark alone drops late events silently, and one device with a clock that runs ahead makes all
-others late. Events are therefore first checked against their broker time. Those too far from it go
-to a side output, and the watermark only sees the rest.
+others late. Events are therefore first checked against their broker time, and the watermark only
+sees the timely ones. Even those fall behind it when their partition or file lags. Both kinds go to
+a side output, with the ``reason`` "untimely" or "late", so that every event is counted or set aside.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import HOUR, SECOND, interval, micros, micros_between
 from streamlens.operators.payloads import click_events
-from streamlens.sinks.base import Store
+from streamlens.sinks.base import Batch, Layout, Store
 from streamlens.sources.topics import Feed
 from streamlens.streaming.job import Job
 
@@ -27,7 +28,7 @@ def is_timely(tolerance: timedelta) -> Column:
 
 
 def lossless_delay(tolerance: timedelta, margin: timedelta = SECOND) -> str:
-    """A watermark delay that drops no timely event, if messages arrive in broker order.
+    """A watermark delay that no timely event falls behind, if messages arrive in broker order.
 
     Such an event is at most twice the tolerance behind an earlier one. Spark also drops a row that
     lies exactly on the watermark, hence the ``margin``; a window ends later and can do without.
@@ -35,12 +36,34 @@ def lossless_delay(tolerance: timedelta, margin: timedelta = SECOND) -> str:
     return interval(2 * tolerance + margin)
 
 
+def with_reason(events: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Add the ``reason`` for which each event would be set aside."""
+    return events.withColumn("reason", F.when(is_timely(tolerance), "late").otherwise("untimely"))
+
+
+def set_aside(
+    job: Job, events: DataFrame, store: Store, tolerance: timedelta, deadline: Column
+) -> None:
+    """Have ``job`` store the events that are untimely, or whose ``deadline`` has been passed."""
+    rows = with_reason(events, tolerance)
+    append = store.open(Layout(rows.schema))
+
+    def is_left_out(row: Column, watermark: Column) -> Column:
+        return (row["reason"] == "untimely") | (row["deadline"] <= watermark)
+
+    def write(left_out: DataFrame, batch: Batch) -> None:
+        append(left_out.drop("deadline"), batch)
+
+    job.alongside(rows.withColumn("deadline", deadline), write, is_left_out)
+
+
 def timed_events(
     job: Job,
     feed: Feed,
     fields: Sequence[str],
     untimely: Store | None = None,
     tolerance: timedelta = HOUR,
+    deadline: Column | None = None,
     *,
     action: str | None = None,
     margin: timedelta = SECOND,
@@ -48,13 +71,13 @@ def timed_events(
     """The ``event_ts`` and ``fields`` of the feed's events that have a time.
 
     Without an ``untimely`` store these are all such events, and state is kept for ever. With one,
-    they are the timely events under a watermark, and ``job`` appends the other messages to it.
+    they are the timely events under a watermark, and ``job`` sets the other messages aside there.
+    ``deadline`` is when the first window of an event closes.
     """
     messages = job.follow(feed)
     events = click_events(messages, ["event_ts", *fields], action)
     if untimely is None:
         return events.where(F.isnotnull("event_ts")).select("event_ts", *fields)
-    set_aside = click_events(messages, ["event_ts"], action).where(~is_timely(tolerance))
-    job.append("untimely", set_aside, untimely)
+    set_aside(job, click_events(messages, ["event_ts"], action), untimely, tolerance, deadline)
     timely = events.where(is_timely(tolerance)).select("event_ts", *fields)
     return timely.withWatermark("event_ts", lossless_delay(tolerance, margin))

@@ -1,4 +1,4 @@
-"""Whole flows, from a producer through a new topic to a result, run until their input is drained.
+"""Whole flows, from a producer through a new topic to a result.
 
 A flow keeps the progress of all its stages under one checkpoint. Run again with the same one, it
 picks up where it stopped and does nothing twice.
@@ -7,30 +7,95 @@ picks up where it stopped and does nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamlens.analytics.profiles import dashboard
-from streamlens.batch.publishing import check_topic_size, publish_lines
+from streamlens.batch.publishing import Receipts, check_topic_size, publish_lines
 from streamlens.sinks.base import Batch, Store
+from streamlens.sinks.folders import FolderTable
+from streamlens.sources.http import FetchPolicy, Transport, http_get
 from streamlens.sources.indexes import Indexes
 from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.topics import Feed, Topics
+from streamlens.storage import Location
 from streamlens.streaming.click_totals import start_click_totals
-from streamlens.streaming.ingestion import is_publishable, start_response_publisher
-from streamlens.streaming.job import UNTIL_DRAINED
+from streamlens.streaming.ingestion import (
+    is_publishable,
+    polling_requests,
+    start_api_poller,
+    start_response_publisher,
+)
+from streamlens.streaming.job import EVERY_5_SECONDS, UNTIL_DRAINED, Job
 from streamlens.streaming.profiles import record_order, start_profile_directory
 
 
 def run_lines_to_totals(
-    lines: DataFrame, topics: Topics, topic: str, totals: Store, checkpoint: str
+    lines: DataFrame,
+    topics: Topics,
+    topic: str,
+    totals: Store,
+    checkpoint: str,
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Publish click log lines, consume the topic from its beginning and return clicks per user."""
-    publish_lines(lines, topics, topic, Batch("lines"), keep_order=False)
-    check_topic_size(topics, topic, lines.count())
+    """Publish click log lines, consume the topic from its beginning and return clicks per user.
+
+    Each ``delivery`` adds to the totals once. One without a name is known by its rows, so only
+    the very same lines count as a repeat. The topic must hold just what was delivered.
+    """
+    checksum = F.sum(F.xxhash64(*lines.columns).cast("decimal(20, 0)"))
+    count, content = lines.agg(F.count("*"), checksum).first()
+    batch = Batch(delivery or f"lines-{count}-{content}")
+
+    def send() -> int:
+        publish_lines(lines, topics, topic, batch, keep_order=False)
+        return count
+
+    receipts = Receipts(Location(lines.sparkSession, f"{checkpoint}/deliveries"))
+    receipts.once(batch, send)
+    check_topic_size(topics, topic, receipts.messages())
     feed = Feed(topics, topic, "earliest")
     start_click_totals(feed, totals, checkpoint, UNTIL_DRAINED).await_termination()
     return totals.read()
 
 
+def start_service_to_directory(
+    endpoint: str,
+    topics: Topics,
+    topic: str,
+    index: Store,
+    unpublished: Store,
+    quarantine: Store,
+    checkpoint: str,
+    trigger: str = EVERY_5_SECONDS,
+    requests: DataFrame | None = None,
+    policy: FetchPolicy = FetchPolicy(),
+    transport: Transport = http_get,
+) -> Job:
+    """Poll a profile service into a topic and keep the directory of it, both until stopped.
+
+    ``requests`` is a stream of the calls to make to ``endpoint``, by default one a second. Failed
+    and empty answers go to ``unpublished``, and records without an address to ``quarantine``. The
+    ``index`` can be read at any time. If either part fails, awaiting the job stops the other.
+    """
+    if requests is None:
+        requests = polling_requests(topics.spark, [endpoint])
+    job = start_api_poller(
+        requests.withColumn("endpoint", F.lit(endpoint)),
+        topics,
+        topic,
+        FolderTable(topics.spark, f"{checkpoint}/call_log"),
+        f"{checkpoint}/poller",
+        trigger,
+        policy=policy,
+        transport=transport,
+        unpublished=unpublished,
+    )
+    feed = Feed(topics, topic, "earliest")
+    return job.followed_by(
+        lambda: start_profile_directory(feed, index, quarantine, f"{checkpoint}/directory", trigger)
+    )
+
+
 def run_api_to_dashboard(
     responses: ParquetSource,
     topics: Topics,

@@ -79,17 +79,22 @@ def start_api_poller(
     partitions: int = 3,
     policy: FetchPolicy = FetchPolicy(),
     transport: Transport = http_get,
+    unpublished: Store | None = None,
 ) -> Job:
     """Make a stream of requests from the executors, and publish each successful answer.
 
     A call cannot be replayed, so every answer is first committed to ``call_log`` and published
-    from there. A batch that is retried after that does not call the service again.
+    from there. A batch that is retried after that does not call the service again. Failed
+    requests and empty answers also go to ``unpublished``, if it is given.
     """
-    log = call_log.open(Layout(StructType.fromDDL(RESPONSE_SCHEMA)))
+    layout = Layout(StructType.fromDDL(RESPONSE_SCHEMA))
+    log, set_aside = call_log.open(layout), unpublished and unpublished.open(layout)
 
     def call_and_publish(rows: DataFrame, batch: Batch) -> None:
         log(fetch(rows, policy, transport), batch)
-        answers = _as_messages(call_log.read_batch(batch), "request_id")
-        target.publish(topic, answers, batch, InTurn(partitions))
+        answers = call_log.read_batch(batch)
+        target.publish(topic, _as_messages(answers, "request_id"), batch, InTurn(partitions))
+        if set_aside:
+            set_aside(answers.where(~is_publishable()), batch)
 
     return Job(checkpoint, trigger).for_each_batch("calls", requests, call_and_publish)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamlens.session import session_settings, unset_in
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.sources.topics import Feed
-from streamlens.storage import Location
+from streamlens.storage import Location, cached
+from streamlens.streaming.progress import POSITION, progress_writer
 
 _log = logging.getLogger(__name__)
 
@@ -45,6 +49,17 @@ _MOUNTED_CHECKPOINT_DEFAULTS = {
 }
 
 
+# Says from a row, as a struct, and the batch's watermark whether a side output takes the row.
+Selector = Callable[[Column, Column], Column]
+
+
+@dataclass(frozen=True)
+class _Output:
+    rows: DataFrame
+    writer: BatchWriter
+    selector: Selector | None = None
+
+
 class Job:
     """Streaming queries that share a trigger and a checkpoint folder, and run until stopped.
 
@@ -61,6 +76,7 @@ class Job:
         self.trigger = trigger
         self.settings = dict(settings or {})
         self.queries: list[StreamingQuery] = []
+        self._side_outputs: list[_Output] = []
 
     def __enter__(self) -> Job:
         return self
@@ -68,14 +84,31 @@ class Job:
     def __exit__(self, *failure: object) -> None:
         self.stop()
 
-    def follow(self, feed: Feed) -> DataFrame:
-        """The messages of ``feed`` as a stream."""
-        return feed.source.stream(feed.topic, feed.start, self.checkpoint)
+    def follow(self, feed: Feed, name: str = "") -> DataFrame:
+        """The messages of ``feed`` as a stream. A job with several feeds gives each a ``name``."""
+        own_checkpoint = f"{self.checkpoint}/{name}" if name else self.checkpoint
+        messages = feed.source.stream(feed.topic, feed.start, own_checkpoint)
+        if feed.progress is not None:
+            self.alongside(messages.select(*POSITION), progress_writer(feed.progress, feed.consumer))
+        return messages
+
+    def alongside(
+        self, rows: DataFrame, writer: BatchWriter, selector: Selector | None = None
+    ) -> Job:
+        """Give the next query a side output, which sees exactly the batches that it does.
+
+        Side outputs are written after the query's own, the first to be added last.
+        """
+        self._side_outputs.insert(0, _Output(rows, writer, selector))
+        return self
 
     def for_each_batch(
         self, name: str, rows: DataFrame, writer: BatchWriter, mode: str = "append"
     ) -> Job:
         """Hand each batch of ``rows`` to ``writer``, in the given output mode."""
+        if self._side_outputs:
+            outputs, self._side_outputs = [_Output(rows, writer), *self._side_outputs], []
+            rows, writer = self._combined(name, outputs)
 
         def write(batch_rows: DataFrame, number: int) -> None:
             context = batch_rows.sparkSession.sparkContext
@@ -109,9 +142,19 @@ class Job:
         file_format: str = "parquet",
     ) -> Job:
         """Append each row once to a lake table that has a folder per value of ``partition_by``."""
+        if self._side_outputs:
+            raise ValueError("a job that writes a lake cannot log its progress or set rows aside")
         output = rows.writeStream.format(file_format).partitionBy(*partition_by)
         return self._start(name, rows.sparkSession, output.option("path", path))
 
+    def followed_by(self, start_next: Callable[[], Job]) -> Job:
+        """Take in a job that reads this one's output, so that both are awaited and stopped as one."""
+        if self.trigger == UNTIL_DRAINED:
+            self.await_termination()
+        with self._stopped_on_error():
+            self.queries += start_next().queries
+        return self
+
     def process_available(self) -> None:
         """Block until everything that has arrived so far is processed."""
         for query in self.queries:
@@ -130,6 +173,38 @@ class Job:
         for query in self.queries:
             query.stop()
 
+    def _combined(self, name: str, outputs: Sequence[_Output]) -> tuple[DataFrame, BatchWriter]:
+        """One stream with a column of structs for each output, and the writer that parts it."""
+        parts = {f"part_{place}": output for place, output in enumerate(outputs)}
+        stream, *others = (own.rows.select(F.struct("*").alias(part)) for part, own in parts.items())
+        for other in others:
+            stream = stream.unionByName(other, allowMissingColumns=True)
+
+        def write(rows: DataFrame, batch: Batch) -> None:
+            for part, output in parts.items():
+                if output.selector:
+                    watermark = self._watermark(rows.sparkSession, name, batch)
+                    rows = rows.where(F.isnull(part) | output.selector(F.col(part), watermark))
+            with cached(rows):
+                outcomes = [
+                    output.writer(rows.where(F.isnotnull(part)).select(f"{part}.*"), batch)
+                    for part, output in parts.items()
+                ]
+                if outcomes[0] is False:
+                    rows.count()
+
+        return stream, write
+
+    def _watermark(self, spark: SparkSession, name: str, batch: Batch) -> Column:
+        """The time up to which Spark drops a batch's rows: the watermark of the batch before.
+
+        It is read from the checkpoint, as progress reports do not outlast a restart.
+        """
+        if batch.number == 0:
+            return F.timestamp_millis(F.lit(0))
+        entry = Location(spark, f"{self.checkpoint}/{name}/offsets/{batch.number - 1}").read_text()
+        return F.timestamp_millis(F.lit(json.loads(entry.splitlines()[1])["batchWatermarkMs"]))
+
     def _start(self, name: str, spark: SparkSession, output: DataStreamWriter) -> Job:
         if self.trigger == UNTIL_DRAINED:
             output = output.trigger(availableNow=True)

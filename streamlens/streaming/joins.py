@@ -16,16 +16,21 @@ from streamlens.operators.lookups import fits_broadcast, lookup_join
 from streamlens.operators.payloads import click_events, payload_text
 from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch, Layout, Store, write_batch
-from streamlens.sinks.folders import SnapshotTable, no_rows
+from streamlens.sinks.folders import FolderTable, SnapshotTable, no_rows
 from streamlens.sources.topics import Feed
 from streamlens.storage import cached, short_lived_scratch
-from streamlens.streaming.event_time import is_timely, lossless_delay
+from streamlens.streaming.event_time import is_timely, lossless_delay, set_aside, with_reason
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
 ANSWER_TIME = 10 * MINUTE
 _USER_AND_PAGE = ("user_id", "page_path")
 _JOIN_KEY = (*_USER_AND_PAGE, "period")
 _END_OF_FEED = Batch("end-of-feed")
+_JOIN_SETTINGS = {
+    # Both sides come from one feed, so either may advance the watermark. By default a lull in
+    # clicks would hold it back, and all views would pile up in state.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+}
 
 
 def enrich(events: DataFrame, accounts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -70,17 +75,22 @@ def start_enrichment(
     return job.for_each_batch("events", events, write)
 
 
-def _item_events(messages: DataFrame, tolerance: timedelta, action: str | None = None) -> DataFrame:
-    """The timely events of known users on item pages."""
+def _item_events(messages: DataFrame, action: str | None = None) -> DataFrame:
+    """The views and clicks of known users on item pages, or those of one ``action``."""
     candidates = messages.where(may_hold_word(payload_text(), ITEM_PREFIX.strip("/")))
     return (
         click_events(candidates, ["user_id", "event_ts", "page_url", "action"], action)
-        .where(F.isnotnull("user_id") & is_timely(tolerance))
+        .where(F.isnotnull("user_id") & F.col("action").isin("view", "click"))
         .where(F.col("page_url").startswith(ITEM_PREFIX))
         .withColumn("page_path", page_path())
+        .select(*MESSAGE_ID, *_USER_AND_PAGE, "event_ts", "action", "broker_ts")
     )
 
 
+def _or_beside(untimely: Store | None, feed: Feed, checkpoint: str) -> Store:
+    return untimely or FolderTable(feed.source.spark, f"{checkpoint}/untimely")
+
+
 def _answerable_periods(click_time: str, within: timedelta) -> Column:
     """A row for each of the two periods of length ``within`` whose views a click can answer."""
     own = floor_time(click_time, within)
@@ -94,22 +104,30 @@ def start_view_click_pairs(
     trigger: str = EVERY_5_SECONDS,
     within: timedelta = ANSWER_TIME,
     tolerance: timedelta = HOUR,
+    untimely: Store | None = None,
+    expect_floods: bool = True,
 ) -> Job:
     """Append each pair of an item view and a click on that item by its user soon after.
 
     The join key includes the view's period of time, so even one user on one page is spread out
-    and an event is compared only with its neighbours. Exact copies, which no key can spread, pass
-    through the join as a count. Watermarks clear both sides' state.
+    and an event is compared only with its neighbours. Watermarks clear both sides' state. Events
+    outside ``tolerance`` or behind the watermark go to ``untimely``, by default a table of that
+    name beside the checkpoint.
+
+    No key can spread a flood of exact copies. With ``expect_floods`` copies pass through the join
+    as a count, at the price of a step in Arrow; without it the job stays in the JVM.
     """
-    # Both sides come from one feed, so either may advance the watermark. By default a lull in
-    # clicks would hold it back, and all views would pile up in state.
-    job = Job(checkpoint, trigger, {"spark.sql.streaming.multipleWatermarkPolicy": "max"})
+    job = Job(checkpoint, trigger, _JOIN_SETTINGS)
     messages = job.follow(feed)
+    left_out = _or_beside(untimely, feed, checkpoint)
+    set_aside(job, _item_events(messages), left_out, tolerance, deadline=F.col("event_ts"))
 
     def side(action: str, period: Column) -> DataFrame:
+        timely = _item_events(messages, action).where(is_timely(tolerance))
+        events = timely.select(*_USER_AND_PAGE, "event_ts")
+        counted = fold_copies(events) if expect_floods else events.withColumn(COPIES, F.expr("1L"))
         time = F.col("event_ts").alias(f"{action}_ts")
-        events = _item_events(messages, tolerance, action).select(*_USER_AND_PAGE, "event_ts")
-        keyed = fold_copies(events).select(*_USER_AND_PAGE, period.alias("period"), time, COPIES)
+        keyed = counted.select(*_USER_AND_PAGE, period.alias("period"), time, COPIES)
         return keyed.withWatermark(f"{action}_ts", lossless_delay(tolerance)).alias(action)
 
     views = side("view", floor_time("event_ts", within))
@@ -123,7 +141,7 @@ def start_view_click_pairs(
     append = pairs.open(Layout(matched.drop(COPIES).schema))
 
     def write(rows: DataFrame, batch: Batch) -> bool | None:
-        return append(unfold_copies(rows), batch)
+        return append(unfold_copies(rows) if expect_floods else rows, batch)
 
     return job.for_each_batch("pairs", matched, write)
 
@@ -135,6 +153,7 @@ def start_unanswered_views(
     trigger: str = "5 minutes",
     within: timedelta = ANSWER_TIME,
     tolerance: timedelta = HOUR,
+    untimely: Store | None = None,
 ) -> Job:
     """Append each item view that its user did not follow with a click, once none can come.
 
@@ -142,29 +161,40 @@ def start_unanswered_views(
     would hold the last views back for ever. Here each batch compares the waiting views with the
     first and last click of each period, and leaves what is undecided in a table beside the
     checkpoint. When the feed has ended, :func:`flush_unanswered_views` releases the rest.
+
+    Events outside ``tolerance``, or of a time that is already decided, go to ``untimely``, by
+    default a table of that name beside the checkpoint.
     """
     job = Job(checkpoint, trigger)
-    arrivals = (
-        _item_events(job.follow(feed), tolerance)
-        .where(F.col("action").isin("view", "click"))
-        .select(*MESSAGE_ID, *_USER_AND_PAGE, "event_ts", "action", "broker_ts")
-    )
+    arrivals = _item_events(job.follow(feed))
     waiting = _waiting_table(feed.source.spark, checkpoint)
     keep_waiting = waiting.open(Layout(arrivals.schema))
     emit = unanswered.open(Layout(_as_views(arrivals).schema))
+    left_out = _or_beside(untimely, feed, checkpoint)
+    leave_out = left_out.open(Layout(with_reason(arrivals, tolerance).schema))
+
+    def broker_time(events: DataFrame) -> Column:
+        latest = events.agg(F.max(F.unix_micros("broker_ts"))).first()[0]
+        return F.timestamp_micros(F.lit(latest).cast("long")).alias("broker_ts")
 
     def settle(rows: DataFrame, batch: Batch) -> None:
         if waiting.holds(batch):
             return
-        events = rows.unionByName(waiting.read())
-        with short_lived_scratch(rows.sparkSession), cached(events):
-            broker_time = events.agg(F.zeroifnull(F.max(F.unix_micros("broker_ts")))).first()[0]
-            earliest_to_come = F.timestamp_micros(F.lit(broker_time - micros(tolerance)))
+        before = waiting.read()
+        is_decided = F.col("event_ts") < shift(broker_time(before), -tolerance)
+        is_usable = is_timely(tolerance) & ~is_decided.eqNullSafe(True)
+        with short_lived_scratch(rows.sparkSession), cached(rows):
+            leave_out(with_reason(rows.where(~is_usable), tolerance), batch)
+            events = rows.where(is_usable).unionByName(before)
+            now = broker_time(events)
             with cached(_undecided(events, within)) as undecided:
                 is_view = F.col("action") == "view"
                 reach = F.when(is_view, shift("event_ts", within)).otherwise(F.col("event_ts"))
-                emit(_as_views(undecided.where(reach < earliest_to_come)), batch)
-                keep_waiting(undecided.where(reach >= earliest_to_come), batch)
+                is_over = reach < shift(now, -tolerance)
+                emit(_as_views(undecided.where(is_over)), batch)
+                # A row that is no event hands the broker time on to the next batch.
+                clock = rows.sparkSession.range(1, numPartitions=1).select(now)
+                keep_waiting(undecided.where(~is_over).unionByName(clock, True), batch)
 
     return job.for_each_batch("views", arrivals, settle)
 
@@ -175,7 +205,7 @@ def flush_unanswered_views(spark: SparkSession, unanswered: Store, checkpoint: s
 
 
 def _waiting_table(spark: SparkSession, checkpoint: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{checkpoint}/waiting")
+    return SnapshotTable(spark, f"{checkpoint}/waiting", retention=timedelta(0))
 
 
 def _as_views(events: DataFrame) -> DataFrame:

@@ -101,8 +101,8 @@ def start_click_dedup(
         .drop("is_new")
     )
     append = unique.open(Layout(first_seen.schema, row_id=EVENT_FIELDS))
-    without_time = click_events(messages, ["event_ts"]).where(F.isnull("event_ts"))
-    job.append("timeless", without_time.drop("event_ts"), timeless)
+    without_time = click_events(messages, ["event_ts"]).where(F.isnull("event_ts")).drop("event_ts")
+    job.alongside(without_time, timeless.open(Layout(without_time.schema)))
     return job.for_each_batch("events", first_seen, append, "update")
 
 

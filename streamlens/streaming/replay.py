@@ -1,7 +1,7 @@
 """Running a streaming job to the end of captured data, for backfills and recovery drills.
 
 A replay streams the capture from where it lies, also across restarts. Only a replay in which rows
-arrive while the job is running works on a copy, which is divided by day and removed afterwards.
+arrive while the job is running works on a copy, which is divided by time and removed afterwards.
 """
 
 from __future__ import annotations
@@ -10,27 +10,38 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import utc_date
-from streamlens.session import finer_splits, partitions_for, session_settings
+from streamlens.functions.clock import DAY, HOUR, SECOND, floor_time, micros, utc_date
+from streamlens.operators.lookups import lookup_join
+from streamlens.schemas import PARTITION
+from streamlens.session import (
+    SHUFFLE_PARTITIONS,
+    finer_splits,
+    is_chosen,
+    partitions_for,
+    session_settings,
+)
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.topics import Feed, Start, follow_stored
-from streamlens.storage import Location, scratch, short_lived_scratch
+from streamlens.storage import Location, materialize, scratch, short_lived_scratch
 from streamlens.streaming.job import AS_SOON_AS_POSSIBLE, UNTIL_DRAINED, Job
 
 # Starts a job on captured rows: (rows, checkpoint, trigger) -> the running job.
 Starter = Callable[[ParquetSource, str, str], Job]
 
 _INPUT_BYTES_PER_STATE_PARTITION = 1 << 30
+_BATCH_BYTES_PER_CORE = 32 << 20
 _ROW_GROUP_BYTES = (1 << 20, 1 << 27)
+_TURN = "turn"
 
 
 @dataclass(frozen=True)
@@ -42,13 +53,24 @@ class _CapturedTopic:
         return follow_stored(self.messages, start, checkpoint)
 
 
+def captured_feed(
+    messages: ParquetSource, start: Start = "earliest", progress: Store | None = None
+) -> Feed:
+    """Captured messages as the feed of a job."""
+    return Feed(_CapturedTopic(messages.spark, messages), messages.path, start, progress)
+
+
 def on_topic(
-    start_job: Callable[..., Job], *arguments: object, start: Start = "earliest", **options: object
+    start_job: Callable[..., Job],
+    *arguments: object,
+    start: Start = "earliest",
+    progress: Store | None = None,
+    **options: object,
 ) -> Starter:
     """A starter for a job whose first parameter is a ``Feed``, with the given other arguments."""
 
     def starter(messages: ParquetSource, checkpoint: str, trigger: str) -> Job:
-        feed = Feed(_CapturedTopic(messages.spark, messages), messages.path, start)
+        feed = captured_feed(messages, start, progress)
         return start_job(feed, *arguments, checkpoint=checkpoint, trigger=trigger, **options)
 
     return starter
@@ -56,10 +78,11 @@ def on_topic(
 
 @contextmanager
 def sized_for(capture: ParquetSource) -> Iterator[None]:
-    """Give the jobs that run in a block as many partitions as the ``capture`` needs."""
-    spark = capture.spark
-    partitions = partitions_for(spark, capture.size(), _INPUT_BYTES_PER_STATE_PARTITION)
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    """Give the jobs in a block the partitions that the ``capture`` needs, unless those are set."""
+    spark, settings = capture.spark, {}
+    if not is_chosen(spark, SHUFFLE_PARTITIONS):
+        partitions = partitions_for(spark, capture.size(), _INPUT_BYTES_PER_STATE_PARTITION)
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
     with session_settings(spark, settings), finer_splits(spark, per_core=2):
         yield
 
@@ -107,25 +130,42 @@ def sittings(
         yield _PartlyArrived(**vars(capture), periods=periods, arrived=arrived)
 
 
-class _DailyArrivals:
-    """A copy of a capture, held back by UTC day and let into the source ``live`` in date order."""
+def by_day(rows: DataFrame, clock: str) -> DataFrame:
+    """Add ``turn``, the number of the UTC date of each row's ``clock``."""
+    return rows.withColumn(_TURN, F.unix_date(utc_date(clock)))
+
+
+def by_offset_range(messages: DataFrame, clock: str) -> DataFrame:
+    """Like :func:`by_day`, but each turn is one range of offsets per partition, as from a broker.
+
+    A message takes the earliest date that is found at or above its offset.
+    """
+    day_ends = by_day(messages, clock).groupBy(*PARTITION, _TURN).agg(F.max("msg_offset").alias("last"))
+    days = day_ends.groupBy(*PARTITION).agg(F.collect_list(F.struct(_TURN, "last")).alias("days"))
+    not_over = F.filter("days", lambda day: day["last"] >= F.col("msg_offset"))
+    dated = lookup_join(messages, materialize(days), PARTITION)
+    return dated.select(*messages.columns, F.array_min(not_over[_TURN]).alias(_TURN))
+
+
+class Arrivals:
+    """A copy of some rows, held back and let into the source ``live`` by their integer ``turn``."""
 
-    def __init__(self, capture: ParquetSource, clock: str, folder: Location) -> None:
+    def __init__(self, rows: DataFrame, folder: Location, size: int = 0) -> None:
         self._held, self._live = folder / "held", folder / "live"
-        self.live = replace(capture, path=self._live.path)
-        # A row group is the least that a task can read, and a day should keep all cores busy.
+        self.live = ParquetSource(folder.spark, self._live.path, rows.drop(_TURN).schema)
+        # A row group is the least that a task can read, and a turn should keep all cores busy.
         least, most = _ROW_GROUP_BYTES
-        share = capture.size() // (8 * capture.spark.sparkContext.defaultParallelism)
-        writer = capture.read().withColumn("day", utc_date(clock)).write.partitionBy("day")
+        share = size // (8 * folder.spark.sparkContext.defaultParallelism)
+        writer = rows.write.partitionBy(_TURN)
         writer.option("parquet.block.size", min(max(share, least), most)).parquet(self._held.path)
         self._live.make_folder()
-        self.days = self._held.names("day=")
+        self.turns = sorted(int(name.partition("=")[2]) for name in self._held.names(_TURN))
 
-    def admit(self, count: int) -> None:
-        """Let the next ``count`` days arrive; all files of a day appear at once."""
-        admitted, self.days = self.days[:count], self.days[count:]
-        for day in admitted:
-            (self._held / day).rename(self._live / day.removeprefix("day="))
+    def admit(self, count: int = 1) -> None:
+        """Let the next ``count`` turns arrive; all files of a turn appear at once."""
+        admitted, self.turns = self.turns[:count], self.turns[count:]
+        for turn in admitted:
+            (self._held / f"{_TURN}={turn}").rename(self._live / str(turn))
 
 
 class PlannedCrash(RuntimeError):
@@ -133,9 +173,9 @@ class PlannedCrash(RuntimeError):
 
 
 class CrashOnce:
-    """A store that brings its job down once, right after it has stored a batch."""
+    """A store that brings its job down once, right after it has stored the batch given, if any."""
 
-    def __init__(self, store: Store, batch_number: int) -> None:
+    def __init__(self, store: Store, batch_number: int | None) -> None:
         self.store = store
         self.batch_number = batch_number
         self.crashed = False
@@ -156,6 +196,41 @@ class CrashOnce:
         return self.store.read()
 
 
+class Unbatched:
+    """A keyed store made to behave like a search index, which knows no batches or transactions.
+
+    With ``torn_batch``, it brings its job down once after storing only a part of that batch.
+    """
+
+    def __init__(self, store: Store, torn_batch: int | None = None) -> None:
+        self.store, self.torn_batch = store, torn_batch
+
+    def open(self, layout: Layout) -> BatchWriter:
+        upsert = self.store.open(layout)
+
+        def write(rows: DataFrame, batch: Batch) -> None:
+            is_torn = batch.number == self.torn_batch
+            upsert(rows.where(F.hash(*layout.keys) > 0) if is_torn else rows, Batch(uuid4().hex))
+            if is_torn:
+                self.torn_batch = None
+                raise PlannedCrash(f"only a part of batch {batch.number} was stored")
+
+        return write
+
+    def read(self) -> DataFrame:
+        return self.store.read()
+
+
+def through_planned_crashes(run: Callable[[], None]) -> None:
+    """Call ``run`` again for as long as a drill brings it down."""
+    while True:
+        try:
+            return run()
+        except StreamingQueryException as failure:
+            if PlannedCrash.__name__ not in str(failure):
+                raise
+
+
 class Replay:
     """One job, run with a new checkpoint over a capture.
 
@@ -175,28 +250,61 @@ class Replay:
         for arrived in sittings(self.capture, self.clock, stops):
             self._drain(arrived)
 
-    def day_by_day(self, days_at_once: int = 1) -> None:
+    def day_by_day(
+        self,
+        days_at_once: int = 1,
+        schedule: Callable[[DataFrame, str], DataFrame] = by_day,
+        at_stop: Callable[[], None] = lambda: None,
+    ) -> None:
         """Deliver the days to the running job, restarting it midway and after a planned crash.
 
-        Delivered one at a time, each day is exactly one batch.
+        Delivered one at a time, each day is exactly one batch. ``at_stop`` is called midway,
+        while the job is down.
+        """
+        with self._held_back(schedule(self.capture.read(), self.clock)) as arrivals:
+            self._follow(arrivals, days_at_once, len(arrivals.turns) // 2)
+            at_stop()
+            self._follow(arrivals, days_at_once)
+
+    def in_clock_order(self, restart: bool = False, max_period: timedelta = 2 * DAY) -> None:
+        """Deliver bounded batches in the order of the clock, whatever the order of the files.
+
+        A watermark moves only between batches, so this is what keeps a job's state from growing
+        with the capture. A batch spans ``max_period``, or less if the busiest hour calls for that.
         """
+        period = micros(min(max_period, self._time_to_fill_a_batch()))
+        turn = F.floor(F.unix_micros(self.clock) / period)
+        with self._held_back(self.capture.read().withColumn(_TURN, turn)) as arrivals:
+            if restart:
+                self._follow(arrivals, turns_to_leave=len(arrivals.turns) // 2)
+            self._follow(arrivals)
+
+    def _time_to_fill_a_batch(self) -> timedelta:
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.capture.spark.sparkContext.defaultParallelism
+        if (size := self.capture.size()) <= batch_bytes:
+            return timedelta.max
+        hours = self.capture.read().groupBy(floor_time(self.clock, HOUR)).count()
+        (busiest_share,) = hours.agg(F.max("count") / F.sum("count")).first()
+        return max(HOUR * (batch_bytes / (size * busiest_share)), SECOND)
+
+    @contextmanager
+    def _held_back(self, rows: DataFrame) -> Iterator[Arrivals]:
         with sized_for(self.capture), short_lived_scratch(self.capture.spark) as folder:
-            arrivals = _DailyArrivals(self.capture, self.clock, folder)
-            for days_to_leave in (len(arrivals.days) // 2, 0):
-                self._follow(arrivals, days_at_once, days_to_leave)
+            yield Arrivals(rows, folder, self.capture.size())
 
-    def _follow(self, arrivals: _DailyArrivals, days_at_once: int, days_to_leave: int) -> None:
-        try:
+    def _follow(self, arrivals: Arrivals, turns_at_once: int = 1, turns_to_leave: int = 0) -> None:
+        def run() -> None:
             with self.starter(arrivals.live, self.checkpoint, AS_SOON_AS_POSSIBLE) as job:
                 job.process_available()
-                while len(arrivals.days) > days_to_leave:
-                    arrivals.admit(days_at_once)
+                while len(arrivals.turns) > turns_to_leave:
+                    arrivals.admit(turns_at_once)
                     job.process_available()
-        except StreamingQueryException as failure:
-            if PlannedCrash.__name__ not in str(failure):
-                raise
-            self._follow(arrivals, days_at_once, days_to_leave)
+
+        through_planned_crashes(run)
 
     def _drain(self, rows: ParquetSource) -> None:
-        with sized_for(self.capture):
+        def run() -> None:
             self.starter(rows, self.checkpoint, UNTIL_DRAINED).await_termination()
+
+        with sized_for(self.capture):
+            through_planned_crashes(run)

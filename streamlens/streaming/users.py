@@ -76,11 +76,12 @@ def start_finished_sessions(
 ) -> Job:
     """Append each session once, when no timely event can extend it, and then forget it.
 
-    Messages whose event time is missing or outside ``tolerance`` go to ``untimely``.
+    Messages whose event time is missing or outside ``tolerance``, or that come too late, go to
+    ``untimely``.
     """
     job = Job(checkpoint, trigger)
     closed = (
-        timed_events(job, feed, ["user_id", "action"], untimely, tolerance)
+        timed_events(job, feed, ["user_id", "action"], untimely, tolerance, shift("event_ts", gap))
         .where(F.isnotnull("user_id"))
         .groupBy("user_id", F.session_window("event_ts", interval(gap)))
         .agg(F.count("*").alias("event_count"), _click_count())

@@ -2,7 +2,8 @@
 
 By default these jobs correct a window however late an event comes, and so keep all windows in
 state. Given an ``untimely`` store, a job puts events there whose time is missing or more than
-``tolerance`` from their broker time, and forgets each window that no other event can change.
+``tolerance`` from their broker time, and forgets each window that no other event can change. An
+event that a lagging partition brings after one of its windows is forgotten goes there too.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import HOUR, MINUTE, interval, shift
+from streamlens.functions.clock import HOUR, MINUTE, floor_time, interval, shift
 from streamlens.functions.urls import page_path
 from streamlens.operators.ordered import number_runs
 from streamlens.operators.ranking import top_per_group
@@ -26,6 +27,11 @@ def _window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
+def _end(length: timedelta) -> Column:
+    """The end of an event's tumbling window."""
+    return shift(floor_time("event_ts", length), length)
+
+
 def start_action_windows(
     feed: Feed,
     counts: Store,
@@ -37,7 +43,8 @@ def start_action_windows(
 ) -> Job:
     """Keep the number and total duration of events per action and tumbling window."""
     job = Job(checkpoint, trigger)
-    events = timed_events(job, feed, ["action", "duration_ms"], untimely, tolerance)
+    fields = ["action", "duration_ms"]
+    events = timed_events(job, feed, fields, untimely, tolerance, _end(length))
     # Summed as a decimal, so that absurd durations cannot stop the job with an overflow.
     duration = F.zeroifnull(F.sum(F.col("duration_ms").cast("decimal(19, 0)"))).try_cast("long")
     windows = (
@@ -60,7 +67,8 @@ def start_rolling_clicks(
 ) -> Job:
     """Keep each user's click count in sliding windows."""
     job = Job(checkpoint, trigger)
-    clicks = timed_events(job, feed, ["user_id"], untimely, tolerance, action="click")
+    first_end = shift(floor_time(shift("event_ts", -length), step), length + step)
+    clicks = timed_events(job, feed, ["user_id"], untimely, tolerance, first_end, action="click")
     windows = (
         clicks.groupBy(F.window("event_ts", interval(length), interval(step)), "user_id")
         .agg(F.count("*").alias("click_count"))
@@ -83,8 +91,8 @@ def start_closed_page_windows(
     Messages whose event time is missing or outside ``tolerance`` go to ``untimely``.
     """
     job = Job(checkpoint, trigger)
-    fields = ["page_url", "action"]
-    events = timed_events(job, feed, fields, untimely, tolerance, margin=timedelta(0))
+    fields, end = ["page_url", "action"], _end(length)
+    events = timed_events(job, feed, fields, untimely, tolerance, end, margin=timedelta(0))
     windows = (
         events.groupBy(F.window("event_ts", interval(length)), page_path().alias("page_path"))
         .agg(
@@ -107,7 +115,7 @@ def start_hourly_page_views(
     """Keep the views per page and hour, from which :func:`trending_pages` lists the top."""
     job = Job(checkpoint, trigger)
     hourly = (
-        timed_events(job, feed, ["page_url"], untimely, tolerance, action="view")
+        timed_events(job, feed, ["page_url"], untimely, tolerance, _end(HOUR), action="view")
         .where(F.isnotnull("page_url"))
         .groupBy(F.window("event_ts", interval(HOUR)), page_path().alias("page_path"))
         .agg(F.count("*").alias("view_count"))
@@ -140,7 +148,7 @@ def start_busy_minutes(
     """Keep the minutes in which a user clicked unnaturally often, for :func:`burst_alerts`."""
     job = Job(checkpoint, trigger)
     busy = (
-        timed_events(job, feed, ["user_id"], untimely, tolerance, action="click")
+        timed_events(job, feed, ["user_id"], untimely, tolerance, _end(MINUTE), action="click")
         .where(F.isnotnull("user_id"))
         .groupBy("user_id", F.window("event_ts", interval(MINUTE)))
         .agg(F.count("*").alias("click_count"))

@@ -34,7 +34,6 @@ def spark(tmp_path_factory):
         # A task may fail once, so that tests can have one retried.
         "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time shows any result that depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -69,6 +68,8 @@ def either_size(request):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

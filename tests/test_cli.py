@@ -97,6 +97,24 @@ def test_offset_ranges_are_read_again(run, topic):
     assert "one" in shown and "zero" not in shown and "two" not in shown
 
 
+def test_a_job_logs_its_progress_for_the_backlog(run, follow, topic, tmp_path):
+    topic.send(event())
+    follow("live-clicks", progress=tmp_path / "progress")
+    topic.send(event(), event())
+    shown = run("backlog", source=topic.source.root, topic="feed", progress=tmp_path / "progress")
+    assert "|live-clicks|feed|0|1|3|2|2|" in shown.replace(" ", "")
+
+
+def test_both_feeds_are_indexed_and_the_rest_is_quarantined(run, topic, table, tmp_path):
+    topic.send(event(), people(person("a@example.com", login={"password": "made up"}), None))
+    stores = {name: tmp_path / name for name in ("index", "quarantine", "checkpoint")}
+    feeds = {"source": topic.source.root, "clicks": "feed", "profiles": "feed", "start": "earliest"}
+    run("index", **feeds, **stores, trigger="until-drained")
+    ids = ["click:feed:0:0:0", "profile:feed:0:1:0", "profile:feed:0:1:1"]
+    assert rows_of(table("index").read(), "doc_id") == [*zip(ids)]
+    assert rows_of(table("quarantine").read(), "feed", "msg_offset") == [("click", 1), ("profile", 0)]
+
+
 def test_a_declared_feed_is_counted_on_the_console(follow, topic):
     for expected in ("|A|1|1|", "|A|1|2|"):
         topic.send({"kind": "a", "size": 1})

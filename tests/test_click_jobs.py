@@ -11,13 +11,25 @@ from datetime import date
 
 import pytest
 
+from streamlens.analytics import consumers
+from streamlens.plans.click_totals import live_clicks_per_user
 from streamlens.plans.workspace import new_database
 from streamlens.sinks.database import DatabaseTable
 from streamlens.sources.topics import Feed
 from streamlens.streaming import click_totals, lake, landing, profiles
 from streamlens.streaming.job import UNTIL_DRAINED
 from streamlens.streaming.replay import CrashOnce
-from tests.support import MONDAY, Recorder, archive, at, crash, event, message, rows_of
+from tests.support import (
+    MONDAY,
+    Recorder,
+    archive,
+    at,
+    crash,
+    event,
+    message,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -48,6 +60,38 @@ def test_the_console_shows_the_complete_table_after_each_batch(topic, capsys):
         job.process_available()
         assert shown() == [("11", "2"), ("13", "1"), ("NULL", "1")]
         assert job.queries[0].isActive
+
+
+def test_the_ready_made_plan_prints_every_row_that_it_returns(spark, tmp_path, capsys):
+    clicks = [message(event(user), user) for user in range(2500)]
+    totals = live_clicks_per_user(spark, write_tables(tmp_path, {"click_messages": clicks}))
+    printed = re.findall(r"^\|(\d+) *\|(\d+) *\|", capsys.readouterr().out, re.M)
+    assert len(printed) == 2500
+    assert sorted((int(user), int(n)) for user, n in printed) == rows_of(totals.drop("processing_time"))
+
+
+@pytest.mark.parametrize("start_job", [click_totals.start_click_totals, click_totals.start_click_history])
+def test_a_stopped_job_s_own_log_gives_its_backlog(topic, table, start_job):
+    output, log = CrashOnce(table("output"), batch_number=1), table("progress")
+    feed = Feed(topic.source, "feed", "earliest", log, consumer="counter")
+
+    def run():
+        start_job(feed, output, topic.checkpoint, UNTIL_DRAINED).await_termination()
+
+    def pending():
+        report = consumers.backlog(log.read(), topic.source.read("feed"))
+        return rows_of(report, "consumer", "committed_offset", "pending")
+
+    topic.send(event(), "not JSON")
+    run()
+    topic.send(event(), event(), event())
+    with crash():
+        run()
+    assert pending() == [("counter", 2, 3)]
+    run()
+    assert pending() == [("counter", 5, 0)]
+    assert rows_of(log.read(), "batch_id", "start_offset", "rows_read") == [(0, 0, 2), (1, 2, 3)]
+    assert max(rows_of(output.read(), "total_clicks")) == (4,)
     assert not job.queries[0].isActive
 
 

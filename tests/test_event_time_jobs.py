@@ -56,6 +56,34 @@ def test_a_side_output_bounds_the_state(topic, table, start_job, action, open_wi
     assert state_rows(job) == open_windows
 
 
+@pytest.mark.parametrize(
+    "start_job",
+    [windows.start_action_windows, windows.start_closed_page_windows, users.start_finished_sessions],
+)
+def test_each_event_of_a_lagging_partition_is_counted_or_set_aside(topic, table, start_job):
+    counts, untimely = table("counts"), table("untimely")
+    lagging = [5, *range(415, 500, 5)]
+    for minutes in ([0, 600], [601], lagging, [900]):
+        topic.send(*(click(minute, minute) for minute in minutes))
+        topic.run(start_job, counts, untimely=untimely)
+    start = next(name for name in counts.read().columns if name.endswith("_start"))
+    counted = sum(n for time, n in rows_of(counts.read(), start, "event_count") if time < at(900))
+    late = rows_of(untimely.read(), "event_ts", "reason")
+    assert late[0] == (at(5), "late") and len(late) < len(lagging)
+    assert counted + len(late) == 3 + len(lagging)
+
+
+@pytest.mark.parametrize("start_job", [joins.start_view_click_pairs, joins.start_unanswered_views])
+def test_the_joins_set_aside_what_they_can_no_longer_match(topic, table, start_job):
+    for batch in ([click(1, 6), click(2, 600)], [click(2, 601)], [view(1, 5), view(2, 599)]):
+        topic.send(*batch)
+        topic.run(start_job, table("found"), untimely=table("untimely"))
+    topic.send(view(3, 0), time=at(602))
+    topic.run(start_job, table("found"), untimely=table("untimely"))
+    assert rows_of(table("untimely").read(), "user_id", "reason") == [(1, "late"), (3, "untimely")]
+    assert set(rows_of(table("found").read(), "user_id")) <= {(2,)}
+
+
 def test_a_store_that_does_not_fit_leaves_no_query_running(spark, topic, table):
     with pytest.raises(ValueError, match="keyed by"):
         topic.start(windows.start_action_windows, table("both"), untimely=table("both"))

@@ -1,6 +1,7 @@
 """Calling a service and publishing its answers. The services are stand-ins that use no network."""
 
 import io
+import json
 import time
 import urllib.error
 import urllib.request
@@ -13,11 +14,11 @@ from streamlens.sinks.base import Batch
 from streamlens.sources.http import FetchPolicy, fetch, http_get
 from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.topics import FolderTopics
-from streamlens.streaming.flows import run_lines_to_totals
+from streamlens.streaming.flows import run_lines_to_totals, start_service_to_directory
 from streamlens.streaming.ingestion import polling_requests, start_api_poller
 from streamlens.streaming.job import AS_SOON_AS_POSSIBLE, UNTIL_DRAINED
 from streamlens.streaming.replay import PlannedCrash
-from tests.support import crash, frame, rows_of
+from tests.support import crash, event, frame, people, person, rows_of
 
 IMPATIENT = FetchPolicy(tasks=2, backoff_s=0)
 REQUESTS = "request_id BIGINT, endpoint STRING"
@@ -109,3 +110,46 @@ def test_a_flow_stops_if_its_topic_holds_other_messages(spark, tmp_path, table):
     publish_lines(lines, topics, "lines", Batch("stranger"))
     with pytest.raises(DeliveryError, match="holds 2"):
         run_lines_to_totals(lines, topics, "lines", table("totals"), str(tmp_path / "checkpoint"))
+
+
+def test_each_delivery_of_lines_is_counted_once(spark, tmp_path, table):
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+
+    def totals_after(user, delivery=None):
+        lines = frame(spark, [(1, json.dumps(event(user)))], "line_no INT, line_text STRING")
+        checkpoint = str(tmp_path / "checkpoint")
+        return rows_of(run_lines_to_totals(lines, topics, "t", table("sums"), checkpoint, delivery))
+
+    assert totals_after(1) == [(1, 1)]
+    assert totals_after(2) == totals_after(1) == [(1, 1), (2, 1)]
+    assert totals_after(1, "tuesday") == totals_after(1, "tuesday") == [(1, 2), (2, 1)]
+
+
+def test_the_directory_follows_a_polled_service_across_a_restart(spark, tmp_path, table):
+    topics, queue = FolderTopics(spark, str(tmp_path / "topics")), str(tmp_path / "requests")
+    index, unpublished, quarantine = map(table, ["index", "unpublished", "quarantine"])
+    answers = [(200, json.dumps(people(person(email)))) for email in ("a", None, "b")] + [(404, "")]
+
+    def start():
+        return start_service_to_directory(
+            "https://service.example/api",
+            topics,
+            "profiles",
+            index,
+            unpublished,
+            quarantine,
+            str(tmp_path / "checkpoint"),
+            AS_SOON_AS_POSSIBLE,
+            requests=ParquetSource(spark, queue, "request_id BIGINT").stream(),
+            policy=IMPATIENT,
+            transport=lambda request, call_no, timeout_s: answers[request["request_id"]],
+        )
+
+    for first, documents in [(0, 1), (2, 2)]:
+        with start() as job:
+            spark.range(first, first + 2, 1, 1).toDF("request_id").write.parquet(queue, "append")
+            job.process_available()
+            assert index.read().count() == documents
+    assert spark.streams.active == []
+    assert (topics.read("profiles").count(), quarantine.read().count()) == (3, 1)
+    assert rows_of(unpublished.read(), "endpoint") == [("https://service.example/api",)]

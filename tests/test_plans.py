@@ -14,18 +14,19 @@ import pytest
 from streamlens.plans import sql
 from streamlens.plans.catalog import PLANS
 from streamlens.streaming.replay import Replay
-from tests.support import assert_same_rows, at, grouped, plan_of, rows_of, run_sql, select
+from tests.support import assert_same_rows, at, executed_plans, grouped, rows_of, run_sql, select
 
 STATEMENTS = sql.statements()
 
 
 def stated_result(spark, data_dir, name):
     """The rows of a plan, after checking all the columns that its statement gives."""
-    result = PLANS[name](spark, data_dir)
+    with executed_plans(spark) as executed:
+        result = PLANS[name](spark, data_dir)
+        rows = result.collect()
     columns, expected = run_sql(data_dir, STATEMENTS[name])
     assert columns == [c for c in result.columns if c not in sql.OPEN_COLUMNS.get(name, ())]
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    rows = result.collect()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(executed))
     assert_same_rows(([row[column] for column in columns] for row in rows), expected)
     return rows
 
@@ -68,11 +69,11 @@ def test_restarts_in_the_thick_of_the_traffic_change_nothing(spark, awkward_dir,
     times = at(35, days=1), at(seconds=70, days=2), at(60, days=2), at(-5, days=5)
     restart = Replay.with_restart
 
-    def in_five_sittings(replay):
+    def in_five_sittings(replay, **unused):
         restart(replay, *(time.replace(tzinfo=timezone.utc) for time in times))
 
-    monkeypatch.setattr(Replay, "in_one_run", in_five_sittings)
-    monkeypatch.setattr(Replay, "with_restart", in_five_sittings)
+    for way in ("in_one_run", "with_restart", "in_clock_order"):
+        monkeypatch.setattr(Replay, way, in_five_sittings)
     stated_result(spark, awkward_dir, name)
 
 
@@ -87,6 +88,17 @@ def test_click_history_has_one_time_per_batch(spark, data_dir):
         assert len(set(times)) == 1 and None not in times
 
 
+def test_logged_batches_have_one_time_each_that_never_falls(spark, data_dir):
+    rows = stated_result(spark, data_dir, "click_counter_progress")
+    stamps = sorted({(row.committed_at, row.batch_id) for row in rows})
+    assert [batch_id for _, batch_id in stamps] == list(range(len(stamps)))
+
+
+def test_search_documents_have_ids_of_their_own(spark, data_dir):
+    rows = stated_result(spark, data_dir, "search_index_append_once")
+    assert len({row.doc_id for row in rows} - {None, ""}) == len(rows)
+
+
 def test_each_distinct_event_names_a_message_that_carries_it(spark, data_dir):
     carriers = select(
         data_dir,

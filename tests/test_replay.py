@@ -3,12 +3,13 @@
 import pytest
 
 from streamlens.schemas import ENVELOPE
-from streamlens.session import session_settings
+from streamlens.session import SHUFFLE_PARTITIONS, session_settings
 from streamlens.sources.parquet import ParquetSource
 from streamlens.sources.tables import table_source
+from streamlens.streaming import joins, users, windows
 from streamlens.streaming.job import Job
-from streamlens.streaming.replay import CrashOnce, Replay, on_topic
-from tests.support import Recorder, at, message
+from streamlens.streaming.replay import CrashOnce, Replay, on_topic, sized_for
+from tests.support import STATE_IS_COUNTED, Recorder, at, event, message
 
 DAYS = [4, 0, 1, 1, 9, 0]
 
@@ -49,6 +50,60 @@ def test_days_are_batches_and_a_crashed_one_is_handed_over_again(replay):
     assert offsets(seen) == [[1, 5], [2, 3], [2, 3], [0], [4]]
 
 
+def test_batches_in_clock_order_are_bounded_in_time_and_in_size(replay, monkeypatch):
+    by_time, by_size = Recorder(), Recorder()
+    replay(by_time).in_clock_order(restart=True)
+    assert offsets(by_time) == [[1, 2, 3, 5], [0], [4]]
+    monkeypatch.setattr("streamlens.streaming.replay._BATCH_BYTES_PER_CORE", 100)
+    replay(by_size).in_clock_order()
+    assert offsets(by_size) == [[1, 5], [2, 3], [0], [4]]
+
+
+@pytest.mark.parametrize(
+    "start_job",
+    [
+        joins.start_view_click_pairs,
+        joins.start_unanswered_views,
+        windows.start_closed_page_windows,
+        users.start_finished_sessions,
+    ],
+)
+def test_peak_state_does_not_grow_with_the_capture(spark, topic, table, start_job):
+    def peak_state(days):
+        events = [
+            event(hour, at(hours=hour), action, "/item/a")
+            for hour in reversed(range(24 * days))
+            for action in ("view", "click")
+        ]
+        capture = ParquetSource(spark, str(topic.folder / f"{topic.sent}.parquet"), ENVELOPE)
+        topic.send(*events)
+        starter, jobs = on_topic(start_job, table(f"found-{days}"), untimely=table("untimely")), []
+
+        def remembering(*arguments):
+            jobs.append(starter(*arguments))
+            return jobs[-1]
+
+        replay = Replay(capture, remembering)
+        with session_settings(spark, STATE_IS_COUNTED):
+            replay.in_clock_order()
+        (query,) = jobs[0].queries
+        sizes = [state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators]
+        if sizes:
+            return max(sizes)
+        return spark.read.parquet(f"{replay.checkpoint}/waiting").count()
+
+    assert 0 < peak_state(days=8) <= peak_state(days=4) < 2 * 24 * 4
+
+
+def test_a_replay_leaves_partitions_that_the_caller_chose(spark, topic):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "7"}):
+        with sized_for(ParquetSource(spark, str(topic.folder), ENVELOPE)):
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "7"
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        with sized_for(ParquetSource(spark, str(topic.folder), ENVELOPE)):
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
+
+
 def test_a_batch_may_change_settings_while_the_replay_holds_its_own(replay):
     class Tuned(Recorder):
         def open(self, layout):
