@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages in a corpus, in built-in Spark functions only.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Every run
-of ``width`` words of a benchmark item is a test n-gram, and a shorter item is one n-gram as a whole.
+of ``width`` words of a benchmark item is a test n-gram, and so is a shorter item as a whole.
 
 The hashes of the n-grams are broadcast, and each window of a document is looked up where the
 document is read. Only the hits are shuffled, and verified against the words of the n-grams.

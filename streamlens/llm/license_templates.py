@@ -91,7 +91,7 @@ You should have received a copy of the {name} along with this program.
 # The ways in which one sentence names a licence.
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 # The conditions of Creative Commons licences.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 
 
 def _wordings(license: str, category: str, names: list[str], *texts: str) -> list[Template]:
@@ -107,7 +107,7 @@ def _gnu(short: str, name: str, version: str) -> list[Template]:
 
 
 def _creative_commons(code: str, category: str) -> list[Template]:
-    spelled = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
+    spelled = "-".join(_CC_TERMS[condition] for condition in code.split("-"))
     names = [f"CC {code} 4.0", f"a Creative Commons {spelled} 4.0 International License"]
     return _wordings(f"CC-{code}-4.0", category, names)
 

@@ -81,7 +81,7 @@ def drop_licensed(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose main licence is of none of the ``categories``, if they have one."""
+    """The rows, unchanged, that have no main licence of one of the ``categories``."""
     key = row_key(id_column, text)
     scanned = scan_licenses(docs.select(id_column, text), templates, threshold, id_column, text)
     barred = scanned.where(F.col("category").isin(*categories)).select(key.alias("key"))
@@ -111,14 +111,14 @@ def _matches(texts: DataFrame, templates: Sequence[Template], threshold: float)
     sizes_fit = size.between(ratio * template_size, template_size / ratio)
     bodies = prepared.select("template", "license", "category", "template_bigrams")
     shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
-    best = F.min(F.struct(-F.col("dice"), -F.col("shared"), "license", "category", "dice", "shared"))
+    ranked = F.struct(-F.col("dice"), -F.col("shared"), "license", "category", "dice", "shared")
     return (
         probes.join(F.broadcast(index), (F.col("probe") == F.col("indexed")) & sizes_fit)
         .join(F.broadcast(bodies), "template")
         .withColumns({"shared": shared, "dice": 2 * shared / (size + template_size)})
         .where(F.col("dice") >= threshold)
         .groupBy("key", "sentence")
-        .agg(best.alias("best"))
+        .agg(F.min(ranked).alias("best"))
         .select("key", "sentence", "best.license", "best.category", "best.dice", "best.shared")
     )
 

@@ -184,7 +184,8 @@ def find_near_duplicates(
     sketches = _sketch(one_row_per_id(docs, id_column, F.col(text)), scheme, id_column, text)
 
     def outputs(duplicate: Column) -> dict[str, Column]:
-        return {"component_id": F.coalesce(duplicate["component"], "id"), "kept": duplicate.isNull()}
+        component = F.coalesce(duplicate["component"], "id")
+        return {"component_id": component, "kept": duplicate.isNull()}
 
     found = sketches.duplicates()
     report = with_findings(sketches.table.select("id", "n_shingles"), F.col("id"), found, outputs)

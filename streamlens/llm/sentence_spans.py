@@ -89,9 +89,11 @@ def trim_repeated_spans(
     docs = one_row_per_id(docs, id_column, F.col(text))
     cuts = _cuts(docs, sentences, min_bytes, id_column, text)
     flag = unused_name(docs, "was_cut")
-    trimmed = with_findings(
-        docs, F.col(id_column), cuts, lambda cut: {text: _remainder(text, cut), flag: cut.isNotNull()}
-    )
+
+    def outputs(cut: Column) -> dict[str, Column]:
+        return {text: _remainder(text, cut), flag: cut.isNotNull()}
+
+    trimmed = with_findings(docs, F.col(id_column), cuts, outputs)
     if length_column:
         length = F.when(F.col(flag), F.length(text)).otherwise(F.col(length_column))
         trimmed = trimmed.withColumn(length_column, length)

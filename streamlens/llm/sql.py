@@ -1,4 +1,4 @@
-"""The results of the plans that SQL can state, written plainly for DuckDB without regard to scale."""
+"""The results of the plans that SQL can state, written for DuckDB without regard to scale."""
 
 _LEAST_REACHABLE = """
 reachable(id, other) AS (

@@ -36,7 +36,7 @@ def tags_from_labels(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """Tags the words of toxic texts that have a *cue*: a word or prefix typical of such texts.
 
     Cues are chosen greedily, each for the toxic texts that it newly explains. A rare word that
-    merely stands in a toxic text, or in many copies of one, explains nothing new and stays harmless.
+    merely stands in a toxic text, or in many copies of one, explains nothing and stays harmless.
     """
     codes, rows = tokens.words.codes, row_numbers(tokens.words.offsets)
     suspects = np.flatnonzero(is_toxic[rows])

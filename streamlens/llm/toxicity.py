@@ -98,11 +98,10 @@ def train_toxicity_model(
     Without toxic examples, the model finds nothing toxic.
     """
     has_spans = "spans" in labels.columns
-    marks = labels.select(
-        F.col(id_column).alias("id"),
-        F.struct(F.col("toxic").cast("boolean").alias("toxic"), *["spans"] * has_spans).alias("mark"),
-    ).where(F.isnotnull("mark.toxic"))
-    texts = docs.select(id_column, text_of(text), F.xxhash64(text_of(text))).toDF("id", "text", "lot")
+    details = [F.col("toxic").cast("boolean").alias("toxic"), *(["spans"] if has_spans else [])]
+    marks = labels.dropna(subset="toxic").select(id_column, F.struct(*details)).toDF("id", "mark")
+    texts = docs.select(id_column, text_of(text)).toDF("id", "text")
+    texts = texts.withColumn("lot", F.xxhash64("text"))
     labelled = texts.select("id", "lot", F.octet_length("text").alias("size")).join(marks, "id")
     pool = materialize(
         labelled.groupBy("lot", "size").agg(F.min("id").alias("id"), F.max("mark").alias("mark"))

@@ -35,7 +35,8 @@ def ascii_lower(text: str | None) -> str:
 
 def words(count: int, seed: object) -> list[str]:
     draw = random.Random(str(seed))
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8))) for _ in range(count)]
+    sizes = (draw.randint(3, 8) for _ in range(count))
+    return ["".join(draw.choices(string.ascii_lowercase, k=size)) for size in sizes]
 
 
 def prose(count: int, seed: object, per_sentence: int = 10) -> str:

@@ -74,10 +74,11 @@ def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same(spark, as_if_larg
 
 
 def test_documents_or_spans_are_removed_whatever_their_ids(spark):
-    rows = [(1, "Clean."), (1, "Clean."), (1, "- So: no id! Then (no ID)"), (None, "No id."), (2, None)]
+    rows = [(1, "Clean.")] * 2 + [(1, "- So: no id! Then (no ID)"), (None, "No id."), (2, None)]
     docs = with_clashing_columns(documents(spark, [], rows))
     benchmark = frame(spark, ITEMS, BENCHMARK)
-    kept, cut = (remove(docs, benchmark).collect() for remove in (drop_contaminated, cut_contaminated))
+    kept = drop_contaminated(docs, benchmark).collect()
+    cut = cut_contaminated(docs, benchmark).collect()
     assert_clashing_columns_kept(kept + cut)
     assert ordered(row[:2] for row in kept) == [(1, "Clean."), (1, "Clean."), (2, None)]
     assert ordered(row[:2] for row in cut) == [

@@ -51,7 +51,7 @@ def table():
         *(([size, size, size], 0) for size in (1e-200, 1e200)),
         *((vector, 0) for vector in UNUSABLE * 2),
     ]
-    return [(number, *vectors[place]) for number, place in enumerate(draw.permutation(len(vectors)))]
+    return [(n, *vectors[place]) for n, place in enumerate(draw.permutation(len(vectors)))]
 
 
 def test_links_and_classes_are_those_of_all_pairs(spark):

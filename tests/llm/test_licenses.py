@@ -41,8 +41,8 @@ def test_altered_wordings_match_and_other_texts_do_not(spark):
         "Their driving license was released under the counter.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
-    docs = with_clashing_columns(documents(spark, expected, [(None, text) for text in expected] * 2))
-    rows = scan_licenses(docs).collect()
+    docs = documents(spark, expected, [(None, text) for text in expected] * 2)
+    rows = scan_licenses(with_clashing_columns(docs)).collect()
     assert len(rows) == 3 * len(expected)
     assert_clashing_columns_kept(rows)
     for row in rows:

@@ -45,7 +45,8 @@ def edited(base, edits, seed):
 
 
 def corpus():
-    base, tape, long, edge = words(120, "base"), words(400, "tape"), words(30_000, "x"), words(44, 1)
+    base, tape, long = words(120, "base"), words(400, "tape"), words(30_000, "x")
+    edge = words(44, 1)
     texts = [
         *ODD_TEXTS * 2,
         *["one two", "ONE\ttwo", "one two three", "É", "é"],

@@ -32,7 +32,7 @@ def write_side_tables(folder, labels, items):
 
 def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     passage, question = prose(60, "passage"), prose(20, "question")
-    texts = {number: insulting(number) if number < 20 else prose(200, number) for number in range(60)}
+    texts = {n: insulting(n) if n < 20 else prose(200, n) for n in range(60)}
     texts |= {
         100: insulting(100),
         101: texts[30] + " And more.",

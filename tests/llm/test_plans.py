@@ -86,7 +86,8 @@ def test_digests_are_those_of_the_library(spark, folder):
 
 def test_token_counts_are_those_of_the_library(spark, folder):
     library = Tokenizer.from_file(tokenizer_path(plans.COUNTING_VOCABULARY))
-    sizes = [(n, len(text.encode()), len(library.encode(text))) for n, text in texts_in(folder).items()]
+    texts = texts_in(folder).items()
+    sizes = [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in texts]
     expected = [(*size, size[-1] > 512) for size in sizes]
     assert_same_rows(plans.document_token_counts(spark, str(folder)).collect(), expected)
 

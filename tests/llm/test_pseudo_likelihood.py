@@ -48,7 +48,8 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
     contexts = SMALL.contexts(symbols, np.array([0, 15, 40]))
 
     def loss(step):
-        return -WindowNetwork(SMALL, network.weights + step).log_probabilities(contexts, symbols).sum()
+        moved = WindowNetwork(SMALL, network.weights + step)
+        return -moved.log_probabilities(contexts, symbols).sum()
 
     slopes = [(loss(step) - loss(-step)) / 2e-5 for step in 1e-5 * np.eye(len(network.weights))]
     assert network.gradient(contexts, symbols) == pytest.approx(slopes, abs=1e-4)
@@ -80,6 +81,6 @@ def test_counts_in_the_joined_tail_weigh_like_broadcast_ones(spark):
 
     joined = dataclasses.replace(joined, weights=listed.weights)
     for model in (listed, joined):
-        scores = score_documents(documents(spark, rare), model)
-        unseen, once, five_times = (total for _, total in rows_of(scores, "doc_id", "log_likelihood"))
+        scores = rows_of(score_documents(documents(spark, rare), model), "doc_id", "log_likelihood")
+        unseen, once, five_times = (total for _, total in scores)
         assert unseen == pytest.approx(once) and five_times == pytest.approx(once + math.log(5))

@@ -27,6 +27,7 @@ from tests.llm.support import (
 from tests.support import plan_of, rows_of
 
 WORD_ENDS, BYTE_LEVEL, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
+DELICATE = [*"'stlAΣ1!  \n\xa0éà", "<|endoftext|>"]
 TEXTS = [*ODD_TEXTS, "The cat's mat. " * 40, prose(30_000, "long")]
 
 
@@ -64,7 +65,8 @@ def transducer(folder, entries):
 @given(st.dictionaries(st.text("abc", max_size=4), st.lists(st.integers(0, 2), max_size=3)))
 @settings(deadline=None)
 def test_a_transducer_knows_its_words_and_no_others(tmp_path_factory, entries):
-    lexicon = transducer(tmp_path_factory.mktemp("fst"), {w.encode(): i for w, i in entries.items()})
+    encoded = {word.encode(): ids for word, ids in entries.items()}
+    lexicon = transducer(tmp_path_factory.mktemp("fst"), encoded)
     asked = ["".join(word) for n in range(5) for word in itertools.product("abc", repeat=n)]
     known, *ids = lexicon.lookup(*from_strings(pa.array(asked)))
     assert dict(itertools.compress(zip(asked, to_lists(*ids).to_pylist()), known)) == entries
@@ -77,7 +79,7 @@ def test_a_transducer_stores_a_shared_suffix_once(tmp_path):
     assert transducer(tmp_path, entries).arc_count == len(b"".join(stems + endings)) + end_mark
 
 
-@given(st.lists(st.sampled_from([*"'stlAΣ1!  \n\xa0é", "<|endoftext|>"]) | st.characters(codec="utf-8")))
+@given(st.lists(st.sampled_from(DELICATE) | st.characters(codec="utf-8")))
 @settings(deadline=None, max_examples=300)
 def test_cutting_splitting_and_merging_give_the_ids_of_the_library(library, vocabulary, parts):
     assert merged(vocabulary, "".join(parts)) == ids_of(library, "".join(parts))

@@ -81,7 +81,8 @@ def test_unseen_texts_are_told_apart_and_their_insults_located(spark, model):
         text_with(600, 0, length=40_000),
         f"🙂 é {text_with(0, 1)} “GRÜMPF”, {text_with(0, 2)} Zorblax zorblax!",
     ]
-    clean = [*(text_with(0, seed) for seed in range(1020, 1040)), text_with(0, 0, 40_000), *ODD_TEXTS]
+    clean = [text_with(0, seed) for seed in range(1020, 1040)]
+    clean += [text_with(0, 0, length=40_000), *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, toxic + clean, [(None, clean[0])] * 2))
     rows = score_toxicity(docs, model).collect()
     found = {row.text: [row.text[span.start : span.end] for span in row.spans] for row in rows}
