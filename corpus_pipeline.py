@@ -11,7 +11,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamlens.llm import bpe
 from streamlens.llm.decontamination import drop_contaminated
