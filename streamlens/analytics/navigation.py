@@ -138,7 +138,7 @@ def nearest_items(item_views: DataFrame, places: int = 3, count: int = 5) -> Dat
 
 
 def item_links(item_views: DataFrame, places: int = 3) -> DataFrame:
-    """Every ``item`` and ``other`` that are linked, both ways, with the ``user_count`` that does so.
+    """Every ``item`` and ``other`` that users link, both ways, with their ``user_count``.
 
     A user links two items by viewing them in one visit, at most ``places`` item views apart.
     """

@@ -44,11 +44,13 @@ def thin_snapshots(index: FolderTable, retention: timedelta) -> list[str]:
     :meth:`~streamlens.sinks.folders.FolderTable.superseded` for the others.
     """
     documents, time = index.read(), F.col("processed_at")
-    day_ends = materialize(documents.groupBy(utc_date(time).alias("day")).agg(F.max(time).alias("end")))
+    days = documents.groupBy(utc_date(time).alias("day"))
+    day_ends = materialize(days.agg(F.max(time).alias("end")))
     is_recent = time >= day_ends.agg(shift(F.max("end"), -retention)).scalar()
     dated = lookup_join(documents.withColumn("day", utc_date(time)), day_ends, ["day"])
     tie_break = ["doc_id"] if "doc_id" in documents.columns else []
-    best = F.min_by(F.struct(*documents.columns), F.struct(F.bitwise_not("total_clicks"), *tie_break))
+    greatest_first = F.struct(F.bitwise_not("total_clicks"), *tie_break)
+    best = F.min_by(F.struct(*documents.columns), greatest_first)
     kept = dated.where(is_recent | (time == F.col("end"))).groupBy(time, "user_id")
     index.rewrite(kept.agg(best.alias("best")).select("best.*"))
     return index.superseded()

@@ -71,7 +71,7 @@ def _shelves(ranks: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _first_unviewed(viewed: DataFrame, count: int) -> DataFrame:
-    """Unviewed slots that include the first ``count`` of each shelf in which a user has ``interest``.
+    """Unviewed slots, among them the first ``count`` of each shelf that a user has viewed from.
 
     Such a slot is among the first ``count`` of all, or at most ``count`` after a viewed one, and
     lies within as many slots of the top as the user has viewed there plus ``count``.

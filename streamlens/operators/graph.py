@@ -76,7 +76,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
     # that a step needs nothing but the edges. Only loops have a seed that is not null.
     seeded = seeds.select("node", "seed").union(edges.select("dst", F.lit(0.0)))
     loops = seeded.groupBy("node").sum("seed").select("node", "node", F.lit(0.0), "sum(seed)")
-    edges = materialize(edges.select("src", "dst", "weight", F.lit(None).alias("seed")).union(loops))
+    unseeded = edges.select("src", "dst", "weight", F.lit(None).alias("seed"))
+    edges = materialize(unseeded.union(loops))
     if fits_broadcast(edges):
         return _spread_seeds(edges, tolerance)
 
@@ -97,7 +98,7 @@ def _spread_seeds(edges: DataFrame, tolerance: float) -> DataFrame:
     is summed up at once, however slowly it leaks. Each node also keeps its ``plain`` total without
     any jump, which scales the error and ends the search no later than plain steps would.
     """
-    state = edges.where(F.col("seed") > 0).select("src", "seed", "seed").toDF("src", "plain", "value")
+    state = edges.where("seed > 0").select("src", "seed", "seed").toDF("src", "plain", "value")
     steps, memory, error = 0, _STEPS_PER_WRITE, math.inf
     with _traversal(edges) as follow:
         while error > tolerance:

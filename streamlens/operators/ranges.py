@@ -56,7 +56,7 @@ def merge_ranges(ranges: DataFrame, key: str, start: str, end: str) -> DataFrame
     last = bounded.groupBy("key").agg(F.max("end").alias("reach"), F.lit(GREATEST).alias("start"))
     edges = counter_slices(gaps.unionByName(last), "start")
     merged = scan(edges, ["key"], ["start"], opened=running_max("start", "before"))
-    return merged.where(F.isnotnull("opened")).select("key", "opened", "reach").toDF(key, start, end)
+    return merged.select("key", "opened", "reach").dropna().toDF(key, start, end)
 
 
 def _bounded(ranges: DataFrame, key: Column, start: str, end: str) -> DataFrame:

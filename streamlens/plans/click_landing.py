@@ -87,7 +87,8 @@ def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         store.load(rows, names, Batch("restore"))
         return store
 
-    accounts, is_bot = load_table(spark, data_dir, "user_accounts"), F.col("is_bot").eqNullSafe(True)
+    accounts = load_table(spark, data_dir, "user_accounts")
+    is_bot = F.col("is_bot").eqNullSafe(True)
     return erasure.erase_accounts(
         leaving=accounts.where(is_bot),
         staying=accounts.where(~is_bot),

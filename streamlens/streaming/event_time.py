@@ -3,7 +3,7 @@
 A watermark alone drops late events silently, and one device with a clock that runs ahead makes all
 others late. Events are therefore first checked against their broker time, and the watermark only
 sees the timely ones. Even those fall behind it when their partition or file lags. Both kinds go to
-a side output, with the ``reason`` "untimely" or "late", so that every event is counted or set aside.
+a side output, with the ``reason`` "untimely" or "late", so every event is counted or set aside.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,8 @@ class Job:
         own_checkpoint = f"{self.checkpoint}/{name}" if name else self.checkpoint
         messages = feed.source.stream(feed.topic, feed.start, own_checkpoint)
         if feed.progress is not None:
-            self.alongside(messages.select(*POSITION), progress_writer(feed.progress, feed.consumer))
+            log = progress_writer(feed.progress, feed.consumer)
+            self.alongside(messages.select(*POSITION), log)
         return messages
 
     def alongside(
@@ -148,7 +150,7 @@ class Job:
         return self._start(name, rows.sparkSession, output.option("path", path))
 
     def followed_by(self, start_next: Callable[[], Job]) -> Job:
-        """Take in a job that reads this one's output, so that both are awaited and stopped as one."""
+        """Take in a job that reads this one's output, to await and stop both as one."""
         if self.trigger == UNTIL_DRAINED:
             self.await_termination()
         with self._stopped_on_error():
@@ -176,9 +178,8 @@ class Job:
     def _combined(self, name: str, outputs: Sequence[_Output]) -> tuple[DataFrame, BatchWriter]:
         """One stream with a column of structs for each output, and the writer that parts it."""
         parts = {f"part_{place}": output for place, output in enumerate(outputs)}
-        stream, *others = (own.rows.select(F.struct("*").alias(part)) for part, own in parts.items())
-        for other in others:
-            stream = stream.unionByName(other, allowMissingColumns=True)
+        streams = (output.rows.select(F.struct("*").alias(part)) for part, output in parts.items())
+        stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
 
         def write(rows: DataFrame, batch: Batch) -> None:
             for part, output in parts.items():

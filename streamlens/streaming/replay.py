@@ -140,7 +140,8 @@ def by_offset_range(messages: DataFrame, clock: str) -> DataFrame:
 
     A message takes the earliest date that is found at or above its offset.
     """
-    day_ends = by_day(messages, clock).groupBy(*PARTITION, _TURN).agg(F.max("msg_offset").alias("last"))
+    last = F.max("msg_offset").alias("last")
+    day_ends = by_day(messages, clock).groupBy(*PARTITION, _TURN).agg(last)
     days = day_ends.groupBy(*PARTITION).agg(F.collect_list(F.struct(_TURN, "last")).alias("days"))
     not_over = F.filter("days", lambda day: day["last"] >= F.col("msg_offset"))
     dated = lookup_join(messages, materialize(days), PARTITION)

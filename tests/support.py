@@ -91,10 +91,11 @@ def plan_of(result: DataFrame) -> str:
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gathers the plan of everything that is written, streamed or collected within a block."""
     plans, kind = [], type(spark.range(0))
+    explain = spark._jvm.PythonSQLUtils.explainString
 
     def recording(action):
         def recorded(rows):
-            plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple"))
+            plans.append(explain(rows._jdf.queryExecution(), "simple"))
             return action(rows)
 
         return recorded

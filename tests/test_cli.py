@@ -112,7 +112,8 @@ def test_both_feeds_are_indexed_and_the_rest_is_quarantined(run, topic, table, t
     run("index", **feeds, **stores, trigger="until-drained")
     ids = ["click:feed:0:0:0", "profile:feed:0:1:0", "profile:feed:0:1:1"]
     assert rows_of(table("index").read(), "doc_id") == [*zip(ids)]
-    assert rows_of(table("quarantine").read(), "feed", "msg_offset") == [("click", 1), ("profile", 0)]
+    rejected = rows_of(table("quarantine").read(), "feed", "msg_offset")
+    assert rejected == [("click", 1), ("profile", 0)]
 
 
 def test_a_declared_feed_is_counted_on_the_console(follow, topic):

@@ -67,11 +67,13 @@ def test_the_ready_made_plan_prints_every_row_that_it_returns(spark, tmp_path, c
     clicks = [message(event(user), user) for user in range(2500)]
     totals = live_clicks_per_user(spark, write_tables(tmp_path, {"click_messages": clicks}))
     printed = re.findall(r"^\|(\d+) *\|(\d+) *\|", capsys.readouterr().out, re.M)
-    assert len(printed) == 2500
-    assert sorted((int(user), int(n)) for user, n in printed) == rows_of(totals.drop("processing_time"))
+    returned = rows_of(totals, "user_id", "total_clicks")
+    assert sorted((int(user), int(n)) for user, n in printed) == returned and len(returned) == 2500
 
 
-@pytest.mark.parametrize("start_job", [click_totals.start_click_totals, click_totals.start_click_history])
+@pytest.mark.parametrize(
+    "start_job", [click_totals.start_click_totals, click_totals.start_click_history]
+)
 def test_a_stopped_job_s_own_log_gives_its_backlog(topic, table, start_job):
     output, log = CrashOnce(table("output"), batch_number=1), table("progress")
     feed = Feed(topic.source, "feed", "earliest", log, consumer="counter")

@@ -135,7 +135,8 @@ def test_the_key_is_the_document_id_and_a_batch_sends_its_newest_version(spark,
 
 
 def test_an_upsert_lets_the_index_compare_versions_across_batches(spark, saves):
-    oldest_first = [(None, 5), (at(days=-30_000), 5), (at(), -1), (at(), 9), (at(), 10), (at(1e-7), 0)]
+    long_ago, just_after = at(days=-30_000), at(microseconds=1)
+    oldest_first = [(None, 5), (long_ago, 5), (at(), -1), (at(), 9), (at(), 10), (just_after, 0)]
     index = SearchIndex(spark, "search:9200", "people")
     schema = StructType.fromDDL("email STRING, time TIMESTAMP, n INT")
     upsert = index.open(Layout(schema, ["email"], ["time", "n"]))

@@ -58,7 +58,11 @@ def test_a_side_output_bounds_the_state(topic, table, start_job, action, open_wi
 
 @pytest.mark.parametrize(
     "start_job",
-    [windows.start_action_windows, windows.start_closed_page_windows, users.start_finished_sessions],
+    [
+        windows.start_action_windows,
+        windows.start_closed_page_windows,
+        users.start_finished_sessions,
+    ],
 )
 def test_each_event_of_a_lagging_partition_is_counted_or_set_aside(topic, table, start_job):
     counts, untimely = table("counts"), table("untimely")

@@ -87,9 +87,8 @@ def test_peak_state_does_not_grow_with_the_capture(spark, topic, table, start_jo
         with session_settings(spark, STATE_IS_COUNTED):
             replay.in_clock_order()
         (query,) = jobs[0].queries
-        sizes = [state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators]
-        if sizes:
-            return max(sizes)
+        if states := [state for batch in query.recentProgress for state in batch.stateOperators]:
+            return max(state.numRowsTotal for state in states)
         return spark.read.parquet(f"{replay.checkpoint}/waiting").count()
 
     assert 0 < peak_state(days=8) <= peak_state(days=4) < 2 * 24 * 4

@@ -61,7 +61,7 @@ def test_a_basket_is_abandoned_unless_the_same_visit_reaches_the_checkout(report
 
 def test_click_deltas_see_through_retries_and_a_reset(report):
     totals = [(1, 5, 0), (2, 1, 0), (1, 7, 1), (1, 7, 1), (2, 1, 1), (1, 2, 2), (2, 3, 2)]
-    documents = [(str(n), user, total, at(minute)) for n, (user, total, minute) in enumerate(totals)]
+    documents = [(str(n), *total, at(minute)) for n, (*total, minute) in enumerate(totals)]
     assert report("snapshot_click_deltas", click_snapshots=documents) == [
         (at(0), 1, 5, 5, False),
         (at(0), 2, 1, 1, False),

@@ -71,7 +71,9 @@ def test_a_keyed_table_compacts_itself_once_its_changes_outgrow_it(spark, table,
     assert rows_of(index.read().groupBy("batch").count()) == [(2, 4998), (3, 2)]
 
 
-@pytest.mark.parametrize("kind, keys", [(FolderTable, []), (FolderTable, ["id"]), (SnapshotTable, [])])
+@pytest.mark.parametrize(
+    "kind, keys", [(FolderTable, []), (FolderTable, ["id"]), (SnapshotTable, [])]
+)
 def test_many_batches_leave_few_folders_and_a_retry_is_still_known(
     spark, tmp_path, rows, monkeypatch, kind, keys
 ):
@@ -135,7 +137,8 @@ def test_a_pattern_reads_the_matching_indexes_whatever_their_fields(spark, tmp_p
 
 def test_many_keyed_indexes_are_read_in_one_scan(spark, tmp_path, rows):
     indexes, names = FolderIndexes(spark, str(tmp_path)), ["", "a b+c", "é~%2F*", "1", "x=y:z"]
-    dump = frame(spark, [(name, 1, "old") for name in names], "index_name STRING, id INT, label STRING")
+    documents = [(name, 1, "old") for name in names]
+    dump = frame(spark, documents, "index_name STRING, id INT, label STRING")
     indexes.load(dump, names, FIRST, keys=["id"])
     write_batch(indexes.index("1"), rows((1, "new")), SECOND, keys=["id"])
     found = indexes.scan("*", rows().schema)
