@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ _MIN_LIFT = 6
 _CUES_PER_TEXT = 3
 # A cue must supply more than one text can, and this share of all that is to be explained.
 _MIN_GAIN, _MIN_GAIN_SHARE = _CUES_PER_TEXT + 1, 0.002
+# A cue that is not needed must be this unlikely to be typical by chance, in nats.
+_MIN_SURPRISE = 14
 
 
 def tags_from_spans(texts: pa.Array, tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
@@ -35,45 +38,83 @@ def tags_from_spans(texts: pa.Array, tokens: Tokens, spans: pa.ListArray) -> np.
 def tags_from_labels(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """Tags the words of toxic texts that have a *cue*: a word or prefix typical of such texts.
 
-    Cues are chosen greedily, each for the toxic texts that it newly explains. A rare word that
-    merely stands in a toxic text, or in many copies of one, explains nothing and stays harmless.
+    Cues are first chosen greedily, each for the toxic texts that it newly explains. Further ones
+    must be typical of many different texts. A rare word that merely stands in a toxic text, or in
+    many copies of one, thus stays harmless. A word counts once in a text, however often it repeats.
     """
     codes, rows = tokens.words.codes, row_numbers(tokens.words.offsets)
-    suspects = np.flatnonzero(is_toxic[rows])
-    toxic_counts = np.bincount(codes[suspects], minlength=len(tokens.features))
-    harmless_counts = np.bincount(codes, minlength=len(tokens.features)) - toxic_counts
-    exposure = len(suspects) / max(len(codes) - len(suspects), 1)
-    needs = _CUES_PER_TEXT * is_toxic
-    min_gain = max(_MIN_GAIN, _MIN_GAIN_SHARE * needs.sum())
-
-    # For each candidate, its occurrences in toxic texts, and how many of those chance would give.
-    candidates: list[tuple[np.ndarray, float]] = []
-    for column in tokens.features[:, STEMS].T:
+    pairs = np.sort(rows << 32 | codes)
+    texts, words = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
+    in_toxic = is_toxic[texts]
+    if in_toxic.all() or not in_toxic.any():
+        return np.zeros(len(codes), bool)
+
+    min_gain = max(_MIN_GAIN, _MIN_GAIN_SHARE * _CUES_PER_TEXT * is_toxic.sum())
+    stems = _typical_stems(tokens.features[:, STEMS], words[in_toxic], words[~in_toxic], min_gain)
+    texts, words = texts[in_toxic], words[in_toxic]
+    is_cue = _cover(stems, texts, min_gain)
+
+    # Copies of a text have the same cues, and count as one kind.
+    kinds = np.zeros(len(is_toxic), np.uint64)
+    np.add.at(kinds, texts[is_cue], tokens.features[words[is_cue], 0])
+    toxic_share = in_toxic.mean()
+    for stem in stems:
+        toxic = len(np.unique(kinds[texts[stem.uses[~is_cue[stem.uses]]]]))
+        is_typical = toxic >= _MIN_LIFT * stem.by_chance
+        if is_typical and _surprise(toxic, stem.harmless, toxic_share) >= _MIN_SURPRISE:
+            is_cue[stem.uses] = True
+    return is_toxic[rows] & np.isin(codes, words[is_cue])
+
+
+class _Stem(NamedTuple):
+    """A stem's ``uses`` in toxic texts, and how many of those its ``harmless`` uses would imply."""
+
+    uses: np.ndarray
+    harmless: float
+    by_chance: float
+
+
+def _typical_stems(
+    features: np.ndarray, toxic_words: np.ndarray, harmless_words: np.ndarray, min_uses: float
+) -> list[_Stem]:
+    """The candidates for cues, the longest first."""
+    exposure, typical = len(toxic_words) / len(harmless_words), []
+    for column in features.T:
         stems, stem_of = np.unique(column, return_inverse=True)
-        seen = np.bincount(stem_of, toxic_counts)
-        expected = exposure * np.bincount(stem_of, harmless_counts)
-        is_typical = (stems != ABSENT) & (seen >= np.maximum(min_gain, _MIN_LIFT * expected))
-        places = suspects[is_typical[stem_of][codes[suspects]]]
-        places = places[np.argsort(stem_of[codes[places]], kind="stable")]
-        owners = stem_of[codes[places]]
-        bounds = run_offsets(owners)
-        candidates += zip(np.split(places, bounds[1:-1]), expected[owners[bounds[:-1]]])
-
-    tags = np.zeros(len(codes), bool)
-    # Gains only fall, so a candidate is weighed again only when it comes to the top. On a tie the
-    # earlier one, which is the longer stem, wins.
-    queue = [(-np.inf, number) for number in range(len(candidates))]
+        used = stem_of[toxic_words]
+        harmless = np.bincount(stem_of[harmless_words], minlength=len(stems))
+        needed = np.maximum(min_uses, _MIN_LIFT * exposure * harmless)
+        is_typical = (stems != ABSENT) & (np.bincount(used, minlength=len(stems)) >= needed)
+        uses = np.flatnonzero(is_typical[used])
+        uses = uses[np.argsort(used[uses], kind="stable")]
+        groups = zip(np.split(uses, run_offsets(used[uses])[1:-1]), harmless[is_typical])
+        typical += (_Stem(own, count, exposure * count) for own, count in groups)
+    return typical
+
+
+def _cover(stems: list[_Stem], texts: np.ndarray, min_gain: float) -> np.ndarray:
+    """Which uses belong to the few stems that explain the ``texts`` of all uses best."""
+    is_cue, needs = np.zeros(len(texts), bool), np.full(texts.max() + 1, _CUES_PER_TEXT)
+    # Gains only fall, so a stem is weighed again only when it comes to the top.
+    queue = [(-np.inf, number) for number in range(len(stems))]
     while queue:
         _, number = heapq.heappop(queue)
-        places, by_chance = candidates[number]
-        texts, found = np.unique(rows[places[~tags[places]]], return_counts=True)
-        supplied = np.minimum(found, needs[texts])
-        gain = supplied.sum() - by_chance
+        uses = stems[number].uses
+        explained, found = np.unique(texts[uses[~is_cue[uses]]], return_counts=True)
+        supplied = np.minimum(found, needs[explained])
+        gain = supplied.sum() - stems[number].by_chance
         if gain < min_gain:
             continue
         if queue and (-gain, number) > queue[0]:
             heapq.heappush(queue, (-gain, number))
             continue
-        tags[places] = True
-        needs[texts] -= supplied
-    return tags
+        is_cue[uses] = True
+        needs[explained] -= supplied
+    return is_cue
+
+
+def _surprise(toxic: int, harmless: float, toxic_share: float) -> float:
+    """The log-likelihood ratio against uses that fall into toxic texts only by their share."""
+    total = toxic + harmless
+    sides = (toxic, toxic_share), (harmless, 1 - toxic_share)
+    return sum(count * np.log(count / (total * share)) for count, share in sides if count)
