@@ -168,21 +168,28 @@ def _passages(texts: DataFrame, lengths: dict[str, list[int]]) -> DataFrame:
     """Every passage's hashed ``bigrams``. ``lengths`` are those of the templates by opening."""
     by_opening = constant(lengths, "map<string, array<int>>")
 
-    def passage(number: Column, words: Column) -> Column:
-        bigrams = let(words, lambda own: _bigrams(own, lambda a, b: F.xxhash64(a, b)))
+    def hashed(words: Column) -> Column:
+        return _bigrams(words, lambda first, second: F.xxhash64(first, second))
+
+    def passage(number: Column, bigrams: Column) -> Column:
         return F.struct(number.alias("sentence"), bigrams.alias("bigrams"))
 
     def of_text(sentences: Column) -> Column:
-        def from_sentence(words: Column, number: Column) -> Column:
+        def stretches(words: Column, number: Column) -> Column:
             def stretch(length: Column) -> Column:
                 ahead = F.flatten(F.slice(sentences, number + 1, length))
-                return passage(number, F.slice(ahead, 1, length))
+                return passage(number, let(F.slice(ahead, 1, length), hashed))
+
+            return F.transform(by_opening[_opening(words)], stretch)
 
-            wanted = F.coalesce(by_opening[_opening(words)], F.array())
-            return F.concat(F.array(passage(number, words)), F.transform(wanted, stretch))
+        def with_whole_text(singles: Column) -> Column:
+            joints = _bigrams(sentences, lambda a, b: F.xxhash64(F.element_at(a, -1), b[0]))
+            bigrams = F.array_union(F.flatten(singles["bigrams"]), joints)
+            return F.array_append(singles, passage(F.lit(WHOLE_TEXT), bigrams))
 
-        whole = F.array(passage(F.lit(WHOLE_TEXT), F.flatten(sentences)))
-        return F.concat(whole, F.flatten(F.transform(sentences, from_sentence)))
+        singles = F.transform(sentences, lambda words, number: passage(number, hashed(words)))
+        longer = F.flatten(F.array_compact(F.transform(sentences, stretches)))
+        return F.concat(let(singles, with_whole_text), longer)
 
     worded = F.filter(_sentences("text"), lambda words: F.size(words) > 0)
     return texts.select("key", F.inline(let(worded, of_text))).withColumn("size", F.size("bigrams"))
