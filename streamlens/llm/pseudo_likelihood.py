@@ -41,8 +41,8 @@ from streamlens.storage import materialize
 # A token is known by a hash whose lowest bits say which of these symbols its ending has.
 _ENDINGS = 512
 _ENDING_BYTES = 3
-# Weights are averaged in this many parts, each by a task of its own.
-_WEIGHT_PARTS = 64
+# Weights are averaged in this many parts, first within teams of tasks and then over the teams.
+_WEIGHT_PARTS, _TASKS_PER_TEAM = 64, 1024
 
 
 @dataclass(frozen=True)
@@ -213,8 +213,10 @@ def _train_phase(
             yield pa.record_batch({"part": np.arange(_WEIGHT_PARTS), "seen": seen, "sums": sums})
 
     schema = "part long, seen long, sums array<double>"
-    added = texts.mapInArrow(train, schema).groupBy("part").applyInArrow(_add_up, schema)
-    parts = added.toArrow().sort_by("part")
+    team = F.floor(F.spark_partition_id() / _TASKS_PER_TEAM)
+    by_task = texts.mapInArrow(train, schema).withColumn("team", team)
+    by_team = by_task.groupBy("part", "team").applyInArrow(_add_up, schema)
+    parts = by_team.groupBy("part").applyInArrow(_add_up, schema).toArrow().sort_by("part")
     if not len(parts):
         return network.weights
     sums, _ = from_lists(parts["sums"].combine_chunks())
@@ -222,7 +224,7 @@ def _train_phase(
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One part's sum over all tasks, taken a batch at a time."""
+    """The sum of one part, taken a batch at a time."""
     seen, sums = 0, 0.0
     for batch in batches:
         seen += batch["seen"].to_numpy().sum()
