@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators.lookups import HotKeys
 from streamlens.plans.workspace import new_snapshot, new_table, replay_clicks
+from streamlens.session import session_settings
 from streamlens.sources.tables import load_table
 from streamlens.streaming import estimates, joins, users, windows
 
@@ -80,7 +81,10 @@ def view_click_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item views paired with their user's clicks on the item in the next ten minutes."""
     pairs, start = new_table(spark), joins.start_view_click_pairs
     floods = HotKeys.find(load_table(spark, data_dir, "click_messages"), ["msg_value"])
-    replay_clicks(spark, data_dir, start, pairs, expect_floods=floods is not None).in_clock_order()
+    replay = replay_clicks(spark, data_dir, start, pairs, expect_floods=floods is not None)
+    # No pair waits for the watermark, and the next batch clears the state just as well.
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        replay.in_clock_order()
     return pairs.read()
 
 
