@@ -154,6 +154,7 @@ def test_a_failing_query_stops_the_rest_of_its_job(topic, table):
     topic.send(event(1))
     failing = CrashOnce(table("index"), batch_number=0)
     job = topic.start(click_totals.start_click_index, failing, table("anonymous"))
+    job.followed_by(lambda: topic.start(profiles.start_profile_records, table("records")))
     with crash():
         job.await_termination()
     assert [query.isActive for query in job.queries] == [False, False]
