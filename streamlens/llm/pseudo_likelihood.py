@@ -202,7 +202,9 @@ def _train_phase(
     bounds = np.linspace(0, len(network.weights), _WEIGHT_PARTS + 1).astype(np.int64)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(WindowNetwork(shape, start.value.copy()), rate, seed)
+        trainer = Trainer(WindowNetwork(shape), rate, seed)
+        # A plain copy would keep the unpickled dtype, for which NumPy scatters many times slower.
+        trainer.network.weights[:] = start.value
         for batch in by_text_size(batches):
             words, tokens = _tokenize(batch["text"])
             sequence = lexicon.value.lookup(tokens)[0][words.codes]
