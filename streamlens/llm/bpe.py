@@ -29,7 +29,7 @@ from streamlens.llm.frames import count_floor, spread, text_of
 from streamlens.llm.tokenizer_files import safe_pieces, share_file
 from streamlens.llm.transducer import Transducer, compile_transducer
 from streamlens.llm.vocabulary import Vocabulary, open_decoder, open_vocabulary
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 from streamlens.storage import Location, materialize, scratch
 
 _DECODED_IDS_PER_SLICE = 1 << 19
@@ -37,7 +37,7 @@ _DECODED_IDS_PER_SLICE = 1 << 19
 
 def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Every ``word`` that the tokenizer splits off in all of ``docs``, with its ``count``."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = share_file(docs.sparkSession, tokenizer)
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,22 +92,14 @@ def encode(
     Texts of any length are encoded whole; null and empty ones have no ids. The text of a special
     token becomes that token. Repeated rows each get their ids.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    shared = share_file(spark, tokenizer)
-    lexicon = lexicon or compile_lexicon(docs, tokenizer, text=text)
-    spark.sparkContext.addFile(lexicon)
-    lexicon_name = lexicon.rpartition("/")[2]
+    return _add_codes(docs, tokenizer, lexicon, text, decodes=False)
 
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        vocabulary, known = open_vocabulary(shared.value), Transducer(SparkFiles.get(lexicon_name))
-        return pa.concat_arrays(
-            [_encode(texts[rows], vocabulary, known) for rows in text_slices(texts)]
-        )
 
-    encoded = spread(docs).withColumn("token_ids", token_ids(text_of(text)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+def round_trip(
+    docs: DataFrame, tokenizer: str, lexicon: str | None = None, text: str = "text"
+) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, in one Python worker per task instead of two."""
+    return _add_codes(docs, tokenizer, lexicon, text, decodes=True)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
@@ -117,17 +109,46 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFr
     gives its tokens with spaces between. Null and unknown ids are passed over, and a null or
     empty list gives an empty text.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = share_file(encoded.sparkSession, tokenizer)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        parts = balanced(list_offsets(lists), _DECODED_IDS_PER_SLICE)
-        return pa.concat_arrays([open_decoder(shared.value).decode(lists[rows]) for rows in parts])
+        return _decode(lists, shared.value)
 
     return encoded.withColumn("decoded", decoded(ids))
 
 
+def _add_codes(
+    docs: DataFrame, tokenizer: str, lexicon: str | None, text: str, decodes: bool
+) -> DataFrame:
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    shared = share_file(spark, tokenizer)
+    lexicon = lexicon or compile_lexicon(docs, tokenizer, text=text)
+    spark.sparkContext.addFile(lexicon)
+    lexicon_name = lexicon.rpartition("/")[2]
+
+    # Returned bare, the ids would be worked out again for every Python function that reads them.
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def codes(texts: pa.Array) -> pa.Array:
+        vocabulary, known = open_vocabulary(shared.value), Transducer(SparkFiles.get(lexicon_name))
+        ids = pa.concat_arrays(
+            [_encode(texts[rows], vocabulary, known) for rows in text_slices(texts)]
+        )
+        decoded = _decode(ids, shared.value) if decodes else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    coded = codes(text_of(text))
+    outputs = {"token_ids": coded["ids"], "n_tokens": F.size(coded["ids"]).cast("long")}
+    return spread(docs).withColumns(outputs | ({"decoded": coded["decoded"]} if decodes else {}))
+
+
+def _decode(lists: pa.ListArray, tokenizer: bytes) -> pa.StringArray:
+    parts = balanced(list_offsets(lists), _DECODED_IDS_PER_SLICE)
+    return pa.concat_arrays([open_decoder(tokenizer).decode(lists[rows]) for rows in parts])
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer) -> pa.ListArray:
     """Works out the ids of each distinct word once, and lays them out by piece and by text."""
     pieces, offsets = safe_pieces(texts)

@@ -27,7 +27,7 @@ from streamlens.llm.arrays import unite
 from streamlens.llm.classes import duplicates, later_copies
 from streamlens.llm.frames import one_row_per_id, without
 from streamlens.llm.projections import NO_BALL, Balls, Passes, unit_rows
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import number_rows
 from streamlens.storage import materialize
@@ -65,7 +65,7 @@ def find_similar_vectors(
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1 and window > 0):
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and window above 0")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).cast("long"), vector, label or F.lit(0))
     rows = one_row_per_id(rows.toDF("id", "vector", "label"), "id", F.struct("vector", "label"))
     usable = rows.dropna().where(_has_direction("vector")).withColumns(

@@ -40,7 +40,7 @@ from streamlens.llm.classes import duplicates, later_copies
 from streamlens.llm.frames import among, one_row_per_id, spread, text_of, with_findings, without
 from streamlens.llm.linking import spanning_links
 from streamlens.llm.words import BETWEEN_BLANKS, Words, hash_strings
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 from streamlens.operators.graph import connected_components
 from streamlens.storage import materialize
 
@@ -201,7 +201,7 @@ def drop_near_duplicates(
 
 
 def _sketch(docs: DataFrame, scheme: MinHash, id_column: str, text: str) -> _Sketches:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     columns = F.col(id_column).cast("long").alias("id"), text_of(text).alias("text")
     table = materialize(spread(docs).select(*columns).mapInArrow(scheme.describe, _SKETCHES))
     return _Sketches(scheme, docs.select(*columns), table)

@@ -42,8 +42,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     the decoded text in UTF-8.
     """
     vocabulary = tokenizer_path(ENCODING_VOCABULARY)
-    encoded = bpe.encode(_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         "n_tokens",
         _ids_digest("token_ids").alias("ids_sha256"),

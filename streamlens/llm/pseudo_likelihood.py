@@ -35,7 +35,7 @@ from streamlens.llm.arrays import (
 from streamlens.llm.frames import count_floor, spread, text_of
 from streamlens.llm.window_network import Shape, Trainer, WindowNetwork
 from streamlens.llm.words import WITH_PUNCTUATION, Words, hash_strings, packed_bytes
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 from streamlens.storage import materialize
 
 # A token is known by a hash whose lowest bits say which of these symbols its ending has.
@@ -94,7 +94,7 @@ def train_masked_model(
     if shape.symbols <= _ENDINGS:
         raise ValueError(f"the network needs more than {_ENDINGS} symbols")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = spread(docs).select(text_of(text).alias("text"))
     partial = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
@@ -121,7 +121,7 @@ def score_documents(
     has no tokens, a sum of 0 and a null perplexity. Repeated rows each get their score, and ids may
     be null.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shape, lexicon = model.shape, model.lexicon
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from streamlens.llm.arrays import by_text_size, from_strings, mix, row_numbers
 from streamlens.llm.frames import let, one_row_per_id, spread, text_of, unused_name, with_findings
 from streamlens.llm.words import byte_kinds, classify
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 from streamlens.operators.lookups import lookup_join
 from streamlens.storage import materialize
 
@@ -105,7 +105,7 @@ def _cuts(
 ) -> DataFrame:
     if sentences < 1:
         raise ValueError("a span needs at least one sentence")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = spread(docs).select(F.col(id_column).cast("long"), text_of(text)).toDF("id", "text")
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from streamlens.llm.arrays import row_sums, text_slices
 from streamlens.llm.frames import spread, text_of
 from streamlens.llm.tokenizer_files import open_tokenizer, safe_pieces, share_file, word_pattern
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 
 # Pieces that repeat within this much text are encoded once.
 _SLICE_BYTES = 12 << 20
@@ -39,7 +39,7 @@ def count_tokens(
 
     Null and empty texts have no bytes and no tokens. Repeated rows each get their count.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = share_file(docs.sparkSession, tokenizer)
     kind = _PieceCounter if tokenizer.endswith(".model") else _JsonCounter
 

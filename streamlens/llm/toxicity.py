@@ -20,7 +20,7 @@ from streamlens.llm.crf import Lesson, Tagger, Tokens
 from streamlens.llm.frames import spread, text_of
 from streamlens.llm.token_labels import tags_from_labels, tags_from_spans
 from streamlens.llm.words import char_positions
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 from streamlens.storage import materialize
 
 _LESSON_BYTES = 48 << 10
@@ -143,7 +143,7 @@ def drop_toxic(
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel, text: str) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_VERDICT)

@@ -1,4 +1,4 @@
-"""Getting the library's code to the Python workers of a cluster."""
+"""Readying the Python workers of a cluster for the corpus operators."""
 
 from __future__ import annotations
 
@@ -12,14 +12,23 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from streamlens.session import unset_in
 from streamlens.storage import scratch
 
 _PACKAGE = "streamlens"
+# What a worker makes of a batch of texts can be ten times as large.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's workers import this library, whether or not they have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's workers import this library, whether or not they have it installed.
+
+    Unless the session has a bound of its own, this also bounds the Arrow batches that they get.
+    That setting has to stay in place, because the operators' results are computed lazily.
+    """
+    for name, value in unset_in(spark, _SMALL_BATCHES).items():
+        spark.conf.set(name, value)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()

@@ -11,7 +11,7 @@ import pytest
 from streamlens.llm import frames, minhash
 from streamlens.llm.linking import spanning_links
 from streamlens.llm.minhash import MinHash, drop_near_duplicates, find_near_duplicates
-from streamlens.llm.workers import ship_library
+from streamlens.llm.workers import prepare_workers
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -98,7 +98,7 @@ def test_odd_sketches_estimate_high_similarities_closely():
 
 
 def test_a_flood_of_similar_members_costs_linear_work(spark):
-    ship_library(spark)
+    prepare_workers(spark)
     tried = spark.sparkContext.accumulator(0)
 
     def all_similar(rows):
