@@ -46,8 +46,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the ``decoded`` text. Null and empty texts have none."""
-    vocabulary = tokenizer_path(ENCODING_VOCABULARY)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.round_trip(docs, tokenizer_path(ENCODING_VOCABULARY))
 
 
 STAGES = [
