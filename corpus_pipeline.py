@@ -21,7 +21,7 @@ from streamlens.llm.tables import read_table, training_labels
 from streamlens.llm.tokenizer_files import tokenizer_path
 from streamlens.llm.toxicity import drop_toxic, train_toxicity_model
 from streamlens.session import build_session
-from streamlens.storage import materialize
+from streamlens.storage import scratch, short_lived_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the ``documents`` of the folder ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the ``STAGES`` to the ``documents`` of the folder ``sf_dir``.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), scratch(spark)
+    for name, stage in STAGES:
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet((results / name).path)
+        docs = spark.read.parquet((results / name).path)
     return docs
 
 
