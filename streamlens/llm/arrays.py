@@ -90,7 +90,13 @@ def balanced(offsets: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts with about ``size`` bytes each."""
+    """Runs of whole texts with about ``size`` bytes each.
+
+    Every batch of texts starts here, so this also hands back the memory that earlier ones freed.
+    Spark reuses its workers, which would otherwise keep the peak of every operator they have run.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return balanced(offsets_of(pc.binary_length(texts).to_numpy()), size)
 
 

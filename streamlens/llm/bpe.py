@@ -12,8 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm.arrays import (
@@ -26,9 +26,9 @@ from streamlens.llm.arrays import (
     to_lists,
 )
 from streamlens.llm.frames import count_floor, spread, text_of
-from streamlens.llm.tokenizer_files import safe_pieces, share_file
+from streamlens.llm.tokenizer_files import read_file, safe_pieces
 from streamlens.llm.transducer import Transducer, compile_transducer
-from streamlens.llm.vocabulary import Vocabulary, open_decoder, open_vocabulary
+from streamlens.llm.vocabulary import Decoder, Vocabulary
 from streamlens.llm.workers import prepare_workers
 from streamlens.storage import Location, materialize, scratch
 
@@ -38,12 +38,12 @@ _DECODED_IDS_PER_SLICE = 1 << 19
 def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Every ``word`` that the tokenizer splits off in all of ``docs``, with its ``count``."""
     prepare_workers(docs.sparkSession)
-    shared = share_file(docs.sparkSession, tokenizer)
+    vocabulary = _share(docs.sparkSession, Vocabulary, tokenizer)
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             pieces, _ = safe_pieces(batch["text"])
-            split = open_vocabulary(shared.value).split(pieces.dictionary)
+            split = vocabulary.value.split(pieces.dictionary)
             words = split.flatten().dictionary_encode()
             repeats = np.bincount(pieces.indices.to_numpy())[row_numbers(list_offsets(split))]
             counts = np.bincount(words.indices.to_numpy(), repeats).astype(np.int64)
@@ -69,7 +69,7 @@ def compile_lexicon(
     serve any corpus, but only with the same ``tokenizer``.
     """
     spark = docs.sparkSession
-    vocabulary = open_vocabulary(share_file(spark, tokenizer).value)
+    vocabulary = Vocabulary(read_file(spark, tokenizer))
     counts = materialize(count_words(docs, tokenizer, text).where(F.col("count") >= min_count))
     frequent = counts.where(F.col("count") >= count_floor(counts, max_words)).select("word")
     words = frequent.toArrow()["word"].combine_chunks()
@@ -110,11 +110,11 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFr
     empty list gives an empty text.
     """
     prepare_workers(encoded.sparkSession)
-    shared = share_file(encoded.sparkSession, tokenizer)
+    decoder = _share(encoded.sparkSession, Decoder, tokenizer)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return _decode(lists, shared.value)
+        return _decode(lists, decoder.value)
 
     return encoded.withColumn("decoded", decoded(ids))
 
@@ -124,7 +124,8 @@ def _add_codes(
 ) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
-    shared = share_file(spark, tokenizer)
+    vocabulary = _share(spark, Vocabulary, tokenizer)
+    decoder = _share(spark, Decoder, tokenizer) if decodes else None
     lexicon = lexicon or compile_lexicon(docs, tokenizer, text=text)
     spark.sparkContext.addFile(lexicon)
     lexicon_name = lexicon.rpartition("/")[2]
@@ -132,11 +133,11 @@ def _add_codes(
     # Returned bare, the ids would be worked out again for every Python function that reads them.
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def codes(texts: pa.Array) -> pa.Array:
-        vocabulary, known = open_vocabulary(shared.value), Transducer(SparkFiles.get(lexicon_name))
+        known = Transducer(SparkFiles.get(lexicon_name))
         ids = pa.concat_arrays(
-            [_encode(texts[rows], vocabulary, known) for rows in text_slices(texts)]
+            [_encode(texts[rows], vocabulary.value, known) for rows in text_slices(texts)]
         )
-        decoded = _decode(ids, shared.value) if decodes else pa.nulls(len(ids), pa.string())
+        decoded = _decode(ids, decoder.value) if decoder else pa.nulls(len(ids), pa.string())
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     coded = codes(text_of(text))
@@ -144,9 +145,13 @@ def _add_codes(
     return spread(docs).withColumns(outputs | ({"decoded": coded["decoded"]} if decodes else {}))
 
 
-def _decode(lists: pa.ListArray, tokenizer: bytes) -> pa.StringArray:
+def _share(spark: SparkSession, kind: type[Vocabulary | Decoder], tokenizer: str) -> Broadcast:
+    return spark.sparkContext.broadcast(kind(read_file(spark, tokenizer)))
+
+
+def _decode(lists: pa.ListArray, decoder: Decoder) -> pa.StringArray:
     parts = balanced(list_offsets(lists), _DECODED_IDS_PER_SLICE)
-    return pa.concat_arrays([open_decoder(tokenizer).decode(lists[rows]) for rows in parts])
+    return pa.concat_arrays([decoder.decode(lists[rows]) for rows in parts])
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer) -> pa.ListArray:

@@ -13,11 +13,11 @@ from sentencepiece import SentencePieceProcessor
 
 from streamlens.llm.arrays import row_sums, text_slices
 from streamlens.llm.frames import spread, text_of
-from streamlens.llm.tokenizer_files import open_tokenizer, safe_pieces, share_file, word_pattern
+from streamlens.llm.tokenizer_files import open_tokenizer, read_file, safe_pieces, word_pattern
 from streamlens.llm.workers import prepare_workers
 
 # Pieces that repeat within this much text are encoded once.
-_SLICE_BYTES = 12 << 20
+_ARROW_BATCH_BYTES, _SLICE_BYTES = 11 << 20, 12 << 20
 
 
 def count_tokens(
@@ -39,8 +39,8 @@ def count_tokens(
 
     Null and empty texts have no bytes and no tokens. Repeated rows each get their count.
     """
-    prepare_workers(docs.sparkSession)
-    shared = share_file(docs.sparkSession, tokenizer)
+    prepare_workers(docs.sparkSession, _ARROW_BATCH_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(read_file(docs.sparkSession, tokenizer))
     kind = _PieceCounter if tokenizer.endswith(".model") else _JsonCounter
 
     @F.arrow_udf("long")

@@ -9,7 +9,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -48,10 +47,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def share_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """Broadcast a vocabulary from a local path or a URL, so that executors need no copy."""
-    content = Location(spark, path).read_bytes() if ":/" in path else Path(path).read_bytes()
-    return spark.sparkContext.broadcast(content)
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A vocabulary at a local path or a URL. Executors need no access to it."""
+    return Location(spark, path).read_bytes() if ":/" in path else Path(path).read_bytes()
 
 
 def open_tokenizer(content: bytes) -> Tokenizer:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +41,11 @@ def _byte_alphabet() -> list[str]:
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
 
-@lru_cache(maxsize=2)
-def open_vocabulary(content: bytes) -> Vocabulary:
-    return Vocabulary(content)
-
-
-@lru_cache(maxsize=2)
-def open_decoder(content: bytes) -> Decoder:
-    return Decoder(content)
-
-
 class Vocabulary:
-    """Splits and merges as the given JSON file of the tokenizers library prescribes."""
+    """Splits and merges as the given JSON file of the tokenizers library prescribes.
+
+    It keeps only a few arrays of the file, and so is cheap to broadcast and to hold.
+    """
 
     def __init__(self, content: bytes) -> None:
         spec = json.loads(content)
@@ -59,10 +53,9 @@ class Vocabulary:
         variants = ("dropout", "continuing_subword_prefix", "ignore_merges")
         if model["type"] != "BPE" or pattern is None or any(map(model.get, variants)):
             raise ValueError("only plain byte-level BPE, with or without word ends, is supported")
-        self._library = open_tokenizer(content)
+        library = open_tokenizer(content)
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._has_word_ends = pattern == WORD_END_WORDS
-        self._alphabet = _byte_alphabet()
-        self._word_end = model.get("end_of_word_suffix") or ""
 
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._special_texts = sorted(specials, key=len, reverse=True)
@@ -70,9 +63,9 @@ class Vocabulary:
         any_special = "|".join(map(re.escape, self._special_texts)) or "(?!)"
         self._around_specials = re.compile(f"({any_special})").split
 
-        ids = model["vocab"]
-        self._inner_ids = np.array([ids[char] for char in self._alphabet])
-        self._final_ids = np.array([ids[char + self._word_end] for char in self._alphabet])
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self._inner_ids = np.array([ids[char] for char in _byte_alphabet()])
+        self._final_ids = np.array([ids[char + word_end] for char in _byte_alphabet()])
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         rules = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int64).reshape(-1, 3)
         self._merged, self._never = rules[:, 2], len(rules)
@@ -108,8 +101,8 @@ class Vocabulary:
             if place % 2:
                 words.append(_SPECIAL + part.encode())
                 continue
-            plain = self._library.normalizer.normalize_str(part) if self._has_word_ends else part
-            spans = self._library.pre_tokenizer.pre_tokenize_str(plain)
+            plain = self._normalizer.normalize_str(part) if self._has_word_ends else part
+            spans = self._splitter.pre_tokenize_str(plain)
             words.extend(plain[start:end] for _, (start, end) in spans)
         return words
 
@@ -124,8 +117,28 @@ class Vocabulary:
     def _merge_one(self, word: bytes) -> list[int]:
         if word in self._special_ids:
             return [self._special_ids[word]]
-        spelled = word.decode("latin-1").translate(self._alphabet)
-        return [token.id for token in self._library.model.tokenize(spelled)]
+        symbols = [*self._inner_ids[list(word[:-1])].tolist(), int(self._final_ids[word[-1]]), -1]
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
+
+        def pair_at(place: int) -> tuple[int, int]:
+            pair = symbols[place] << 32 | symbols[after[place]] if place >= 0 else -1
+            return self._rank_of.get(pair, self._never), place
+
+        queue = sorted(map(pair_at, range(len(word))))
+        while queue[0][0] != self._never:
+            rank, place = heapq.heappop(queue)
+            if (rank, place) != pair_at(place):
+                continue
+            symbols[place], symbols[after[place]] = int(self._merged[rank]), -1
+            after[place] = after[after[place]]
+            before[after[place]] = place
+            heapq.heappush(queue, pair_at(before[place]))
+            heapq.heappush(queue, pair_at(place))
+        return [symbol for symbol in symbols if symbol >= 0]
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
 
     def _merge_together(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """In each step, every unfinished word merges the leftmost of its best-ranked pairs."""

@@ -16,18 +16,19 @@ from streamlens.session import unset_in
 from streamlens.storage import scratch
 
 _PACKAGE = "streamlens"
-# What a worker makes of a batch of texts can be ten times as large.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# What a worker makes of a batch of texts can be ten times as large. This is two slices.
+_BATCH_BYTES = 3_800_000
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def prepare_workers(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession, batch_bytes: int = _BATCH_BYTES) -> None:
     """Let the session's workers import this library, whether or not they have it installed.
 
     Unless the session has a bound of its own, this also bounds the Arrow batches that they get.
     That setting has to stay in place, because the operators' results are computed lazily.
     """
-    for name, value in unset_in(spark, _SMALL_BATCHES).items():
+    for name, value in unset_in(spark, {_BATCH_SETTING: str(batch_bytes)}).items():
         spark.conf.set(name, value)
     if spark.sparkContext in _supplied:
         return

@@ -85,6 +85,12 @@ def test_cutting_splitting_and_merging_give_the_ids_of_the_library(library, voca
     assert merged(vocabulary, "".join(parts)) == ids_of(library, "".join(parts))
 
 
+@given(st.text("aeintsé", min_size=49, max_size=200))
+@settings(deadline=None)
+def test_long_words_are_merged_as_the_library_does(library, vocabulary, word):
+    assert merged(vocabulary, word) == ids_of(library, word)
+
+
 def test_every_european_character_is_split_as_the_library_does(library, vocabulary):
     text = " ".join(f"a{char}{char}1{char}!{char}" for char in map(chr, range(0x530)))
     assert merged(vocabulary, text) == ids_of(library, text)
