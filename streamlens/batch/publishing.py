@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, click_payload
@@ -16,10 +14,10 @@ from streamlens.operators.ranges import merge_ranges
 from streamlens.operators.routing import ByKey, InTurn, SamePartition
 from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch
-from streamlens.sources.topics import Topics
+from streamlens.sources.topics import RANGE_COLUMNS, PlannedRead, Topics
 from streamlens.storage import Location, materialize, materialize_measured, short_lived_scratch
 
-# A source is asked for this many offset ranges at a time, until it has been asked for all.
+# How many offset ranges a source may spell out on the driver for one read. It still serves all.
 RANGES_PER_READ = 512
 
 _CONTENT = ("msg_key", "msg_value", "broker_ts")
@@ -84,14 +82,12 @@ def redeliver(
     old offset in a header. Ranges are merged first, and the source is asked for nothing between
     them. Run again with the same ``delivery`` name and checkpoint, this sends only what is missing.
     """
-    bounds = ("partition_id", "start_offset", "end_offset")
-    merged = materialize(merge_ranges(requests, *bounds))
+    merged = materialize(merge_ranges(requests, *RANGE_COLUMNS))
     receipts = Receipts(Location(requests.sparkSession, f"{checkpoint}/deliveries"))
 
-    def send(page: list[Row], batch: Batch) -> int:
-        ranges = {key: [row[1:] for row in own] for key, own in groupby(page, itemgetter(0))}
+    def send(read: PlannedRead, batch: Batch) -> int:
         with short_lived_scratch(requests.sparkSession):
-            selected = source.read(topic, ranges).select(*MESSAGE_ID, *_CONTENT).distinct()
+            selected = read().select(*MESSAGE_ID, *_CONTENT).distinct()
             messages, seen = materialize_measured(
                 selected, count=F.count("*"), last=F.zeroifnull(F.max("partition_id"))
             )
@@ -100,12 +96,9 @@ def redeliver(
             target.publish(retry_topic, traced, batch, routing)
         return seen["count"]
 
-    remaining, number = merged, 0
-    while page := remaining.orderBy(*bounds).limit(RANGES_PER_READ).collect():
+    for number, read in enumerate(source.plan_reads(topic, merged, RANGES_PER_READ)):
         batch = Batch(delivery, number)
-        receipts.once(batch, partial(send, page, batch))
-        last = F.struct(*(F.lit(value).alias(name) for name, value in zip(bounds, page[-1])))
-        remaining, number = merged.where(F.struct(*bounds) > last), number + 1
+        receipts.once(batch, partial(send, read, batch))
 
 
 def publish_lines(

@@ -8,7 +8,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.lookups import lookup_join
 from streamlens.operators.ordered import counter_slices, running_max, scan
+from streamlens.storage import materialize
 
 BLOCK = "_block"
 _BLOCK_BITS = 6
@@ -17,6 +19,8 @@ _GRID_BITS = (0, 8, 16, 24, 32, 40, 48, 57)
 _CELLS_PER_RANGE = 1024
 # Bound the size of a condition that is pushed into a scan.
 _PUSHED_LANES, _PUSHED_GAPS = 32, 32
+# A narrower gap hardly holds a Parquet page, which is the least that a scan can skip.
+_WIDE_GAP = 4096
 LEAST, GREATEST = -(2**63), 2**63 - 1
 
 
@@ -73,11 +77,14 @@ def _gaps(bounded: DataFrame) -> DataFrame:
     return reached.where("reach IS NULL OR reach < start").select("key", "reach", "start")
 
 
-def near_ranges(ranges: DataFrame, key: str, point: str, start: str, end: str) -> Column:
+def near_ranges(
+    ranges: DataFrame, key: str, point: str, start: str, end: str, wide_gaps: int = 0
+) -> Column:
     """A condition that holds for every point inside the ``ranges``, and for few far from them.
 
     It compares with literals only, so a scan can skip files by it, and leaves out the widest gaps
     between ranges too. The integer ``key`` must have few values, as a topic has partitions.
+    Up to ``wide_gaps`` further gaps are left out, if they are wide enough to repay the comparisons.
     """
     bounded = _bounded(ranges, F.col(key), start, end)
     spans = sorted(bounded.groupBy("key").agg(F.min("start"), F.max("end")).collect())
@@ -93,8 +100,9 @@ def near_ranges(ranges: DataFrame, key: str, point: str, start: str, end: str) -
 
     gaps = _gaps(_bounded(ranges, F.expr(f"(`{key}` - {first_key}) DIV {width}"), start, end))
     widest = gaps.dropna().orderBy(F.col("reach").cast("double") - F.col("start"), "key", "start")
-    for lane, *gap in widest.limit(_PUSHED_GAPS).collect():
-        bounds[lane] += gap
+    for place, (lane, *gap) in enumerate(widest.limit(_PUSHED_GAPS + wide_gaps).collect()):
+        if place < _PUSHED_GAPS or gap[1] - gap[0] >= _WIDE_GAP:
+            bounds[lane] += gap
 
     def near(lane: int) -> Column:
         low, edges = first_key + lane * width, sorted(bounds[lane])
@@ -148,5 +156,15 @@ def ranges_by_block(
     )
 
 
+def points_inside(
+    points: DataFrame, ranges: DataFrame, key: str, point: str, start: str, end: str
+) -> DataFrame:
+    """The ``points`` that lie inside any of the disjoint ``ranges`` of their key."""
+    bounds = (point, start, end)
+    blocks = materialize(ranges_by_block(ranges, points, [key], *bounds))
+    paired = lookup_join(points.withColumn(BLOCK, block_of(point)), blocks, [key, BLOCK])
+    return paired.where(in_range(*bounds)).select(*points.columns)
+
+
 def _cell_of(block: str) -> Column:
     return F.call_function("shiftright", F.col(block), F.col("_grid"))

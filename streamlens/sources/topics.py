@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import zip_longest
+from functools import partial, reduce
+from itertools import groupby, zip_longest
+from operator import itemgetter
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.ranges import GREATEST, any_of, within
+from streamlens.operators.ranges import GREATEST, any_of, near_ranges, points_inside, within
 from streamlens.operators.routing import InTurn, Routing
 from streamlens.schemas import ENVELOPE, PARTITION
 from streamlens.sinks.base import Batch, Store, write_batch
@@ -24,6 +25,10 @@ from streamlens.storage import Location, short_lived_scratch
 Start = Literal["latest", "earliest"]
 # Per partition, any number of pairs of the first offset to read and the first not to read.
 OffsetRanges = Mapping[int, Sequence[tuple[int, int]]]
+# The columns of a table of such ranges.
+RANGE_COLUMNS = ("partition_id", "start_offset", "end_offset")
+# A read that costs nothing until it is called.
+PlannedRead = Callable[[], DataFrame]
 
 _FIRST_START = Batch("first-start")
 # How the Kafka connector spells the two ends of a partition.
@@ -48,6 +53,13 @@ class Topics(TopicSource, Protocol):
     def read(self, topic: str, ranges: OffsetRanges | None = None) -> DataFrame:
         """The messages that a topic holds now, or only those within ``ranges``, once each."""
 
+    def plan_reads(self, topic: str, ranges: DataFrame, per_read: int) -> Iterator[PlannedRead]:
+        """Reads that give, in turn, exactly the messages within a table of disjoint ``ranges``.
+
+        A later read has only higher offsets of a partition. About ``per_read`` ranges pass through
+        the driver for each.
+        """
+
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
     ) -> None:
@@ -101,6 +113,10 @@ class KafkaTopics:
         reads = [self._read_layer(topic, layer) for layer in layers]
         return reduce(DataFrame.union, reads) if reads else no_rows(self.spark, ENVELOPE)
 
+    def plan_reads(self, topic: str, ranges: DataFrame, per_read: int) -> Iterator[PlannedRead]:
+        # A broker seeks to an offset, but the connector takes offsets only as options.
+        return (partial(self.read, topic, page) for page in _pages(ranges, per_read))
+
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
     ) -> None:
@@ -135,6 +151,15 @@ class KafkaTopics:
         return {**common, **self.options, **specific}
 
 
+def _pages(ranges: DataFrame, size: int) -> Iterator[OffsetRanges]:
+    """A table of ranges in ascending order, ``size`` at a time."""
+    remaining = ranges = ranges.select(*RANGE_COLUMNS)
+    while page := remaining.orderBy(*RANGE_COLUMNS).limit(size).collect():
+        yield {key: [row[1:] for row in own] for key, own in groupby(page, itemgetter(0))}
+        last = F.struct(*(F.lit(page[-1][name]).alias(name) for name in RANGE_COLUMNS))
+        remaining = ranges.where(F.struct(*RANGE_COLUMNS) > last)
+
+
 def _disjoint(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """The fewest ranges that hold the same offsets, none of which is negative."""
     merged: list[tuple[int, int]] = []
@@ -210,6 +235,13 @@ class FolderTopics:
         ]
         return messages.where(any_of(selections))
 
+    def plan_reads(self, topic: str, ranges: DataFrame, per_read: int) -> Iterator[PlannedRead]:
+        # Parquet cannot seek to an offset, so several reads would each decode the same row groups.
+        if ranges.count() > per_read:
+            yield partial(self._read_joined, topic, ranges, per_read)
+        else:
+            yield from (partial(self.read, topic, page) for page in _pages(ranges, per_read))
+
     def publish(
         self, topic: str, messages: DataFrame, batch: Batch, routing: Routing = InTurn()
     ) -> None:
@@ -230,6 +262,12 @@ class FolderTopics:
             draft = log.draft(placed.withColumns(envelope).select(*ENVELOPE.names))
         log.publish(draft, Commit.of(batch, commits))
 
+    def _read_joined(self, topic: str, ranges: DataFrame, wide_gaps: int) -> DataFrame:
+        """Any number of ranges at once: the scan skips the wide gaps, and a join drops the rest."""
+        columns = ("partition_id", "msg_offset", "start_offset", "end_offset")
+        nearby = self.read(topic).where(near_ranges(ranges, *columns, wide_gaps))
+        return points_inside(nearby, ranges, *columns)
+
     def _messages(self, topic: str) -> ParquetSource:
         return ParquetSource(self.spark, f"{self.root}/{topic}", ENVELOPE, self.options)
 

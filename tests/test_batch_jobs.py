@@ -144,6 +144,41 @@ def test_nothing_between_two_requested_ranges_is_read(spark, topic, tmp_path, mo
     assert sorted(sent.collect()) == list(enumerate([0, 1, 2, 3, 299]))
 
 
+def test_many_ranges_are_sent_in_one_pass(spark, topic, tmp_path, monkeypatch, either_size):
+    stored = [(partition, offset) for partition in (0, 1) for offset in range(200) if offset % 11]
+    topic.send(*(message("", offset, partition) for partition, offset in stored * 2))
+    wanted = [(0, start, start + 7) for start in range(0, 200, 20)]
+    wanted += [(1, None, 3), (1, 60, 130), (1, 64, 128), (1, 131, 133), (1, 190, None), (5, 0, 9)]
+    rows = [(number, *request) for number, request in enumerate(wanted)]
+    requests = frame(spark, rows, TABLE_SCHEMAS["replay_requests"])
+    monkeypatch.setattr(publishing, "RANGES_PER_READ", 4)
+    for _ in range(2):
+        ends = topic.source, "feed", topic.source, "retries"
+        publishing.redeliver(requests, *ends, "first", str(tmp_path / "progress"))
+
+    def selected(partition):
+        spans = [range(start or 0, end or 200) for own, start, end in wanted if own == partition]
+        return [n for own, n in stored if own == partition and any(n in span for span in spans)]
+
+    sent = topic.source.read("retries")
+    assert rows_of(sent, "partition_id", "msg_offset", publishing.origin("msg_offset")) == [
+        (partition, *offsets) for partition in (0, 1) for offsets in enumerate(selected(partition))
+    ]
+    assert len(list(topic.folder.parent.glob("retries/commit=*"))) == 1
+
+
+def test_a_joined_read_skips_the_files_in_dozens_of_wide_gaps(spark, topic):
+    starts = range(0, 400_000, 10_000)
+    for start in starts:
+        topic.send(message("", start))
+        topic.send(message("", start + 5_000))
+        spoil(topic.folder / f"{topic.sent - 1}.parquet")
+    schema = "partition_id BIGINT, start_offset BIGINT, end_offset BIGINT"
+    ranges = frame(spark, [(0, start, start + 1) for start in starts], schema)
+    [read] = topic.source.plan_reads("feed", ranges, per_read=16)
+    assert rows_of(read(), "msg_offset") == [*zip(starts)]
+
+
 def test_thinning_keeps_recent_snapshots_and_the_last_of_each_day(spark, table, tmp_path):
     documents = [
         ("a", 9, 1, at(hours=1)),

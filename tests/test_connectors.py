@@ -110,6 +110,14 @@ def test_kafka_is_asked_once_for_each_requested_offset_and_for_no_other(spark, m
     assert asked == [{0: (5, 12), 1: (-2, 3)}, {0: (90, -1)}]
 
 
+def test_kafka_takes_a_table_of_ranges_page_by_page(spark, monkeypatch):
+    monkeypatch.setattr(KafkaTopics, "read", lambda topics, topic, ranges: ranges)
+    schema = "partition_id BIGINT, start_offset BIGINT, end_offset BIGINT"
+    ranges = frame(spark, [(1, 7, 9), (0, 5, 8), (1, 1, 3)], schema)
+    reads = KafkaTopics(spark, "broker:9092").plan_reads("clicks", ranges, per_read=2)
+    assert [read() for read in reads] == [{0: [(5, 8)], 1: [(1, 3)]}, {1: [(7, 9)]}]
+
+
 def test_kafka_gets_an_even_deal_and_one_producer_per_ordered_partition(spark, saves):
     numbers = spark.range(0, 60, numPartitions=4).withColumn("msg_value", F.expr("string(id)"))
     topics = KafkaTopics(spark, "broker:9092")
