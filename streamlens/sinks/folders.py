@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from streamlens.operators.lookups import estimated_bytes
 from streamlens.operators.ranking import latest_per_key
+from streamlens.session import partitions_for
 from streamlens.sinks.base import Batch, BatchWriter, Layout
 from streamlens.storage import Location
 
@@ -39,6 +41,8 @@ _LAYOUT_FILE = "_layout.json"
 _BATCHES_FILE = "_batches.json"
 # Sorts after every writer's name, so a compaction follows the commit whose serial number it has.
 _COMPACTED = "~compacted"
+# How much Parquet one task merges. While they are sorted, its rows take many times that.
+_BYTES_PER_MERGE = 8 << 20
 
 # The commits that this application wrote, each with the time since when it is superseded.
 _own_commits: dict[str, float | None] = {}
@@ -129,6 +133,16 @@ def read_commits(base: Location, schema: StructType, paths: Sequence[str]) -> Da
     return reader.parquet(*paths).select(*schema.names)
 
 
+def current_rows(stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a scan of commits, found by as many tasks as their size needs.
+
+    A commit holds a key only once. Picking winners before the shuffle would thus save little, and
+    would have each task sort all that it scans.
+    """
+    tasks = partitions_for(stored.sparkSession, estimated_bytes(stored), _BYTES_PER_MERGE)
+    return latest_per_key(stored.repartition(tasks, *keys), keys, [*version, COMMIT])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -289,7 +303,7 @@ class FolderTable:
         layout = self.layout()
         rows = self._log.read(layout.schema, commits)
         if layout.keys and len(commits) > 1:
-            rows = latest_per_key(rows, layout.keys, [*layout.version, COMMIT])
+            rows = current_rows(rows, layout.keys, layout.version)
         return rows.drop(COMMIT)
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamlens.operators.ranking import latest_per_key
 from streamlens.sinks.base import Batch, Layout, Store
-from streamlens.sinks.folders import COMMIT, CommitFolder, FolderTable, no_rows, read_commits
+from streamlens.sinks.folders import CommitFolder, FolderTable, current_rows, no_rows, read_commits
 from streamlens.sinks.search import SearchIndex
 from streamlens.sources.wildcards import wildcard_regex
 from streamlens.storage import Location
@@ -91,7 +90,7 @@ class FolderIndexes:
         schema = StructType([*layout.schema, StructField(_FOLDER, StringType())])
         rows = read_commits(Location(self.spark, self.root), schema, list(chain(*paths)))
         if layout.keys and any(len(own) > 1 for own in paths):
-            rows = latest_per_key(rows, [_FOLDER, *layout.keys], [*layout.version, COMMIT])
+            rows = current_rows(rows, [_FOLDER, *layout.keys], layout.version)
         name = F.url_decode(F.translate(F.substr(_FOLDER, F.lit(2)), "~", "%"))
         return rows.select(name.alias("index_name"), *layout.schema.names)
 

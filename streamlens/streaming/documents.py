@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.payloads import EVENT_FIELDS, click_events, has_any_field, profile_records
 from streamlens.schemas import DOCUMENT_FIELDS, MESSAGE_ID
+from streamlens.session import SHUFFLE_PARTITIONS, session_settings
 from streamlens.sinks.base import Batch, Layout, Store
 from streamlens.sources.topics import Feed
 from streamlens.storage import cached
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
 _ORIGIN = ("feed", "topic", *MESSAGE_ID)
+# A task that drops copies holds all of its distinct documents in memory.
+_DOCUMENTS_PER_TASK = 250_000
 
 
 def start_document_index(
@@ -47,8 +52,19 @@ def start_document_index(
     reject = quarantine.open(Layout(rows.select(*remains).schema, keys=_ORIGIN))
 
     def write(parsed: DataFrame, batch: Batch) -> None:
-        with cached(parsed):
+        with cached(parsed), session_settings(parsed.sparkSession, _shuffle_settings(parsed)):
             put(parsed.where(F.isnotnull("record_no")).select(*content).distinct(), batch)
             reject(parsed.where(F.isnull("record_no")).select(*remains).distinct(), batch)
 
     return job.for_each_batch("documents", rows.drop("msg_key", "headers"), write)
+
+
+def _shuffle_settings(documents: DataFrame) -> dict[str, str]:
+    """Settings that spread a batch over more tasks, if it is too large for the session's."""
+    tasks = math.ceil(documents.count() / _DOCUMENTS_PER_TASK)
+    if tasks <= int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS)):
+        return {}
+    return {
+        SHUFFLE_PARTITIONS: str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }

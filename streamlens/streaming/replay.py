@@ -28,6 +28,7 @@ from streamlens.session import (
     is_chosen,
     partitions_for,
     session_settings,
+    unset_in,
 )
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.sources.parquet import ParquetSource
@@ -39,6 +40,8 @@ from streamlens.streaming.job import AS_SOON_AS_POSSIBLE, UNTIL_DRAINED, Job
 Starter = Callable[[ParquetSource, str, str], Job]
 
 _INPUT_BYTES_PER_STATE_PARTITION = 1 << 30
+# Parsed messages take about ten times their stored size, and a task may hold all that it scans.
+_INPUT_BYTES_PER_SPLIT = 16 << 20
 _BATCH_BYTES_PER_CORE = 32 << 20
 _ROW_GROUP_BYTES = (1 << 20, 1 << 27)
 _TURN = "turn"
@@ -79,7 +82,8 @@ def on_topic(
 @contextmanager
 def sized_for(capture: ParquetSource) -> Iterator[None]:
     """Give the jobs in a block the partitions that the ``capture`` needs, unless those are set."""
-    spark, settings = capture.spark, {}
+    spark = capture.spark
+    settings = unset_in(spark, {"spark.sql.files.maxPartitionBytes": str(_INPUT_BYTES_PER_SPLIT)})
     if not is_chosen(spark, SHUFFLE_PARTITIONS):
         partitions = partitions_for(spark, capture.size(), _INPUT_BYTES_PER_STATE_PARTITION)
         settings[SHUFFLE_PARTITIONS] = str(partitions)

@@ -103,6 +103,16 @@ def test_a_replay_leaves_partitions_that_the_caller_chose(spark, topic):
             assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
 
 
+def test_a_replay_bounds_its_splits_unless_the_caller_did(spark, topic):
+    capture = ParquetSource(spark, str(topic.folder), ENVELOPE)
+    split = "spark.sql.files.maxPartitionBytes"
+    with sized_for(capture):
+        assert spark.conf.get(split) == str(16 << 20)
+    assert spark.conf.get(split, None) is None
+    with session_settings(spark, {split: "1g"}), sized_for(capture):
+        assert spark.conf.get(split) == "1g"
+
+
 def test_a_batch_may_change_settings_while_the_replay_holds_its_own(replay):
     class Tuned(Recorder):
         def open(self, layout):

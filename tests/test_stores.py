@@ -237,3 +237,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(cluster({}))
+
+
+@pytest.mark.parametrize("by_pattern", [False, True])
+def test_a_larger_keyed_table_is_merged_by_more_tasks(spark, tmp_path, monkeypatch, by_pattern):
+    monkeypatch.setattr(folders, "_BYTES_PER_MERGE", 64 << 10, raising=False)
+    indexes = FolderIndexes(spark, str(tmp_path))
+    for batch in (FIRST, SECOND):
+        label = F.sha2(F.col("id").cast("string"), 256).alias("label")
+        written = spark.range(8_000).select("id", label, F.lit(batch.number).alias("batch"))
+        write_batch(indexes.index("large"), written, batch, keys=["id"])
+    current = indexes.scan("*", written.schema) if by_pattern else indexes.index("large").read()
+    assert rows_of(current, "id", "batch") == [(key, 1) for key in range(8_000)]
+    shares = current.groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(shares, "count")) < (1_000,)
