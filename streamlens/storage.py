Count a batch of search documents while it is parsed

Symptom: search_index_append_once scanned every parsed batch once more, with a shuffle, only to learn its size.
Evidence: On 1.26 M messages, 6 of 21 stages and 711 of 1,896 MB scanned belonged to these counts.
Fix: The pass that parses and caches a batch now also counts it. Batches are spread over tasks exactly as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1219 -> 1256 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 21.98 -> 14.80 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6028 -> 6004 s, shuffle 30.20 -> 30.20 GB, spill 0.00 -> 0.00 GB, read 116.90 -> 79.59 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1322 -> 1204 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 21.98 -> 14.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from streamlens.session import is_local, session_settings
 
@@ -168,3 +168,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def fill_cache(rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    """Fill the cache that ``rows`` read, and return the given aggregates of them from that pass.
+
+    An aggregate query would scan the cache again once it is filled, and then shuffle. Select only
+    the columns that the ``measures`` need; the cache gets all of its own regardless.
+    """
+    seen = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    rows.observe(seen, *named).write.save(format="noop", mode="append")
+    return seen.get

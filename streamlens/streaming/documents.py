@@ -12,7 +12,7 @@ from streamlens.schemas import DOCUMENT_FIELDS, MESSAGE_ID
 from streamlens.session import SHUFFLE_PARTITIONS, session_settings
 from streamlens.sinks.base import Batch, Layout, Store
 from streamlens.sources.topics import Feed
-from streamlens.storage import cached
+from streamlens.storage import cached, fill_cache
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
 _ORIGIN = ("feed", "topic", *MESSAGE_ID)
@@ -60,8 +60,9 @@ def start_document_index(
 
 
 def _shuffle_settings(documents: DataFrame) -> dict[str, str]:
-    """Settings that spread a batch over more tasks, if it is too large for the session's."""
-    tasks = math.ceil(documents.count() / _DOCUMENTS_PER_TASK)
+    """Settings that spread a cached batch over more tasks, if the session's are too few for it."""
+    count = fill_cache(documents.select(), count=F.count("*"))["count"]
+    tasks = math.ceil(count / _DOCUMENTS_PER_TASK)
     if tasks <= int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS)):
         return {}
     return {

@@ -107,6 +107,16 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+def stages_run(spark: SparkSession, job) -> int:
+    """How many stages the batches of a job with one query have run since it was started."""
+    (query,) = job.queries
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    actions = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = map(tracker.getStageInfo, {stage for action in actions for stage in action.stageIds})
+    return sum(stage.numCompletedTasks > 0 for stage in stages if stage)
+
+
 def spoil(file: Path) -> None:
     """Corrupt the rows of a Parquet file but not its statistics, so that it can only be skipped."""
     content = file.read_bytes()

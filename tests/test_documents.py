@@ -2,11 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.sources.topics import Feed
 from streamlens.streaming import documents
-from tests.support import LiveTopic, Recorder, event, people, person
+from tests.support import LiveTopic, Recorder, event, people, person, rows_of, stages_run
 
 
 class TaskRecorder(Recorder):
@@ -30,3 +31,42 @@ def test_a_large_batch_is_spread_over_more_tasks(spark, topic, tmp_path, monkeyp
     [stored], [rejected] = index.batches, quarantine.batches
     assert len(stored) == len(dict(stored)) == 302 and len(rejected) == 1
     assert max(Counter(task for _, task in stored).values()) <= 50
+
+
+@pytest.fixture
+def index_batch(spark, topic, table, tmp_path):
+    """Delivers click and profile messages twice each, and runs the job on them as one batch."""
+    profiles = LiveTopic(spark, tmp_path / "profiles")
+    feed = Feed(profiles.source, "feed", "earliest")
+
+    def run(click_values, profile_values):
+        topic.send(*topic.send(*click_values))
+        profiles.send(*profiles.send(*profile_values))
+        return topic.run(documents.start_document_index, feed, table("index"), table("quarantine"))
+
+    return run
+
+
+def test_a_batch_is_counted_while_it_is_parsed(spark, index_batch):
+    job = index_batch([event(), ""], [people(person("a"))])
+    # One stage parses, and each of the two stores takes a shuffle and a write.
+    assert stages_run(spark, job) == 5
+
+
+def test_copies_nulls_and_empty_messages_are_each_stored_once(table, index_batch):
+    # The broken payloads are made up for the test.
+    index_batch([event(user=None), None, "{"], [people(person(None), None), people(), None])
+    ids = ["click:feed:0:0:0", "profile:feed:0:0:0", "profile:feed:0:0:1"]
+    assert rows_of(table("index").read(), "doc_id") == [(doc_id,) for doc_id in ids]
+    assert rows_of(table("quarantine").read(), "feed", "msg_offset", "msg_value") == [
+        ("click", 1, None),
+        ("click", 2, b"{"),
+        ("profile", 1, None),
+        ("profile", 2, None),
+    ]
+
+
+def test_a_batch_without_messages_stores_nothing(table, index_batch):
+    index_batch([], [])
+    assert len(table("index").live_paths()) == 1
+    assert table("index").read().isEmpty() and table("quarantine").read().isEmpty()
