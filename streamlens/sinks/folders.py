Fill the folder tables of a fan-out in one pass

Symptom: click_fanout_exactly_once cached each whole batch, scanned it once per output, and parsed it again after a crash.
Evidence: On 1.2 M messages, seven batches took 21 write stages over the cache, and the retry read 163,750 rows again.
Fix: Folder tables with one parent folder get their files from a single write and still commit them in turn, so a retry only commits the files that are waiting. Other stores are written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 448 -> 390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 1.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1524 -> 1219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.10 -> 7.58 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 427 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 1.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -16,7 +16,7 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -26,8 +26,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from streamlens.operators.lookups import estimated_bytes
 from streamlens.operators.ranking import latest_per_key
-from streamlens.session import partitions_for
-from streamlens.sinks.base import Batch, BatchWriter, Layout
+from streamlens.session import partitions_for, session_settings
+from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.storage import Location
 
 COMMIT = "commit"
@@ -43,6 +43,10 @@ _BATCHES_FILE = "_batches.json"
 _COMPACTED = "~compacted"
 # How much Parquet one task merges. While they are sorted, its rows take many times that.
 _BYTES_PER_MERGE = 8 << 20
+# In a write for several tables, the number of the table that a row is for.
+_PLACE = "_place"
+# What Parquet buffers for one file by default. A task that writes several shares it among them.
+_ROW_GROUP_BYTES = 128 << 20
 
 # The commits that this application wrote, each with the time since when it is superseded.
 _own_commits: dict[str, float | None] = {}
@@ -160,6 +164,11 @@ class FolderTable:
         self._log = CommitFolder(self.folder)
         self._layout_file = self.folder / _LAYOUT_FILE
 
+    @property
+    def draft_target(self) -> FolderTable:
+        """The table whose drafts this store's writer takes in place of rows."""
+        return self
+
     def exists(self) -> bool:
         return self._layout_file.exists()
 
@@ -184,12 +193,17 @@ class FolderTable:
                 f"{self.folder.path} holds {_outline(self.layout())}, not {_outline(layout)}"
             )
 
-        def write(rows: DataFrame, batch: Batch) -> bool:
+        def draft_of(rows: DataFrame | Location) -> Location:
+            if isinstance(rows, Location):
+                return rows
+            return self._log.draft(layout.one_per_key(rows), layout.partition_by)
+
+        def write(rows: DataFrame | Location, batch: Batch) -> bool:
             commits = self._log.commits()
             if self._holds(batch, commits):
                 return False
             commit = Commit.of(batch, commits)
-            self._publish(self._log.draft(layout.one_per_key(rows), layout.partition_by), commit)
+            self._publish(draft_of(rows), commit)
             commits.append(commit)
             if (commit.serial + 1) % COMMITS_PER_CHECK == 0:
                 self._fold(self._outgrown(self._live(commits)))
@@ -328,3 +342,46 @@ def existing_table(spark: SparkSession, path: str) -> FolderTable:
         raise FileNotFoundError(f"no table has been written to {path}")
     kinds = {table.kind: table for table in (FolderTable, SnapshotTable)}
     return kinds[json.loads(layout_file.read_text())["kind"]](spark, path)
+
+
+def sibling_tables(stores: Mapping[str, Store]) -> dict[str, FolderTable] | None:
+    """The tables of ``stores``, if they lie side by side, so that a rename can hand files over."""
+    tables = {name: getattr(store, "draft_target", None) for name, store in stores.items()}
+    paths = {table.folder.uri() for table in tables.values() if table}
+    parents = {path.rpartition("/")[0] for path in paths}
+    return tables if len(paths) == len(stores) and len(parents) == 1 else None
+
+
+def draft_together(
+    rows: DataFrame, route: str, tables: Mapping[str, FolderTable], batch: Batch
+) -> dict[str, DataFrame | Location]:
+    """Divide ``rows`` in one write among the append-only tables that their column ``route`` names.
+
+    Returns what to hand to each table's writer: its draft, or else no rows. A draft appears whole
+    and is named after its batch, so a retry takes up those that a failed attempt has left.
+    """
+    drafts = {name: table.folder / f"_drafts/{_label(batch)}" for name, table in tables.items()}
+    waiting = (name for name, table in tables.items() if not table.holds(batch))
+    if missing := {name: drafts[name] for name in waiting if not drafts[name].exists()}:
+        _write_divided(rows, route, missing)
+    empty = no_rows(rows.sparkSession, rows.drop(route).schema)
+    return {name: draft if draft.exists() else empty for name, draft in drafts.items()}
+
+
+def _write_divided(rows: DataFrame, route: str, drafts: Mapping[str, Location]) -> None:
+    """Make each of the ``drafts`` that ``route`` gives any rows, without a shuffle or a sort."""
+    spark, first = rows.sparkSession, next(iter(drafts.values()))
+    place = F.coalesce(*(F.when(F.col(route) == name, n) for n, name in enumerate(drafts)))
+    placed = rows.withColumn(_PLACE, place).where(F.isnotnull(_PLACE)).drop(route)
+    writer = placed.write.option("parquet.block.size", _ROW_GROUP_BYTES // len(drafts))
+    # Once a task has this many files open, it sorts the rest of its rows.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(drafts) + 1)}
+    divided = Location(spark, f"{first.path}.{uuid.uuid4().hex}")
+    try:
+        with session_settings(spark, unsorted):
+            writer.parquet(divided.path, partitionBy=_PLACE)
+        for n, draft in enumerate(drafts.values()):
+            if (part := divided / f"{_PLACE}={n}").exists():
+                part.rename(draft)
+    finally:
+        divided.discard()

@@ -12,6 +12,7 @@ from streamlens.operators.payloads import EVENT_FIELDS, click_events, has_any_fi
 from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch, BatchWriter, Layout, Store
 from streamlens.sinks.console import print_batch
+from streamlens.sinks.folders import draft_together, sibling_tables
 from streamlens.sources.logs import stream_lines
 from streamlens.sources.topics import Feed
 from streamlens.storage import cached
@@ -21,7 +22,9 @@ from streamlens.streaming.job import EVERY_5_SECONDS, Job
 def fan_out(rows: DataFrame, route: Column, stores: Mapping[str, Store]) -> BatchWriter:
     """A writer that appends each row, with its ``batch_id``, to the store that ``route`` names.
 
-    The batch is computed once. If it fails between two stores, the retry fills only the rest.
+    The batch is computed once. Folder tables that lie side by side get their files from one write,
+    and commit them in turn; any other stores each read the batch from a cache. If it fails between
+    two stores, the retry fills only the rest.
     """
 
     def numbered(batch_rows: DataFrame, number: int) -> DataFrame:
@@ -29,13 +32,20 @@ def fan_out(rows: DataFrame, route: Column, stores: Mapping[str, Store]) -> Batc
 
     layout = Layout(numbered(rows, 0).schema)
     writers = {name: store.open(layout) for name, store in stores.items()}
+    tables = sibling_tables(stores)
 
-    def write(batch_rows: DataFrame, batch: Batch) -> None:
+    def write_together(batch_rows: DataFrame, batch: Batch) -> None:
+        routed = numbered(batch_rows.withColumn("_route", route), batch.number)
+        parts = draft_together(routed, "_route", tables, batch)
+        for name, append in writers.items():
+            append(parts[name], batch)
+
+    def write_each(batch_rows: DataFrame, batch: Batch) -> None:
         with cached(batch_rows):
             for name, append in writers.items():
                 append(numbered(batch_rows.where(route == name), batch.number), batch)
 
-    return write
+    return write_together if tables else write_each
 
 
 def start_topic_tail(

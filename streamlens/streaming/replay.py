@@ -184,6 +184,7 @@ class CrashOnce:
         self.store = store
         self.batch_number = batch_number
         self.crashed = False
+        self.draft_target = getattr(store, "draft_target", None)
 
     def open(self, layout: Layout) -> BatchWriter:
         write = self.store.open(layout)

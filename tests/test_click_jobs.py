@@ -16,9 +16,10 @@ from streamlens.plans.click_totals import live_clicks_per_user
 from streamlens.plans.workspace import new_database
 from streamlens.sinks.database import DatabaseTable
 from streamlens.sources.topics import Feed
+from streamlens.storage import Location
 from streamlens.streaming import click_totals, lake, landing, profiles
 from streamlens.streaming.job import UNTIL_DRAINED
-from streamlens.streaming.replay import CrashOnce
+from streamlens.streaming.replay import CrashOnce, PlannedCrash
 from tests.support import (
     MONDAY,
     Recorder,
@@ -27,7 +28,9 @@ from tests.support import (
     crash,
     event,
     message,
+    ordered,
     rows_of,
+    stages_run,
     write_tables,
 )
 
@@ -170,6 +173,77 @@ def test_fan_out_completes_a_batch_that_failed_between_two_stores(topic, table):
     assert [rows_of(store.read(), "msg_offset") for store in stores] == [[(0,)], [(1,)], [(2,)]]
 
 
+def test_fan_out_fills_tables_that_lie_side_by_side_in_one_pass(spark, topic, table):
+    stores = table("clicks"), table("others"), table("rejected")
+    topic.send(event(), event(action="view"), "{")
+    assert stages_run(spark, topic.run(landing.start_click_fanout, *stores)) == 1
+    assert [rows_of(store.read(), "msg_offset") for store in stores] == [[(0,)], [(1,)], [(2,)]]
+
+
+@pytest.mark.parametrize("last", ["rejected", "elsewhere/rejected"])
+def test_fan_out_keeps_copies_and_nulls_wherever_its_tables_lie(spark, topic, table, last):
+    clicks, others, rejected = stores = table("clicks"), table("others"), table(last)
+    sent = topic.send(event(user=None), None, "", event(action=None))
+    topic.send(*sent)
+    topic.run(landing.start_click_fanout, *stores)
+    topic.send()
+    topic.run(landing.start_click_fanout, *stores)
+
+    assert rows_of(clicks.read()) == [(*sent[0], "click", 0)] * 2
+    assert rows_of(rejected.read()) == ordered([(*row, None, 0) for row in sent[1:]] * 2)
+    assert others.read().isEmpty() and spark.read.parquet(others.folder.path).isEmpty()
+    assert [len(store.live_paths()) for store in stores] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("failing", range(3))
+def test_fan_out_resumes_without_reading_the_batch_again(spark, topic, table, tmp_path, failing):
+    stores = [table("clicks"), table("others"), table("rejected")]
+    stores[failing] = CrashOnce(stores[failing], batch_number=0)
+    topic.send(event(), event(action="view"), "{")
+    with crash():
+        topic.run(landing.start_click_fanout, *stores)
+    assert sum(store.read().count() for store in stores) == failing + 1
+    assert stages_run(spark, topic.run(landing.start_click_fanout, *stores)) == 0
+    assert [rows_of(store.read(), "msg_offset") for store in stores] == [[(0,)], [(1,)], [(2,)]]
+    assert not list(tmp_path.glob("*/_drafts/*"))
+
+
+def test_fan_out_writes_again_the_drafts_that_were_cut_off(topic, table, tmp_path, monkeypatch):
+    stores, rename = (table("clicks"), table("others"), table("rejected")), Location.rename
+
+    def failing(source, target):
+        if "/others/_drafts/" in target.path:
+            raise PlannedCrash("only the first draft is in place")
+        rename(source, target)
+
+    topic.send(event(), event(action="view"), "{")
+    with monkeypatch.context() as patch, crash():
+        patch.setattr(Location, "rename", failing)
+        topic.run(landing.start_click_fanout, *stores)
+    assert [store.read().count() for store in stores] == [0, 0, 0]
+    topic.run(landing.start_click_fanout, *stores)
+    assert [rows_of(store.read(), "msg_offset") for store in stores] == [[(0,)], [(1,)], [(2,)]]
+    assert not list(tmp_path.glob("*/_drafts/*"))
+
+
+def test_the_tables_of_a_fan_out_compact_themselves(topic, table, monkeypatch):
+    monkeypatch.setattr("streamlens.sinks.folders.COMMITS_PER_CHECK", 3)
+    stores = table("clicks"), table("others"), table("rejected")
+    for _ in range(3):
+        topic.send(event())
+        topic.run(landing.start_click_fanout, *stores)
+    assert [len(store.live_paths()) for store in stores] == [1, 1, 1]
+    assert rows_of(stores[0].read(), "msg_offset", "batch_id") == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_fan_out_hands_rows_to_a_store_that_is_no_folder(topic, table):
+    clicks, others, rejected = table("clicks"), Recorder(), table("rejected")
+    sent = topic.send(event(), event(action="view"), "{")
+    topic.run(landing.start_click_fanout, clicks, CrashOnce(others, None), rejected)
+    assert others.batches == [[(*sent[1], "view", 0)]]
+    assert [rows_of(store.read(), "msg_offset") for store in (clicks, rejected)] == [[(0,)], [(2,)]]
+
+
 def test_copies_are_recognised_after_a_crash_and_in_another_layout(topic, table):
     unique, timeless = CrashOnce(table("unique"), batch_number=0), table("timeless")
     topic.send(event(None), event(None), event(1, time=None))
