@@ -18,7 +18,7 @@ from streamlens.schemas import MESSAGE_ID
 from streamlens.sinks.base import Batch, Layout, Store, write_batch
 from streamlens.sinks.folders import FolderTable, SnapshotTable, no_rows
 from streamlens.sources.topics import Feed
-from streamlens.storage import cached, short_lived_scratch
+from streamlens.storage import cached, fill_cache, short_lived_scratch
 from streamlens.streaming.event_time import is_timely, lossless_delay, set_aside, with_reason
 from streamlens.streaming.job import EVERY_5_SECONDS, Job
 
@@ -173,28 +173,37 @@ def start_unanswered_views(
     left_out = _or_beside(untimely, feed, checkpoint)
     leave_out = left_out.open(Layout(with_reason(arrivals, tolerance).schema))
 
-    def broker_time(events: DataFrame) -> Column:
-        latest = events.agg(F.max(F.unix_micros("broker_ts"))).first()[0]
-        return F.timestamp_micros(F.lit(latest).cast("long")).alias("broker_ts")
+    is_new, is_view = F.col("is_new"), F.col("action") == "view"
+
+    def broker_times(known: DataFrame) -> list[Column]:
+        """The broker time before and after a batch. Late events are too old to move it."""
+        time = F.unix_micros("broker_ts")
+        latest = fill_cache(
+            known.select("is_new", "event_ts", "broker_ts"),
+            then=F.max(F.when(~is_new, time)),
+            now=F.max(F.when(~is_new | is_timely(tolerance), time)),
+        )
+        return [F.timestamp_micros(F.lit(latest[name]).cast("long")) for name in ("then", "now")]
 
     def settle(rows: DataFrame, batch: Batch) -> None:
         if waiting.holds(batch):
             return
-        before = waiting.read()
-        is_decided = F.col("event_ts") < shift(broker_time(before), -tolerance)
-        is_usable = is_timely(tolerance) & ~is_decided.eqNullSafe(True)
-        with short_lived_scratch(rows.sparkSession), cached(rows):
-            leave_out(with_reason(rows.where(~is_usable), tolerance), batch)
-            events = rows.where(is_usable).unionByName(before)
-            now = broker_time(events)
-            with cached(_undecided(events, within)) as undecided:
-                is_view = F.col("action") == "view"
-                reach = F.when(is_view, shift("event_ts", within)).otherwise(F.col("event_ts"))
-                is_over = reach < shift(now, -tolerance)
-                emit(_as_views(undecided.where(is_over)), batch)
+        before = waiting.read().withColumn("is_new", F.lit(False))
+        known = rows.withColumn("is_new", F.lit(True)).unionByName(before)
+        with short_lived_scratch(rows.sparkSession), cached(known):
+            then, now = broker_times(known)
+            is_decided = F.col("event_ts") < shift(then, -tolerance)
+            is_usable = ~is_new | (is_timely(tolerance) & ~is_decided.eqNullSafe(True))
+            leave_out(with_reason(known.where(~is_usable).drop("is_new"), tolerance), batch)
+            events = known.where(is_usable).drop("is_new")
+            reach = F.when(is_view, shift("event_ts", within)).otherwise(F.col("event_ts"))
+            is_over = reach < shift(now, -tolerance)
+            with cached(_undecided(events, within)) as views:
+                emit(_as_views(views.where(is_over)), batch)
+                still_open = views.union(events.where(F.col("action") == "click")).where(~is_over)
                 # A row that is no event hands the broker time on to the next batch.
-                clock = rows.sparkSession.range(1, numPartitions=1).select(now)
-                keep_waiting(undecided.where(~is_over).unionByName(clock, True), batch)
+                clock = rows.sparkSession.range(1, numPartitions=1).select(now.alias("broker_ts"))
+                keep_waiting(still_open.unionByName(clock, True), batch)
 
     return job.for_each_batch("views", arrivals, settle)
 
@@ -214,7 +223,7 @@ def _as_views(events: DataFrame) -> DataFrame:
 
 
 def _undecided(events: DataFrame, within: timedelta) -> DataFrame:
-    """``events`` without the views that one of its clicks answers.
+    """The views among ``events`` that none of its clicks answers.
 
     In periods of length ``within``, only two clicks matter to a view: the last one of its own
     period and the first one of the next.
@@ -233,4 +242,4 @@ def _undecided(events: DataFrame, within: timedelta) -> DataFrame:
     views = events.where(F.col("action") == "view").withColumn("period", floor_time(time, within))
     answered = (F.col("last_own") >= time) | (F.col("first_next") <= shift(time, within))
     waiting = lookup_join(views, nearest, _JOIN_KEY, "left").where(~answered.eqNullSafe(True))
-    return waiting.select(*events.columns).union(clicks)
+    return waiting.select(*events.columns)

@@ -1,12 +1,14 @@
 """Windows, sessions and joins under late and out-of-order events. Every run is a restart."""
 
+from pathlib import Path
+
 import pytest
 
 from streamlens.functions.clock import DAY
 from streamlens.sinks.folders import SnapshotTable
 from streamlens.streaming import estimates, joins, users, windows
 from streamlens.streaming.replay import CrashOnce
-from tests.support import Recorder, at, crash, event, rows_of
+from tests.support import Recorder, at, crash, event, rows_of, spoil
 
 
 def state_rows(job) -> int:
@@ -187,6 +189,49 @@ def test_a_view_is_unanswered_only_once_no_click_can_come(spark, topic, table):
     assert rows_of(unanswered.read(), "user_id") == [(2,), (4,)]
 
 
+def test_a_batch_reads_the_waiting_views_only_once(topic, table):
+    topic.send(view(1, 0), view(2, 0), click(3, 25), time=at(0))
+    topic.run(joins.start_unanswered_views, table("unanswered"))
+    files = list(Path(topic.checkpoint).glob("waiting/commit=*/*.parquet"))
+
+    class Spoiler:
+        """The first store that a batch writes to. Its damage is made up for the test."""
+
+        def open(self, layout):
+            return lambda rows, batch: [spoil(file) for file in files]
+
+    topic.send(click(1, 10), view(3, 20), time=at(60))
+    topic.send(view(4, 200))
+    topic.run(joins.start_unanswered_views, table("unanswered"), untimely=Spoiler())
+    assert files and rows_of(table("unanswered").read(), "user_id") == [(2,)]
+
+
+def test_odd_rows_neither_move_the_clock_nor_lose_a_view(spark, topic, table, either_size):
+    unanswered, untimely = table("unanswered"), table("untimely")
+
+    def users_after_a_batch():
+        topic.run(joins.start_unanswered_views, unanswered, untimely=untimely)
+        return [user for (user,) in rows_of(unanswered.read(), "user_id")]
+
+    # The broken payloads are made up for the test.
+    topic.send(None, "{", view(None, 900), event(5, None, "view", "/item/a"))
+    assert users_after_a_batch() == []
+    topic.send(*topic.send(view(1, 100), view(2, 100), view(3, 100), click(3, 101)))
+    assert users_after_a_batch() == []
+    topic.send(view(6, 100), time=at(900))
+    topic.send(view(7, 40), time=at(100))
+    assert users_after_a_batch() == []
+    topic.send(click(2, 110), time=at(170))
+    topic.send(view(4, 171))
+    assert users_after_a_batch() == [1, 1]
+    topic.send()
+    assert users_after_a_batch() == [1, 1]
+    joins.flush_unanswered_views(spark, unanswered, topic.checkpoint)
+    assert rows_of(unanswered.read(), "user_id") == [(1,), (1,), (4,)]
+    reasons = rows_of(untimely.read(), "user_id", "reason")
+    assert reasons == [(5, "untimely"), (6, "untimely"), (7, "late")]
+
+
 def test_the_url_summary_stays_small_and_keeps_the_heavy_url(topic, table):
     summary = table("summary", SnapshotTable)
     for batch in range(3):
